@@ -101,3 +101,8 @@ def shown_end(end: ColumnOrName) -> Column:
 def to_local(at: ColumnOrName, zone: ColumnOrName) -> Column:
     """The wall time of a UTC instant in each row's own zone."""
     return F.convert_timezone(F.lit("UTC"), as_column(zone), at)
+
+
+def to_utc(at: ColumnOrName, zone: ColumnOrName) -> Column:
+    """The UTC instant of a wall time in each row's own zone; the earlier one if there are two."""
+    return F.convert_timezone(as_column(zone), F.lit("UTC"), at)

@@ -150,3 +150,16 @@ def overlap_counts(periods: DataFrame, keys: Sequence[str], identity: str, perio
         .groupBy(identity, *keys)
         .agg(F.expr("sum(IF(_step < 0, _begun, -_ended)) - 1").alias("overlapping"))
     )
+
+
+def _accumulated(
+    measures: Mapping[str, Running], partition: Sequence[str], order: str, exclusive: bool
+) -> dict[str, Column]:
+    """Each measure's own column as a running aggregate; ``exclusive`` leaves out the current row."""
+    running = {}
+    for name, measure in measures.items():
+        direction = F.desc_nulls_first if measure.reach is Reach.AT_OR_AFTER else F.asc_nulls_first
+        last_row = -1 if exclusive or measure.reach is Reach.BEFORE else Window.currentRow
+        window = Window.partitionBy(*partition).orderBy(direction(order))
+        running[name] = measure.aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+    return running

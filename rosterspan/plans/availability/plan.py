@@ -76,9 +76,14 @@ class AvailabilityPlan:
         return schedule.trip_entries(self.pairings, self.layovers)
 
     @cached_property
-    def schedule(self) -> DataFrame:
+    def entries(self) -> DataFrame:
         """Each pilot's activities, trips and layovers."""
-        return stage(schedule.assemble(self.activities, self.trip_entries), "schedule")
+        return schedule.assemble(self.activities, self.trip_entries)
+
+    @cached_property
+    def schedule(self) -> DataFrame:
+        """The entries, stored once for the stages that follow."""
+        return stage(self.entries, "schedule")
 
     @cached_property
     def windows(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """Run dates, their snapshot instants, and the bid periods around them."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
@@ -18,6 +18,15 @@ from rosterspan.rules import DEFAULT_RULES, Rules
 PERSON = ("run_date", "person_id")
 
 
+def per_date(rows: DataFrame, column: str, tests: Mapping[date, Column]) -> DataFrame:
+    """A copy of each row for every date whose test it passes, with that date in ``column``."""
+    concerned = rows.where(any_of(tests.values()))
+    if len(tests) == 1:
+        return concerned.withColumn(column, F.lit(*tests))
+    dates = F.array(*(F.when(test, F.lit(day)) for day, test in tests.items()))
+    return concerned.withColumn(column, F.explode(dates)).where(F.isnotnull(column))
+
+
 @dataclass(frozen=True, order=True)
 class Run:
     """One day's run: it plans the next day from the sources as they stood at ``as_of``, in UTC."""
@@ -56,12 +65,7 @@ class Runs:
 
     def select(self, rows: DataFrame, concerns: Callable[[Run], Column]) -> DataFrame:
         """A copy of each row, marked with ``run_date``, for every run that it concerns."""
-        tests = [concerns(run) for run in self]
-        concerned = rows.where(any_of(tests))
-        if len(tests) == 1:
-            return concerned.withColumn("run_date", F.lit(self.dates[0]))
-        dates = F.array(*(F.when(test, F.lit(day)) for test, day in zip(tests, self.dates)))
-        return concerned.withColumn("run_date", F.explode(dates)).where("run_date IS NOT NULL")
+        return per_date(rows, "run_date", {run.run_date: concerns(run) for run in self})
 
     def snapshot(self, versions: DataFrame, concerns: Callable[[Run], Column] | None = None) -> DataFrame:
         """``select`` for a versioned table, of which each run only sees its own snapshot."""

@@ -1,10 +1,14 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Starting a Spark session with the settings that the jobs are tuned for, and sharing it among jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     # Split the partition of a hot key in every join, even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -28,3 +32,13 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """
     conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark jobs at the same time, so that small ones do not leave the cluster idle.
+
+    Returns their results in order. If one fails, the others finish before its error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

@@ -37,7 +37,7 @@ def _versioned(**types: DataType) -> StructType:
     return columns(**types, valid_from=TIME, valid_to=TIME)
 
 
-SCHEMAS = {
+SCHEDULING_TABLES = {
     "activity_status": _versioned(
         status_id=LONG,
         person_id=TEXT,
@@ -121,11 +121,23 @@ SCHEMAS = {
         created_utc=TIME,
         updated_utc=TIME,
     ),
+}
+
+SCHEMAS = {
+    **SCHEDULING_TABLES,
     "events": columns(event_id=LONG, ts=TIME, user_id=LONG, event_type=TEXT, value=DOUBLE, props=TEXT),
     "documents": columns(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT),
     "labels": columns(doc_id=LONG, quality=INT),
 }
 
+# The columns that the versions of one record share.
+RECORD_KEYS = {
+    "activity_status": ("status_id",),
+    "trip": ("trip_id",),
+    "trip_duty": ("trip_id", "duty_seq"),
+    "trip_leg": ("trip_id", "duty_seq", "leg_seq"),
+}
+
 
 def require_columns(table: str, found: StructType) -> None:
     """Raise ``SchemaMismatch`` naming every declared column that is missing or mistyped."""

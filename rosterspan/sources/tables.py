@@ -1,7 +1,10 @@
 """The source tables as Parquet, read in batch or as streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterspan.session import side_by_side
 from rosterspan.sources.schemas import SCHEMAS, require_columns
 
 
@@ -16,13 +19,17 @@ class Tables:
     def __init__(self, spark: SparkSession, location: str, **supplied: DataFrame):
         self.spark = spark
         self.location = location
-        self._opened = {name: _conformed(name, frame) for name, frame in supplied.items()}
+        self._opened = {name: conformed(name, frame) for name, frame in supplied.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = _conformed(name, self.spark.read.parquet(f"{self.location}/{name}.parquet"))
+            self._opened[name] = conformed(name, self.spark.read.parquet(f"{self.location}/{name}.parquet"))
         return self._opened[name]
 
+    def open(self, *names: str) -> list[DataFrame]:
+        """Open and check several tables at once, so that a job fails before it has done any work."""
+        return side_by_side(self.spark, [partial(self.__getitem__, name) for name in names])
+
     def replacing(self, **supplied: DataFrame) -> "Tables":
         """The same tables, with the named ones swapped for the given frames."""
         return Tables(self.spark, self.location, **{**self._opened, **supplied})
@@ -36,7 +43,8 @@ def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: in
     return reader.parquet(folder)
 
 
-def _conformed(name: str, frame: DataFrame) -> DataFrame:
+def conformed(name: str, frame: DataFrame) -> DataFrame:
+    """The declared columns of source table ``name``, after checking that ``frame`` has them all."""
     require_columns(name, frame.schema)
     declared = SCHEMAS[name].names
     return frame if frame.columns == declared else frame.select(*declared)
