@@ -15,12 +15,6 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of ``conditions``; true if there are none."""
-    conditions = list(conditions)
-    return reduce(operator.and_, conditions) if conditions else F.lit(True)
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of ``conditions``; false if there are none."""
     conditions = list(conditions)

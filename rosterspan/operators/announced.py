@@ -90,7 +90,10 @@ def _from_large_blocks(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         merge(members, [*block, "_anchor"], _PIECE, totals={"_known": F.max})
         .withColumn("_stamp", F.max("_known").over(Window.partitionBy(*block, "_anchor")))
-        .select(*keys, *_PIECE, "_stamp")
+        # Only the longest stretch of each begin can be outermost.
+        .groupBy(*keys, "_begin")
+        .agg(F.max(F.struct("_end", "_stamp")).alias("_longest"))
+        .select(*keys, "_begin", "_longest.*")
     )
 
 
@@ -124,11 +127,9 @@ def _with_anchor_range(pieces: DataFrame, anchors: DataFrame, block: Sequence[st
 
 
 def _outermost(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    earlier = Window.partitionBy(*keys).orderBy("_begin").rowsBetween(Window.unboundedPreceding, -1)
+    longest_first = Window.partitionBy(*keys).orderBy("_begin", F.desc("_end"), F.desc("_stamp"))
     return (
-        stretches.groupBy(*keys, "_begin")
-        .agg(F.max(F.struct("_end", "_stamp")).alias("_longest"))
-        .withColumn("_reach", F.max("_longest._end").over(earlier))
-        .where("_reach IS NULL OR _reach < _longest._end")
-        .select(*keys, "_begin", "_longest.*")
+        stretches.withColumn("_reach", F.max("_end").over(longest_first.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("_reach IS NULL OR _reach < _end")
+        .select(*keys, *_PIECE, "_stamp")
     )

@@ -81,7 +81,8 @@ def _in_blocks(
     if ranges <= 1:
         return rows.withColumn("block", F.lit(0)), 1
     # The range bounds come from a sample, so they are fixed by a checkpoint before they are used twice.
-    rows = checkpoint(rows.repartitionByRange(ranges, "pool", "order", "id").withColumn("block", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(ranges, "pool", "order", "id")
+    rows = checkpoint(in_ranges.withColumn("block", F.spark_partition_id()))
     extents = rows.groupBy("pool").agg(F.min("block").alias("first"), F.max("block").alias("last"))
     blocks = extents.agg(F.expr("max(last - first) + 1")).first()[0]
     numbered = join_groups(rows, extents, ["pool"]).withColumn("block", F.expr("block - first"))

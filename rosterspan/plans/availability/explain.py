@@ -10,6 +10,7 @@ from rosterspan.functions.crew import zone_of
 from rosterspan.plans.availability.listing import begins_on_target_day, is_long_enough
 from rosterspan.plans.availability.plan import AvailabilityPlan
 from rosterspan.plans.availability.runs import PERSON
+from rosterspan.storage import checkpoint
 
 # The hurdles on the way to the list, in order. A person's reason is the furthest that they got.
 REASONS = (
@@ -27,6 +28,7 @@ REASONS = (
 def reasons(plan: AvailabilityPlan) -> DataFrame:
     """One row per run and known person, with the hurdle at which they left the running."""
     rules, ladder = plan.rules, F.lit(list(REASONS))
+    windows = checkpoint(plan.windows)
     window_reason = first_that_applies(
         {
             "unknown_base": zone_of("base", rules).isNull(),
@@ -42,8 +44,8 @@ def reasons(plan: AvailabilityPlan) -> DataFrame:
     furthest = (
         reaching(plan.categories, "no_reserve")
         .union(reaching(plan.schedule.where(F.col("code") == rules.reserve_code), "no_window"))
-        .union(reaching(plan.windows, window_reason))
-        .union(reaching(plan.availability, "available"))
+        .union(reaching(windows, window_reason))
+        .union(reaching(plan.list_available(plan.activities, plan.schedule, windows), "available"))
         .groupBy(*PERSON)
         .agg(F.element_at(ladder, F.max("hurdle")).alias("reason"))
     )
@@ -53,15 +55,17 @@ def reasons(plan: AvailabilityPlan) -> DataFrame:
 
 def changes(availability: DataFrame, old_date: date, new_date: date) -> DataFrame:
     """Per person on either of two runs' lists: added, removed or kept, with both sides' figures."""
-    sides = {"old": F.col("run_date") == old_date, "new": F.col("run_date") == new_date}
+    is_old, is_new = F.col("run_date") == old_date, F.col("run_date") == new_date
+    days, violation = F.col("availability_days"), F.col("violation_30_168")
     figures = {
-        f"{side}_{figure}": aggregate(F.when(on_side, F.col(column)))
-        for figure, aggregate, column in (("days", F.max, "availability_days"), ("violation", F.min, "violation_30_168"))
-        for side, on_side in sides.items()
+        "old_days": F.max(F.when(is_old, days)),
+        "new_days": F.max(F.when(is_new, days)),
+        "old_violation": F.min(F.when(is_old, violation)),
+        "new_violation": F.min(F.when(is_new, violation)),
     }
     change = first_that_applies({"added": F.isnull("old_days"), "removed": F.isnull("new_days")}, otherwise="kept")
     return (
-        availability.where(sides["old"] | sides["new"])
+        availability.where(is_old | is_new)
         .groupBy("person_id")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select("person_id", change.alias("change"), *figures)

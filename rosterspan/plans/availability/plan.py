@@ -10,7 +10,7 @@ from rosterspan.plans.availability import listing, rest, schedule, slots, status
 from rosterspan.plans.availability.runs import PERSON, BidCalendar, Runs
 from rosterspan.rules import DEFAULT_RULES, Rules
 from rosterspan.sources.tables import Tables
-from rosterspan.storage import checkpoint, stage
+from rosterspan.storage import checkpoint, checkpoint_lookup, stage
 
 
 class AvailabilityPlan:
@@ -19,36 +19,49 @@ class AvailabilityPlan:
     Each stage is built on first use and has a ``run_date`` column. Stages with several readers are
     computed at that moment and kept in the shared checkpoint folder; the others stay lazy::
 
-        categories -+- activities --+- schedule - windows - availability -+- quota
-                    +- pairings ----+                                     +- preferences
+        categories -+- activities ---+- schedule -+- windows -+- availability -+- quota
+                    +- trip_entries -+            +- rests ---+                +- preferences
         slots
     """
 
-    def __init__(self, tables: Tables, runs: Runs, rules: Rules = DEFAULT_RULES):
+    def __init__(self, tables: Tables, runs: Runs, rules: Rules = DEFAULT_RULES, people: DataFrame | None = None):
         self.tables = tables
         self.runs = runs
         self.rules = rules
+        self._people = people
 
     def for_people(self, people: DataFrame) -> "AvailabilityPlan":
-        """The same plan for the given ``person_id`` values alone; no one's result depends on another's."""
-        personal = ("activity_status", "person_category", "trip_leg")
-        narrowed = {name: join_groups(self.tables[name], people, ["person_id"], "left_semi") for name in personal}
-        return AvailabilityPlan(self.tables.replacing(**narrowed), self.runs, self.rules)
+        """The plan for some people alone, given by ``person_id`` and perhaps ``run_date``.
+
+        Their rows are the same as in the whole plan, since no one's result depends on another's.
+        """
+        return AvailabilityPlan(self.tables, self.runs, self.rules, people)
+
+    def on_reserve(self, days: int | None = None) -> "AvailabilityPlan":
+        """The plan for the people who could have a window at all, up to ``days`` after the run date."""
+        activity_status = self.tables["activity_status"]
+        people = statuses.people_with_reserve(activity_status, self.codes, self.runs, self.rules, days)
+        return self.for_people(self._narrowed(people))
 
     @cached_property
     def calendar(self) -> BidCalendar:
         """The bid periods near the runs."""
         return BidCalendar(self.tables["bid_period"], self.runs, self.rules)
 
+    @cached_property
+    def codes(self) -> DataFrame:
+        """The activity codes with their rest flags."""
+        return classified_codes(self.tables["activity_code"], self.rules)
+
     @cached_property
     def category_rows(self) -> DataFrame:
         """The category rows in force on the target day, repeats included."""
-        return statuses.categories_in_force(self.tables["person_category"], self.runs)
+        return self._narrowed(statuses.categories_in_force(self.tables["person_category"], self.runs))
 
     @cached_property
     def categories(self) -> DataFrame:
-        """The distinct categories in force on the target day."""
-        return checkpoint(self.category_rows.distinct())
+        """The distinct categories in force on the target day. Nobody without one has a schedule."""
+        return checkpoint_lookup(self.category_rows.distinct())
 
     @cached_property
     def activities(self) -> DataFrame:
@@ -58,26 +71,19 @@ class AvailabilityPlan:
     @cached_property
     def trip_snapshot(self) -> trips.TripSnapshot:
         """Trips, duties and legs at the snapshot."""
-        return trips.TripSnapshot.read(self.tables, self.calendar, self.runs, self.rules)
-
-    @cached_property
-    def pairings(self) -> DataFrame:
-        """One period per pilot and pairing."""
-        return checkpoint(trips.pairing_periods(self.trip_snapshot, self.categories))
-
-    @cached_property
-    def layovers(self) -> DataFrame:
-        """The rest after each duty."""
-        return trips.layovers(self.trip_snapshot, self.pairings)
+        snapshot = trips.TripSnapshot.read(self.tables, self.calendar, self.runs, self.rules)
+        if self._people is None:
+            return snapshot
+        return snapshot._replace(legs=snapshot.legs.join(self.categories, list(PERSON), "left_semi"))
 
     @cached_property
     def trip_entries(self) -> DataFrame:
-        """The part of the schedule that comes from trips."""
-        return schedule.trip_entries(self.pairings, self.layovers)
+        """Each pilot's whole trips and layovers."""
+        return trips.trip_entries(self.trip_snapshot, self.categories)
 
     @cached_property
     def entries(self) -> DataFrame:
-        """Each pilot's activities, trips and layovers."""
+        """Each pilot's merged activities, trips and layovers."""
         return schedule.assemble(self.activities, self.trip_entries)
 
     @cached_property
@@ -88,7 +94,7 @@ class AvailabilityPlan:
     @cached_property
     def windows(self) -> DataFrame:
         """All future stretches of free reserve time."""
-        return checkpoint(schedule.free_reserve(self.schedule, self.runs, self.rules))
+        return schedule.free_reserve(self.schedule, self.runs, self.rules)
 
     @cached_property
     def rests(self) -> DataFrame:
@@ -98,43 +104,44 @@ class AvailabilityPlan:
     @cached_property
     def availability(self) -> DataFrame:
         """The pilots who can take standby on the target day."""
-        return checkpoint(self.availability_from(self.activities, self.schedule, self.windows))
+        candidates = self.on_reserve(days=1)
+        return checkpoint(candidates.list_available(candidates.activities, candidates.schedule, candidates.windows))
 
     @cached_property
     def quota(self) -> DataFrame:
         """The availability list with seniority numbers and remaining quota."""
-        quotas, seniority = self.tables["monthly_quota"], self.tables["seniority"]
+        quotas, seniority = self.tables.open("monthly_quota", "seniority")
         return listing.with_quota(self.availability, quotas, seniority, self.calendar, self.runs)
 
     @cached_property
     def preferences(self) -> DataFrame:
         """The available pilots' offers for the target day."""
-        requests, categories = self.tables["standby_request"], self.tables["person_category"]
+        requests, categories = self.tables.open("standby_request", "person_category")
         return listing.preferences(requests, categories, self.availability, self.runs, self.rules)
 
     @cached_property
     def slots(self) -> DataFrame:
         """The slots of the coming days that are open or still assigned."""
-        sources = (self.tables[name] for name in ("standby_slot", "activity_status", "activity_code"))
+        sources = self.tables.open("standby_slot", "activity_status", "activity_code")
         return slots.open_or_assigned(*sources, self.runs, self.rules)
 
     def activities_from(self, activity_status: DataFrame) -> DataFrame:
         """``activities`` for status rows that come from somewhere other than the plan's tables."""
-        codes = classified_codes(self.tables["activity_code"], self.rules)
         return statuses.pilot_activities(
-            activity_status, codes, self.categories, self.calendar, self.runs, self.rules
+            activity_status, self.codes, self.categories, self.calendar, self.runs, self.rules
         )
 
-    def availability_from(self, activities: DataFrame, entries: DataFrame, windows: DataFrame) -> DataFrame:
-        """``availability`` for the given activities, the schedule made from them and its windows.
+    def list_available(self, activities: DataFrame, entries: DataFrame, windows: DataFrame) -> DataFrame:
+        """The availability list for the given activities, the schedule made from them and its windows.
 
         Rest is the most expensive stage, so it is only worked out for people with a usable window.
         """
-        usable = checkpoint(listing.usable_windows(windows, self.tables["person"], self.rules))
-        activities, entries = (
-            join_groups(rows, usable.select(*PERSON), PERSON, "left_semi") for rows in (activities, entries)
-        )
+        usable = checkpoint_lookup(listing.usable_windows(windows, self.tables["person"], self.rules))
+        activities, entries = (rows.join(usable, list(PERSON), "left_semi") for rows in (activities, entries))
         rests = rest.known_in_advance(rest.pieces(activities, entries), self.rules)
         flagged = rest.flag_violations(usable, rest.valid_spans(rests))
         tally = schedule.tally_standbys(entries, self.calendar, self.runs, self.rules)
         return listing.availability_list(flagged, tally, self.calendar, self.runs, self.rules)
+
+    def _narrowed(self, rows: DataFrame) -> DataFrame:
+        return rows if self._people is None else join_groups(rows, self._people, self._people.columns, "left_semi")

@@ -54,7 +54,7 @@ def layover_periods(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The rest after each duty of a pilot's trips."""
-    return plan_for(spark, data_dir, run_date, rules).layovers.drop("run_date")
+    return plan_for(spark, data_dir, run_date, rules).trip_entries.where("rest = 1").drop("run_date", "code", "rest")
 
 
 def full_schedule(
@@ -98,7 +98,7 @@ def reserve_windows(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """All future stretches of free reserve time, flagged against the rest rule."""
-    plan = plan_for(spark, data_dir, run_date, rules)
+    plan = plan_for(spark, data_dir, run_date, rules).on_reserve()
     return rest.flag_violations(plan.windows, rest.valid_spans(plan.rests)).drop("run_date").distinct()
 
 

@@ -10,9 +10,12 @@ from rosterspan.functions.columns import flag
 from rosterspan.operators.announced import announced_stretches
 from rosterspan.operators.periods import UTC, Period, gaps, merge
 from rosterspan.plans.availability.runs import PERSON
-from rosterspan.plans.availability.schedule import FREE_GAP, IDLE_CODE, LAYOVER_CODE
+from rosterspan.plans.availability.schedule import FREE_GAP
+from rosterspan.plans.availability.trips import LAYOVER_CODE
 from rosterspan.rules import Rules
 
+# The code of unscheduled time, as downstream planners know it.
+IDLE_CODE = "OFLN"
 # The creation time of rest that nobody has to be told about.
 ALWAYS_KNOWN = datetime(1900, 1, 1)
 

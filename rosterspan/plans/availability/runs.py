@@ -18,6 +18,11 @@ from rosterspan.rules import DEFAULT_RULES, Rules
 PERSON = ("run_date", "person_id")
 
 
+def utc_of(wall_time: datetime, zone: str) -> datetime:
+    """The UTC instant of a wall time in a zone, itself without a zone."""
+    return wall_time.replace(tzinfo=ZoneInfo(zone)).astimezone(UTC).replace(tzinfo=None)
+
+
 def per_date(rows: DataFrame, column: str, tests: Mapping[date, Column]) -> DataFrame:
     """A copy of each row for every date whose test it passes, with that date in ``column``."""
     concerned = rows.where(any_of(tests.values()))
@@ -37,8 +42,7 @@ class Run:
     @classmethod
     def on(cls, run_date: date, rules: Rules = DEFAULT_RULES) -> "Run":
         """The run of a date at the site's usual snapshot time."""
-        local = datetime.combine(run_date, rules.snapshot_time, ZoneInfo(rules.snapshot_zone))
-        return cls(run_date, local.astimezone(UTC).replace(tzinfo=None))
+        return cls(run_date, utc_of(datetime.combine(run_date, rules.snapshot_time), rules.snapshot_zone))
 
     @property
     def target_day(self) -> date:

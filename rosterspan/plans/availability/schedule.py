@@ -1,6 +1,6 @@
 """One timeline per pilot, the time it blocks, and the reserve time that it leaves free."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspan.functions.crew import CATEGORY
@@ -11,10 +11,7 @@ from rosterspan.plans.availability.runs import PERSON, BidCalendar, Runs
 from rosterspan.plans.availability.statuses import ACTIVITY
 from rosterspan.rules import Rules
 
-# The codes of derived entries, as downstream planners know them.
-TRIP_CODE = "xROTN"
-LAYOVER_CODE = "xROTN_LYVRRST"
-IDLE_CODE = "OFLN"
+# What marks a buffer's code, as downstream planners know it.
 BUFFER_PREFIX = "zPOST_"
 
 SCHEDULE_COLUMNS = (*PERSON, *CATEGORY, "bid_period", "code", "pairing_no", "trip_date", *UTC, "rest")
@@ -26,57 +23,38 @@ def activity_entries(activities: DataFrame) -> DataFrame:
     return merge(activities, ACTIVITY)
 
 
-def trip_entries(pairings: DataFrame, layovers: DataFrame) -> DataFrame:
-    """The schedule's whole trips, and the layovers that lie inside them."""
-    whole_trips = pairings.withColumns({"code": F.lit(TRIP_CODE), "rest": F.lit(0)})
-    return whole_trips.unionByName(layovers.withColumns({"code": F.lit(LAYOVER_CODE), "rest": F.lit(1)}))
-
-
 def assemble(activities: DataFrame, trips: DataFrame) -> DataFrame:
-    """The schedule, from unmerged activities and ``trip_entries``."""
+    """The schedule, from unmerged activities and the entries of trips."""
     return activity_entries(activities).unionByName(trips, allowMissingColumns=True).select(*SCHEDULE_COLUMNS)
 
 
-def buffers(schedule: DataFrame, runs: Runs, rules: Rules) -> DataFrame:
-    """The protected time after every entry other than reserve.
-
-    Each buffer lasts at least until the notice period is over, which is what keeps a standby from
-    starting at short notice.
-    """
-    begin, end, as_of = F.col("begin_utc"), F.col("end_utc"), runs.as_of()
-    is_long_rest_ahead = (
-        (F.col("rest") == 1)
-        & (end - begin >= interval(rules.short_buffer_rest))
-        & (end > as_of + interval(rules.short_buffer_lead))
-    )
-    length = F.when(is_long_rest_ahead, interval(rules.short_buffer)).otherwise(interval(rules.buffer))
-    return schedule.where(F.col("code") != rules.reserve_code).withColumns(
+def blocked(schedule: DataFrame, runs: Runs, rules: Rules) -> DataFrame:
+    """The schedule, and after every entry other than reserve a buffer of protected time."""
+    buffers = schedule.where(F.col("code") != rules.reserve_code).withColumns(
         {
             "code": F.concat(F.lit(BUFFER_PREFIX), "code"),
-            "begin_utc": end,
-            "end_utc": F.greatest(end + length, as_of + interval(rules.notice)),
+            "begin_utc": F.col("end_utc"),
+            "end_utc": _buffer_end(runs, rules),
             "rest": F.lit(0),
         }
     )
-
-
-def blocked(schedule: DataFrame, runs: Runs, rules: Rules) -> DataFrame:
-    """The schedule together with its buffers."""
-    return schedule.unionByName(buffers(schedule, runs, rules))
+    return schedule.unionByName(buffers)
 
 
 def free_reserve(schedule: DataFrame, runs: Runs, rules: Rules) -> DataFrame:
-    """The windows: the common time of reserve and a free gap, with that gap as ``FREE_GAP``.
+    """The windows: the common time of reserve and a gap in ``blocked``, with that gap as ``FREE_GAP``.
 
     Only gaps between two blocked stretches count, so a pilot needs a later entry to have a window.
     """
-    is_reserve = F.col("code") == rules.reserve_code
+    is_reserve, as_of = F.col("code") == rules.reserve_code, runs.as_of()
     position = [*PERSON, *CATEGORY]
-    free = gaps(blocked(schedule.where(~is_reserve), runs, rules), position)
-    # No gap begins within the notice period, so reserve that is over by then cannot matter.
-    is_ahead = F.col("end_utc") > runs.as_of() + interval(rules.notice)
-    reserve = merge(schedule.where(is_reserve & is_ahead), position)
-    free = free.drop(*CATEGORY).withColumnsRenamed(UTC.renamed_to(FREE_GAP))
+    # Every buffer outlasts the snapshot, so no gap lies before it. Cut off there, the whole past of a
+    # pilot collapses into one row ahead of the shuffle.
+    with_buffers = schedule.where(~is_reserve).withColumns(
+        {"begin_utc": F.greatest("begin_utc", as_of), "end_utc": _buffer_end(runs, rules)}
+    )
+    free = gaps(with_buffers, position).drop(*CATEGORY).withColumnsRenamed(UTC.renamed_to(FREE_GAP))
+    reserve = merge(schedule.where(is_reserve & (F.col("end_utc") > as_of)), position)
     return overlap_join(reserve, free, PERSON, UTC, FREE_GAP).withColumns(UTC.clipped_to(FREE_GAP))
 
 
@@ -92,3 +70,15 @@ def tally_standbys(entries: DataFrame, calendar: BidCalendar, runs: Runs, rules:
             F.max("end_utc").alias("last_end_utc"),
         )
     )
+
+
+def _buffer_end(runs: Runs, rules: Rules) -> Column:
+    """A buffer lasts at least until the notice period is over, which rules out standby at short notice."""
+    end, as_of = F.col("end_utc"), runs.as_of()
+    is_long_rest_ahead = (
+        F.expr("rest = 1")
+        & (F.expr("end_utc - begin_utc") >= interval(rules.short_buffer_rest))
+        & (end > as_of + interval(rules.short_buffer_lead))
+    )
+    length = F.when(is_long_rest_ahead, interval(rules.short_buffer)).otherwise(interval(rules.buffer))
+    return F.greatest(end + length, as_of + interval(rules.notice))

@@ -16,6 +16,8 @@ turns AS (
 )
 SELECT person_id, created_utc, begin_utc, end_utc FROM idle_gaps
 UNION
-SELECT person_id, created_utc, instant, lead(instant) OVER (PARTITION BY origin, person_id, created_utc ORDER BY instant)
+SELECT
+    person_id, created_utc, instant,
+    lead(instant) OVER (PARTITION BY origin, person_id, created_utc ORDER BY instant)
 FROM turns
 QUALIFY depth > 0

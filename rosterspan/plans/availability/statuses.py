@@ -1,5 +1,7 @@
 """Each pilot's category and activities as a run sees them."""
 
+from datetime import datetime, time, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from rosterspan.functions.crew import CATEGORY, category_parts
 from rosterspan.operators.groups import keep_extremes
 from rosterspan.operators.periods import UTC, merge
 from rosterspan.plans.activities import activity_periods
-from rosterspan.plans.availability.runs import PERSON, BidCalendar, Run, Runs
+from rosterspan.plans.availability.runs import PERSON, BidCalendar, Run, Runs, utc_of
 from rosterspan.rules import Rules
 
 # What an activity is, apart from when it happens and when it was recorded.
@@ -54,6 +56,24 @@ def pilot_activities(
     return activity_periods(in_category, codes).select(*ACTIVITY, "created_utc", *UTC)
 
 
+def people_with_reserve(
+    activity_status: DataFrame, codes: DataFrame, runs: Runs, rules: Rules, days: int | None
+) -> DataFrame:
+    """Per run, everyone with reserve after the notice period, up to ``days`` local days after the run date."""
+
+    def is_ahead(run: Run) -> Column:
+        # Cleaning may still move an end forward by a minute.
+        ends_late = F.col("end_utc") >= times.instant(run.as_of + rules.notice - times.MINUTE)
+        if days is None:
+            return ends_late
+        day_after = datetime.combine(run.run_date + timedelta(days=days + 1), time.min)
+        over_everywhere = max((utc_of(day_after, zone) for zone in rules.base_zones.values()), default=day_after)
+        return ends_late & (F.col("begin_utc") < times.instant(over_everywhere))
+
+    reserve = codes.where(F.col("code") == rules.reserve_code)
+    return runs.snapshot(activity_status, is_ahead).join(reserve, "code_id", "left_semi").select(*PERSON).distinct()
+
+
 def timeline(activities: DataFrame) -> DataFrame:
     """The activities merged among those that were also recorded together."""
     return merge(activities, [*PERSON, *CATEGORY, "bid_period", "code", "created_utc", "rest"])

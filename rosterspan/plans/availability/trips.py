@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from rosterspan.functions import times
 from rosterspan.functions.crew import CATEGORY, is_operated, is_undeleted
 from rosterspan.operators.groups import join_groups
-from rosterspan.operators.periods import UTC
+from rosterspan.operators.periods import UTC, Period
 from rosterspan.plans.activities import with_duty_period
 from rosterspan.plans.availability.runs import PERSON, BidCalendar, Runs
 from rosterspan.rules import Rules
 from rosterspan.sources.tables import Tables
 
+# The codes of a whole trip and of a layover, as downstream planners know them.
+TRIP_CODE = "xROTN"
+LAYOVER_CODE = "xROTN_LYVRRST"
+
 TRIP = ["run_date", "trip_id"]
 DUTY = [*TRIP, "duty_seq"]
 # One pilot's pairing, whichever trip ids it has been issued under.
@@ -21,6 +25,7 @@ PAIRING = (*PERSON, *CATEGORY, "bid_period", "pairing_no", "trip_date")
 LEG_IDS = ("flight_leg_id", "flight_history_id", "ground_leg_id", "other_leg_id")
 
 _PERSON_DUTY = (*DUTY, "person_id", "bid_period", "pairing_no", "trip_date")
+_LAYOVER = Period("layover_begin_utc", "layover_end_utc")
 
 
 class TripSnapshot(NamedTuple):
@@ -37,7 +42,7 @@ class TripSnapshot(NamedTuple):
         nearby = runs.value(
             lambda run: F.col("bid_period").isin(calendar.names(run.target_day, rules.trip_margin_days))
         )
-        return cls(*(runs.snapshot(tables[name]) for name in ("trip", "trip_duty", "trip_leg")), nearby)
+        return cls(*map(runs.snapshot, tables.open("trip", "trip_duty", "trip_leg")), nearby)
 
 
 def leg_periods(snapshot: TripSnapshot, categories: DataFrame) -> DataFrame:
@@ -68,20 +73,38 @@ def pairing_periods(snapshot: TripSnapshot, categories: DataFrame) -> DataFrame:
     )
 
 
-def layovers(snapshot: TripSnapshot, pairings: DataFrame) -> DataFrame:
-    """The rest after each duty of every trip of a pairing on which the pilot flies any leg."""
-    crew = snapshot.legs.where(is_operated()).select(*TRIP, "person_id").distinct()
-    # Attaching the crew first keeps a popular pairing number from pairing all its pilots and trips.
-    flown = snapshot.trips.where(is_operated()).select(*TRIP, "pairing_no", "trip_date").join(crew, TRIP)
-    rests = (
-        snapshot.duties.where("layover_minutes > 0 AND actual_release_utc IS NOT NULL")
-        .withColumn("begin_utc", times.whole_seconds("actual_release_utc"))
-        .withColumn("end_utc", F.expr("begin_utc + make_dt_interval(0, 0, layover_minutes)"))
+def trip_entries(snapshot: TripSnapshot, categories: DataFrame) -> DataFrame:
+    """The part of the schedule that comes from trips: each pairing as a whole, and its layovers.
+
+    A pairing's layovers are those of every trip with its number and date on which the pilot flies any leg.
+    """
+    # Each pairing goes on in two rows, one to stay whole and one to pick up the layovers.
+    both = F.stack(F.lit(2), F.lit(TRIP_CODE), F.lit(0), F.lit(LAYOVER_CODE), F.lit(1)).alias("code", "rest")
+    return (
+        pairing_periods(snapshot, categories)
+        .select("*", both)
+        .join(_layovers(snapshot), [*PERSON, "pairing_no", "trip_date", "rest"], "left")
+        .where(f"rest = 0 OR {_LAYOVER.begin} IS NOT NULL")
+        .withColumns({bound: F.coalesce(of_layover, bound) for bound, of_layover in zip(UTC, _LAYOVER)})
+        .select(*PAIRING, "code", "rest", *UTC)
     )
+
+
+def _layovers(snapshot: TripSnapshot) -> DataFrame:
+    crew = snapshot.legs.where(is_operated()).select(*TRIP, "person_id").distinct()
+    release = times.whole_seconds("actual_release_utc")
+    # Attaching the crew here keeps a popular pairing number from pairing all its pilots and trips later.
     return (
-        pairings.drop(*UTC)
-        .join(flown.join(rests, TRIP), [*PERSON, "pairing_no", "trip_date"])
-        .select(*PAIRING, *UTC)
+        crew.join(snapshot.trips.where(is_operated()), TRIP)
+        .join(snapshot.duties.where("layover_minutes > 0 AND actual_release_utc IS NOT NULL"), TRIP)
+        .select(
+            *PERSON,
+            "pairing_no",
+            "trip_date",
+            F.lit(1).alias("rest"),
+            release.alias(_LAYOVER.begin),
+            (release + F.expr("make_dt_interval(0, 0, layover_minutes)")).alias(_LAYOVER.end),
+        )
     )
 
 
@@ -93,8 +116,8 @@ def _planned_trips(snapshot: TripSnapshot) -> DataFrame:
 
 def _crewed_duties(snapshot: TripSnapshot, trips: DataFrame, crew: DataFrame, categories: DataFrame) -> DataFrame:
     return (
-        trips.join(snapshot.duties, TRIP)
-        .join(crew, DUTY)
+        crew.join(snapshot.duties, DUTY)
+        .join(trips, TRIP)
         .join(categories, list(PERSON))
         .where("CAST(sched_report_local AS DATE) <= expiry_date")
         .where("CAST(sched_release_local AS DATE) >= effective_date")

@@ -19,9 +19,8 @@ def scan_tree(spark: SparkSession, root: str) -> DataFrame:
     Collections may lie inside each other, so the labels are counted from the file upward.
     """
     collection, track, bucket = (F.regexp_extract("path", _LAYOUT, group) for group in (1, 2, 3))
-    return read_documents(spark, root).select(
-        "path", collection.alias("collection"), track.alias("track"), bucket.try_cast("int").alias("bucket"), "text", "bytes"
-    )
+    labels = {"collection": collection, "track": track, "bucket": bucket.try_cast("int")}
+    return read_documents(spark, root).withColumns(labels).select("path", *LABELS, "text", "bytes")
 
 
 def labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ MEMBERS = {"first_name": as_string, "last_name": as_string, "likes_cuisine": as_
 def scan_folder(spark: SparkSession, root: str) -> DataFrame:
     """``typed_members`` of the profiles under ``root``, each in a file ``<URL-encoded person id>.json``."""
     person_id = F.url_decode(F.regexp_extract("path", r"([^/]*?)(\.json)?$", 1))
-    return typed_members(read_documents(spark, root).select(person_id.alias("person_id"), F.col("text").alias("profile")))
+    return typed_members(read_documents(spark, root).withColumns({"person_id": person_id, "profile": F.col("text")}))
 
 
 def typed_members(people: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from rosterspan.plans.availability.runs import Run, Runs
 from rosterspan.rules import DEFAULT_RULES, Rules
 from rosterspan.sinks.keyed import KeyedTable
 from rosterspan.sources.tables import Tables
-from rosterspan.storage import checkpoint
+from rosterspan.storage import checkpoint_lookup
 
 
 class CurrentStatuses:
@@ -57,7 +57,7 @@ class StoredSchedule:
         if stored_as_of is None:
             self._table.overwrite(version, plan.entries)
         elif not self._table.has_applied(version):
-            people = checkpoint(people_concerned(self._tables, stored_as_of, as_of))
+            people = checkpoint_lookup(people_concerned(self._tables, stored_as_of, as_of))
             self._table.replace(version, people, plan.for_people(people).entries)
 
     def read(self) -> DataFrame:

@@ -16,4 +16,6 @@ labelled AS (
     GROUP BY ALL
 )
 SELECT content.*, valid_from, valid_to, versions
-FROM (SELECT content, valid_from, nullif(max(e), 'infinity') AS valid_to, count(*) AS versions FROM labelled GROUP BY ALL)
+FROM (
+    SELECT content, valid_from, nullif(max(e), 'infinity') AS valid_to, count(*) AS versions FROM labelled GROUP BY ALL
+)

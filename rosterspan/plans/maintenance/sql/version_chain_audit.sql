@@ -7,7 +7,8 @@ WITH versions (table_name, record_id, duty_seq, leg_seq, valid_from, valid_to) A
 )
 SELECT
     *,
-    lead(valid_from) OVER (PARTITION BY table_name, record_id, duty_seq, leg_seq ORDER BY valid_from) AS next_valid_from,
+    lead(valid_from) OVER (PARTITION BY table_name, record_id, duty_seq, leg_seq ORDER BY valid_from)
+        AS next_valid_from,
     CASE WHEN valid_to IS NULL THEN 'unclosed' WHEN valid_to > next_valid_from THEN 'overlap' ELSE 'gap' END AS flaw
 FROM versions
 QUALIFY next_valid_from IS NOT NULL AND valid_to IS DISTINCT FROM next_valid_from

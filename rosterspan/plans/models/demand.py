@@ -33,6 +33,7 @@ def _daily_demand(standby_slot: DataFrame, bases: Sequence[str], first: date, af
         .agg(F.count("*").alias("actual"))
     )
     calendar = standby_slot.sparkSession.range((after_last - first).days, numPartitions=1).select(
-        F.explode(F.lit(list(bases))).alias("base"), F.date_add(F.lit(first), F.col("id").cast("int")).alias("slot_date")
+        F.explode(F.lit(list(bases))).alias("base"),
+        F.date_add(F.lit(first), F.col("id").cast("int")).alias("slot_date"),
     )
     return calendar.join(counted, ["base", "slot_date"], "left").fillna(0, ["actual"])

@@ -38,6 +38,6 @@ def segment(shares: DataFrame, clusters: int, starts: int = 3) -> DataFrame:
     points = checkpoint(VectorAssembler(inputCols=SHARES, outputCol="features").transform(shares))
     if points.isEmpty():
         return shares.withColumn("cluster", F.lit(0))
-    estimators = (KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster") for seed in range(starts))
-    models = side_by_side(shares.sparkSession, [partial(estimator.fit, points) for estimator in estimators])
+    kmeans = partial(KMeans, k=clusters, maxIter=50, tol=1e-3, predictionCol="cluster")
+    models = side_by_side(shares.sparkSession, [partial(kmeans(seed=seed).fit, points) for seed in range(starts)])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -38,7 +38,7 @@ def plan_horizon(plan: AvailabilityPlan) -> DataFrame:
     """Each unassigned slot of a single run with its taker, their offer and their quota left after it."""
     (run,) = plan.runs
     days = [run.run_date + timedelta(days=offset) for offset in range(plan.rules.slot_horizon_days)]
-    windows = checkpoint(_rested_windows(plan))
+    windows = checkpoint(_rested_windows(plan.on_reserve(days=len(days) - 1)))
     pools = category_pools(windows)
     slots = checkpoint(join_groups(_in_utc(unassigned(plan.slots), plan.rules), pools, CATEGORY, "left"))
     candidates = checkpoint(join_groups(windows, pools, CATEGORY).join(_standing_per_day(plan, days), "person_id"))
@@ -61,10 +61,9 @@ def plan_horizon(plan: AvailabilityPlan) -> DataFrame:
 def _in_utc(slots: DataFrame, rules: Rules) -> DataFrame:
     """Add each slot's half-open period in UTC, and when its taker would be ``free_again``."""
     zone = zone_of("base", rules)
+    begin = times.to_utc("begin_local", zone)
     end = F.when(LOCAL.is_proper(), times.to_utc(times.exclusive_end("end_local"), zone))
-    return slots.withColumns(
-        {"begin_utc": times.to_utc("begin_local", zone), "end_utc": end, "free_again": end + times.interval(rules.buffer)}
-    )
+    return slots.withColumns({"begin_utc": begin, "end_utc": end, "free_again": end + times.interval(rules.buffer)})
 
 
 def _rested_windows(plan: AvailabilityPlan) -> DataFrame:
@@ -104,7 +103,8 @@ def _award_day(slots: DataFrame, candidates: DataFrame, earlier: DataFrame | Non
     if earlier is not None:
         pilots = _after_awards(pilots, earlier)
     pilots = pilots.where("quota_left > 0")
-    keenest_first = F.struct(F.isnull("request_type").alias("silent"), "request_type", most_senior_first().alias("rank"))
+    # A wish (T) sorts before an offer if needed (V).
+    keenest_first = F.struct(F.isnull("request_type").alias("silent"), "request_type", most_senior_first())
     matches = match_in_turn(
         Side(pilots, "person_id", keenest_first),
         Side(slots, "slot_id", most_urgent_first()),

@@ -61,9 +61,9 @@ def _repeats(starts: DataFrame, bands: DataFrame) -> DataFrame:
 
     A status has several starts only where a version was left open beside its successor.
     """
-    previous = F.lag("status_begin_local").over(Window.partitionBy("person_id", "status_id").orderBy("status_begin_local"))
+    in_order = Window.partitionBy("person_id", "status_id").orderBy("status_begin_local")
     again = (
-        starts.withColumn("previous_start", previous)
+        starts.withColumn("previous_start", F.lag("status_begin_local").over(in_order))
         .where("previous_start IS NOT NULL")
         .groupBy("person_id", "previous_start", "status_begin_local")
         .count()

@@ -1,7 +1,9 @@
 -- uses: booked_segments
 WITH rests AS (
     SELECT person_id, min(b) + to_hours(30) AS valid_begin, max(e) + to_hours(138) AS valid_end
-    FROM (SELECT *, count(*) FILTER (rests = 0) OVER (PARTITION BY person_id ORDER BY b) AS stretch FROM booked_segments)
+    FROM (
+        SELECT *, count(*) FILTER (rests = 0) OVER (PARTITION BY person_id ORDER BY b) AS stretch FROM booked_segments
+    )
     WHERE rests > 0
     GROUP BY person_id, stretch
     HAVING date_sub('hour', min(b), max(e)) >= 30

@@ -1,6 +1,6 @@
-"""Shared scratch space, and the two ways in which jobs keep an intermediate result.
+"""Shared scratch space, and the ways in which jobs keep an intermediate result.
 
-Both write to the folder that the cluster names in ``spark.checkpoint.dir``, so a result outlives
+All write to the folder that the cluster names in ``spark.checkpoint.dir``, so a result outlives
 the executors that made it.
 """
 
@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+BROADCAST_ROWS = 500_000
+
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and cut its lineage. Suits loop state and results of a single run."""
@@ -18,6 +20,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_lookup(frame: DataFrame) -> DataFrame:
+    """Checkpoint a table of narrow rows that large ones are joined to, and broadcast it if it is small.
+
+    Spark does not know a checkpoint's size, and would shuffle the large side before finding out.
+    Above ``BROADCAST_ROWS`` the joins are ordinary shuffled ones.
+    """
+    kept = checkpoint(frame)
+    return kept.hint("broadcast") if kept.count() <= BROADCAST_ROWS else kept
+
+
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` as a scratch Parquet table and read it back.
 

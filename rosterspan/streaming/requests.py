@@ -32,7 +32,8 @@ class RequestIntake(StreamJob):
         return self._stored("quarantined")
 
     def _writer(self, requests: DataFrame) -> DataStreamWriter:
-        judged = requests.distinct().withColumn("verdict", F.when(is_valid_offer(), "accepted").otherwise("quarantined"))
+        verdict = F.when(is_valid_offer(), "accepted").otherwise("quarantined")
+        judged = requests.distinct().withColumn("verdict", verdict)
         return judged.writeStream.format("parquet").partitionBy("verdict").option("path", f"{self.location}/requests")
 
     def _stored(self, verdict: str) -> DataFrame:

@@ -32,7 +32,8 @@ class SlotBoard(StreamJob):
 
     def _apply(self, prevailing: DataFrame, number: int) -> None:
         still_open = prevailing.where(is_live_slot() & (F.col("state") == "O"))
-        self._board.replace(number, prevailing, still_open.select("source_seq", "slot_id", "recorded_utc", *self._DETAILS))
+        shown = still_open.select("source_seq", "slot_id", "recorded_utc", *self._DETAILS)
+        self._board.replace(number, prevailing, shown)
 
 
 class SlotConfirmations(StreamJob):

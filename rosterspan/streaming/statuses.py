@@ -16,7 +16,7 @@ from rosterspan.plans.availability.runs import Run, Runs
 from rosterspan.rules import DEFAULT_RULES, Rules
 from rosterspan.sinks.keyed import KeyedTable
 from rosterspan.sources.tables import Tables
-from rosterspan.storage import checkpoint
+from rosterspan.storage import checkpoint, checkpoint_lookup
 from rosterspan.streaming.job import StreamJob, each_batch
 
 
@@ -50,13 +50,12 @@ class LiveAvailability(StreamJob):
         folder = f"{self.location}/activities"
         self._plan.activities_from(batch).write.parquet(f"{folder}/batch={number}", "overwrite")
         received = self.tables.spark.read.parquet(folder)
-        people = checkpoint(received.where(F.col("batch") == number).select("person_id").distinct())
-        activities, trips = (
-            join_groups(rows, people, ["person_id"], "left_semi") for rows in (received.drop("batch"), self._trip_entries)
-        )
+        people = checkpoint_lookup(received.where(F.col("batch") == number).select("person_id").distinct())
+        activities = received.drop("batch").join(people, "person_id", "left_semi")
+        trips = self._trip_entries.join(people, "person_id", "left_semi")
         entries = checkpoint(schedule.assemble(activities, trips))
         windows = schedule.free_reserve(entries, self._plan.runs, self.rules)
-        self._list.replace(number, people, self._plan.availability_from(activities, entries, windows))
+        self._list.replace(number, people, self._plan.list_available(activities, entries, windows))
 
 
 class StandbyCounts(StreamJob):
@@ -92,7 +91,7 @@ class StandbyCounts(StreamJob):
         involved = batch
         if number > 0:
             involved = batch.unionByName(join_groups(prevailing.read(before=number), batch, ["status_id"], "left_semi"))
-        groups = checkpoint(involved.where("is_standby").select(*self._GROUP).distinct())
+        groups = checkpoint_lookup(involved.where("is_standby").select(*self._GROUP).distinct())
         counts = (
             join_groups(prevailing.read().where("is_standby"), groups, self._GROUP, "left_semi")
             .groupBy(*self._GROUP)
