@@ -1,3 +1 @@
 """Period algebra and crew standby planning on Spark DataFrames."""
-
-__version__ = "0.1.0"

@@ -14,14 +14,15 @@ def parse_object(text: ColumnOrName, members: Sequence[str]) -> Column:
     """A struct with one variant per named member; null unless ``text`` is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows it. The text is therefore
-    parsed inside an envelope that ends with the text's own digest, which the parser only reaches
-    if nothing but white space trails the object.
+    parsed as the first element of an array whose second holds the text's own digest. The digest is
+    only found in that place if nothing but white space trails the object.
     """
     digest = F.md5(text)
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"digest":"'), digest, F.lit('"}'))
+    envelope = F.concat(F.lit("["), text, F.lit(',{"_digest":"'), digest, F.lit('"}]'))
     fields = ", ".join(f"`{member}` variant" for member in members)
-    parsed = F.from_json(envelope, f"body struct<{fields}>, digest string", _STANDARD_JSON)
-    return F.get(F.filter(F.array(parsed), lambda value: value["digest"] == digest), 0)["body"]
+    parsed = F.from_json(envelope, f"array<struct<{fields}, _digest string>>", _STANDARD_JSON)
+    # Passing the result through a function names it, so that the text is parsed only once.
+    return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)["_digest"] == digest, pair[0]))[0]
 
 
 def as_string(value: Column) -> Column:

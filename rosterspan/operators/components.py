@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspan.operators.groups import join_groups
-from rosterspan.storage import checkpoint
+from rosterspan.storage import checkpoint, stage
 
+FINISH_BELOW = 100_000
 
-def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def connected_components(links: DataFrame, keys: Sequence[str], finish_below: int = FINISH_BELOW) -> DataFrame:
     """Label the nodes of an undirected graph, given as columns ``node`` and ``peer``, per key.
 
     Returns the keys, ``node`` and ``component``, which is one of the component's own nodes. Nodes
@@ -18,16 +21,18 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     In each pass every node moves into the neighbour that a fresh hash ranks first, and the links are
     rewritten between the survivors. That removes a constant share of the nodes whatever the graph's
     shape, so even a single long chain takes a logarithmic number of ever smaller passes (Boegeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    Brand and Todor, "In-database connected component analysis", 2020). Once fewer than
+    ``finish_below`` links are left, one task per key settles them, which saves a dozen tiny passes.
     """
     links = checkpoint(_distinct_links(links, keys))
     moves = []
-    while not moves or not links.isEmpty():
+    while not moves or links.count() >= max(finish_below, 1):
         moves.append(checkpoint(_choose_leaders(links, keys, seed=len(moves))))
         moved = _follow(_follow(links, "node", moves[-1], keys), "peer", moves[-1], keys)
-        links = checkpoint(_distinct_links(moved, keys))
+        # A checkpoint would inherit the joins' size estimate, whose digits then triple with every pass.
+        links = stage(_distinct_links(moved, keys), "links")
     # Resolving from the last and smallest pass backward touches the large ones only once.
-    labels = moves.pop()
+    labels = _settle_remainder(links, keys)
     while moves:
         labels = checkpoint(_follow(moves.pop(), "component", labels, keys))
     return labels
@@ -47,6 +52,25 @@ def _choose_leaders(links: DataFrame, keys: Sequence[str], seed: int) -> DataFra
     )
 
 
+def _settle_remainder(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def union_find(table: pa.Table) -> pa.Table:
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for node, peer in zip(table["node"].to_pylist(), table["peer"].to_pylist()):
+            parents[root(node)] = root(peer)
+        nodes, id_type = list(parents), table["node"].type
+        labels = {"node": pa.array(nodes, id_type), "component": pa.array(map(root, nodes), id_type)}
+        return pa.table({**{key: pa.repeat(table[key][0], len(nodes)) for key in keys}, **labels})
+
+    return links.groupBy(*keys).applyInArrow(union_find, links.withColumnRenamed("peer", "component").schema)
+
+
 def _follow(rows: DataFrame, column: str, moves: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the nodes in ``column`` by where ``moves`` sends them."""
     targets = moves.select(*keys, F.col("node").alias(column), F.col("component").alias("_target"))

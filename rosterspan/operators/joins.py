@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterspan.functions import times
 from rosterspan.functions.columns import ColumnOrName
+from rosterspan.operators.groups import join_groups
 from rosterspan.operators.periods import Period
 
 
@@ -60,12 +61,29 @@ def overlap_join(
     several cells is kept only in the one where its common time begins.
     """
     common_begin, _ = left_period.common(right_period)
-    return (
-        grid.spread(left, left_period)
-        .join(grid.spread(right, right_period), [*keys, "_cell"])
-        .where(left_period.overlaps(right_period) & (grid.cell_of(common_begin) == F.col("_cell")))
-        .drop("_cell")
-    )
+    meet_here = left_period.overlaps(right_period) & (grid.cell_of(common_begin) == F.col("_cell"))
+    return _join_in_cells(grid.spread(left, left_period), grid.spread(right, right_period), keys, meet_here, "inner")
+
+
+def overlap_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_period: Period,
+    right_period: Period,
+    grid: Grid = WEEKLY,
+) -> DataFrame:
+    """``overlap_join``, plus each left row without a partner once, with nulls. Reads both inputs again.
+
+    The pairs may far outnumber both inputs, so the rows without a partner are found apart from them
+    and the pairs are never shuffled.
+    """
+    bounds = [*keys, *left_period]
+    distinct_periods = grid.spread(left.select(*bounds).distinct(), left_period)
+    overlaps = left_period.overlaps(right_period)
+    matched = _join_in_cells(distinct_periods, grid.spread(right, right_period), keys, overlaps, "left_semi")
+    pairs = overlap_join(left, right, keys, left_period, right_period, grid)
+    return pairs.unionByName(join_groups(left, matched, bounds, "left_anti"), allowMissingColumns=True)
 
 
 def point_join(
@@ -82,11 +100,11 @@ def point_join(
     Points are never copied, so ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     Apart from the keys, the two sides must have no column name in common.
     """
-    renamed = {key: f"_period_{key}" for key in (*keys, "_cell")}
-    conditions = [f"`{key}` = `{other}`" for key, other in renamed.items()]
-    conditions.append(f"`{period.begin}` <= `{at}` AND `{at}` < `{period.end}`")
-    return (
-        points.withColumn("_cell", grid.cell_of(at))
-        .join(grid.spread(periods, period).withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
-        .drop("_cell", *renamed.values())
-    )
+    covers = F.expr(f"`{period.begin}` <= `{at}` AND `{at}` < `{period.end}`")
+    return _join_in_cells(points.withColumn("_cell", grid.cell_of(at)), grid.spread(periods, period), keys, covers, how)
+
+
+def _join_in_cells(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, how: str) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in (*keys, "_cell")}
+    same_cell = F.expr(" AND ".join(f"`{key}` = `{other}`" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same_cell & condition, how).drop("_cell", *renamed.values())

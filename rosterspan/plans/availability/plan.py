@@ -1,8 +1,9 @@
 """How the stages of a daily run depend on each other, and which of them are stored for reuse."""
 
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterspan.operators.groups import join_groups
 from rosterspan.plans.activities import classified_codes
@@ -145,3 +146,8 @@ class AvailabilityPlan:
 
     def _narrowed(self, rows: DataFrame) -> DataFrame:
         return rows if self._people is None else join_groups(rows, self._people, self._people.columns, "left_semi")
+
+
+def plan_for(spark: SparkSession, location: str, run_date: date, rules: Rules = DEFAULT_RULES) -> AvailabilityPlan:
+    """The plan of a single run over the source tables under ``location``."""
+    return AvailabilityPlan(Tables(spark, location), Runs.on(run_date, rules=rules), rules)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterspan.functions.crew import CATEGORY, zone_of
 from rosterspan.plans.activities import classified_codes, code_usage
 from rosterspan.plans.availability import explain, rest, schedule, statuses, trips
-from rosterspan.plans.availability.plan import AvailabilityPlan
+from rosterspan.plans.availability.plan import AvailabilityPlan, plan_for
 from rosterspan.plans.availability.runs import Runs
 from rosterspan.rules import DEFAULT_RULES, Rules
 from rosterspan.sources.tables import Tables
@@ -15,11 +15,6 @@ from rosterspan.sources.tables import Tables
 RUN_DATE = date(2024, 1, 15)
 
 
-def plan_for(spark: SparkSession, data_dir: str, run_date: date, rules: Rules) -> AvailabilityPlan:
-    """The plan of a single run."""
-    return AvailabilityPlan(Tables(spark, data_dir), Runs.on(run_date, rules=rules), rules)
-
-
 def rest_code_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each activity code classified as rest or work, with how often it is used."""
     tables = Tables(spark, data_dir)

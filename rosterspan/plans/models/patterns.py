@@ -36,8 +36,8 @@ def time_shares(bookings: DataFrame, rules: Rules) -> DataFrame:
 def segment(shares: DataFrame, clusters: int, starts: int = 3) -> DataFrame:
     """Add each person's k-means ``cluster``, from the best of several seeded ``starts``."""
     points = checkpoint(VectorAssembler(inputCols=SHARES, outputCol="features").transform(shares))
-    if points.isEmpty():
-        return shares.withColumn("cluster", F.lit(0))
+    if len(points.select(*SHARES).distinct().take(2)) < 2:
+        return points.drop("features").withColumn("cluster", F.lit(0))
     kmeans = partial(KMeans, k=clusters, maxIter=50, tol=1e-3, predictionCol="cluster")
     models = side_by_side(shares.sparkSession, [partial(kmeans(seed=seed).fit, points) for seed in range(starts)])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -10,7 +10,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterspan.plans.availability.queries import RUN_DATE, plan_for
+from rosterspan.plans.availability.plan import plan_for
+from rosterspan.plans.availability.queries import RUN_DATE
 from rosterspan.plans.availability.runs import Run
 from rosterspan.plans.publishing import jobs
 from rosterspan.plans.publishing.products import AVAILABILITY, Outlet, Product, compute_products

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterspan.operators.versions import is_current
-from rosterspan.plans.availability.plan import AvailabilityPlan
-from rosterspan.plans.availability.queries import RUN_DATE, plan_for
+from rosterspan.plans.availability.plan import AvailabilityPlan, plan_for
+from rosterspan.plans.availability.queries import RUN_DATE
 from rosterspan.plans.availability.slots import standby_starts
 from rosterspan.plans.staffing import awards, horizon, linking, requests
 from rosterspan.rules import DEFAULT_RULES, Rules

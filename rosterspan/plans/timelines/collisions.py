@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
-from rosterspan.operators.joins import DAILY, overlap_join
+from rosterspan.operators.joins import DAILY, overlap_left_join
 from rosterspan.operators.periods import UTC, Period, merge, merge_bounded
 from rosterspan.operators.precedence import flatten
 from rosterspan.operators.sweeps import daily_depth
 from rosterspan.plans.timelines.history import PERSON_DUTY
 from rosterspan.rules import Rules
+from rosterspan.storage import stage
 
 _STATUS = Period("status_begin_utc", "status_end_utc")
 
@@ -28,18 +29,17 @@ def newest_prevails(statuses: DataFrame) -> DataFrame:
 def duty_conflicts(duties: DataFrame, statuses: DataFrame, rules: Rules) -> DataFrame:
     """Each duty with every activity other than reserve that it overlaps, or once with nulls.
 
-    Reads ``duties`` twice.
+    Reads ``duties`` several times.
     """
     activities = (
         statuses.where(F.col("code") != rules.reserve_code)
         .select("person_id", "status_id", "code", "rest", *UTC)
         .withColumnsRenamed(UTC.renamed_to(_STATUS))
     )
-    overlap = times.seconds_between(*UTC.common(_STATUS)).alias("overlap_seconds")
-    conflicts = overlap_join(duties, activities, ["person_id"], UTC, _STATUS, DAILY).select(
-        *PERSON_DUTY, "status_id", "code", "rest", overlap
+    overlap = F.when(F.isnotnull("status_id"), times.seconds_between(*UTC.common(_STATUS)))
+    return overlap_left_join(duties, stage(activities, "activities"), ["person_id"], UTC, _STATUS, DAILY).select(
+        *PERSON_DUTY, "status_id", "code", "rest", overlap.alias("overlap_seconds")
     )
-    return duties.select(*PERSON_DUTY).join(conflicts, PERSON_DUTY, "left")
 
 
 def double_bookings(bookings: DataFrame, rules: Rules) -> DataFrame:

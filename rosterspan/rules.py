@@ -1,8 +1,10 @@
 """The site's scheduling rules: activity codes, time zones and thresholds."""
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import time, timedelta
+from pathlib import Path
 
 # LIKE patterns of the activity codes that count as rest. An asterisk is an ordinary character.
 REST_PATTERNS = tuple(
@@ -73,3 +75,15 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
+
+
+def load_rules(path: str) -> Rules:
+    """The default rules with the changes in a TOML file. A duration is a table like ``{hours = 12}``."""
+    changes = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    if unknown := changes.keys() - vars(DEFAULT_RULES).keys():
+        raise ValueError(f"unknown rules in {path}: {', '.join(sorted(unknown))}")
+    converters = {timedelta: lambda parts: timedelta(**parts), tuple: tuple}
+    for name, value in changes.items():
+        if convert := converters.get(type(getattr(DEFAULT_RULES, name))):
+            changes[name] = convert(value)
+    return Rules(**changes)

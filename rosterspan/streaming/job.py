@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterspan.rules import DEFAULT_RULES, Rules
+from rosterspan.session import settings_changed
 from rosterspan.sinks.keyed import KeyedTable
 from rosterspan.sources.tables import Tables
 from rosterspan.storage import checkpoint
@@ -27,10 +28,19 @@ class StreamJob(ABC):
         self.location = location
         self.rules = rules
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Take in what has arrived and stop, or go on ``every`` so often, such as ``"1 minute"``."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Take in what has arrived and stop, or go on ``every`` so often, such as ``"1 minute"``.
+
+        The first start fixes the number of ``state_partitions`` for good. It defaults to the session's
+        shuffle partitions, and each costs a few files per batch however little it holds.
+        """
         writer = self._writer(*streams).option("checkpointLocation", f"{self.location}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with settings_changed(self.tables.spark, partitions):
+            return writer.start()
 
     @abstractmethod
     def result(self) -> DataFrame:
