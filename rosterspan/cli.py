@@ -8,15 +8,20 @@ from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 from rosterspan.catalog import QUERIES, STREAM_JOBS
-from rosterspan.plans.availability.runs import Run
+from rosterspan.plans.availability.runs import Run, date_range
+from rosterspan.plans.documents import corpus, profiles
 from rosterspan.plans.maintenance.incremental import CurrentStatuses
-from rosterspan.plans.publishing.jobs import backfill, date_range, run_daily
+from rosterspan.plans.publishing.extracts import quotas_from_database
+from rosterspan.plans.publishing.jobs import backfill, run_daily
 from rosterspan.plans.publishing.products import Outlet
 from rosterspan.rules import DEFAULT_RULES, load_rules
 from rosterspan.session import build_session
+from rosterspan.sources.database import Database
 from rosterspan.sources.tables import Tables, read_stream
 from rosterspan.streaming.statuses import LiveAvailability
 
+_SCANNERS = {"corpus": corpus.scan_tree, "profiles": profiles.scan_folder}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -44,6 +49,17 @@ def _upsert(options: argparse.Namespace) -> None:
     CurrentStatuses(tables.spark, options.output).apply(tables["activity_status"])
 
 
+def _extract_quotas(options: argparse.Namespace) -> None:
+    """Save the target day's quotas with seniority from a relational database as a new Parquet table."""
+    spark, day = build_session("rosterspan"), _run(options).target_day
+    quotas_from_database(spark, options.database, day, rules=options.rules).write.parquet(options.output)
+
+
+def _scan(options: argparse.Namespace) -> None:
+    """Save a folder of labelled texts or of JSON profiles as a new Parquet table."""
+    _SCANNERS[options.kind](build_session("rosterspan"), options.folder).write.parquet(options.output)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Keep a stored result up to date from files that land in an inbox."""
     tables, job_type = _tables(options), STREAM_JOBS[options.job]
@@ -83,9 +99,10 @@ def _list(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterspan", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    reads, writes, dated = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    ruled, writes, dated = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    ruled.add_argument("--rules", type=load_rules, default=DEFAULT_RULES, help="TOML file of changed rules")
+    reads = argparse.ArgumentParser(add_help=False, parents=[ruled])
     reads.add_argument("--source", required=True, help="folder with one <table>.parquet per source table")
-    reads.add_argument("--rules", type=load_rules, default=DEFAULT_RULES, help="TOML file of changed rules")
     writes.add_argument("--output", required=True, help="folder for what the job stores")
     dated.add_argument("--run-date", type=date.fromisoformat, help="default: today in the snapshot's time zone")
 
@@ -105,6 +122,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add("upsert", _upsert, reads, writes)
 
+    extract = add("extract-quotas", _extract_quotas, ruled, writes, dated)
+    extract.add_argument("--database", required=True, type=Database.from_file, help="TOML file of connection settings")
+
+    scan = add("scan", _scan, writes)
+    scan.add_argument("kind", choices=_SCANNERS)
+    scan.add_argument("folder")
+
     stream = add("stream", _stream, reads, writes, dated)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder of Parquet files per streamed table")
@@ -134,10 +158,7 @@ def _run(options: argparse.Namespace) -> Run:
 
 def _dates(text: str) -> list[date]:
     first, _, last = text.partition("..")
-    dates = date_range(date.fromisoformat(first), date.fromisoformat(last or first))
-    if not dates:
-        raise argparse.ArgumentTypeError(f"the range {text} ends before it begins")
-    return dates
+    return date_range(date.fromisoformat(first), date.fromisoformat(last or first))
 
 
 def _parameters(query: Callable) -> dict[str, object]:

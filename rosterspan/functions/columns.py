@@ -26,6 +26,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The nearest value from ``low`` to ``high``; ``low`` for a null."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
     labels = (F.when(condition, label) for label, condition in cases.items())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspan.functions.columns import first_that_applies
-from rosterspan.functions.crew import zone_of
+from rosterspan.functions.crew import CATEGORY, zone_of
 from rosterspan.plans.availability.listing import begins_on_target_day, is_long_enough
 from rosterspan.plans.availability.plan import AvailabilityPlan
 from rosterspan.plans.availability.runs import PERSON
@@ -70,3 +70,14 @@ def changes(availability: DataFrame, old_date: date, new_date: date) -> DataFram
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select("person_id", change.alias("change"), *figures)
     )
+
+
+def repeated_listings(quota: DataFrame) -> DataFrame:
+    """The pilots with several rows on the published list, and which sources disagree about them."""
+    disputed = {
+        "categories": CATEGORY,
+        "seniority_numbers": ("seniority",),
+        "quotas": ("standby_count", "standby_allowed", "pickup_limit_minutes", "guarantee_minutes"),
+    }
+    variants = (F.count_distinct(F.struct(*columns)).alias(name) for name, columns in disputed.items())
+    return quota.groupBy(*PERSON).agg(F.count("*").alias("listed_rows"), *variants).where("listed_rows > 1")

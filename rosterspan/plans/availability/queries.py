@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterspan.functions.crew import CATEGORY, zone_of
+from rosterspan.operators.periods import UTC
 from rosterspan.plans.activities import classified_codes, code_usage
 from rosterspan.plans.availability import explain, rest, schedule, statuses, trips
 from rosterspan.plans.availability.plan import AvailabilityPlan, plan_for
@@ -97,6 +98,15 @@ def reserve_windows(
     return rest.flag_violations(plan.windows, rest.valid_spans(plan.rests)).drop("run_date").distinct()
 
 
+def unrested_reserve(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The free reserve time ahead that cannot be used unless the pilot is given a rest first."""
+    plan = plan_for(spark, data_dir, run_date, rules).on_reserve()
+    stretches = rest.unrested(plan.windows, rest.valid_spans(plan.rests))
+    return stretches.drop("run_date").withColumn("seconds", UTC.seconds())
+
+
 def standby_tally(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -141,6 +151,13 @@ def availability_reasons(
     return explain.reasons(plan_for(spark, data_dir, run_date, rules)).drop("run_date")
 
 
+def repeated_listings(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The pilots whom conflicting source rows put on the published list more than once."""
+    return explain.repeated_listings(plan_for(spark, data_dir, run_date, rules).quota).drop("run_date")
+
+
 def availability_changes(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

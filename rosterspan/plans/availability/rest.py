@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterspan.functions import times
 from rosterspan.functions.columns import flag
 from rosterspan.operators.announced import announced_stretches
-from rosterspan.operators.periods import UTC, Period, gaps, merge
+from rosterspan.operators.periods import UTC, Period, gaps, merge, subtract
 from rosterspan.plans.availability.runs import PERSON
 from rosterspan.plans.availability.schedule import FREE_GAP
 from rosterspan.plans.availability.trips import LAYOVER_CODE
@@ -78,3 +78,10 @@ def flag_violations(windows: DataFrame, spans: DataFrame) -> DataFrame:
         .withColumn("violation_30_168", 1 - flag(F.col(VALID.end) >= F.col("end_utc")))
         .drop(*renamed.values(), *VALID, *FREE_GAP)
     )
+
+
+def unrested(windows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The parts of each pilot's windows that no valid span covers."""
+    rested = spans.withColumnsRenamed(VALID.renamed_to(UTC)).withColumn("is_rested", F.lit(True))
+    both = windows.select(*PERSON, *UTC).unionByName(rested, allowMissingColumns=True)
+    return subtract(both, PERSON, removes=F.col("is_rested"))

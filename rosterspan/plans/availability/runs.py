@@ -18,6 +18,13 @@ from rosterspan.rules import DEFAULT_RULES, Rules
 PERSON = ("run_date", "person_id")
 
 
+def date_range(first: date, last: date) -> list[date]:
+    """All dates from ``first`` to ``last``, both included."""
+    if last < first:
+        raise ValueError(f"the dates from {first} to {last} end before they begin")
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def utc_of(wall_time: datetime, zone: str) -> datetime:
     """The UTC instant of a wall time in a zone, itself without a zone."""
     return wall_time.replace(tzinfo=ZoneInfo(zone)).astimezone(UTC).replace(tzinfo=None)

@@ -56,22 +56,24 @@ def pilot_activities(
     return activity_periods(in_category, codes).select(*ACTIVITY, "created_utc", *UTC)
 
 
+def is_ahead(run: Run, rules: Rules, days: int | None) -> Column:
+    """Whether a status may outlast the notice period and begins by ``days`` local days after the run date."""
+    # Cleaning may still move an end forward by a minute.
+    ends_late = F.col("end_utc") >= times.instant(run.as_of + rules.notice - times.MINUTE)
+    if days is None:
+        return ends_late
+    day_after = datetime.combine(run.run_date + timedelta(days=days + 1), time.min)
+    over_everywhere = max((utc_of(day_after, zone) for zone in rules.base_zones.values()), default=day_after)
+    return ends_late & (F.col("begin_utc") < times.instant(over_everywhere))
+
+
 def people_with_reserve(
     activity_status: DataFrame, codes: DataFrame, runs: Runs, rules: Rules, days: int | None
 ) -> DataFrame:
-    """Per run, everyone with reserve after the notice period, up to ``days`` local days after the run date."""
-
-    def is_ahead(run: Run) -> Column:
-        # Cleaning may still move an end forward by a minute.
-        ends_late = F.col("end_utc") >= times.instant(run.as_of + rules.notice - times.MINUTE)
-        if days is None:
-            return ends_late
-        day_after = datetime.combine(run.run_date + timedelta(days=days + 1), time.min)
-        over_everywhere = max((utc_of(day_after, zone) for zone in rules.base_zones.values()), default=day_after)
-        return ends_late & (F.col("begin_utc") < times.instant(over_everywhere))
-
+    """Per run, everyone with a reserve status that ``is_ahead``."""
+    ahead = runs.snapshot(activity_status, lambda run: is_ahead(run, rules, days))
     reserve = codes.where(F.col("code") == rules.reserve_code)
-    return runs.snapshot(activity_status, is_ahead).join(reserve, "code_id", "left_semi").select(*PERSON).distinct()
+    return ahead.join(reserve, "code_id", "left_semi").select(*PERSON).distinct()
 
 
 def timeline(activities: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ MEMBERS = {"first_name": as_string, "last_name": as_string, "likes_cuisine": as_
 
 
 def scan_folder(spark: SparkSession, root: str) -> DataFrame:
-    """``typed_members`` of the profiles under ``root``, each in a file ``<URL-encoded person id>.json``."""
-    person_id = F.url_decode(F.regexp_extract("path", r"([^/]*?)(\.json)?$", 1))
+    """``typed_members`` of the profiles under ``root``, each named ``profile-<URL-encoded id>.json``."""
+    person_id = F.url_decode(F.regexp_extract("path", r"(?:profile-)?([^/]*?)(\.json)?$", 1))
     return typed_members(read_documents(spark, root).withColumns({"person_id": person_id, "profile": F.col("text")}))
 
 

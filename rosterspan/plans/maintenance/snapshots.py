@@ -1,13 +1,16 @@
 """How the versioned tables looked at earlier times."""
 
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
+from rosterspan.functions.columns import clamp, flag
 from rosterspan.operators.periods import Period, edges, merge
 from rosterspan.operators.versions import VALIDITY, join_histories, snapshot_diff
+from rosterspan.plans.availability.runs import Run, date_range
 from rosterspan.rules import Rules
 
 # The columns in which a difference changes what a status means to the daily run.
@@ -41,12 +44,12 @@ def active_statuses_per_run(activity_status: DataFrame, first: date, last: date,
     No row is copied per date. Each status becomes ranges of run dates, and a running sum over their
     bounds gives all dates' counts, so a long season costs no more than a short one.
     """
-    after_last = times.midnight(last + timedelta(days=1))
+    runs = [Run.on(run_date, rules) for run_date in date_range(first, last)]
     seen = activity_status.where("active = 'Y'").select(
         "status_id",
         "code_id",
-        F.greatest(_first_run_from("valid_from", rules), times.midnight(first)).alias(_SEEN.begin),
-        F.least(_first_run_from("valid_to", rules), after_last).alias(_SEEN.end),
+        _first_run_from(F.col("valid_from"), runs).alias(_SEEN.begin),
+        _first_run_from(F.coalesce("valid_to", times.end_of_time()), runs).alias(_SEEN.end),
     )
     ranges = merge(seen.where(_SEEN.is_proper()), ["status_id", "code_id"], _SEEN)
     by_date = Window.partitionBy("code_id").orderBy("day_no")
@@ -61,9 +64,12 @@ def active_statuses_per_run(activity_status: DataFrame, first: date, last: date,
     )
 
 
-def _first_run_from(at: str, rules: Rules) -> Column:
-    """The date, as its midnight, of the first run whose snapshot is at or after a UTC instant."""
-    zone = F.lit(rules.snapshot_zone)
-    day = times.midnight(times.date_of(times.to_local(at, zone)))
-    time_of_day = times.interval(datetime.combine(date.min, rules.snapshot_time) - datetime.min)
-    return F.when(F.col(at) <= times.to_utc(day + time_of_day, zone), day).otherwise(day + times.interval(times.DAY))
+def _first_run_from(at: Column, runs: Sequence[Run]) -> Column:
+    """The date, as its midnight, of the first of some daily runs at or after an instant; else the day after them.
+
+    Clock changes move a snapshot by far less than half a day, so dividing finds the nearest run.
+    """
+    snapshots = F.split(F.lit(",".join(run.as_of.isoformat() for run in runs)), ",").cast("array<timestamp_ntz>")
+    days = times.seconds_between(times.instant(runs[0].as_of), at) / times.DAY.total_seconds()
+    nearest = clamp(F.rint(days).cast("int"), 0, len(runs) - 1)
+    return times.midnight(F.date_add(F.lit(runs[0].run_date), nearest + flag(at > snapshots[nearest])))

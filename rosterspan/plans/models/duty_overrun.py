@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
-from rosterspan.plans.models.holdout import clamp, score_later_examples
+from rosterspan.functions.columns import clamp
+from rosterspan.plans.models.holdout import score_later_examples
 
 # An overrun outside these minutes means that the release is misdated.
 PLAUSIBLE_MINUTES = (-120, 720)
@@ -44,6 +45,7 @@ def overrun_predictions(duties: DataFrame, legs: DataFrame, cutoff: date) -> Dat
 
 
 def _predictors() -> dict[str, Column]:
+    """Each is kept within the range that makes sense, so that a dirty row cannot bend the polynomial."""
     scheduled_hours = times.seconds_between("sched_report_local", "sched_release_local") / times.HOUR.seconds
     return {
         "legs": clamp(F.coalesce("count", F.lit(0)), 0, 8),

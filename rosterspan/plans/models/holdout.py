@@ -19,8 +19,3 @@ def score_later_examples(
     if past.isEmpty():
         return later.withColumn("score", F.lit(uninformed))
     return model.fit(past).transform(later).withColumn("score", score)
-
-
-def clamp(value: Column, low: float, high: float) -> Column:
-    """Keep a predictor within the range that makes sense, so that dirty rows cannot run wild."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
-from rosterspan.functions.columns import flag
+from rosterspan.functions.columns import clamp, flag
 from rosterspan.functions.crew import base_of, is_live_slot
-from rosterspan.plans.models.holdout import clamp, score_later_examples
+from rosterspan.plans.models.holdout import score_later_examples
 
 _LONGEST_LEAD_HOURS = 30 * 24
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterspan.plans.availability.plan import plan_for
 from rosterspan.plans.availability.queries import RUN_DATE
-from rosterspan.plans.availability.runs import Run
+from rosterspan.plans.availability.runs import Run, date_range
 from rosterspan.plans.publishing import jobs
 from rosterspan.plans.publishing.products import AVAILABILITY, Outlet, Product, compute_products
 from rosterspan.rules import DEFAULT_RULES, Rules
@@ -23,7 +23,7 @@ from rosterspan.sinks.reports import read_report
 from rosterspan.sources.tables import Tables
 from rosterspan.storage import scratch_folder
 
-BACKFILL_DATES = tuple(jobs.date_range(date(2024, 3, 7), date(2024, 3, 12)))
+BACKFILL_DATES = tuple(date_range(date(2024, 3, 7), date(2024, 3, 12)))
 
 
 def daily_standby_run(

@@ -35,6 +35,16 @@ def wall_times(zoned: DataFrame) -> DataFrame:
     )
 
 
+def wrong_local_begins(zoned: DataFrame) -> DataFrame:
+    """The stored statuses whose ``begin_local`` is missing or is not their UTC begin in their zone."""
+    return (
+        zoned.withColumn("expected_local", times.to_local("begin_utc", "zone"))
+        .withColumn("off_by_seconds", times.seconds_between("expected_local", "begin_local"))
+        .where("NOT off_by_seconds <=> 0")
+        .select("status_id", "person_id", "zone", "begin_local", "expected_local", "off_by_seconds")
+    )
+
+
 def time_per_local_day(zoned: DataFrame) -> DataFrame:
     """The elapsed seconds that each person's activities of a code cover of each local day.
 

@@ -77,6 +77,12 @@ def period_localize(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
     return calendars.wall_times(_zoned(spark, data_dir, rules))
 
 
+def local_time_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The active statuses with a wrong stored local begin, which can make a held slot look unassigned."""
+    active = history.standing_rows(Tables(spark, data_dir), "activity_status").where("active = 'Y'")
+    return calendars.wrong_local_begins(calendars.with_home_zone(active, _homes(spark, data_dir), rules))
+
+
 def period_split_days(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Time per person, activity code and local calendar day."""
     return calendars.time_per_local_day(_zoned(spark, data_dir, rules))

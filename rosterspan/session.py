@@ -18,6 +18,11 @@ RECOMMENDED_SETTINGS = {
     # Keep checkpoints small, and let Spark drop them once nothing refers to them.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state never expires, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The daily plan has more generated stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building several times.
@@ -27,7 +32,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; ``settings`` override the recommended ones.
+    """Start or reuse a session with the recommended settings, and ``settings`` on top of them.
 
     The settings only affect speed. Results are the same in any session and any session time zone.
     """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspan.operators.groups import join_groups
-from rosterspan.storage import list_names, touch
+from rosterspan.storage import checkpoint_lookup, list_names, touch
 
 
 class _Update(NamedTuple):
@@ -41,13 +41,21 @@ class KeyedTable:
         updates = self._live_updates(before)
         if not updates:
             raise FileNotFoundError(f"no table has been stored at {self._location}")
-        stored = self._spark.read.parquet(*(self._folder(update.version) for update in updates))
+        folders = [self._folder(update.version) for update in updates]
+        stored = self._spark.read.parquet(*folders)
         rows = stored.where("NOT _is_key")
-        if len(updates) > 1:
-            replaced = stored.where("_is_key").groupBy(*self._keys).agg(F.max("_version").alias("_replaced"))
+        if partial := folders[1:]:
+            # Reading the partial updates on their own shows Spark how small they are next to the table.
+            markers = self._spark.read.schema(stored.schema).parquet(*partial).where("_is_key")
+            replaced = markers.groupBy(*self._keys).agg(F.max("_version").alias("_replaced"))
             rows = join_groups(rows, replaced, self._keys, "left").where("_replaced IS NULL OR _replaced = _version")
         return rows.drop("_is_key", "_version", "_replaced")
 
+    def rows_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """``read`` for the keys in ``wanted`` alone. If they are few, the table is not shuffled."""
+        keys = checkpoint_lookup(wanted.select(*self._keys).distinct())
+        return join_groups(self.read(before), keys, self._keys, "left_semi")
+
     def overwrite(self, version: int, rows: DataFrame) -> None:
         """Replace the whole table."""
         if not self.has_applied(version):
@@ -70,10 +78,7 @@ class KeyedTable:
 
     def upsert(self, version: int, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the keys of ``incoming`` by ``combine`` of their stored and incoming rows together."""
-        candidates = incoming
-        if self.version is not None:
-            touched = incoming.select(*self._keys).distinct()
-            candidates = incoming.unionByName(join_groups(self.read(), touched, self._keys, "left_semi"))
+        candidates = incoming if self.version is None else incoming.unionByName(self.rows_of(incoming))
         self.replace(version, incoming, combine(candidates))
 
     def has_applied(self, version: int) -> bool:

@@ -1,7 +1,9 @@
 """Source tables in a relational database, over JDBC."""
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ class Database:
     connections: int = 8
     identifier_quote: str = '"'
 
+    @classmethod
+    def from_file(cls, path: str) -> "Database":
+        """Read the settings from a TOML file, which keeps passwords off the command line."""
+        return cls(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
+
     def read(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
         """A table, read over several connections by ranges of the integer or date column ``split_on``.
 

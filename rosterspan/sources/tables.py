@@ -30,10 +30,6 @@ class Tables:
         """Open and check several tables at once, so that a job fails before it has done any work."""
         return side_by_side(self.spark, [partial(self.__getitem__, name) for name in names])
 
-    def replacing(self, **supplied: DataFrame) -> "Tables":
-        """The same tables, with the named ones swapped for the given frames."""
-        return Tables(self.spark, self.location, **{**self._opened, **supplied})
-
 
 def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files of source table ``name`` as they land in ``folder``."""

@@ -13,6 +13,7 @@ from rosterspan.plans.activities import classified_codes
 from rosterspan.plans.availability import schedule
 from rosterspan.plans.availability.plan import AvailabilityPlan
 from rosterspan.plans.availability.runs import Run, Runs
+from rosterspan.plans.availability.statuses import is_ahead
 from rosterspan.rules import DEFAULT_RULES, Rules
 from rosterspan.sinks.keyed import KeyedTable
 from rosterspan.sources.tables import Tables
@@ -50,13 +51,19 @@ class LiveAvailability(StreamJob):
         folder = f"{self.location}/activities"
         self._plan.activities_from(batch).write.parquet(f"{folder}/batch={number}", "overwrite")
         received = self.tables.spark.read.parquet(folder)
-        people = checkpoint_lookup(received.where(F.col("batch") == number).select("person_id").distinct())
+        people = checkpoint_lookup(self._people_to_redo(received, number))
         activities = received.drop("batch").join(people, "person_id", "left_semi")
         trips = self._trip_entries.join(people, "person_id", "left_semi")
         entries = checkpoint(schedule.assemble(activities, trips))
         windows = schedule.free_reserve(entries, self._plan.runs, self.rules)
         self._list.replace(number, people, self._plan.list_available(activities, entries, windows))
 
+    def _people_to_redo(self, received: DataFrame, number: int) -> DataFrame:
+        """A batch's people who have reserve for the target day. Without it nobody has ever been listed."""
+        is_reserve = (F.col("code") == self.rules.reserve_code) & is_ahead(self._run, self.rules, days=1)
+        concerned = F.bool_or(F.col("batch") == number) & F.bool_or(is_reserve)
+        return received.groupBy("person_id").agg(concerned.alias("concerned")).where("concerned").drop("concerned")
+
 
 class StandbyCounts(StreamJob):
     """Each person's standbys per bid period, corrected as statuses are edited, cancelled or deleted.
@@ -88,9 +95,7 @@ class StandbyCounts(StreamJob):
     def _apply(self, batch: DataFrame, number: int) -> None:
         prevailing = self._keyed_table("statuses", ["status_id"])
         prevailing.upsert(number, batch, partial(latest, keys=["status_id"]))
-        involved = batch
-        if number > 0:
-            involved = batch.unionByName(join_groups(prevailing.read(before=number), batch, ["status_id"], "left_semi"))
+        involved = batch if number == 0 else batch.unionByName(prevailing.rows_of(batch, before=number))
         groups = checkpoint_lookup(involved.where("is_standby").select(*self._GROUP).distinct())
         counts = (
             join_groups(prevailing.read().where("is_standby"), groups, self._GROUP, "left_semi")

@@ -41,7 +41,7 @@ def test_only_one_standard_json_object_is_readable_and_members_must_have_their_t
 
 
 def test_a_folder_of_profiles_is_read_past_a_broken_one(spark, tmp_path):
-    root = write_files(tmp_path, {"007.json": '{\n "displays": 2\n}', "more/a%2Fb.json": '{"displays"'})
+    root = write_files(tmp_path, {"profile-007.json": '{\n "displays": 2\n}', "more/profile-a%2Fb.json": '{"displ'})
     assert bag(profiles.scan_folder(spark, root)) == bag([("007", True, None, None, None, 2), ("a/b", *UNREADABLE)])
 
 

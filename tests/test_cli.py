@@ -45,6 +45,12 @@ def test_the_stream_and_upsert_commands_keep_their_tables(spark, source, tmp_pat
     assert CurrentStatuses(spark, f"{tmp_path}/current").read().count() == 3
 
 
+def test_the_scan_command_saves_a_folder_as_a_table(spark, tmp_path):
+    (tmp_path / "profile-1.json").write_text("{}")
+    main(f"scan profiles {tmp_path} --output {tmp_path}/_table".split())
+    assert pq.read_table(tmp_path / "_table")["person_id"].to_pylist() == ["1"]
+
+
 def test_a_query_takes_parameters(source, tmp_path):
     main(f"query open_slots --source {source} --set run_date=2024-01-13 --save {tmp_path}/slots".split())
     assert [str(day) for day in pq.read_table(tmp_path / "slots")["run_date"]] == ["2024-01-13"]

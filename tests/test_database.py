@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from rosterspan.cli import main
 from rosterspan.plans.publishing.extracts import QUOTA_TABLES, quotas_from_database
 from rosterspan.sources.database import Database
 from tests.builders import Roster, bag, frame
@@ -40,3 +41,7 @@ def test_the_quota_extract_compares_text_exactly_and_leaves_dates_to_the_databas
     assert bag(extract) == bag(("2024-01", "twice", 0, 6, None, number, None) for number in (1, 2))
     extract.explain("formatted")
     assert "*GreaterThanOrEqual(expiry_date,2024-01-16)" in capsys.readouterr().out
+
+    (tmp_path / "database.toml").write_text(f'url = "{database.url}"\nconnections = 1')
+    main(f"extract-quotas --database {tmp_path}/database.toml --run-date 2024-01-15 --output {tmp_path}/saved".split())
+    assert bag(spark.read.parquet(f"{tmp_path}/saved")) == bag(extract)

@@ -14,7 +14,7 @@ from rosterspan.sinks.reports import read_report, write_report
 from tests.builders import AS_OF, bag, frame
 
 # Made up to trip a writer or reader.
-AWKWARD = [" padded ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "two\nlines", "cr\r\nlf", "#é雲", "x" * 5000]
+AWKWARD = [" padded ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#é雲", "x" * 5000]
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (15, 16, 17))
 
 
