@@ -11,15 +11,16 @@ from rosterspan.catalog import QUERIES, STREAM_JOBS
 from rosterspan.plans.availability.runs import Run, date_range
 from rosterspan.plans.documents import corpus, profiles
 from rosterspan.plans.maintenance.incremental import CurrentStatuses
-from rosterspan.plans.publishing.extracts import quotas_from_database
+from rosterspan.plans.publishing.extracts import quotas_with_seniority
 from rosterspan.plans.publishing.jobs import backfill, run_daily
 from rosterspan.plans.publishing.products import Outlet
 from rosterspan.rules import DEFAULT_RULES, load_rules
 from rosterspan.session import build_session
-from rosterspan.sources.database import Database
+from rosterspan.sources.database import Database, DatabaseTables
 from rosterspan.sources.tables import Tables, read_stream
 from rosterspan.streaming.statuses import LiveAvailability
 
+_SOURCE_HELP = "folder with one <table>.parquet per source table"
 _SCANNERS = {"corpus": corpus.scan_tree, "profiles": profiles.scan_folder}
 
 
@@ -50,9 +51,8 @@ def _upsert(options: argparse.Namespace) -> None:
 
 
 def _extract_quotas(options: argparse.Namespace) -> None:
-    """Save the target day's quotas with seniority from a relational database as a new Parquet table."""
-    spark, day = build_session("rosterspan"), _run(options).target_day
-    quotas_from_database(spark, options.database, day, rules=options.rules).write.parquet(options.output)
+    """Save the target day's quotas with seniority as a new Parquet table."""
+    quotas_with_seniority(_tables(options), _run(options).target_day, options.rules).write.parquet(options.output)
 
 
 def _scan(options: argparse.Namespace) -> None:
@@ -102,7 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     ruled, writes, dated = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     ruled.add_argument("--rules", type=load_rules, default=DEFAULT_RULES, help="TOML file of changed rules")
     reads = argparse.ArgumentParser(add_help=False, parents=[ruled])
-    reads.add_argument("--source", required=True, help="folder with one <table>.parquet per source table")
+    source = reads.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help=_SOURCE_HELP)
+    source.add_argument("--database", type=Database.from_file, help="TOML file of a database's connection settings")
     writes.add_argument("--output", required=True, help="folder for what the job stores")
     dated.add_argument("--run-date", type=date.fromisoformat, help="default: today in the snapshot's time zone")
 
@@ -121,9 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     past.add_argument("--name", help="a restart under the same name skips the dates that are done")
 
     add("upsert", _upsert, reads, writes)
-
-    extract = add("extract-quotas", _extract_quotas, ruled, writes, dated)
-    extract.add_argument("--database", required=True, type=Database.from_file, help="TOML file of connection settings")
+    add("extract-quotas", _extract_quotas, reads, writes, dated)
 
     scan = add("scan", _scan, writes)
     scan.add_argument("kind", choices=_SCANNERS)
@@ -136,7 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--state-partitions", type=int)
 
-    query = add("query", _query, reads)
+    query = add("query", _query, ruled)
+    query.add_argument("--source", required=True, help=_SOURCE_HELP)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     action = query.add_mutually_exclusive_group()
@@ -148,7 +149,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _tables(options: argparse.Namespace) -> Tables:
-    return Tables(build_session("rosterspan"), options.source)
+    spark = build_session("rosterspan")
+    return DatabaseTables(spark, options.database) if options.database else Tables(spark, options.source)
 
 
 def _run(options: argparse.Namespace) -> Run:

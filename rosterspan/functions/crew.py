@@ -1,6 +1,7 @@
 """The vocabulary of crew scheduling: codes, categories, actions, requests and slot records."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +44,11 @@ def zone_of(base: ColumnOrName, rules: Rules) -> Column:
     return recode(base, rules.base_zones)
 
 
+def is_in_force(day: date, first: str = "effective_date", last: str = "expiry_date") -> Column:
+    """Whether a row's range of dates, both ends included, covers ``day``."""
+    return (F.col(first) <= day) & (F.col(last) >= day)
+
+
 def is_undeleted() -> Column:
     """Whether a trip or leg still exists. A null action counts as deleted."""
     return canonical("action") != "DELETE"

@@ -1,15 +1,17 @@
 """The published lists: who is available tomorrow, with how much quota left, and what they asked for."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
-from rosterspan.functions.crew import CATEGORY, category_parts, is_offer, preference_type, zone_of
+from rosterspan.functions.crew import CATEGORY, category_parts, is_in_force, is_offer, preference_type, zone_of
 from rosterspan.operators.groups import join_groups
 from rosterspan.operators.joins import point_join
 from rosterspan.operators.periods import LOCAL, merge
 from rosterspan.operators.versions import is_current
-from rosterspan.plans.availability.runs import PERSON, BidCalendar, Run, Runs
+from rosterspan.plans.availability.runs import PERSON, BidCalendar, Runs
 from rosterspan.plans.categories import CATEGORY_GRID, HELD
 from rosterspan.rules import Rules
 
@@ -120,9 +122,7 @@ def with_quota(
         .distinct()
         .withColumn("has_quota", F.lit(True))
     )
-    numbers = runs.select(
-        seniority, lambda run: (F.col("effective_date") <= run.target_day) & (F.col("expiry_date") >= run.target_day)
-    )
+    numbers = runs.select(seniority, lambda run: is_in_force(run.target_day))
 
     def if_matched(name: str) -> Column:
         return F.expr(f"IF(has_quota AND seniority_no IS NOT NULL, {name}, NULL)")
@@ -146,25 +146,21 @@ def with_quota(
     )
 
 
-def touches_day(day: Column) -> Column:
-    """Whether a request reaches into the day that begins at the instant ``day``."""
-    last_second = day + times.interval(times.DAY - times.SECOND)
-    return (F.col("begin_local") < last_second) & (F.col("end_local") > day)
+def touches_day(day: date) -> Column:
+    """Whether a request begins before a day's last second and ends after its first instant."""
+    last_second = times.midnight(day) + times.interval(times.DAY - times.SECOND)
+    return (F.col("begin_local") < last_second) & (F.col("end_local") > times.midnight(day))
 
 
 def preferences(
     standby_request: DataFrame, person_category: DataFrame, availability: DataFrame, runs: Runs, rules: Rules
 ) -> DataFrame:
     """The listed pilots' offers that touch the target day, under every category held at their begin."""
-
-    def concerns(run: Run) -> Column:
-        return touches_day(times.midnight(run.target_day))
-
-    listed = availability.select(*PERSON)
-    requests = join_groups(runs.select(standby_request.where(is_offer()), concerns), listed, PERSON, "left_semi")
+    offers = runs.select(standby_request.where(is_offer()), lambda run: touches_day(run.target_day))
+    requests = join_groups(offers, availability, PERSON, "left_semi")
     # A request's begin is compared with the dates' midnights, so a category lapses as its last day begins.
     held = (
-        join_groups(person_category.where(is_current()), listed.drop("run_date"), ["person_id"], "left_semi")
+        join_groups(person_category.where(is_current()), availability, ["person_id"], "left_semi")
         .withColumns(category_parts())
         .withColumn(HELD.begin, times.midnight("effective_date"))
         .withColumn(HELD.end, times.just_after(times.midnight("expiry_date")))

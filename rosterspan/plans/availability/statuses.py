@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
-from rosterspan.functions.crew import CATEGORY, category_parts
+from rosterspan.functions.crew import CATEGORY, category_parts, is_in_force
 from rosterspan.operators.groups import keep_extremes
 from rosterspan.operators.periods import UTC, merge
 from rosterspan.plans.activities import activity_periods
@@ -19,12 +19,10 @@ ACTIVITY = (*PERSON, *CATEGORY, "bid_period", "code", "rest")
 
 def categories_in_force(person_category: DataFrame, runs: Runs) -> DataFrame:
     """Per person, the newest category rows that cover the target day. Ties all stay."""
-    covering = runs.snapshot(
-        person_category,
-        lambda run: (F.col("effective_date") <= run.target_day) & (F.col("expiry_date") >= run.target_day),
-    ).withColumn("recency", F.struct("effective_date", "valid_from"))
+    covering = runs.snapshot(person_category, lambda run: is_in_force(run.target_day))
+    ranked = covering.withColumn("recency", F.struct("effective_date", "valid_from"))
     return (
-        keep_extremes(covering, PERSON, {"recency": F.max("recency")})
+        keep_extremes(ranked, PERSON, {"recency": F.max("recency")})
         .withColumns(category_parts())
         .select(*PERSON, *CATEGORY, "effective_date", "expiry_date")
     )

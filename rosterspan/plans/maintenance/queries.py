@@ -14,15 +14,15 @@ from rosterspan.plans.categories import category_runs, home_categories
 from rosterspan.plans.maintenance import snapshots, validation
 from rosterspan.plans.maintenance.incremental import StoredSchedule
 from rosterspan.rules import DEFAULT_RULES, Rules
+from rosterspan.sinks.folders import write_replacing
 from rosterspan.sources.tables import Tables
 from rosterspan.storage import scratch_folder
 
 
 def status_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the activity extract into a clean table and a quarantine; return the quarantine."""
-    output = output or scratch_folder(spark, "validation")
-    validation.load_statuses(Tables(spark, data_dir), f"{output}/clean", f"{output}/quarantine")
-    return spark.read.parquet(f"{output}/quarantine").select("status_id", "valid_from", "person_id", "reason", "copies")
+    quarantine = validation.load_statuses(Tables(spark, data_dir), output or scratch_folder(spark, "validation"))
+    return quarantine.select("status_id", "valid_from", "person_id", "reason", "copies")
 
 
 def source_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +89,5 @@ def schedule_incremental_refresh(
 
 def _written(rows: DataFrame, output: str | None, table: str) -> DataFrame:
     location = f"{output or scratch_folder(rows.sparkSession, 'dry-run')}/{table}"
-    rows.write.parquet(location, "overwrite")
+    write_replacing(rows, location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rosterspan.functions.columns import first_that_applies
 from rosterspan.operators.versions import VALIDITY, chain_flaws
 from rosterspan.session import side_by_side
+from rosterspan.sinks.folders import write_replacing
 from rosterspan.sources.schemas import RECORD_KEYS
 from rosterspan.sources.tables import Tables
 
@@ -53,18 +54,18 @@ def with_rejection_reason(tables: Tables) -> DataFrame:
     )
 
 
-def load_statuses(tables: Tables, clean: str, quarantine: str) -> None:
-    """Replace two tables that together hold each distinct status row once.
+def load_statuses(tables: Tables, output: str) -> DataFrame:
+    """Replace the tables ``clean`` and ``quarantine`` under ``output``; return the quarantine read back.
 
-    The quarantine has the whole rejected rows, each with its ``reason`` and its number of ``copies``.
+    Together they hold each distinct status row once. The quarantine has the whole rejected rows, each
+    with its ``reason`` and its number of ``copies``.
     """
     judged = with_rejection_reason(tables)
     accepted = judged.where("reason IS NULL").drop("reason").distinct()
     rejected = judged.where("reason IS NOT NULL").groupBy(*judged.columns).agg(F.count("*").alias("copies"))
-    side_by_side(
-        tables.spark,
-        [partial(accepted.write.parquet, clean, "overwrite"), partial(rejected.write.parquet, quarantine, "overwrite")],
-    )
+    writes = {"clean": accepted, "quarantine": rejected}
+    side_by_side(tables.spark, [partial(write_replacing, rows, f"{output}/{name}") for name, rows in writes.items()])
+    return tables.spark.read.schema(rejected.schema).parquet(f"{output}/quarantine")
 
 
 def count_orphans(tables: Tables) -> DataFrame:

@@ -11,14 +11,14 @@ to the rules, given all earlier ones:
 A standby only ever replaces reserve time, which is not rest, so awards never shorten anyone's rest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
-from rosterspan.functions.crew import CATEGORY, is_offer, preference_type, zone_of
+from rosterspan.functions.crew import CATEGORY, is_in_force, is_offer, preference_type, zone_of
 from rosterspan.operators.groups import join_groups
 from rosterspan.operators.joins import overlap_join
 from rosterspan.operators.matching import Side, match_in_turn
@@ -75,26 +75,18 @@ def _rested_windows(plan: AvailabilityPlan) -> DataFrame:
 
 def _standing_per_day(plan: AvailabilityPlan, days: Sequence[date]) -> DataFrame:
     """Per person and day: the quota left, at its most cautious, the seniority and the keenest offer."""
-    tables = plan.tables
-    quotas = per_date(
-        tables["monthly_quota"], "slot_date", {day: F.col("bid_period").isin(plan.calendar.names(day)) for day in days}
-    )
-    numbers = per_date(
-        tables["seniority"],
-        "slot_date",
-        {day: (F.col("effective_date") <= day) & (F.col("expiry_date") >= day) for day in days},
-    )
-    offers = per_date(
-        tables["standby_request"].where(is_offer()),
-        "slot_date",
-        {day: touches_day(times.midnight(day)) for day in days},
-    )
+
+    def by_day(table: str, concerns: Callable[[date], Column]) -> GroupedData:
+        return per_date(plan.tables[table], "slot_date", {day: concerns(day) for day in days}).groupBy(*_PERSON_DAY)
+
+    quotas = by_day("monthly_quota", lambda day: F.col("bid_period").isin(plan.calendar.names(day)))
+    numbers = by_day("seniority", is_in_force)
+    offers = by_day("standby_request", lambda day: is_offer() & touches_day(day))
     quota_left = F.expr("min(coalesce(standby_allowed, 0L) - coalesce(standby_count, 0)) AS quota_left")
     return (
-        quotas.groupBy(*_PERSON_DAY)
-        .agg(F.min("bid_period").alias("bid_period"), quota_left)
-        .join(numbers.groupBy(*_PERSON_DAY).agg(F.min("seniority_no").alias("seniority")), _PERSON_DAY, "left")
-        .join(offers.groupBy(*_PERSON_DAY).agg(F.min("request_type").alias("request_type")), _PERSON_DAY, "left")
+        quotas.agg(F.min("bid_period").alias("bid_period"), quota_left)
+        .join(numbers.agg(F.min("seniority_no").alias("seniority")), _PERSON_DAY, "left")
+        .join(offers.agg(F.min("request_type").alias("request_type")), _PERSON_DAY, "left")
     )
 
 

@@ -10,6 +10,7 @@ from rosterspan.plans.availability.queries import RUN_DATE
 from rosterspan.plans.availability.slots import standby_starts
 from rosterspan.plans.staffing import awards, horizon, linking, requests
 from rosterspan.rules import DEFAULT_RULES, Rules
+from rosterspan.sinks.folders import write_replacing
 from rosterspan.sources.tables import Tables
 from rosterspan.storage import checkpoint, scratch_folder
 
@@ -50,7 +51,7 @@ def standby_max_cover(
     slots, pilots = _slots_and_pilots(plan_for(spark, data_dir, run_date, rules))
     eligible = checkpoint(awards.eligible_per_day(slots, pilots))
     location = f"{output or scratch_folder(spark, 'cover')}/assignment"
-    awards.fullest_assignment(slots, eligible).write.parquet(location, "overwrite")
+    write_replacing(awards.fullest_assignment(slots, eligible), location)
     return awards.cover_summary(slots, eligible, spark.read.parquet(location))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspan.operators.groups import join_groups
+from rosterspan.sinks.folders import write_replacing
 from rosterspan.storage import checkpoint_lookup, list_names, touch
 
 
@@ -41,7 +42,7 @@ class KeyedTable:
         updates = self._live_updates(before)
         if not updates:
             raise FileNotFoundError(f"no table has been stored at {self._location}")
-        folders = [self._folder(update.version) for update in updates]
+        folders = [self._folder(update) for update in updates]
         stored = self._spark.read.parquet(*folders)
         rows = stored.where("NOT _is_key")
         if partial := folders[1:]:
@@ -89,8 +90,7 @@ class KeyedTable:
         return version == last
 
     def _commit(self, update: _Update, contents: DataFrame) -> None:
-        numbered = contents.withColumn("_version", F.lit(update.version).cast("long"))
-        numbered.write.parquet(self._folder(update.version), "overwrite")
+        write_replacing(contents.withColumn("_version", F.lit(update.version).cast("long")), self._folder(update))
         kind = "full" if update.is_full else "partial"
         touch(self._spark, f"{self._location}/_commits/{update.version:020d}.{kind}")
 
@@ -104,5 +104,5 @@ class KeyedTable:
                 live = [update] if update.is_full else [*live, update]
         return live
 
-    def _folder(self, version: int) -> str:
-        return f"{self._location}/{version:020d}"
+    def _folder(self, update: _Update) -> str:
+        return f"{self._location}/{update.version:020d}"

@@ -1,4 +1,4 @@
-"""Source tables in a relational database, over JDBC."""
+"""The source tables in a relational database, over JDBC."""
 
 import tomllib
 from collections.abc import Mapping
@@ -8,14 +8,34 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterspan.sources.tables import Tables
+
+# Per table, an integer or date column whose ranges share its read among the workers.
+SPLIT_COLUMNS = {
+    "activity_status": "status_id",
+    "person": "hire_date",
+    "person_category": "effective_date",
+    "seniority": "seniority_no",
+    "monthly_quota": "guarantee_minutes",
+    "trip": "trip_id",
+    "trip_duty": "trip_id",
+    "trip_leg": "trip_id",
+    "standby_request": "preference_no",
+    "standby_slot": "slot_id",
+}
+
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database. ``options`` are Spark's JDBC options, such as user and password."""
+    """How to reach a database. ``options`` are Spark's JDBC options, such as user and password.
+
+    Where a site's tables have an evenly spread, indexed key, ``split_on`` should name that.
+    """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    split_on: Mapping[str, str] = field(default_factory=SPLIT_COLUMNS.copy)
     identifier_quote: str = '"'
 
     @classmethod
@@ -23,20 +43,20 @@ class Database:
         """Read the settings from a TOML file, which keeps passwords off the command line."""
         return cls(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
-    def read(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
-        """A table, read over several connections by ranges of the integer or date column ``split_on``.
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table, read over several connections by ranges of its ``split_on`` column, if it has one.
 
         The outer ranges are open and the first takes the nulls, so every row is read exactly once.
         """
-        options = {"url": self.url, "fetchsize": 10_000, **self.options}
-        if split_on is not None:
+        options = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True, **self.options}
+        if split_on := self.split_on.get(table):
             column = f"{self.identifier_quote}{split_on}{self.identifier_quote}"
             extremes = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
             low, high = spark.read.load(format="jdbc", query=extremes, **options).first()
             if low is not None:
-                options.update(partitionColumn=split_on, lowerBound=low, upperBound=high)
-                options.update(numPartitions=self.connections)
-        return _compared_in_spark(spark.read.load(format="jdbc", dbtable=table, **options))
+                options |= {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
+        rows = spark.read.load(format="jdbc", dbtable=table, numPartitions=self.connections, **options)
+        return _compared_in_spark(rows)
 
     def write(self, rows: DataFrame, table: str) -> None:
         """Create a table and fill it over several connections, each in one transaction."""
@@ -44,6 +64,17 @@ class Database:
         rows.write.save(format="jdbc", mode="errorifexists", dbtable=table, **options)
 
 
+class DatabaseTables(Tables):
+    """The source tables of a database, under their usual names. Any job can run on them."""
+
+    def __init__(self, spark: SparkSession, database: Database):
+        super().__init__(spark, database.url)
+        self._database = database
+
+    def _read(self, name: str) -> DataFrame:
+        return self._database.read(self.spark, name)
+
+
 def _compared_in_spark(rows: DataFrame) -> DataFrame:
     """Keep conditions on text out of the database, whose collation may ignore case or padding.
 

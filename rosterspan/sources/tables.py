@@ -12,23 +12,28 @@ class Tables:
     """The source tables under one location, by name. Each is ``<name>.parquet``, a file or folder.
 
     A table is opened on first use and checked against its declared schema, because Parquet would
-    otherwise read a missing column as nulls. Keyword arguments supply tables from elsewhere, such
-    as a database; they are checked in the same way.
+    otherwise read a missing column as nulls. Columns that are not declared are left out.
     """
 
-    def __init__(self, spark: SparkSession, location: str, **supplied: DataFrame):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._opened = {name: conformed(name, frame) for name, frame in supplied.items()}
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = conformed(name, self.spark.read.parquet(f"{self.location}/{name}.parquet"))
+            stored, declared = self._read(name), SCHEMAS[name].names
+            require_columns(name, stored.schema)
+            self._opened[name] = stored if stored.columns == declared else stored.select(*declared)
         return self._opened[name]
 
     def open(self, *names: str) -> list[DataFrame]:
         """Open and check several tables at once, so that a job fails before it has done any work."""
-        return side_by_side(self.spark, [partial(self.__getitem__, name) for name in names])
+        side_by_side(self.spark, [partial(self.__getitem__, name) for name in names if name not in self._opened])
+        return [self[name] for name in names]
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.location}/{name}.parquet")
 
 
 def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,10 +42,3 @@ def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: in
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
-
-
-def conformed(name: str, frame: DataFrame) -> DataFrame:
-    """The declared columns of source table ``name``, after checking that ``frame`` has them all."""
-    require_columns(name, frame.schema)
-    declared = SCHEMAS[name].names
-    return frame if frame.columns == declared else frame.select(*declared)

@@ -15,6 +15,7 @@ from rosterspan.plans.availability.plan import AvailabilityPlan
 from rosterspan.plans.availability.runs import Run, Runs
 from rosterspan.plans.availability.statuses import is_ahead
 from rosterspan.rules import DEFAULT_RULES, Rules
+from rosterspan.sinks.folders import write_replacing
 from rosterspan.sinks.keyed import KeyedTable
 from rosterspan.sources.tables import Tables
 from rosterspan.storage import checkpoint, checkpoint_lookup
@@ -49,7 +50,7 @@ class LiveAvailability(StreamJob):
         if self._list.has_applied(number):
             return
         folder = f"{self.location}/activities"
-        self._plan.activities_from(batch).write.parquet(f"{folder}/batch={number}", "overwrite")
+        write_replacing(self._plan.activities_from(batch), f"{folder}/batch={number}")
         received = self.tables.spark.read.parquet(folder)
         people = checkpoint_lookup(self._people_to_redo(received, number))
         activities = received.drop("batch").join(people, "person_id", "left_semi")

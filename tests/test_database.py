@@ -1,14 +1,20 @@
 """JDBC reads against a database embedded in the test's own JVM."""
 
 import uuid
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from rosterspan.cli import main
-from rosterspan.plans.publishing.extracts import QUOTA_TABLES, quotas_from_database
-from rosterspan.sources.database import Database
-from tests.builders import Roster, bag, frame
+from rosterspan.plans.availability.plan import AvailabilityPlan
+from rosterspan.plans.availability.runs import Runs
+from rosterspan.plans.publishing.extracts import QUOTA_TABLES, quotas_with_seniority
+from rosterspan.sources.database import Database, DatabaseTables
+from rosterspan.sources.schemas import SCHEDULING_TABLES
+from rosterspan.sources.tables import Tables
+from tests.builders import RUN_DATE, Roster, bag, frame
+from tests.datasets import assert_same_table
 
 
 @pytest.fixture
@@ -20,7 +26,7 @@ def database(spark) -> Database:
 def test_a_shared_read_loses_and_doubles_no_row(spark, database):
     rows = [(number, "padded ") for number in (None, None, -7, 0, 0, 25, 50, 51, 100)]
     database.write(frame(spark, rows, "number int, text string"), "numbers")
-    shared = database.read(spark, "numbers", split_on="number")
+    shared = replace(database, split_on={"numbers": "number"}).read(spark, "numbers")
     assert shared.rdd.getNumPartitions() == 4
     assert bag(shared) == bag(database.read(spark, "numbers")) == bag(rows)
     assert shared.where("text = 'padded'").isEmpty()
@@ -37,7 +43,7 @@ def test_the_quota_extract_compares_text_exactly_and_leaves_dates_to_the_databas
     for name in QUOTA_TABLES:
         database.write(tables[name], name)
 
-    extract = quotas_from_database(spark, database, date(2024, 1, 16))
+    extract = quotas_with_seniority(DatabaseTables(spark, database), date(2024, 1, 16))
     assert bag(extract) == bag(("2024-01", "twice", 0, 6, None, number, None) for number in (1, 2))
     extract.explain("formatted")
     assert "*GreaterThanOrEqual(expiry_date,2024-01-16)" in capsys.readouterr().out
@@ -45,3 +51,11 @@ def test_the_quota_extract_compares_text_exactly_and_leaves_dates_to_the_databas
     (tmp_path / "database.toml").write_text(f'url = "{database.url}"\nconnections = 1')
     main(f"extract-quotas --database {tmp_path}/database.toml --run-date 2024-01-15 --output {tmp_path}/saved".split())
     assert bag(spark.read.parquet(f"{tmp_path}/saved")) == bag(extract)
+
+
+def test_the_daily_plan_gives_the_same_results_from_a_database(spark, database, tiny_dir, tiny_specs):
+    for name in SCHEDULING_TABLES:
+        database.write(Tables(spark, tiny_dir)[name], name)
+    plan = AvailabilityPlan(DatabaseTables(spark, database), Runs.on(RUN_DATE))
+    assert_same_table(plan.quota.drop("run_date"), tiny_specs.table("quota_remaining"))
+    assert_same_table(plan.slots, tiny_specs.table("open_slots"))

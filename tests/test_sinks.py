@@ -38,6 +38,13 @@ def test_missing_values_are_written_as_nothing_and_a_rerun_replaces_the_feed(spa
         assert [file.read_text() for file in tmp_path.glob("*.csv")] == [f"a,b,c,d,e,f\n{records}"]
 
 
+def test_a_folder_with_foreign_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_feed(spark.range(1), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_report_pages_are_bounded_and_in_order(spark, tmp_path):
     texts = [*AWKWARD, None] * 3
     records = [{"person_id": text, "rank_no": -number, "day": MONDAY} for number, text in enumerate(texts)]
