@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
+from pyspark.sql import SparkSession
+
 from rosterspan.catalog import QUERIES, STREAM_JOBS
 from rosterspan.plans.availability.runs import Run, date_range
 from rosterspan.plans.documents import corpus, profiles
@@ -57,7 +59,7 @@ def _extract_quotas(options: argparse.Namespace) -> None:
 
 def _scan(options: argparse.Namespace) -> None:
     """Save a folder of labelled texts or of JSON profiles as a new Parquet table."""
-    _SCANNERS[options.kind](build_session("rosterspan"), options.folder).write.parquet(options.output)
+    _SCANNERS[options.kind](_session(options), options.folder).write.parquet(options.output)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -76,12 +78,11 @@ def _query(options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     defaults = _parameters(query)
     arguments = {"rules": options.rules} if "rules" in inspect.signature(query).parameters else {}
-    for setting in options.set:
-        name, _, text = setting.partition("=")
+    for name, text in options.set:
         if name not in defaults:
             raise SystemExit(f"{options.name} has no parameter {name!r}; it has: {', '.join(defaults) or 'none'}")
         arguments[name] = _parse_like(defaults[name], text)
-    result = query(build_session("rosterspan"), options.source, **arguments)
+    result = query(_session(options), options.source, **arguments)
     if options.explain:
         result.explain("formatted")
     elif options.save:
@@ -107,9 +108,11 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--database", type=Database.from_file, help="TOML file of a database's connection settings")
     writes.add_argument("--output", required=True, help="folder for what the job stores")
     dated.add_argument("--run-date", type=date.fromisoformat, help="default: today in the snapshot's time zone")
+    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
 
     def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
+        subparser.add_argument("--conf", help="a Spark setting in place of the recommended one", **assignments)
         subparser.set_defaults(command=command)
         return subparser
 
@@ -139,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, ruled)
     query.add_argument("--source", required=True, help=_SOURCE_HELP)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    query.add_argument("--set", help="a parameter of the query", **assignments)
     action = query.add_mutually_exclusive_group()
     action.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
     action.add_argument("--explain", action="store_true")
@@ -148,8 +151,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session("rosterspan", dict(options.conf))
+
+
 def _tables(options: argparse.Namespace) -> Tables:
-    spark = build_session("rosterspan")
+    spark = _session(options)
     return DatabaseTables(spark, options.database) if options.database else Tables(spark, options.source)
 
 
@@ -158,6 +165,11 @@ def _run(options: argparse.Namespace) -> Run:
     return Run.on(options.run_date or today, options.rules)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _dates(text: str) -> list[date]:
     first, _, last = text.partition("..")
     return date_range(date.fromisoformat(first), date.fromisoformat(last or first))

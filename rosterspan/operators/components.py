@@ -29,7 +29,6 @@ def connected_components(links: DataFrame, keys: Sequence[str], finish_below: in
     while not moves or links.count() >= max(finish_below, 1):
         moves.append(checkpoint(_choose_leaders(links, keys, seed=len(moves))))
         moved = _follow(_follow(links, "node", moves[-1], keys), "peer", moves[-1], keys)
-        # A checkpoint would inherit the joins' size estimate, whose digits then triple with every pass.
         links = stage(_distinct_links(moved, keys), "links")
     # Resolving from the last and smallest pass backward touches the large ones only once.
     labels = _settle_remainder(links, keys)

@@ -25,17 +25,13 @@ def code_usage(activity_status: DataFrame, codes: DataFrame) -> DataFrame:
 
 def activity_periods(statuses: DataFrame, codes: DataFrame) -> DataFrame:
     """The active statuses of a known code as half-open periods of whole seconds."""
+    begin, end = times.whole_seconds("begin_utc"), times.whole_seconds(times.exclusive_end("end_utc"))
+    # Only a period under a second can be cut to nothing; asking that first spares the others the arithmetic.
+    stays_proper = (UTC.seconds() > 0) | (begin < end)
     return (
-        statuses.where("active = 'Y' AND begin_utc < end_utc")
+        statuses.where(F.expr("active = 'Y'") & UTC.is_proper() & stays_proper)
         .join(codes, "code_id")
-        .withColumns(
-            {
-                "begin_utc": times.whole_seconds("begin_utc"),
-                "end_utc": times.whole_seconds(times.exclusive_end("end_utc")),
-                "created_utc": times.whole_seconds("created_utc"),
-            }
-        )
-        .where(UTC.is_proper())
+        .withColumns({"begin_utc": begin, "end_utc": end, "created_utc": times.whole_seconds("created_utc")})
     )
 
 

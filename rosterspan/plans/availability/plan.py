@@ -11,7 +11,9 @@ from rosterspan.plans.availability import listing, rest, schedule, slots, status
 from rosterspan.plans.availability.runs import PERSON, BidCalendar, Runs
 from rosterspan.rules import DEFAULT_RULES, Rules
 from rosterspan.sources.tables import Tables
-from rosterspan.storage import checkpoint, checkpoint_lookup, stage
+from rosterspan.storage import broadcast_if_small, checkpoint, checkpoint_lookup, stage
+
+_SCHEDULE_SOURCES = ("activity_status", "activity_code", "person_category", "bid_period", *trips.TRIP_TABLES)
 
 
 class AvailabilityPlan:
@@ -85,6 +87,7 @@ class AvailabilityPlan:
     @cached_property
     def entries(self) -> DataFrame:
         """Each pilot's merged activities, trips and layovers."""
+        self.tables.open(*_SCHEDULE_SOURCES)
         return schedule.assemble(self.activities, self.trip_entries)
 
     @cached_property
@@ -105,6 +108,7 @@ class AvailabilityPlan:
     @cached_property
     def availability(self) -> DataFrame:
         """The pilots who can take standby on the target day."""
+        self.tables.open(*_SCHEDULE_SOURCES, "person")
         candidates = self.on_reserve(days=1)
         return checkpoint(candidates.list_available(candidates.activities, candidates.schedule, candidates.windows))
 
@@ -137,8 +141,9 @@ class AvailabilityPlan:
 
         Rest is the most expensive stage, so it is only worked out for people with a usable window.
         """
-        usable = checkpoint_lookup(listing.usable_windows(windows, self.tables["person"], self.rules))
-        activities, entries = (rows.join(usable, list(PERSON), "left_semi") for rows in (activities, entries))
+        usable = checkpoint(listing.usable_windows(windows, self.tables["person"], self.rules))
+        people = broadcast_if_small(usable.select(*PERSON))
+        activities, entries = (rows.join(people, list(PERSON), "left_semi") for rows in (activities, entries))
         rests = rest.known_in_advance(rest.pieces(activities, entries), self.rules)
         flagged = rest.flag_violations(usable, rest.valid_spans(rests))
         tally = schedule.tally_standbys(entries, self.calendar, self.runs, self.rules)

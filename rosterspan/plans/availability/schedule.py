@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterspan.functions.crew import CATEGORY
 from rosterspan.functions.times import interval
 from rosterspan.operators.joins import overlap_join
-from rosterspan.operators.periods import UTC, Period, gaps, merge
+from rosterspan.operators.periods import UTC, Period, gaps, merge, merge_bounded
 from rosterspan.plans.availability.runs import PERSON, BidCalendar, Runs
 from rosterspan.plans.availability.statuses import ACTIVITY
 from rosterspan.rules import Rules
@@ -54,7 +54,8 @@ def free_reserve(schedule: DataFrame, runs: Runs, rules: Rules) -> DataFrame:
         {"begin_utc": F.greatest("begin_utc", as_of), "end_utc": _buffer_end(runs, rules)}
     )
     free = gaps(with_buffers, position).drop(*CATEGORY).withColumnsRenamed(UTC.renamed_to(FREE_GAP))
-    reserve = merge(schedule.where(is_reserve & (F.col("end_utc") > as_of)), position)
+    # The schedule's reserve is merged already, except across bid periods.
+    reserve = merge_bounded(schedule.where(is_reserve & (F.col("end_utc") > as_of)), position)
     return overlap_join(reserve, free, PERSON, UTC, FREE_GAP).withColumns(UTC.clipped_to(FREE_GAP))
 
 

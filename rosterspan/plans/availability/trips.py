@@ -18,6 +18,7 @@ from rosterspan.sources.tables import Tables
 TRIP_CODE = "xROTN"
 LAYOVER_CODE = "xROTN_LYVRRST"
 
+TRIP_TABLES = ("trip", "trip_duty", "trip_leg")
 TRIP = ["run_date", "trip_id"]
 DUTY = [*TRIP, "duty_seq"]
 # One pilot's pairing, whichever trip ids it has been issued under.
@@ -42,7 +43,7 @@ class TripSnapshot(NamedTuple):
         nearby = runs.value(
             lambda run: F.col("bid_period").isin(calendar.names(run.target_day, rules.trip_margin_days))
         )
-        return cls(*map(runs.snapshot, tables.open("trip", "trip_duty", "trip_leg")), nearby)
+        return cls(*map(runs.snapshot, tables.open(*TRIP_TABLES)), nearby)
 
 
 def leg_periods(snapshot: TripSnapshot, categories: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterspan.operators.components import connected_components
 from rosterspan.operators.groups import join_groups
-from rosterspan.storage import checkpoint
+from rosterspan.storage import stage
 
 
 def connected_crews(worked_legs: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected_crews(worked_legs: DataFrame) -> DataFrame:
     linking all pairs, and takes one link per person.
     """
     flight = ["bid_period", "flight_leg_id"]
-    aboard = checkpoint(worked_legs.select(*flight, "person_id"))
+    aboard = stage(worked_legs.select(*flight, "person_id"), "aboard")
     flying = aboard.where("flight_leg_id IS NOT NULL")
     hubs = flying.groupBy(*flight).agg(F.min("person_id").alias("peer"))
     links = join_groups(flying, hubs, flight).withColumnRenamed("person_id", "node")

@@ -29,7 +29,7 @@ from rosterspan.plans.availability.rest import VALID, valid_spans
 from rosterspan.plans.availability.runs import PERSON, per_date
 from rosterspan.plans.staffing.awards import category_pools, most_senior_first, most_urgent_first, unassigned
 from rosterspan.rules import Rules
-from rosterspan.storage import checkpoint
+from rosterspan.storage import checkpoint, stage
 
 _PERSON_DAY = ["person_id", "slot_date"]
 
@@ -46,7 +46,7 @@ def plan_horizon(plan: AvailabilityPlan) -> DataFrame:
     awards = None
     for day in days:
         awarded = _award_day(slots, candidates, awards, day)
-        awards = checkpoint(awarded if awards is None else awards.union(awarded))
+        awards = stage(awarded if awards is None else awards.union(awarded), "awards")
     return slots.join(awards, "slot_id", "left").select(
         "slot_id",
         *CATEGORY,

@@ -36,6 +36,7 @@ def merged_by_code(status_rows: DataFrame) -> DataFrame:
 
 def worked_legs(tables: Tables) -> DataFrame:
     """The standing legs that someone works, with their duty's times and their trip's bid period."""
+    tables.open("trip", "trip_duty", "trip_leg")
     trips = standing_rows(tables, "trip").where(is_undeleted()).select("trip_id", "bid_period")
     legs = standing_rows(tables, "trip_leg").where(is_undeleted()).where("person_id IS NOT NULL")
     return legs.join(standing_rows(tables, "trip_duty").join(trips, "trip_id"), ["trip_id", "duty_seq"])

@@ -7,7 +7,7 @@ from rosterspan.functions import times
 from rosterspan.operators.groups import join_groups
 from rosterspan.operators.sweeps import Running, sweep
 from rosterspan.rules import Rules
-from rosterspan.storage import checkpoint
+from rosterspan.storage import stage
 
 # 2^14 registers give a standard error of about 0.8%.
 SKETCH_PRECISION = 14
@@ -24,7 +24,7 @@ def notice_given(statuses: DataFrame, rules: Rules) -> DataFrame:
     """
     keys = ["bid_period", "code"]
     notice = times.seconds_between("created_utc", "begin_utc").alias("notice")
-    frequencies = checkpoint(statuses.groupBy(*keys, notice).count())
+    frequencies = stage(statuses.groupBy(*keys, notice).count(), "notices")
     totals = frequencies.groupBy(*keys).agg(
         F.sum("count").alias("statuses"),
         F.expr("sum(IF(notice <= 0, count, 0))").alias("recorded_late"),

@@ -13,28 +13,31 @@ BROADCAST_ROWS = 500_000
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and cut its lineage. Suits loop state and results of a single run."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(frame.sparkSession))
+    """Compute ``frame`` now and cut its lineage. Quicker than ``stage`` for modest results."""
+    _shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def checkpoint_lookup(frame: DataFrame) -> DataFrame:
-    """Checkpoint a table of narrow rows that large ones are joined to, and broadcast it if it is small.
+def broadcast_if_small(kept: DataFrame) -> DataFrame:
+    """Mark a checkpoint of narrow rows for broadcast, if it has no more than ``BROADCAST_ROWS``.
 
-    Spark does not know a checkpoint's size, and would shuffle the large side before finding out.
-    Above ``BROADCAST_ROWS`` the joins are ordinary shuffled ones.
+    Spark does not know a checkpoint's size, and would shuffle the large side of a join before finding
+    out. Above the limit, joins are ordinary shuffled ones.
     """
-    kept = checkpoint(frame)
     return kept.hint("broadcast") if kept.count() <= BROADCAST_ROWS else kept
 
 
+def checkpoint_lookup(frame: DataFrame) -> DataFrame:
+    """``checkpoint`` a table that large ones are joined to, and ``broadcast_if_small``."""
+    return broadcast_if_small(checkpoint(frame))
+
+
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` as a scratch Parquet table and read it back.
 
     Suits results as large as the history: they are compressed, later readers can skip columns and
-    rows, and the optimizer sees their true size.
+    rows, and the optimizer sees their true size. Loops need it for the state that they feed back: a
+    checkpoint inherits its plan's size estimate, whose digits multiply with the joins of every pass.
     """
     path = scratch_folder(frame.sparkSession, label)
     frame.write.mode("append").parquet(path)
@@ -59,7 +62,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    # Joining the paths in the JVM takes one call, where walking them would take two per name.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    joined = spark._jvm.scala.Predef.genericWrapArray(children).mkString("\n")
+    return sorted(child.rpartition("/")[2] for child in joined.splitlines())
 
 
 def touch(spark: SparkSession, location: str) -> None:
@@ -69,14 +75,16 @@ def touch(spark: SparkSession, location: str) -> None:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results, which this also makes Spark's checkpoint folder if it has none."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterspan-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="rosterspan-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def _resolve(spark: SparkSession, location: str):

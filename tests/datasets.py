@@ -28,7 +28,7 @@ WITH_UNIQUE_IDS = ("activity_code", "bid_period", "person", "standby_slot", "doc
 
 
 def write_messy_copy(source: Path, target: Path) -> None:
-    """Copy the tables, blanking and repeating some rows and giving a fifth of them to one person."""
+    """Copy the tables with blanked cells, repeated rows, conflicting quotas and a fifth given to one person."""
     database = duckdb.connect()
     [(hot_person,)] = database.sql(f"SELECT max(person_id) FROM '{source}/person.parquet'").fetchall()
     for name, schema in SCHEMAS.items():
@@ -37,11 +37,13 @@ def write_messy_copy(source: Path, target: Path) -> None:
         if "person_id" in values and name != "person":
             record = RECORD_KEYS.get(name, ["original"])[0]
             values["person_id"] = f"if(hash({record}) % 5 = 0, '{hot_person}', person_id)"
+        if name == "monthly_quota":
+            values["standby_count"] = "standby_count + (copy * (hash(original, 'conflict') % 2))::INTEGER"
         for column in NULLABLE.get(name, []):
             values[column] = f"if(hash(original, '{column}') % 61 = 0, NULL, {values[column]})"
-        copies = "1" if name in WITH_UNIQUE_IDS else "if(hash(original) % 23 = 0, 2, 1)"
+        copies = "1" if name in WITH_UNIQUE_IDS else "if(hash(original) % 7 = 0, 2, 1)"
         selected = ", ".join(f"{value} AS {column}" for column, value in values.items())
-        rows = f"SELECT {selected} FROM '{source}/{name}.parquet' original, unnest(range({copies}))"
+        rows = f"SELECT {selected} FROM '{source}/{name}.parquet' original, unnest(range({copies})) AS copies (copy)"
         database.sql(f"COPY ({rows}) TO '{target}/{name}.parquet'")
 
 

@@ -1,6 +1,7 @@
 """Every query that has a SQL statement against it, on tables with nulls, repeats and a hot person."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -14,9 +15,18 @@ STATED = sorted(QUERIES.keys() & load_specs().keys())
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def built(request, spark, messy_dir) -> dict[str, Future]:
+    """The selected queries, built several at a time because each leaves most cores idle at this size."""
+    selected = {item.name for item in request.session.items}
+    names = [name for name in STATED if f"test_query_equals_its_statement[{name}]" in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(QUERIES[name], spark, messy_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, messy_dir, messy_specs, capsys, name):
-    result, expected = QUERIES[name](spark, messy_dir), messy_specs.table(name)
+def test_query_equals_its_statement(built, messy_specs, capsys, name):
+    result, expected = built[name].result(), messy_specs.table(name)
     assert expected.num_rows > 0
     assert_same_table(result, expected)
     result.explain()

@@ -6,10 +6,11 @@ from datetime import timedelta
 
 import pytest
 
+from rosterspan.functions.crew import CATEGORY
 from rosterspan.plans.availability.plan import AvailabilityPlan
-from rosterspan.plans.availability.runs import Runs
+from rosterspan.plans.availability.runs import Runs, utc_of
 from rosterspan.plans.staffing import awards, horizon, linking, queries
-from rosterspan.rules import DEFAULT_RULES
+from rosterspan.rules import BASE_ZONES, DEFAULT_RULES
 from tests.builders import RUN_DATE, Roster, at, bag, frame
 
 WINDOW = "base string, fleet string, seat string, begin_local timestamp_ntz, end_local timestamp_ntz"
@@ -143,6 +144,27 @@ def test_the_horizon_plan_rechecks_quota_buffers_rest_and_offers(spark, tmp_path
     assert dict(zip(expected, map(tuple, outcomes), strict=True)) == expected
 
 
+def test_every_award_of_the_horizon_plan_on_the_tables_keeps_to_the_rules(spark, messy_dir, messy_specs):
+    planned = queries.standby_multi_day_plan(spark, messy_dir).orderBy("begin_local").collect()
+    unassigned = [row["slot_id"] for row in messy_specs.rows("open_slots") if not row["still_assigned"]]
+    assert sorted(row.slot_id for row in planned) == sorted(unassigned)
+
+    windows, unrested = messy_specs.rows("reserve_windows"), messy_specs.rows("unrested_reserve")
+    awarded, previous = [row for row in planned if row.person_id], {}
+    for award in awarded:
+        begin, end = (utc_of(bound, BASE_ZONES[award.base]) for bound in (award.begin_local, award.end_local))
+        own = [row for row in windows if all(row[name] == award[name] for name in ("person_id", *CATEGORY))]
+        assert any(row["begin_utc"] <= begin and end <= row["end_utc"] for row in own)
+        tired = [row for row in unrested if row["person_id"] == award.person_id]
+        assert not any(row["begin_utc"] < end and begin < row["end_utc"] for row in tired)
+        assert award.standby_remaining >= 0
+        if award.person_id in previous:
+            last_end, remaining = previous[award.person_id]
+            assert begin >= last_end + DEFAULT_RULES.buffer and award.standby_remaining == remaining - 1
+        previous[award.person_id] = (end, award.standby_remaining)
+    assert len(awarded) > len(previous) > 0
+
+
 def test_nearest_standbys_with_inverted_slots_and_statuses_that_start_twice(spark):
     rng = random.Random(2)
     starts = [(rng.choice("ab"), rng.randrange(25), at(rng.randrange(60))) for _ in range(70)]
