@@ -33,16 +33,20 @@ def _settle_around_pivots(periods: DataFrame, keys: Sequence[str], period: Perio
         .withColumns({"_early": F.expr("_edge < _pivot"), "_distance": F.expr("abs(_edge - _pivot)")})
     )
     inward = Window.partitionBy(*keys, "_pivot", "_early").orderBy(F.desc("_distance"))
-    return (
-        edges.withColumn("_outer", F.min("winner").over(inward.rowsBetween(Window.unboundedPreceding, -1)))
+    steps = (
+        edges.repartition(*keys, "_pivot")
+        .withColumn("_outer", F.min("winner").over(inward.rowsBetween(Window.unboundedPreceding, -1)))
         .where("_outer IS NULL OR winner < _outer")
         .withColumn("_inner", F.coalesce(F.lead("_edge").over(inward), "_pivot"))
-        .select(
-            *keys,
-            F.least("_edge", "_inner").alias(period.begin),
-            F.greatest("_edge", "_inner").alias(period.end),
-            "winner",
+    )
+    # Most periods are alone at their pivot, and their two halves go on as one row.
+    return (
+        steps.groupBy(*keys, "_pivot", "_inner", "winner")
+        .agg(
+            F.min(F.least("_edge", "_inner")).alias(period.begin),
+            F.max(F.greatest("_edge", "_inner")).alias(period.end),
         )
+        .drop("_pivot", "_inner")
     )
 
 

@@ -34,7 +34,8 @@ def per_date(rows: DataFrame, column: str, tests: Mapping[date, Column]) -> Data
     """A copy of each row for every date whose test it passes, with that date in ``column``."""
     concerned = rows.where(any_of(tests.values()))
     if len(tests) == 1:
-        return concerned.withColumn(column, F.lit(*tests))
+        (only_date,) = tests
+        return concerned.withColumn(column, F.lit(only_date))
     dates = F.array(*(F.when(test, F.lit(day)) for day, test in tests.items()))
     return concerned.withColumn(column, F.explode(dates)).where(F.isnotnull(column))
 

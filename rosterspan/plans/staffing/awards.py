@@ -5,6 +5,8 @@ quota left and the rest rule is not at risk. Categories are few and each grows w
 nothing here lists the eligible pairs.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,6 +151,6 @@ def fullest_assignment(slots: DataFrame, eligible: DataFrame) -> DataFrame:
 def cover_summary(slots: DataFrame, eligible: DataFrame, assignment: DataFrame) -> DataFrame:
     """Per category and day: its slots, the people eligible for any, and the slots covered."""
     counted = {"slots": slots, "people": eligible, "covered": assignment}
-    one, two, three = (rows.select(*CATEGORY_DAY, F.lit(name).alias("kind")) for name, rows in counted.items())
+    kinds = (rows.select(*CATEGORY_DAY, F.lit(name).alias("kind")) for name, rows in counted.items())
     counts = (F.count_if(F.col("kind") == name).alias(name) for name in counted)
-    return one.union(two).union(three).groupBy(*CATEGORY_DAY).agg(*counts)
+    return reduce(DataFrame.union, kinds).groupBy(*CATEGORY_DAY).agg(*counts)

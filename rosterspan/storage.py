@@ -14,7 +14,7 @@ BROADCAST_ROWS = 500_000
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and cut its lineage. Quicker than ``stage`` for modest results."""
-    _shared_folder(frame.sparkSession)
+    _ensure_shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
@@ -46,7 +46,7 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder that all executors reach. It goes when the application ends."""
-    file_system, path = _resolve(spark, f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    file_system, path = _resolve(spark, f"{_ensure_shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return path.toString()
@@ -74,7 +74,7 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _ensure_shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which this also makes Spark's checkpoint folder if it has none."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -12,7 +12,7 @@ from rosterspan.plans.availability import explain, schedule, trips
 from rosterspan.plans.availability.plan import AvailabilityPlan
 from rosterspan.plans.availability.runs import Run, Runs
 from rosterspan.rules import DEFAULT_RULES
-from tests.builders import AS_OF, RUN_DATE, Roster, at, bag
+from tests.builders import AS_OF, RUN_DATE, Roster, at, bag, frame
 
 SECOND, MINUTE = 1 / 3600, 1 / 60
 
@@ -149,6 +149,14 @@ def test_a_slot_is_assigned_if_a_standby_begins_within_its_margin(plan):
     assert bag(plan.slots.select("slot_id", "still_assigned")) == bag([(1, 1), (2, 1), (4, 0)])
 
 
+def test_changes_take_the_best_of_a_persons_rows_on_each_side(spark):
+    old, new, other = (date(2024, 1, day) for day in (14, 15, 16))
+    rows = [(old, "a", 1, 1), (old, "a", 3, 0), (new, "a", 2, 1), (old, "b", 1, 0), (new, "", 4, 0), (other, "c", 1, 0)]
+    lists = frame(spark, rows, "run_date date, person_id string, availability_days int, violation_30_168 int")
+    expected = [("a", "kept", 3, 2, 0, 1), ("b", "removed", 1, None, 0, None), ("", "added", None, 4, None, 0)]
+    assert bag(explain.changes(lists, old, new)) == bag(expected)
+
+
 def test_a_site_can_change_the_rules(plan):
     rules = replace(DEFAULT_RULES, notice=timedelta(hours=20), base_zones={"QQX": "UTC"}, rest_patterns=())
     rows = AvailabilityPlan(plan.tables, plan.runs, rules).availability

@@ -1,6 +1,6 @@
 """The models on held-out data."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from rosterspan.plans.models import duty_overrun, queries, slot_fill
 from rosterspan.plans.models.demand import forecast_demand
-from rosterspan.plans.models.patterns import SHARES
+from rosterspan.plans.models.patterns import SHARES, segment
 from rosterspan.plans.timelines.history import standing_rows
 from rosterspan.sources.tables import Tables
-from tests.builders import Roster
+from tests.builders import Roster, at, frame, source_frame
 
+IN_MARCH = 24 * 50
 ON_TIME = "sched_report_utc + (sched_release_local - sched_report_local)"
 
 
@@ -59,6 +60,50 @@ def test_clusters_are_tight_and_people_are_nearest_to_their_own(spark, data_dir)
     assert own.sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 3
 
 
+def test_slots_with_missing_or_unseen_values_are_scored_between_the_clear_cases(spark):
+    def slot(slot_id, hours, **values):
+        return {"slot_id": slot_id, "begin_local": at(hours), **values}
+
+    taken = [slot(number, number, priority=1, person_id="pilot") for number in range(60)]
+    left = [slot(number, number, priority=5) for number in range(60)]
+    odd = slot(2, IN_MARCH, priority=99, category="", posted_local=at(IN_MARCH + 5))
+    later = [slot(1, IN_MARCH, priority=5), odd, slot(3, IN_MARCH, priority=1), slot(4, IN_MARCH, history_type="D")]
+    rows = source_frame(spark, "standby_slot", [*taken, *left, *later, {"slot_id": 5}])
+    low, unsure, high = slot_fill.fill_probabilities(rows, queries.CUTOFF).orderBy("slot_id").toPandas().probability
+    assert 0 <= low < 0.1 < unsure < 0.9 < high <= 1
+
+
+def test_overruns_are_cut_toward_zero_and_misdated_releases_are_no_examples(spark, tmp_path):
+    roster = Roster()
+
+    def duty(report, scheduled_hours, overrun_minutes):
+        roster.trip("pilot", (report, report + scheduled_hours, 0))
+        roster.rows["trip_duty"][-1]["actual_release_utc"] += timedelta(minutes=overrun_minutes)
+
+    for number in range(90):
+        duty(number * 5, 4 + number % 9, 5 * (number % 9))
+    duty(0, 8, -1440)
+    for scheduled_hours, overrun_minutes in ((4, -0.9), (12, 720.9), (8, 721), (8, -121)):
+        duty(IN_MARCH, scheduled_hours, overrun_minutes)
+    scored = queries.duty_overrun_model(spark, roster.write(spark, tmp_path).location)
+    assert dict(row[2:] for row in scored.collect()) == pytest.approx({0: 0, 720: 40}, abs=3)
+
+
+def test_the_forecast_follows_the_weekday_and_ignores_a_spike(spark):
+    mondays = [{"category": "NYCN10CA", "begin_local": at(168 * week)} for week in range(-14, 7)] * 3
+    storm = [{"category": "NYCN10CA", "begin_local": at(24)}] * 500
+    odd = [{"begin_local": at(0)}, {"category": "NYCN10CA"}, {"category": "nyc", "begin_local": at(0)}]
+    forecast = forecast_demand(source_frame(spark, "standby_slot", mondays + storm + odd), ["NYC"], queries.CUTOFF, 7)
+    assert [row.forecast for row in forecast.orderBy("slot_date").collect()] == [0, 0, 0, 3, 0, 0, 0]
+
+
+def test_people_with_like_shares_share_a_cluster_however_uneven_the_groups(spark):
+    groups = {(1.0, 0, 0, 0, 0): 200, (0.5, 0.5, 0, 0, 0): 20, (0, 0, 1.0, 0, 0): 2, (0, 0, 0, 0, 1.0): 1}
+    rows = [shares for shares, size in groups.items() for _ in range(size)]
+    clustered = segment(frame(spark, rows, ", ".join(f"{share} double" for share in SHARES)), clusters=4)
+    assert sorted(row.cluster for row in clustered.distinct().collect()) == [0, 1, 2, 3]
+
+
 def test_outcomes_after_the_cutoff_influence_no_prediction(spark, messy_dir):
     tables = Tables(spark, messy_dir)
     slots, duties, legs = tables["standby_slot"], standing_rows(tables, "trip_duty"), standing_rows(tables, "trip_leg")
@@ -86,8 +131,8 @@ def test_outcomes_after_the_cutoff_influence_no_prediction(spark, messy_dir):
     "query", [queries.slot_fill_model, queries.duty_overrun_model, queries.schedule_pattern_clusters]
 )
 def test_a_single_example_with_no_past_is_still_scored(spark, tmp_path, query):
-    roster, in_march = Roster(), 24 * 50
-    roster.slot(1, in_march, in_march + 6)
-    roster.trip("pilot", (in_march, in_march + 8, 0))
+    roster = Roster()
+    roster.slot(1, IN_MARCH, IN_MARCH + 6)
+    roster.trip("pilot", (IN_MARCH, IN_MARCH + 8, 0))
     [row] = query(spark, roster.write(spark, tmp_path).location).collect()
     assert row[-1] is not None

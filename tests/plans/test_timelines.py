@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from rosterspan.plans.categories import with_known_category
-from rosterspan.plans.timelines import calendars, queries
+from rosterspan.plans.timelines import calendars, queries, statistics
 from tests.builders import at, bag, frame, source_frame
 
 ZONED = "status_id int, person_id string, zone string, code string, begin_utc timestamp_ntz, end_utc timestamp_ntz"
@@ -88,3 +88,21 @@ def test_approximate_quantiles_are_values_near_their_rank(spark, messy_dir, mess
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             assert value in values
             assert bisect_left(values, value) + 1 - slack <= share * size <= bisect_right(values, value) + slack
+
+
+def test_sketches_stay_accurate_far_beyond_the_size_at_which_they_are_exact(spark):
+    sunday, monday = "TIMESTAMP_NTZ '2024-01-14 23:59:59'", "TIMESTAMP_NTZ '2024-01-15 00:00:00'"
+    rows = spark.range(300_000).selectExpr(
+        "IF(id = 0, 'lonely', 'LC') AS code",
+        "IF(id = 0, '', CAST(id % 100000 AS STRING)) AS person_id",
+        f"IF(id <= 60000, {sunday}, {monday}) AS begin_utc",
+        "NULL AS bid_period",
+        "1 AS legs",
+        "id * 7 % 300000 AS seconds",
+    )
+    people = {row[:2]: row.people for row in statistics.weekly_head_counts(rows).collect()}
+    first, second = date(2024, 1, 8), date(2024, 1, 15)
+    crowds = {("LC", first): 60_000, ("LC", second): 100_000, ("LC", None): 100_000}
+    assert people == pytest.approx({**crowds, ("lonely", first): 1, ("lonely", None): 1}, rel=0.05)
+    quantiles = statistics.duty_length_quantiles(rows).first()[3:]
+    assert quantiles == pytest.approx((150_000, 270_000, 297_000), abs=0.005 * 300_000)
