@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterspan.operators.groups import join_groups
+from rosterspan.operators.versions import VALIDITY
 from rosterspan.plans.activities import classified_codes
 from rosterspan.plans.availability import listing, rest, schedule, slots, statuses, trips
 from rosterspan.plans.availability.runs import PERSON, BidCalendar, Runs
@@ -77,7 +78,8 @@ class AvailabilityPlan:
         snapshot = trips.TripSnapshot.read(self.tables, self.calendar, self.runs, self.rules)
         if self._people is None:
             return snapshot
-        return snapshot._replace(legs=snapshot.legs.join(self.categories, list(PERSON), "left_semi"))
+        own_legs = snapshot.legs.join(self.categories, list(PERSON), "left_semi")
+        return snapshot._replace(legs=checkpoint_lookup(own_legs.drop(*VALIDITY)))
 
     @cached_property
     def trip_entries(self) -> DataFrame:

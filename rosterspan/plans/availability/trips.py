@@ -96,8 +96,8 @@ def _layovers(snapshot: TripSnapshot) -> DataFrame:
     release = times.whole_seconds("actual_release_utc")
     # Attaching the crew here keeps a popular pairing number from pairing all its pilots and trips later.
     return (
-        crew.join(snapshot.trips.where(is_operated()), TRIP)
-        .join(snapshot.duties.where("layover_minutes > 0 AND actual_release_utc IS NOT NULL"), TRIP)
+        crew.join(snapshot.duties.where("layover_minutes > 0 AND actual_release_utc IS NOT NULL"), TRIP)
+        .join(snapshot.trips.where(is_operated()), TRIP)
         .select(
             *PERSON,
             "pairing_no",
