@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 
 def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a per-group ``summary`` on ``keys``, with nulls equal as in ``groupBy``.
+    """Join ``rows`` to a per-group ``summary`` or dimension on ``keys``, with nulls equal as in ``groupBy``.
 
-    The null-safe condition has a second purpose. It makes Spark shuffle the summary afresh instead
-    of joining straight on top of its aggregation, and adaptive execution only splits the partition
-    of a hot key when both sides of a join come directly from a shuffle.
+    The null-safe condition has a second purpose, for which it is also used on keys that are never null.
+    Adaptive execution only splits a hot key's partition if both sides come directly from a shuffle and
+    nothing afterward relies on the join's partitioning. Spark turns null-safe keys into derived ones,
+    so no aggregation before or after the join can share its shuffle and stand in the way.
     """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())

@@ -78,7 +78,7 @@ class AvailabilityPlan:
         snapshot = trips.TripSnapshot.read(self.tables, self.calendar, self.runs, self.rules)
         if self._people is None:
             return snapshot
-        own_legs = snapshot.legs.join(self.categories, list(PERSON), "left_semi")
+        own_legs = join_groups(snapshot.legs, self.categories, PERSON, "left_semi")
         return snapshot._replace(legs=checkpoint_lookup(own_legs.drop(*VALIDITY)))
 
     @cached_property
@@ -145,7 +145,7 @@ class AvailabilityPlan:
         """
         usable = checkpoint(listing.usable_windows(windows, self.tables["person"], self.rules))
         people = broadcast_if_small(usable.select(*PERSON))
-        activities, entries = (rows.join(people, list(PERSON), "left_semi") for rows in (activities, entries))
+        activities, entries = (join_groups(rows, people, PERSON, "left_semi") for rows in (activities, entries))
         rests = rest.known_in_advance(rest.pieces(activities, entries), self.rules)
         flagged = rest.flag_violations(usable, rest.valid_spans(rests))
         tally = schedule.tally_standbys(entries, self.calendar, self.runs, self.rules)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterspan.functions import times
 from rosterspan.functions.crew import CATEGORY, category_parts, is_in_force
-from rosterspan.operators.groups import keep_extremes
+from rosterspan.operators.groups import join_groups, keep_extremes
 from rosterspan.operators.periods import UTC, merge
 from rosterspan.plans.activities import activity_periods
 from rosterspan.plans.availability.runs import PERSON, BidCalendar, Run, Runs, utc_of
@@ -48,7 +48,7 @@ def pilot_activities(
         return (F.col("end_utc") >= first) & (F.col("begin_utc") < last + times.interval(times.DAY))
 
     statuses = runs.snapshot(activity_status.where(F.col("role") == rules.role), is_near)
-    in_category = statuses.join(categories, list(PERSON)).where(
+    in_category = join_groups(statuses, categories, PERSON).where(
         "CAST(begin_utc AS DATE) <= expiry_date AND CAST(end_utc AS DATE) >= effective_date"
     )
     return activity_periods(in_category, codes).select(*ACTIVITY, "created_utc", *UTC)

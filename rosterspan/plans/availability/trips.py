@@ -117,9 +117,7 @@ def _planned_trips(snapshot: TripSnapshot) -> DataFrame:
 
 def _crewed_duties(snapshot: TripSnapshot, trips: DataFrame, crew: DataFrame, categories: DataFrame) -> DataFrame:
     return (
-        crew.join(snapshot.duties, DUTY)
-        .join(trips, TRIP)
-        .join(categories, list(PERSON))
+        join_groups(crew.join(snapshot.duties, DUTY).join(trips, TRIP), categories, PERSON)
         .where("CAST(sched_report_local AS DATE) <= expiry_date")
         .where("CAST(sched_release_local AS DATE) >= effective_date")
     )

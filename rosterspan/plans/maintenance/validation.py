@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspan.functions.columns import first_that_applies
+from rosterspan.operators.groups import join_groups
 from rosterspan.operators.versions import VALIDITY, chain_flaws
 from rosterspan.session import side_by_side
 from rosterspan.sinks.folders import write_replacing
@@ -47,11 +48,10 @@ def with_rejection_reason(tables: Tables) -> DataFrame:
             "unknown_person": F.isnull("has_person"),
         }
     )
-    return (
-        statuses.join(tables["activity_code"].selectExpr("code_id", "true AS has_code"), "code_id", "left")
-        .join(tables["person"].selectExpr("person_id", "true AS has_person"), "person_id", "left")
-        .select(*statuses.columns, reason.alias("reason"))
-    )
+    codes = tables["activity_code"].selectExpr("code_id", "true AS has_code")
+    people = tables["person"].selectExpr("person_id", "true AS has_person")
+    looked_up = join_groups(statuses.join(codes, "code_id", "left"), people, ["person_id"], "left")
+    return looked_up.select(*statuses.columns, reason.alias("reason"))
 
 
 def load_statuses(tables: Tables, output: str) -> DataFrame:

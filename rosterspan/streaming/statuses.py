@@ -53,8 +53,8 @@ class LiveAvailability(StreamJob):
         write_replacing(self._plan.activities_from(batch), f"{folder}/batch={number}")
         received = self.tables.spark.read.parquet(folder)
         people = checkpoint_lookup(self._people_to_redo(received, number))
-        activities = received.drop("batch").join(people, "person_id", "left_semi")
-        trips = self._trip_entries.join(people, "person_id", "left_semi")
+        activities = join_groups(received.drop("batch"), people, ["person_id"], "left_semi")
+        trips = join_groups(self._trip_entries, people, ["person_id"], "left_semi")
         entries = checkpoint(schedule.assemble(activities, trips))
         windows = schedule.free_reserve(entries, self._plan.runs, self.rules)
         self._list.replace(number, people, self._plan.list_available(activities, entries, windows))
