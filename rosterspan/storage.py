@@ -6,6 +6,7 @@ the executors that made it.
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +75,13 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file, which must not exist yet."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def _ensure_shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which this also makes Spark's checkpoint folder if it has none."""
     context = spark.sparkContext
