@@ -6,17 +6,26 @@ the executors that made it.
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_ROWS = 500_000
 
+_kept_in_scope: ContextVar[list[str] | None] = ContextVar("kept_in_scope", default=None)
+
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and cut its lineage. Quicker than ``stage`` for modest results."""
     _ensure_shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    kept = frame.checkpoint()
+    if (folders := _kept_in_scope.get()) is not None:
+        folders.append(kept._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return kept
 
 
 def broadcast_if_small(kept: DataFrame) -> DataFrame:
@@ -41,10 +50,30 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     checkpoint inherits its plan's size estimate, whose digits multiply with the joins of every pass.
     """
     path = scratch_folder(frame.sparkSession, label)
+    if (folders := _kept_in_scope.get()) is not None:
+        folders.append(path)
     frame.write.mode("append").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the stages and checkpoints that a ``with`` block makes when it ends, so that a loop's storage stays level.
+
+    Nothing that is built on them can be read afterward.
+    """
+    folders = []
+    token = _kept_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _kept_in_scope.reset(token)
+        for folder in folders:
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder that all executors reach. It goes when the application ends."""
     file_system, path = _resolve(spark, f"{_ensure_shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
@@ -58,6 +87,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return _resolve(spark, location)[1].toString()
 
 
+def arrow_location(location: str) -> tuple[FileSystem, str]:
+    """A ``qualified`` location as Python code on an executor can open it."""
+    # Hadoop leaves paths unescaped, and has its own name for S3.
+    return FileSystem.from_uri(quote(location, safe=":/@").replace("s3a://", "s3://", 1))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -76,10 +111,20 @@ def touch(spark: SparkSession, location: str) -> None:
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
-    """Write a small file, which must not exist yet."""
+    """Write a small file that does not exist yet. It appears whole or not at all."""
     file_system, path = _resolve(spark, location)
-    with closing(file_system.create(path, False)) as stream:
+    unfinished = path.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(unfinished, False)) as stream:
         stream.write(content)
+    if file_system.exists(path) or not file_system.rename(unfinished, path):
+        raise FileExistsError(location)
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def _ensure_shared_folder(spark: SparkSession) -> str:
@@ -90,6 +135,8 @@ def _ensure_shared_folder(spark: SparkSession) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="rosterspan-")
+        file_system, path = _resolve(spark, folder)
+        file_system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

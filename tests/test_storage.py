@@ -1,11 +1,12 @@
 """Where intermediate results go, and when they are broadcast."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from rosterspan import storage
-from rosterspan.session import settings_changed
+from rosterspan.session import settings_changed, side_by_side
 
 
 def test_scratch_folders_are_new_and_lie_beside_the_checkpoints(spark):
@@ -14,6 +15,17 @@ def test_scratch_folders_are_new_and_lie_beside_the_checkpoints(spark):
     assert spark.sparkContext.getCheckpointDir().startswith(one.rpartition("/")[0])
 
 
+def test_a_scope_deletes_what_was_kept_inside_it_and_nothing_else(spark):
+    def stored():
+        return set(Path(storage.arrow_location(storage.scratch_folder(spark, "probe"))[1]).parent.rglob("part-*"))
+
+    outside, before = storage.stage(spark.range(3).coalesce(1), "outside"), stored()
+    with storage.scratch_scope(spark):
+        inside = side_by_side(spark, [lambda: storage.stage(outside, "inside"), lambda: storage.checkpoint(outside)])
+        assert len(stored() - before) == len(inside)
+    assert stored() <= before and outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
