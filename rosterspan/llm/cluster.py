@@ -1,37 +1,15 @@
-"""What the Arrow-based operators need from the cluster: their own code on the executors, and free disk."""
+"""Running this package's Arrow code on the executors."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rosterspan.storage import scratch_folder, write_bytes
+from rosterspan.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
-_PACKAGE = Path(__file__).parents[1]
-_ARCHIVE = f"{_PACKAGE.name}-sources.zip"
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application.
-
-    A package that was itself loaded from an archive came with ``--py-files`` and is there already.
-    """
-    if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    location = f"{scratch_folder(spark, 'sources')}/{_ARCHIVE}"
-    write_bytes(spark, location, content.getvalue())
-    spark.sparkContext.addPyFile(location)
-
 
 def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: StructType | str, **arguments) -> DataFrame:
     """``mapInArrow`` with a function of this package, which also gets ``arguments``."""

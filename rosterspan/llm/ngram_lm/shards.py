@@ -1,7 +1,6 @@
 """Which shard a trigram belongs to, how trigrams travel there, and the files that hold the shards."""
 
 import uuid
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +9,7 @@ import zstandard
 
 from rosterspan.llm.batches import running_total
 from rosterspan.llm.ngram_lm.trie import ID_BITS, ID_MASK, Trie
+from rosterspan.storage import arrow_location
 
 _GOLDEN_RATIO = 0.6180339887498949
 
@@ -75,6 +75,4 @@ def open_shard(folder: str, shard: int) -> Trie | None:
 
 
 def _resolve(folder: str, shard: int) -> tuple[pyarrow.fs.FileSystem, str]:
-    # Hadoop leaves paths unescaped, and has its own name for S3.
-    uri = quote(f"{folder}/shard-{shard}.arrow", safe=":/@")
-    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return arrow_location(f"{folder}/shard-{shard}.arrow")

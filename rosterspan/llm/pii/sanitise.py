@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspan.llm.batches import run_bounds, slices, split_words
-from rosterspan.llm.cluster import Batches, map_batches, release_shuffles, ship_package
+from rosterspan.llm.cluster import Batches, map_batches, release_shuffles
 from rosterspan.llm.expressions import constant, text_hash, whole_text
 from rosterspan.llm.pii.spans import IDENTIFIER_HINT, STEM_CHARS, Span, find_entities, find_terms, generalised, rewrite
 from rosterspan.operators.groups import join_groups
+from rosterspan.shipping import ship_package
 from rosterspan.storage import stage
 
 REMOVED = "[REDACTED]"
