@@ -10,30 +10,30 @@ from rosterspan.functions import times
 from rosterspan.functions.crew import base_of, is_live_slot
 
 
-def forecast_demand(
-    standby_slot: DataFrame, bases: Sequence[str], cutoff: date, days: int, history_weeks: int = 20
-) -> DataFrame:
+def forecast_demand(standby_slot: DataFrame, bases: Sequence[str], cutoff: date, days: int) -> DataFrame:
     """The ``actual`` and ``forecast`` number of slots of each base, for ``days`` days from ``cutoff``.
 
-    Demand follows the weekday, and storms cause spikes that say nothing about the weeks to come. So
-    the forecast is the median of the same base and weekday over the ``history_weeks`` before the cutoff.
+    Demand follows the weekday, and storms cause spikes that say nothing about the weeks to come. So the forecast is
+    the median of the same base and weekday over all dates from the first slot up to the cutoff; 0 if there are none.
     """
-    demand = _daily_demand(standby_slot, bases, cutoff - timedelta(weeks=history_weeks), cutoff + timedelta(days=days))
+    demand = _daily_demand(standby_slot, bases, cutoff, cutoff + timedelta(days=days))
     known = F.when(F.col("slot_date") < cutoff, F.col("actual"))
-    forecast = F.percentile(known, 0.5).over(Window.partitionBy("base", F.weekday("slot_date")))
-    return demand.withColumn("forecast", forecast).where(F.col("slot_date") >= cutoff)
+    median = F.percentile(known, 0.5).over(Window.partitionBy("base", F.weekday("slot_date")))
+    return demand.withColumn("forecast", F.coalesce(median, F.lit(0.0))).where(F.col("slot_date") >= cutoff)
 
 
-def _daily_demand(standby_slot: DataFrame, bases: Sequence[str], first: date, after_last: date) -> DataFrame:
-    """One row per base and date, also for days without a slot."""
-    begin = F.col("begin_local")
+def _daily_demand(standby_slot: DataFrame, bases: Sequence[str], cutoff: date, after_last: date) -> DataFrame:
+    """One row per base and date, also for days without a slot, from the first slot or else from the cutoff."""
+    begin, base = F.col("begin_local"), base_of("category")
     counted = (
-        standby_slot.where(is_live_slot() & (begin >= times.midnight(first)) & (begin < times.midnight(after_last)))
-        .groupBy(base_of("category").alias("base"), times.date_of(begin).alias("slot_date"))
+        standby_slot.where(is_live_slot() & base.isin(*bases) & (begin < times.midnight(after_last)))
+        .groupBy(base.alias("base"), times.date_of(begin).alias("slot_date"))
         .agg(F.count("*").alias("actual"))
     )
-    calendar = standby_slot.sparkSession.range((after_last - first).days, numPartitions=1).select(
-        F.explode(F.lit(list(bases))).alias("base"),
-        F.date_add(F.lit(first), F.col("id").cast("int")).alias("slot_date"),
+    calendar = (
+        counted.agg(F.sequence(F.least(F.min("slot_date"), F.lit(cutoff)), F.lit(after_last)).alias("dates"))
+        .select(F.explode("dates").alias("slot_date"))
+        .where(F.col("slot_date") < after_last)
+        .withColumn("base", F.explode(F.lit(list(bases))))
     )
     return calendar.join(counted, ["base", "slot_date"], "left").fillna(0, ["actual"])

@@ -97,6 +97,17 @@ def test_the_forecast_follows_the_weekday_and_ignores_a_spike(spark):
     assert [row.forecast for row in forecast.orderBy("slot_date").collect()] == [0, 0, 0, 3, 0, 0, 0]
 
 
+def test_the_forecast_learns_from_the_first_slot_on_however_near_or_far_that_is(spark):
+    def of_mondays(counts):
+        weeks = [week for week, count in enumerate(counts, 7 - len(counts)) for _ in range(count)]
+        slots = source_frame(spark, "standby_slot", ({"category": "NYC", "begin_local": at(168 * n)} for n in weeks))
+        return [row.forecast for row in forecast_demand(slots, ["NYC"], queries.CUTOFF, 7).orderBy("slot_date").collect()]
+
+    assert of_mondays([4, 5, 5, 6, 5, 9]) == [0, 0, 0, 5, 0, 0, 0]
+    assert of_mondays([7] * 40 + [2] * 20) == [0, 0, 0, 7, 0, 0, 0]
+    assert of_mondays([]) == [0] * 7
+
+
 def test_people_with_like_shares_share_a_cluster_however_uneven_the_groups(spark):
     groups = {(1.0, 0, 0, 0, 0): 200, (0.5, 0.5, 0, 0, 0): 20, (0, 0, 1.0, 0, 0): 2, (0, 0, 0, 0, 1.0): 1}
     rows = [shares for shares, size in groups.items() for _ in range(size)]
