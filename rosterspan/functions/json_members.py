@@ -1,4 +1,8 @@
-"""Strict reading of JSON objects whose members may be of any type."""
+"""Strict reading of JSON objects whose members may be of any type.
+
+Asked for text, Spark's parser gives a string's content and any other value as it is written, so ``"true"`` and ``true``
+would look alike. Every string is therefore marked before parsing, with a character that no other value begins with.
+"""
 
 from collections.abc import Sequence
 
@@ -8,42 +12,45 @@ from pyspark.sql import functions as F
 from rosterspan.functions.columns import ColumnOrName
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_MARK = "~"
 
 
 def parse_object(text: ColumnOrName, members: Sequence[str]) -> Column:
-    """A struct with one variant per named member; null unless ``text`` is exactly one JSON object.
+    """A struct of the named members, for the ``as_`` functions; null unless ``text`` is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows it. The text is therefore
     parsed as the first element of an array whose second holds the text's own digest. The digest is
     only found in that place if nothing but white space trails the object.
     """
-    digest = F.md5(text)
-    envelope = F.concat(F.lit("["), text, F.lit(',{"_digest":"'), digest, F.lit('"}]'))
-    fields = ", ".join(f"`{member}` variant" for member in members)
-    parsed = F.from_json(envelope, f"array<struct<{fields}, _digest string>>", _STANDARD_JSON)
+    digest, marked = F.md5(text), F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    envelope = F.concat(F.lit("["), marked, F.lit(',{"digest":"'), digest, F.lit('"}]'))
+    fields = ", ".join(f"`{_MARK}{member}` string" for member in members)
+    parsed = F.from_json(envelope, f"array<struct<{fields}, digest string>>", _STANDARD_JSON)
+
+    def if_whole(pair: Column) -> Column:
+        found = F.struct(*(pair[0][_MARK + member].alias(member) for member in members))
+        return F.when((F.get(pair, 1)["digest"] == digest) & F.get(pair, 0).isNotNull(), found)
+
     # Passing the result through a function names it, so that the text is parsed only once.
-    return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)["_digest"] == digest, pair[0]))[0]
+    return F.transform(F.array(parsed), if_whole)[0]
 
 
 def as_string(value: Column) -> Column:
     """A JSON string's text; null for any other value."""
-    return _typed(value, "STRING", "string")
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
 def as_boolean(value: Column) -> Column:
     """A JSON boolean; null for any other value."""
-    return _typed(value, "BOOLEAN", "boolean")
+    return F.when(value.isin("true", "false"), value == "true")
 
 
 def as_int(value: Column) -> Column:
     """A JSON integer within 32 bits; null for any other value."""
-    return _typed(value, "BIGINT", "int")
+    return F.when(value.rlike("^-?[0-9]+$"), value.try_cast("int"))
 
 
 def as_array(value: Column) -> Column:
-    """A JSON array's elements as variants; null for any other value."""
-    return value.try_cast("array<variant>")
-
-
-def _typed(value: Column, variant_type: str, spark_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == variant_type, value.try_cast(spark_type))
+    """A JSON array's elements, again for the ``as_`` functions; null for any other value."""
+    return F.when(value.startswith("["), F.from_json(value, "array<string>"))

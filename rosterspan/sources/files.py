@@ -1,20 +1,75 @@
-"""Folders of documents, one file each."""
+"""Folders of documents, one file each.
 
+Spark's own readers skip empty files and every name that starts with a dot or an underscore. A corpus must not lose
+documents to their names, so the executors list and read the tree themselves, one level of folders at a time.
+"""
+
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterspan.storage import qualified
+from rosterspan.shipping import ship_package
+from rosterspan.storage import arrow_location, qualified, stage
 
+BYTES_PER_TASK = 128 << 20
+BYTES_PER_BATCH = 8 << 20
+# Opening a file takes about as long as reading this much of it.
+OPENING_COST_BYTES = 64 << 10
+
+_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "bytes": pa.int64()})
 
-def read_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every UTF-8 file at any depth under ``root``: its relative ``path``, whole ``text`` and ``bytes``.
 
-    As everywhere in Spark, empty files and names that start with a dot or underscore are skipped.
-    """
+def read_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every file at any depth under ``root``: its relative ``path``, whole UTF-8 ``text`` and ``bytes``."""
     root = qualified(spark, root).rstrip("/")
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.col("content").cast("string").alias("text"),
-        F.col("length").alias("bytes"),
+    ship_package(spark)
+    files = _list_tree(spark, root)
+    cost = files.agg(F.sum(F.col("bytes") + OPENING_COST_BYTES)).first()[0] or 0
+    return (
+        files.repartition(max(cost // BYTES_PER_TASK, spark.sparkContext.defaultParallelism), "path")
+        .mapInArrow(partial(_read_files, root), "path string, content binary")
+        .select("path", F.col("content").cast("string").alias("text"), F.length("content").cast("long").alias("bytes"))
     )
+
+
+def _list_tree(spark: SparkSession, root: str) -> DataFrame:
+    folders, levels = spark.range(1).select(F.lit("").alias("path")), []
+    while not folders.isEmpty():
+        spread = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = spread.mapInArrow(partial(_list_folders, root), "path string, is_folder boolean, bytes long")
+        levels.append(stage(entries, "listing"))
+        folders = levels[-1].where("is_folder").select(F.concat("path", F.lit("/")).alias("path"))
+    return reduce(DataFrame.union, levels).where("NOT is_folder")
+
+
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = arrow_location(root)
+    for folder in _paths(batches):
+        entries = [
+            {"path": folder + entry.base_name, "is_folder": entry.type == FileType.Directory, "bytes": entry.size}
+            for entry in file_system.get_file_info(FileSelector(f"{base}/{folder}"))
+            if entry.type in (FileType.File, FileType.Directory)
+        ]
+        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+
+def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = arrow_location(root)
+    files, size = [], 0
+    for path in _paths(batches):
+        with file_system.open_input_file(f"{base}/{path}") as file:
+            files.append({"path": path, "content": file.read()})
+        size += len(path) + len(files[-1]["content"])
+        if size >= BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(files)
+            files, size = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)
+
+
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (path for batch in batches for path in batch["path"].to_pylist())

@@ -67,6 +67,24 @@ def test_only_string_answers_of_respondents_can_be_correct(spark):
     ]
 
 
+def test_a_repeated_key_inside_an_answer_loses_no_answer(spark):
+    profile = '{"question": "q", "expected": "b", "answers": ["a", {"k": 1, "k": 2}, "b", ["~"], "~\\"b"]}'
+    graded = profiles.graded_answers(frame(spark, [("1", profile)], PEOPLE))
+    assert [(row.answer, row.verdict.split()[-1]) for row in graded.collect()] == [
+        ("a", "incorrect"),
+        (None, "incorrect"),
+        ("b", "correct"),
+        (None, "incorrect"),
+        ('~"b', "incorrect"),
+    ]
+
+
+def test_no_file_is_skipped_for_its_name_or_for_being_empty(spark, tmp_path):
+    texts = {"c/t/10/a": "1", "c/t/10/_b": "2", "c/t/10/.c": "3", "_old/t/10/d.gz": "4", ".c/t/10/*[e]": ""}
+    found = corpus.scan_tree(spark, write_files(tmp_path, texts))
+    assert bag(found.select("path", "text", "bytes")) == bag((path, text, len(text)) for path, text in texts.items())
+
+
 def test_labels_come_from_the_last_two_folders_and_text_is_untouched(spark, tmp_path):
     text = "﻿ a\r\n\tb\x0c\xa0\n"
     root = write_files(tmp_path / "my corpus", {"old/alpha/10/x": text, "new/alpha/50/β %20/20/y.txt.txt": "é"})
