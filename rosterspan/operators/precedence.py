@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterspan.operators.periods import UTC, Period
+from rosterspan.functions import times
+from rosterspan.operators.periods import UTC, Period, cut, merge_bounded
 
 
 def flatten(periods: DataFrame, keys: Sequence[str], precedence: Column, period: Period = UTC) -> DataFrame:
@@ -16,10 +17,16 @@ def flatten(periods: DataFrame, keys: Sequence[str], precedence: Column, period:
 
     Cutting every period at every other's bounds would be quadratic on a crowded timeline. So the
     periods around each pivot are settled among themselves first. At any instant that leaves at most
-    a few contenders per power of two of period length, however deep the pile was.
+    a few contenders per power of two of period length, however deep the pile was. These are settled
+    week by week, so that no task holds a whole key.
     """
     contenders = _settle_around_pivots(periods.select(*keys, *period, precedence.alias("winner")), keys, period)
-    return _settle_per_key(contenders, keys, period)
+    weekly = _settle_per_key(cut(contenders, times.WEEK, "_week", period), [*keys, "_week"], period)
+    # Only a stretch at the edge of its week can continue another, and a key has at most two of those a week.
+    week, week_end = F.col("_week"), F.col("_week") + times.interval(times.WEEK)
+    inner_begin = F.when((F.col(period.begin) > week) & (F.col(period.end) < week_end), F.col(period.begin))
+    rejoined = merge_bounded(weekly.withColumn("_inner", inner_begin), [*keys, "winner", "_inner"], period)
+    return rejoined.select(*keys, *period, "winner")
 
 
 def _settle_around_pivots(periods: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:

@@ -1,6 +1,7 @@
 """Flattening against picking the winner of every single hour."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -31,3 +32,13 @@ def test_the_least_precedence_prevails_at_every_hour(spark, ranking):
 
     flattened = flatten(frame(spark, timed(rows), f"{PERIODS}, rank int"), ["key"], F.col("rank"))
     assert bag(flattened) == bag(timed(expected))
+
+
+def test_a_winner_stays_one_stretch_across_weeks_and_no_window_spans_a_whole_key(spark, capsys):
+    monday = 152
+    rows = [(1, 0, 1000, 5), (1, monday - 2, monday + 2, 1), (1, monday + 160, monday + 168, 1)]
+    expected = [*rows[1:], (1, 0, monday - 2, 5), (1, monday + 2, monday + 160, 5), (1, monday + 168, 1000, 5)]
+    flattened = flatten(frame(spark, timed(rows), f"{PERIODS}, rank int"), ["key"], F.col("rank"))
+    flattened.explain()
+    assert not re.search(r"hashpartitioning\(key#\d+, \d+\)", capsys.readouterr().out)
+    assert bag(flattened) == bag(timed(expected))
