@@ -5,6 +5,12 @@ each piece of a block serves once as an *anchor*. The anchor's *members* are the
 that begin no earlier than it does, were known before it began, and begin after it became known.
 Merging an anchor's members gives stretches, stamped with the time the last member became known.
 Of all these stretches only the outermost remain, each with its latest stamp.
+
+Two facts spare listing the members. Only *timely* pieces, known before their own begin, are ever members,
+and no anchor carries a stretch further than the piece with which it begins. So each timely piece has one
+candidate: from its begin to the first instant that its own members leave uncovered. And the latest stamp of
+an outermost stretch is the last time before its begin at which any timely piece of the block became known,
+because that piece is a member of an anchor which has the whole stretch too.
 """
 
 from collections.abc import Sequence
@@ -15,14 +21,18 @@ from pyspark.sql import functions as F
 from rosterspan.functions import times
 from rosterspan.operators.groups import join_groups
 from rosterspan.operators.joins import point_join
-from rosterspan.operators.periods import UTC, Period, merge, merge_bounded, number_chains
-from rosterspan.operators.sweeps import Running, sweep, sweep_at
+from rosterspan.operators.periods import UTC, Period, merge, number_chains
+from rosterspan.operators.precedence import flatten
+from rosterspan.operators.sweeps import Reach, Running, outermost, sweep_at
+from rosterspan.operators.uncovered import first_uncovered
+from rosterspan.shipping import ship_package
 from rosterspan.storage import checkpoint
 
 CROWDED_ABOVE = 256
 
 _PIECE = Period("_begin", "_end")
 _BLOCK = Period("_block", "_block_end")
+_ANCHORS = Period("_since", "_until")
 
 
 def announced_stretches(
@@ -34,102 +44,67 @@ def announced_stretches(
 ) -> DataFrame:
     """Per non-null key, the outermost announced stretches, with their stamp in column ``known``.
 
-    Keys with few pieces follow the definition directly, in one shuffle. That is quadratic in a
-    block's pieces, so keys with more than ``crowded_above`` take a longer way to the same result.
+    In a key with few pieces, each piece looks through its whole block, in one shuffle. That is quadratic,
+    so keys with more than ``crowded_above`` pieces are swept week by week, with the same result.
     """
     pieces = checkpoint(pieces.select(*keys, *period, known).toDF(*keys, *_PIECE, "_known"))
     crowded = pieces.groupBy(*keys).count().where(F.col("count") > crowded_above).drop("count")
     if crowded.isEmpty():
-        stretches = _from_small_blocks(pieces, keys)
+        stretches = _of_small_keys(pieces, keys)
     else:
-        few = _from_small_blocks(join_groups(pieces, crowded, keys, "left_anti"), keys)
-        many = _from_large_blocks(checkpoint(join_groups(pieces, crowded, keys, "left_semi")), keys)
+        few = _of_small_keys(join_groups(pieces, crowded, keys, "left_anti"), keys)
+        many = _of_crowded_keys(checkpoint(join_groups(pieces, crowded, keys, "left_semi").distinct()), keys)
         stretches = few.unionByName(many)
-    return _outermost(stretches, keys).toDF(*keys, *period, known)
+    return stretches.toDF(*keys, *period, known)
 
 
-def _from_small_blocks(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _of_small_keys(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     block = F.collect_list(F.struct(*_PIECE, "_known")).over(Window.partitionBy(*keys, "_block"))
-    is_member = "piece -> piece._begin >= _begin AND piece._known < _begin AND piece._begin > _known"
-    members = (
+    extend = "IF(piece._known < _begin AND piece._begin BETWEEN _begin AND reach, greatest(reach, piece._end), reach)"
+    earlier = Window.partitionBy(*keys).orderBy("_begin").rowsBetween(Window.unboundedPreceding, -1)
+    return (
         number_chains(pieces, keys, "_block", _PIECE)
-        .withColumn("_members", block)
-        .withColumn("_members", F.expr(f"filter(_members, {is_member})"))
-        .select(*keys, F.array_max("_members._known").alias("_stamp"), F.inline("_members"))
+        .where("_known < _begin")
+        .withColumn("_timely", block)
+        .select(
+            *keys,
+            "_begin",
+            F.expr(f"aggregate(sort_array(_timely), _end, (reach, piece) -> {extend}) AS _end"),
+            F.expr("array_max(filter(_timely._known, known -> known < _begin)) AS _stamp"),
+        )
+        .withColumn("_reach", F.max("_end").over(earlier))
+        .where("_reach IS NULL OR _reach < _end")
+        .drop("_reach")
     )
-    return merge_bounded(members, [*keys, "_stamp"], _PIECE)
 
 
-def _from_large_blocks(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge through a segment tree over each block's anchors, so that pieces never meet anchors.
-
-    A piece is a member for a range of consecutive anchors. The range splits into a logarithmic number
-    of tree nodes, the pieces of each node are merged once, and an anchor only merges the results of
-    the nodes above it.
-    """
+def _of_crowded_keys(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     block = [*keys, "_block"]
     blocks = merge(pieces, keys, _PIECE).withColumnsRenamed(_PIECE.renamed_to(_BLOCK))
-    pieces = checkpoint(point_join(pieces, blocks, keys, "_begin", _BLOCK).drop(_BLOCK.end))
-    anchors = checkpoint(_numbered_anchors(pieces, block))
-    levels = F.explode(F.sequence(F.lit(0), F.lit(anchors.agg(F.max("_anchor")).first()[0].bit_length())))
-
-    in_nodes = (
-        _with_anchor_range(pieces, anchors, block)
-        .withColumn("_level", levels)
-        .withColumn("_low", F.expr("shiftright(_first - 1, _level) + 1"))
-        .withColumn("_high", F.expr("shiftright(_last + 1, _level) - 1"))
-        .where("_low <= _high")
-        # Of the nodes that fit into the range, only those at its two ends can lack a parent that fits.
-        .withColumn("_node", F.expr("explode(array(IF(_low % 2 = 1, _low, NULL), IF(_high % 2 = 0, _high, NULL)))"))
-        .where("_node IS NOT NULL")
-    )
-    node = [*block, "_level", "_node"]
-    per_node = merge(in_nodes, node, _PIECE, totals={"_known": F.max})
-    above = anchors.select(*block, "_anchor", levels.alias("_level"))
-    members = join_groups(above.withColumn("_node", F.expr("shiftright(_anchor, _level)")), per_node, node)
-    return (
-        merge(members, [*block, "_anchor"], _PIECE, totals={"_known": F.max})
-        .withColumn("_stamp", F.max("_known").over(Window.partitionBy(*block, "_anchor")))
-        # Only the longest stretch of each begin can be outermost.
-        .groupBy(*keys, "_begin")
-        .agg(F.max(F.struct("_end", "_stamp")).alias("_longest"))
-        .select(*keys, "_begin", "_longest.*")
-    )
-
-
-def _numbered_anchors(pieces: DataFrame, block: Sequence[str]) -> DataFrame:
-    """One anchor per distinct begin, numbered from 1, with the earliest begin of a member.
-
-    Of the pieces that begin together, the one known first has all the members of the others.
-    """
-    anchors = pieces.groupBy(*block, "_begin").agg(
-        F.min(F.greatest("_begin", times.just_after("_known"))).alias("_admits_from"), F.lit(1).alias("_one")
-    )
-    numbers = sweep(anchors, block, "_begin", {"_anchor": Running(F.sum, "_one")})
-    return join_groups(anchors, numbers, [*block, "_begin"]).drop("_one")
+    timely = checkpoint(point_join(pieces.where("_known < _begin"), blocks, keys, "_begin", _BLOCK).drop(_BLOCK.end))
+    earliest_stops = flatten(checkpoint(_stops_per_week(timely, block)), block, F.col("_stop"), _ANCHORS)
+    anchors = timely.select(*block, "_begin").distinct()
+    candidates = point_join(anchors, earliest_stops.withColumnRenamed("winner", "_end"), block, "_begin", _ANCHORS)
+    stretches = checkpoint(outermost(checkpoint(candidates), keys, _PIECE))
+    announcements = timely.select(*block, "_known", F.col("_known").alias("_at"))
+    stamp = {"_begin": {"_stamp": Running(F.max, "_known", Reach.BEFORE)}}
+    return sweep_at(stretches, announcements, block, "_at", stamp).select(*keys, *_PIECE, "_stamp")
 
 
-def _with_anchor_range(pieces: DataFrame, anchors: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Add the ``_first`` anchor to begin after a piece is known and the ``_last`` that admits it.
+def _stops_per_week(timely: DataFrame, block: Sequence[str]) -> DataFrame:
+    """For each week, where in it the stretches of a range of anchors would stop if they got that far.
 
-    An anchor in between may not admit the piece. But then a later anchor has every member that this
-    one ends up with, so its stretches lie inside that anchor's and are dropped in the end.
+    A piece also goes to the week that begins just as it ends, since a stretch may stop right there.
     """
-    events = anchors.select(
-        *block, F.expr("stack(2, _begin, _anchor, NULL, _admits_from, NULL, _anchor) AS (_at, _begun, _admits)")
-    )
-    probes = {"_known": {"_missed": Running(F.max, "_begun")}, "_begin": {"_last": Running(F.max, "_admits")}}
-    return (
-        sweep_at(pieces.where("_known < _begin"), events, block, "_at", probes)
-        .withColumn("_first", F.expr("coalesce(_missed, 0) + 1"))
-        .where("_first <= _last")
-    )
-
-
-def _outermost(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    longest_first = Window.partitionBy(*keys).orderBy("_begin", F.desc("_end"), F.desc("_stamp"))
-    return (
-        stretches.withColumn("_reach", F.max("_end").over(longest_first.rowsBetween(Window.unboundedPreceding, -1)))
-        .where("_reach IS NULL OR _reach < _end")
-        .select(*keys, *_PIECE, "_stamp")
+    weeks = F.sequence(times.grid_index("_begin", times.WEEK), times.grid_index("_end", times.WEEK))
+    in_weeks = (
+        timely.withColumn("_week", F.explode(weeks))
+        .withColumn("_week", times.grid_instant("_week", times.WEEK))
+        .withColumn("_week_end", F.col("_week") + times.interval(times.WEEK))
+        .withColumn("_since", F.greatest(times.just_after("_known"), "_block"))
+        .withColumn("_owner", F.struct(*block))
     )
+    schema = in_weeks.select("_owner", *(F.col("_since").alias(name) for name in (*_ANCHORS, "_stop"))).schema
+    ship_package(timely.sparkSession)
+    stops = in_weeks.groupBy(*block, "_week").applyInArrow(first_uncovered, schema)
+    return stops.select("_owner.*", *_ANCHORS, "_stop")

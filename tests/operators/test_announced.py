@@ -5,10 +5,12 @@ from collections import defaultdict
 
 import pytest
 
+from rosterspan.operators import announced
 from rosterspan.operators.announced import announced_stretches
+from rosterspan.storage import checkpoint
 from tests.builders import PERIODS, at, bag, frame, unbroken
 
-by_any_method = pytest.mark.parametrize("crowded_above", [1000, 10, 0], ids=["direct", "mixed", "segment tree"])
+by_any_method = pytest.mark.parametrize("crowded_above", [1000, 10, 0], ids=["direct", "mixed", "weekly sweep"])
 
 
 def run(spark, rows, crowded_above):
@@ -67,3 +69,29 @@ def test_a_long_chain_with_rolling_notice_needs_no_pairs(spark):
     chain = [(1, hour, hour + 1, hour - notice) for hour in range(pieces)]
     expected = [(1, hour, hour + notice, hour - 1) for hour in range(pieces - notice + 1)]
     assert run(spark, chain, crowded_above=100) == instants(expected)
+
+
+def test_stretches_that_end_at_or_run_through_the_turn_of_a_week(spark):
+    rng, rows, expected = random.Random(2), [], []
+    for key in range(120):
+        # Hour 152 is a Monday's midnight, so every third of these bounds begins a week.
+        begins = [152 + 56 * rng.randrange(14) for _ in range(rng.randint(2, 16))]
+        pieces = [(begin, begin + 56 * rng.choice([1, 1, 2, 3, 8]), begin - 56 * rng.randint(-1, 9)) for begin in begins]
+        rows += [(key, *piece) for piece in pieces]
+        expected += [(key, *stretch) for stretch in pair_by_pair(pieces)]
+    assert run(spark, rows, crowded_above=0) == instants(expected)
+
+
+@pytest.mark.parametrize("known", [lambda number: -1, lambda number: -1 - number * 7919 % 20_000], ids=["equal", "mixed"])
+def test_separate_rests_under_a_late_one_need_no_pairs(spark, monkeypatch, known):
+    rests, sizes = [(1, 2 * number, 2 * number + 1, known(number)) for number in range(20_000)], []
+
+    def measured(rows):
+        kept = checkpoint(rows)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(announced, "checkpoint", measured)
+    stretches = run(spark, [*rests, (1, 0, 40_000, 40_000)], crowded_above=100)
+    assert stretches == instants((key, begin, end, -1) for key, begin, end, _ in rests)
+    assert max(sizes) < 2 * len(rests)
