@@ -1,108 +1,164 @@
 """A stored Parquet table whose rows are replaced key by key."""
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from rosterspan.operators.groups import join_groups
-from rosterspan.sinks.folders import write_replacing
-from rosterspan.storage import checkpoint_lookup, list_names, touch
+from rosterspan.storage import checkpoint, checkpoint_lookup, list_names, read_bytes, write_bytes
 
+MIN_BUCKETS = 16
+KEYS_IN_A_FILTER = 200
+
+
+class _Commit(NamedTuple):
+    """The table after an update: for each bucket, the folder of its last full copy and those of the changes since."""
 
-class _Update(NamedTuple):
     version: int
-    is_full: bool
+    schema: dict
+    folders: list[list[str]]
 
 
 class KeyedTable:
-    """A table kept as numbered updates, each in a folder of its own.
+    """A table kept as numbered updates and divided into buckets by a hash of the key, each sorted by key.
 
-    An update writes only the keys that it replaces and their new rows, and counts once its marker in
-    ``_commits`` exists. So readers never see half an update, and repeating a finished one does nothing.
-    After ``max_partial_updates`` the whole table is written again, which keeps reads cheap. Folders
-    from before that point are no longer read and may be expired by the storage's retention rules.
+    An update reads and writes only the buckets of its keys, and there only adds a marker for each replaced key and
+    the new rows. A bucket that has had ``max_partial_updates`` is written anew, which keeps reads cheap. An update
+    counts once its file in ``_commits`` exists, so readers never see half of one and repeating one does nothing.
+    Folders that the last two commits do not name may be expired.
+
+    The first update fixes ``n_buckets``, by default at the number of cores and no less than ``MIN_BUCKETS``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], max_partial_updates: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        max_partial_updates: int = 16,
+        n_buckets: int | None = None,
+    ):
         self._spark = spark
         self._location = location
         self._keys = list(keys)
         self._max_partial_updates = max_partial_updates
+        self._n_buckets = n_buckets or max(spark.sparkContext.defaultParallelism, MIN_BUCKETS)
 
     @property
     def version(self) -> int | None:
         """The number of the last finished update, or None before the first."""
-        updates = self._live_updates()
-        return updates[-1].version if updates else None
+        last = self._last_commit()
+        return last and last.version
+
+    def has_applied(self, version: int) -> bool:
+        """Whether ``version`` is the last finished update. Going back further is an error."""
+        return self._is_done(version, self._last_commit())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows now, or as they were ``before`` the update of that number."""
-        updates = self._live_updates(before)
-        if not updates:
-            raise FileNotFoundError(f"no table has been stored at {self._location}")
-        folders = [self._folder(update) for update in updates]
-        stored = self._spark.read.parquet(*folders)
-        rows = stored.where("NOT _is_key")
-        if partial := folders[1:]:
-            # Reading the partial updates on their own shows Spark how small they are next to the table.
-            markers = self._spark.read.schema(stored.schema).parquet(*partial).where("_is_key")
-            replaced = markers.groupBy(*self._keys).agg(F.max("_version").alias("_replaced"))
-            rows = join_groups(rows, replaced, self._keys, "left").where("_replaced IS NULL OR _replaced = _version")
-        return rows.drop("_is_key", "_version", "_replaced")
+        commit = self._required_commit(before)
+        return self._read_buckets(commit, range(len(commit.folders)))
 
     def rows_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """``read`` for the keys in ``wanted`` alone. If they are few, the table is not shuffled."""
-        keys = checkpoint_lookup(wanted.select(*self._keys).distinct())
-        return join_groups(self.read(before), keys, self._keys, "left_semi")
+        """``read`` for the keys in ``wanted`` alone, from their buckets alone. If they are few, nothing is shuffled."""
+        return self._read_keys(self._required_commit(before), wanted)
 
     def overwrite(self, version: int, rows: DataFrame) -> None:
         """Replace the whole table."""
         if not self.has_applied(version):
-            self._commit(_Update(version, is_full=True), rows.withColumn("_is_key", F.lit(False)))
+            self._update(None, version, rows.limit(0), rows)
+
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Add ``rows`` to those that their keys have."""
+        self.replace(version, rows.limit(0), rows)
 
     def replace(self, version: int, touched: DataFrame, rows: DataFrame) -> None:
-        """Replace all rows of the keys in ``touched`` by ``rows``, which must belong to those keys."""
-        if self.has_applied(version):
-            return
-        touched = touched.select(*self._keys).distinct()
-        updates = self._live_updates()
-        if not updates:
-            self.overwrite(version, rows)
-        elif len(updates) > self._max_partial_updates:
-            self.overwrite(version, rows.unionByName(join_groups(self.read(), touched, self._keys, "left_anti")))
-        else:
-            markers = touched.withColumn("_is_key", F.lit(True))
-            contents = rows.withColumn("_is_key", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-            self._commit(_Update(version, is_full=False), contents)
+        """Remove all rows of the keys in ``touched``, and add ``rows``."""
+        last = self._last_commit()
+        if not self._is_done(version, last):
+            self._update(last, version, touched, rows)
 
     def upsert(self, version: int, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the keys of ``incoming`` by ``combine`` of their stored and incoming rows together."""
-        candidates = incoming if self.version is None else incoming.unionByName(self.rows_of(incoming))
-        self.replace(version, incoming, combine(candidates))
+        last = self._last_commit()
+        if not self._is_done(version, last):
+            candidates = incoming.unionByName(self._read_keys(last, incoming)) if last else incoming
+            self._update(last, version, incoming, combine(candidates))
+
+    def _update(self, last: _Commit | None, version: int, touched: DataFrame, rows: DataFrame) -> None:
+        folders = [list(of_bucket) for of_bucket in (last.folders if last else [[]] * self._n_buckets)]
+        bucket, contents = self._bucket(len(folders)), rows.withColumn("_is_key", F.lit(False))
+        if last:
+            markers = touched.select(*self._keys).distinct().withColumn("_is_key", F.lit(True))
+            contents = checkpoint(contents.unionByName(markers, allowMissingColumns=True))
+            long = {number for number, own in enumerate(folders) if len(own) > self._max_partial_updates}
+            if due := long and long & self._buckets_of(contents, last):
+                kept = join_groups(self._read_buckets(last, due), contents.where("_is_key"), self._keys, "left_anti")
+                contents = contents.where(~(F.col("_is_key") & bucket.isin(due)))
+                contents = contents.unionByName(kept.withColumn("_is_key", F.lit(False)))
+                folders = [[] if number in due else own for number, own in enumerate(folders)]
+
+        # An attempt that was stopped leaves a folder which no commit names.
+        folder = f"{version:020d}-{uuid.uuid4().hex[:8]}"
+        placed = contents.withColumns({"_version": F.lit(version).cast("long"), "_bucket": bucket})
+        in_order = placed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self._keys)
+        in_order.write.partitionBy("_bucket").parquet(f"{self._location}/{folder}")
+        for name in list_names(self._spark, f"{self._location}/{folder}"):
+            if name.startswith("_bucket="):
+                folders[int(name.removeprefix("_bucket="))].append(folder)
+        commit = json.dumps(_Commit(version, rows.schema.jsonValue(), folders)._asdict())
+        write_bytes(self._spark, f"{self._location}/_commits/{version // 1000:017d}/{version:020d}", commit.encode())
+
+    def _read_keys(self, commit: _Commit, wanted: DataFrame) -> DataFrame:
+        keys, leading = checkpoint_lookup(wanted.select(*self._keys).distinct()), F.col(self._keys[0])
+        rows = self._read_buckets(commit, self._buckets_of(keys, commit))
+        if isinstance(keys.schema[0].dataType, (IntegralType, StringType)):
+            # As literals, a few keys reach the scan, which then skips most pages of the sorted files.
+            values = [value for (value,) in keys.select(leading).take(KEYS_IN_A_FILTER + 1)]
+            if len(values) <= KEYS_IN_A_FILTER and None not in values:
+                rows = rows.where(leading.isin(values))
+        return join_groups(rows, keys, self._keys, "left_semi")
+
+    def _read_buckets(self, commit: _Commit, buckets: Iterable[int]) -> DataFrame:
+        paths = [[f"{self._location}/{name}/_bucket={number}" for name in commit.folders[number]] for number in buckets]
+        schema = StructType.fromJson(commit.schema).add("_is_key", "boolean").add("_version", "long")
+
+        def scan(first: int) -> DataFrame:
+            return self._spark.read.schema(schema).parquet(*(path for own in paths for path in own[first:]))
+
+        rows = scan(0).where("NOT _is_key")
+        if any(own[1:] for own in paths):
+            # Reading the partial updates on their own shows Spark how small they are next to the table.
+            replaced = scan(1).where("_is_key").groupBy(*self._keys).agg(F.max("_version").alias("_replaced"))
+            rows = join_groups(rows, replaced, self._keys, "left").where("_replaced IS NULL OR _replaced <= _version")
+        return rows.drop("_is_key", "_version", "_replaced")
 
-    def has_applied(self, version: int) -> bool:
-        """Whether ``version`` is the last finished update. Going back further is an error."""
-        last = self.version
-        if last is not None and version < last:
-            raise ValueError(f"{self._location} is at update {last} and cannot go back to {version}")
-        return version == last
-
-    def _commit(self, update: _Update, contents: DataFrame) -> None:
-        write_replacing(contents.withColumn("_version", F.lit(update.version).cast("long")), self._folder(update))
-        kind = "full" if update.is_full else "partial"
-        touch(self._spark, f"{self._location}/_commits/{update.version:020d}.{kind}")
-
-    def _live_updates(self, before: int | None = None) -> list[_Update]:
-        """The last full update and the partial ones after it."""
-        live = []
-        for name in list_names(self._spark, f"{self._location}/_commits"):
-            version, _, kind = name.partition(".")
-            if before is None or int(version) < before:
-                update = _Update(int(version), is_full=kind == "full")
-                live = [update] if update.is_full else [*live, update]
-        return live
-
-    def _folder(self, update: _Update) -> str:
-        return f"{self._location}/{update.version:020d}"
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(n_buckets))
+
+    def _buckets_of(self, rows: DataFrame, commit: _Commit) -> set[int]:
+        return {number for (number,) in rows.select(self._bucket(len(commit.folders))).distinct().collect()}
+
+    def _is_done(self, version: int, last: _Commit | None) -> bool:
+        if last and version < last.version:
+            raise ValueError(f"{self._location} is at update {last.version} and cannot go back to {version}")
+        return bool(last) and version == last.version
+
+    def _required_commit(self, before: int | None) -> _Commit:
+        if commit := self._last_commit(before):
+            return commit
+        raise FileNotFoundError(f"no table has been stored at {self._location}")
+
+    def _last_commit(self, before: int | None = None) -> _Commit | None:
+        """Commits are filed by the thousand, so that finding the last does not list them all."""
+        commits = f"{self._location}/_commits"
+        for thousand in reversed(list_names(self._spark, commits)):
+            for name in reversed(list_names(self._spark, f"{commits}/{thousand}")):
+                if name.isdigit() and (before is None or int(name) < before):
+                    return _Commit(**json.loads(read_bytes(self._spark, f"{commits}/{thousand}/{name}")))
+        return None

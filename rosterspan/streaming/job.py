@@ -11,7 +11,7 @@ from rosterspan.rules import DEFAULT_RULES, Rules
 from rosterspan.session import settings_changed
 from rosterspan.sinks.keyed import KeyedTable
 from rosterspan.sources.tables import Tables
-from rosterspan.storage import checkpoint
+from rosterspan.storage import checkpoint, scratch_scope
 
 
 class StreamJob(ABC):
@@ -57,6 +57,12 @@ class StreamJob(ABC):
 def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each batch's new or updated rows and its number to ``apply``, which may read them repeatedly.
 
-    The batch is computed once and in full first, which is also what makes Spark save its state.
+    The batch is computed once and in full first, which is also what makes Spark save its state. Whatever
+    ``apply`` stages or checkpoints is deleted when the batch is done.
     """
-    return stream.writeStream.outputMode("update").foreachBatch(lambda batch, number: apply(checkpoint(batch), number))
+
+    def apply_once(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(checkpoint(batch), number)
+
+    return stream.writeStream.outputMode("update").foreachBatch(apply_once)

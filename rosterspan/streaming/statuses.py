@@ -1,7 +1,5 @@
 """Jobs that follow the stream of activity status versions."""
 
-from functools import cached_property, partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +13,6 @@ from rosterspan.plans.availability.plan import AvailabilityPlan
 from rosterspan.plans.availability.runs import Run, Runs
 from rosterspan.plans.availability.statuses import is_ahead
 from rosterspan.rules import DEFAULT_RULES, Rules
-from rosterspan.sinks.folders import write_replacing
 from rosterspan.sinks.keyed import KeyedTable
 from rosterspan.sources.tables import Tables
 from rosterspan.storage import checkpoint, checkpoint_lookup
@@ -25,7 +22,7 @@ from rosterspan.streaming.job import StreamJob, each_batch
 class LiveAvailability(StreamJob):
     """One run's availability list over the status rows received so far.
 
-    Each batch's activities are stored, and the list is worked out again for their people alone.
+    Trips and activities are stored by person, and the list is worked out again for a batch's people alone.
     """
 
     streams = ("activity_status",)
@@ -34,43 +31,37 @@ class LiveAvailability(StreamJob):
         super().__init__(tables, location, rules)
         self._run = run
         self._plan = AvailabilityPlan(tables, Runs([run]), rules)
+        self._activities = self._keyed_table("activities", ["person_id"])
+        self._trips = self._keyed_table("trips", ["person_id"])
         self._list = self._keyed_table("availability", ["person_id"])
 
     def result(self) -> DataFrame:
         return self._list.read().drop("run_date")
 
     def _writer(self, statuses: DataFrame) -> DataStreamWriter:
+        # Building the trips also stores the plan's categories, which must outlive any single batch.
+        self._trips.overwrite(0, self._plan.trip_entries)
         return each_batch(statuses.where(visible_at(self._run.as_of)), self._apply)
 
-    @cached_property
-    def _trip_entries(self) -> DataFrame:
-        return checkpoint(self._plan.trip_entries)
-
     def _apply(self, batch: DataFrame, number: int) -> None:
         if self._list.has_applied(number):
             return
-        folder = f"{self.location}/activities"
-        write_replacing(self._plan.activities_from(batch), f"{folder}/batch={number}")
-        received = self.tables.spark.read.parquet(folder)
-        people = checkpoint_lookup(self._people_to_redo(received, number))
-        activities = join_groups(received.drop("batch"), people, ["person_id"], "left_semi")
-        trips = join_groups(self._trip_entries, people, ["person_id"], "left_semi")
-        entries = checkpoint(schedule.assemble(activities, trips))
+        self._activities.append(number, self._plan.activities_from(batch))
+        received = self._activities.rows_of(batch)
+        # Whoever has no reserve for the target day has never been listed.
+        is_reserve = (F.col("code") == self.rules.reserve_code) & is_ahead(self._run, self.rules, days=1)
+        people = checkpoint_lookup(received.where(is_reserve).select("person_id").distinct())
+        activities = checkpoint(join_groups(received, people, ["person_id"], "left_semi"))
+        entries = checkpoint(schedule.assemble(activities, self._trips.rows_of(people)))
         windows = schedule.free_reserve(entries, self._plan.runs, self.rules)
         self._list.replace(number, people, self._plan.list_available(activities, entries, windows))
 
-    def _people_to_redo(self, received: DataFrame, number: int) -> DataFrame:
-        """A batch's people who have reserve for the target day. Without it nobody has ever been listed."""
-        is_reserve = (F.col("code") == self.rules.reserve_code) & is_ahead(self._run, self.rules, days=1)
-        concerned = F.bool_or(F.col("batch") == number) & F.bool_or(is_reserve)
-        return received.groupBy("person_id").agg(concerned.alias("concerned")).where("concerned").drop("concerned")
-
 
 class StandbyCounts(StreamJob):
     """Each person's standbys per bid period, corrected as statuses are edited, cancelled or deleted.
 
     A count cannot tell the latest begin once a standby is taken back. So the prevailing version of each
-    status is stored too, and the groups that a batch takes from or adds to are counted again.
+    status and each group's standbys are stored too, and the groups that a batch changes are counted again.
     """
 
     streams = ("activity_status",)
@@ -94,16 +85,18 @@ class StandbyCounts(StreamJob):
         )
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        prevailing = self._keyed_table("statuses", ["status_id"])
-        prevailing.upsert(number, batch, partial(latest, keys=["status_id"]))
-        involved = batch if number == 0 else batch.unionByName(prevailing.rows_of(batch, before=number))
-        groups = checkpoint_lookup(involved.where("is_standby").select(*self._GROUP).distinct())
-        counts = (
-            join_groups(prevailing.read().where("is_standby"), groups, self._GROUP, "left_semi")
-            .groupBy(*self._GROUP)
-            .agg(F.count("*").alias("standbys"), F.max("begin_utc").alias("last_begin_utc"))
-        )
-        self._counts.replace(number, groups, counts)
+        statuses, standbys = self._keyed_table("statuses", ["status_id"]), self._keyed_table("standbys", self._GROUP)
+        # Reading the tables as they were before this batch makes it safe to repeat after a stop between the writes.
+        versions = checkpoint(batch.unionByName(statuses.rows_of(batch, before=number))) if number else batch
+        prevailing = checkpoint(latest(versions, ["status_id"]))
+        groups, current = versions.where("is_standby"), prevailing.where("is_standby")
+        if number:
+            unchanged = standbys.rows_of(groups, before=number).join(prevailing, "status_id", "left_anti")
+            current = checkpoint(current.unionByName(unchanged))
+        figures = F.count("*").alias("standbys"), F.max("begin_utc").alias("last_begin_utc")
+        statuses.replace(number, prevailing, prevailing)
+        standbys.replace(number, groups, current)
+        self._counts.replace(number, groups, current.groupBy(*self._GROUP).agg(*figures))
 
 
 class ChangeRates(StreamJob):

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from datetime import date, datetime
 from functools import partial
 
@@ -74,7 +75,7 @@ def test_a_history_load_replaces_only_the_named_dates_even_by_nothing(spark, tmp
 
 
 def test_a_keyed_table_replaces_and_removes_keys_across_full_rewrites(spark, tmp_path):
-    table, model = keyed.KeyedTable(spark, str(tmp_path), ["key"], max_partial_updates=2), {}
+    table, model = keyed.KeyedTable(spark, str(tmp_path), ["key"], max_partial_updates=2, n_buckets=1), {}
     updates = [{1: "aa", 2: "b", None: "c"}, {1: "d", 3: "e"}, {2: "", None: "ff"}, {3: ""}, {2: "g"}]
     states = []
     for version, update in enumerate(updates):
@@ -84,7 +85,39 @@ def test_a_keyed_table_replaces_and_removes_keys_across_full_rewrites(spark, tmp
         states.append(bag((key, value) for key, values in model.items() for value in values))
         assert bag(table.read()) == states[-1]
     assert bag(table.read(before=3)) == states[2]
-    assert len(list(tmp_path.glob("_commits/*.full"))) == 2
+    assert updates_read(table.read()) == {(3, 0), (4, 0)}
+
+
+def updates_read(rows) -> set[tuple[int, int]]:
+    """The version and bucket of every file of a keyed table that ``rows`` come from."""
+    return {tuple(map(int, re.search(r"/(\d{20})-\w+/_bucket=(\d+)/", file).groups())) for file in rows.inputFiles()}
+
+
+def test_one_key_is_read_written_and_compacted_in_its_own_bucket_alone(spark, tmp_path):
+    table, read = keyed.KeyedTable(spark, str(tmp_path), ["key"], max_partial_updates=2, n_buckets=4), []
+
+    def total(rows):
+        read.append(updates_read(rows))
+        return rows.groupBy("key").sum("total").toDF("key", "total")
+
+    table.overwrite(0, frame(spark, [(key, 0) for key in range(40)], "key int, total long"))
+    for version in range(1, 5):
+        table.upsert(version, frame(spark, [(7, 1)], "key int, total long"), total)
+
+    [(_, own)] = read[0]
+    assert read == [{(version, own) for version in versions} for versions in ([0], [0, 1], [0, 1, 2], [3])]
+    assert updates_read(table.read()) == {(3, own), (4, own)} | {(0, other) for other in range(4) if other != own}
+    assert bag(table.read()) == bag((key, 4 * (key == 7)) for key in range(40))
+
+
+def test_appended_rows_join_those_of_their_key_even_in_a_table_that_began_empty(spark, tmp_path):
+    table, rows = keyed.KeyedTable(spark, str(tmp_path), ["key"]), partial(frame, spark, schema="key int, value string")
+    table.overwrite(999, rows([]))
+    assert table.read().columns == ["key", "value"] and table.read().isEmpty()
+    table.append(1000, rows([(1, "old"), (None, "kept")]))
+    table.replace(1001, rows([(1, "")]), rows([(1, "new")]))
+    table.append(1002, rows([(1, "added"), (2, "other")]))
+    assert bag(table.rows_of(rows([(1, ""), (None, "")]))) == bag([(1, "new"), (1, "added"), (None, "kept")])
 
 
 def test_a_keyed_update_counts_only_once_it_is_finished_and_then_only_once(spark, tmp_path, monkeypatch):
@@ -96,7 +129,7 @@ def test_a_keyed_update_counts_only_once_it_is_finished_and_then_only_once(spark
 
     add_one(0)
     with monkeypatch.context() as stop_before_commit:
-        stop_before_commit.setattr(keyed, "touch", lambda *_: None)
+        stop_before_commit.setattr(keyed, "write_bytes", lambda *_: None)
         add_one(1)
     assert bag(table.read()) == bag([(1, 1)])
     add_one(1)
