@@ -1,22 +1,22 @@
-"""The step of ``matching`` that runs inside a task: one block of takers meets one block of slots.
-
-This module is sent to the executors with the job, so it imports nothing from the package.
-"""
+"""The step of ``matching`` that runs inside a task: one block of takers meets one block of slots."""
 
 from collections import defaultdict, deque
-from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _NOTHING = np.iinfo(np.int64).max
 
 
 class _Shelf:
-    """The free slots of one kind, queued by their bounds. A lower position is a better slot."""
+    """The free slots, queued by their bounds. A lower position is a better slot."""
 
-    def __init__(self, queues: dict[tuple[int, int], deque[int]]):
+    def __init__(self, periods: list[tuple[int, int]]):
+        queues = defaultdict(deque)
+        for position, period in enumerate(periods):
+            queues[period].append(position)
         self._begins, self._ends = np.array(list(queues), dtype=np.int64).T
         self._queues = list(queues.values())
         self._heads = np.array([queue.popleft() for queue in self._queues], dtype=np.int64)
@@ -33,32 +33,28 @@ class _Shelf:
         self._heads[queue] = waiting.popleft() if waiting else _NOTHING
 
 
-def choose_in_turn(takers: pa.Table, slots: pa.Table) -> pa.Table:
-    """Let each taker, by ascending ``turn``, take the free slot with the lowest ``turn`` that fits."""
-    takers, slots = takers.sort_by("turn"), slots.sort_by("turn")
-    queues = defaultdict(lambda: defaultdict(deque))
-    for position, _, kind, begin, end in _rows(slots):
-        queues[kind][begin, end].append(position)
-    shelves = {kind: _Shelf(of_kind) for kind, of_kind in queues.items()}
+def choose_in_turn(meeting: pa.Table) -> pa.Table:
+    """Let each ``taker``, by ascending ``turn``, take the free ``slot`` with the lowest ``place`` that fits.
 
+    A taker's own ``place`` is that of the worst slot which they would still accept.
+    """
+    takers = meeting.filter(pc.is_valid(meeting["taker"])).sort_by("turn")
+    slots = meeting.filter(pc.is_valid(meeting["slot"])).sort_by("place")
     taker_rows, slot_rows = [], []
-    for _, windows in groupby(_rows(takers), key=lambda row: row[1]):
-        choices = [
-            (*shelves[kind].best_within(begin, end), kind, row)
-            for row, _, kind, begin, end in windows
-            if kind in shelves
-        ]
-        position, queue, kind, row = min(choices, default=(_NOTHING, None, None, None))
-        if position != _NOTHING:
-            shelves[kind].take(queue)
-            taker_rows.append(row)
-            slot_rows.append(position)
+    if len(slots):
+        shelf, windows = _Shelf(_periods(slots)), _periods(takers)
+        turns, n_acceptable = takers["turn"].to_pylist(), takers["place"].to_pylist()
+        for _, rows in groupby(range(len(takers)), key=turns.__getitem__):
+            position, queue, row = min((*shelf.best_within(*windows[row]), row) for row in rows)
+            if position < n_acceptable[row]:
+                shelf.take(queue)
+                taker_rows.append(row)
+                slot_rows.append(position)
 
     takers = takers.take(pa.array(taker_rows, pa.int64()))
     slots = slots.take(pa.array(slot_rows, pa.int64()))
-    return pa.table({"pool": takers["pool"], "taker": takers["id"], "slot": slots["id"]})
+    return pa.table({"pool": takers["pool"], "taker": takers["taker"], "slot": slots["slot"]})
 
 
-def _rows(table: pa.Table) -> Iterator[tuple[int, int, str, int, int]]:
-    bounds = (table[name].cast(pa.int64()).to_pylist() for name in ("begin", "end"))
-    return zip(range(len(table)), table["turn"].to_pylist(), table["kind"].to_pylist(), *bounds)
+def _periods(table: pa.Table) -> list[tuple[int, int]]:
+    return list(zip(*(table[name].cast(pa.int64()).to_pylist() for name in ("begin", "end"))))

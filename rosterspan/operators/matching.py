@@ -3,26 +3,24 @@
 Every choice depends on the ones before it, yet no task may hold a whole pool. Both sides of a pool
 are therefore cut, in order, into blocks of bounded size. Taker block ``i`` meets slot block ``j``
 after its takers have passed over all better slots and its slots have been passed over by all earlier
-takers, that is, at step ``i + j``. All meetings of a step, in all pools, run side by side, and the
-outcome is exactly that of choosing one by one.
+takers, that is, in wave ``i + j``. All meetings of a wave, in all pools, run side by side, and the
+outcome is exactly that of choosing one by one. A wave reads the blocks that are due and writes only its matches.
 """
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from rosterspan.operators import choosing
+from rosterspan.operators.choosing import choose_in_turn
 from rosterspan.operators.groups import join_groups
 from rosterspan.operators.periods import Period
-from rosterspan.storage import checkpoint
-
-cloudpickle.register_pickle_by_value(choosing)
+from rosterspan.session import side_by_side
+from rosterspan.shipping import ship_package
+from rosterspan.storage import stage
 
 BLOCK_ROWS = 250_000
 
@@ -35,71 +33,99 @@ class Side(NamedTuple):
     order: Column
 
 
+class _Blocks(NamedTuple):
+    """A side's rows with their ``block`` within the pool, and the most blocks that any pool has."""
+
+    rows: DataFrame
+    count: int
+
+
 def match_in_turn(
-    takers: Side,
-    slots: Side,
-    pool: Sequence[str],
-    kind: Sequence[str],
-    period: Period,
-    block_rows: int = BLOCK_ROWS,
+    takers: Side, slots: Side, pool: Sequence[str], period: Period, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The identities of the matched takers and slots, one row per match.
 
-    Pools are independent of each other, and a taker gets at most one slot in each. A slot fits a
-    window of the same ``kind`` whose period contains its own. A taker may have several rows, one per
-    window, all with the same order.
+    Pools are independent of each other, and a taker gets at most one slot in each. A slot fits a window
+    whose period contains its own. A taker may have several rows, one per window, all with the same order.
     """
-    waiting, taker_blocks = _in_blocks(takers, pool, kind, period, block_rows)
-    free, slot_blocks = _in_blocks(slots, pool, kind, period, block_rows)
-    matches = []
-    for step in range(taker_blocks + slot_blocks - 1):
-        if matches:
-            waiting = _without(waiting, matches[-1], "taker")
-            free = _without(free, matches[-1], "slot")
-        other_block = step - F.col("block")
-        due_takers = waiting.where(other_block.between(0, slot_blocks - 1)).withColumn("block", other_block)
-        due_slots = free.where(other_block.between(0, taker_blocks - 1))
-        matches.append(checkpoint(_meet(due_takers, due_slots)))
-    return reduce(DataFrame.union, matches).select("taker", "slot").toDF(takers.identity, slots.identity)
-
-
-def _in_blocks(
-    side: Side, pool: Sequence[str], kind: Sequence[str], period: Period, block_rows: int
-) -> tuple[DataFrame, int]:
-    """A side's rows with their ``block`` within the pool, and the most blocks that any pool has."""
-    rows = checkpoint(
+    matches = _match_pools(*_both_in_blocks(takers, slots, pool, period, block_rows))
+    return matches.select("taker", "slot").toDF(takers.identity, slots.identity)
+
+
+def match_across_pools(
+    takers: Side, slots: Side, pool: Sequence[str], period: Period, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Like ``match_in_turn``, but a taker who is in several pools gets only the best slot of them all.
+
+    Each pool is still matched on its own. Whoever then holds several slots keeps the best and will accept nothing
+    worse, and only the pools that got a slot back are matched again. That can only improve what later takers find,
+    so nobody loses by it, and once nobody holds two slots the outcome is that of all choosing one by one.
+    """
+    waiting, free = _both_in_blocks(takers, slots, pool, period, block_rows)
+    ranks = free.rows.select("pool", "slot", "slot_rank")
+    matches = _match_pools(waiting, free)
+    while not matches.groupBy("taker").count().where("count > 1").isEmpty():
+        held = matches.join(ranks, ["pool", "slot"])
+        held = stage(held.withColumn("best", F.min("slot_rank").over(Window.partitionBy("taker"))), "held-slots")
+        reopened = held.where("slot_rank != best").select("pool").distinct()
+        demands = held.select("taker", F.col("best").alias("slot_rank")).distinct()
+        again = _match_pools(
+            waiting._replace(rows=waiting.rows.join(reopened, "pool", "left_semi").join(demands, "taker", "left")),
+            free._replace(rows=free.rows.join(reopened, "pool", "left_semi")),
+        )
+        matches = held.join(reopened, "pool", "left_anti").select(*again.columns).union(again)
+    return matches.select("taker", "slot").toDF(takers.identity, slots.identity)
+
+
+def _both_in_blocks(takers: Side, slots: Side, pool: Sequence[str], period: Period, block_rows: int) -> list[_Blocks]:
+    spark, sides = takers.rows.sparkSession, {"taker": takers, "slot": slots}
+    ship_package(spark)
+    return side_by_side(spark, [partial(_in_blocks, *side, pool, period, block_rows) for side in sides.items()])
+
+
+def _in_blocks(role: str, side: Side, pool: Sequence[str], period: Period, block_rows: int) -> _Blocks:
+    rows = stage(
         side.rows.where(period.is_proper()).select(
             F.to_json(F.struct(*pool)).alias("pool"),
-            F.to_json(F.struct(*kind)).alias("kind"),
-            F.col(side.identity).alias("id"),
-            side.order.alias("order"),
+            F.col(side.identity).alias(role),
+            F.struct(side.order.alias("order"), F.col(side.identity).alias("id")).alias(f"{role}_rank"),
             F.col(period.begin).alias("begin"),
             F.col(period.end).alias("end"),
-        )
+        ),
+        f"{role}s",
     )
     ranges = math.ceil(rows.count() / block_rows)
     if ranges <= 1:
-        return rows.withColumn("block", F.lit(0)), 1
-    # The range bounds come from a sample, so they are fixed by a checkpoint before they are used twice.
-    in_ranges = rows.repartitionByRange(ranges, "pool", "order", "id")
-    rows = checkpoint(in_ranges.withColumn("block", F.spark_partition_id()))
-    extents = rows.groupBy("pool").agg(F.min("block").alias("first"), F.max("block").alias("last"))
-    blocks = extents.agg(F.expr("max(last - first) + 1")).first()[0]
-    numbered = join_groups(rows, extents, ["pool"]).withColumn("block", F.expr("block - first"))
-    return numbered.drop("first", "last"), blocks
+        return _Blocks(rows.withColumn("block", F.lit(0)), 1)
+    # The range bounds come from a sample, so they are fixed by storing the rows before they are used twice.
+    in_ranges = rows.repartitionByRange(ranges, "pool", f"{role}_rank").withColumn("block", F.spark_partition_id())
+    rows = stage(in_ranges, f"{role}-ranges")
+    firsts = rows.groupBy("pool").agg(F.min("block").alias("first"))
+    numbered = join_groups(rows, firsts, ["pool"]).withColumn("block", F.expr("block - first")).drop("first")
+    # Stored in the order of the blocks, those that are not due in a wave are skipped unread.
+    numbered = stage(numbered.sortWithinPartitions("block"), f"{role}-blocks")
+    return _Blocks(numbered, numbered.agg(F.max("block")).first()[0] + 1)
+
+
+def _match_pools(takers: _Blocks, slots: _Blocks) -> DataFrame:
+    matches = []
+    for wave in range(takers.count + slots.count - 1):
+        due_takers = _unmatched(takers.rows.where(F.col("block").between(wave - slots.count + 1, wave)), "taker", matches)
+        due_slots = _unmatched(slots.rows.where(F.col("block").between(wave - takers.count + 1, wave)), "slot", matches)
+        matches.append(stage(_meet(due_takers.withColumn("block", wave - F.col("block")), due_slots), "matches"))
+    return reduce(DataFrame.union, matches)
 
 
-def _meet(takers: DataFrame, slots: DataFrame) -> DataFrame:
-    schema = (
-        StructType()
-        .add("pool", StringType())
-        .add("taker", takers.schema["id"].dataType)
-        .add("slot", slots.schema["id"].dataType)
-    )
-    turn = F.dense_rank().over(Window.partitionBy("pool", "block").orderBy("order", "id"))
-    takers, slots = (side.withColumn("turn", turn).drop("order").groupBy("pool", "block") for side in (takers, slots))
-    return takers.cogroup(slots).applyInArrow(choosing.choose_in_turn, schema)
+def _unmatched(rows: DataFrame, role: str, matches: list[DataFrame]) -> DataFrame:
+    return rows.join(reduce(DataFrame.union, matches), ["pool", role], "left_anti") if matches else rows
 
 
-def _without(rows: DataFrame, matches: DataFrame, side: str) -> DataFrame:
-    return checkpoint(rows.join(matches.select("pool", F.col(side).alias("id")), ["pool", "id"], "left_anti"))
+def _meet(takers: DataFrame, slots: DataFrame) -> DataFrame:
+    """A taker's ``slot_rank``, if they have one, is that of the worst slot they would accept."""
+    meeting = Window.partitionBy("pool", "block")
+    numbers = {
+        "turn": F.dense_rank().over(meeting.orderBy("taker_rank")),
+        "place": F.count("slot").over(meeting.orderBy(F.asc_nulls_last("slot_rank"))),
+    }
+    both = takers.unionByName(slots, allowMissingColumns=True).withColumns(numbers).drop("taker_rank", "slot_rank")
+    return both.groupBy("pool", "block").applyInArrow(choose_in_turn, both.select("pool", "taker", "slot").schema)

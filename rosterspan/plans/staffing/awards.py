@@ -14,7 +14,7 @@ from rosterspan.functions import times
 from rosterspan.functions.crew import CATEGORY
 from rosterspan.operators.containment import enclosing
 from rosterspan.operators.groups import join_groups
-from rosterspan.operators.matching import Side, match_in_turn
+from rosterspan.operators.matching import Side, match_across_pools, match_in_turn
 from rosterspan.operators.periods import LOCAL
 from rosterspan.operators.sweeps import Reach, Running, sweep_at
 
@@ -99,28 +99,10 @@ def shortlist(slots: DataFrame, pilots: DataFrame, places: int) -> DataFrame:
     )
 
 
-def category_pools(pilots: DataFrame) -> DataFrame:
-    """The ``pool`` in which each category is awarded: its own, or a common one if it shares a pilot."""
-    return (
-        pilots.select("person_id", *CATEGORY)
-        .distinct()
-        .withColumn("in_several", F.count("*").over(Window.partitionBy("person_id")) > 1)
-        .groupBy(*CATEGORY)
-        .agg(F.when(~F.bool_or("in_several"), F.struct(*CATEGORY)).alias("pool"))
-    )
-
-
 def award_by_seniority(slots: DataFrame, pilots: DataFrame) -> DataFrame:
     """Each slot with its taker or null, after every pilot in turn took the most urgent one that fits."""
-    pools = category_pools(pilots)
-    awards = match_in_turn(
-        Side(join_groups(pilots, pools, CATEGORY), "person_id", most_senior_first()),
-        Side(join_groups(slots, pools, CATEGORY), "slot_id", most_urgent_first()),
-        pool=["pool"],
-        kind=CATEGORY,
-        period=LOCAL,
-    )
-    return slots.select("slot_id").join(awards, "slot_id", "left")
+    takers, offered = Side(pilots, "person_id", most_senior_first()), Side(slots, "slot_id", most_urgent_first())
+    return slots.select("slot_id").join(match_across_pools(takers, offered, CATEGORY, LOCAL), "slot_id", "left")
 
 
 def eligible_per_day(slots: DataFrame, pilots: DataFrame) -> DataFrame:
@@ -142,7 +124,6 @@ def fullest_assignment(slots: DataFrame, eligible: DataFrame) -> DataFrame:
         Side(eligible, "person_id", F.col("end_local")),
         Side(slots, "slot_id", F.col("begin_local")),
         pool=CATEGORY_DAY,
-        kind=CATEGORY,
         period=LOCAL,
     )
     return slots.join(matches, "slot_id").select(*CATEGORY_DAY, "slot_id", "person_id")

@@ -21,13 +21,13 @@ from rosterspan.functions import times
 from rosterspan.functions.crew import CATEGORY, is_in_force, is_offer, preference_type, zone_of
 from rosterspan.operators.groups import join_groups
 from rosterspan.operators.joins import overlap_join
-from rosterspan.operators.matching import Side, match_in_turn
+from rosterspan.operators.matching import Side, match_across_pools
 from rosterspan.operators.periods import LOCAL, UTC
 from rosterspan.plans.availability.listing import is_long_enough, touches_day
 from rosterspan.plans.availability.plan import AvailabilityPlan
 from rosterspan.plans.availability.rest import VALID, valid_spans
 from rosterspan.plans.availability.runs import PERSON, per_date
-from rosterspan.plans.staffing.awards import category_pools, most_senior_first, most_urgent_first, unassigned
+from rosterspan.plans.staffing.awards import most_senior_first, most_urgent_first, unassigned
 from rosterspan.rules import Rules
 from rosterspan.storage import checkpoint, stage
 
@@ -38,10 +38,9 @@ def plan_horizon(plan: AvailabilityPlan) -> DataFrame:
     """Each unassigned slot of a single run with its taker, their offer and their quota left after it."""
     (run,) = plan.runs
     days = [run.run_date + timedelta(days=offset) for offset in range(plan.rules.slot_horizon_days)]
-    windows = checkpoint(_rested_windows(plan.on_reserve(days=len(days) - 1)))
-    pools = category_pools(windows)
-    slots = checkpoint(join_groups(_in_utc(unassigned(plan.slots), plan.rules), pools, CATEGORY, "left"))
-    candidates = checkpoint(join_groups(windows, pools, CATEGORY).join(_standing_per_day(plan, days), "person_id"))
+    windows = _rested_windows(plan.on_reserve(days=len(days) - 1))
+    slots = checkpoint(_in_utc(unassigned(plan.slots), plan.rules))
+    candidates = checkpoint(windows.join(_standing_per_day(plan, days), "person_id"))
 
     awards = None
     for day in days:
@@ -74,7 +73,10 @@ def _rested_windows(plan: AvailabilityPlan) -> DataFrame:
 
 
 def _standing_per_day(plan: AvailabilityPlan, days: Sequence[date]) -> DataFrame:
-    """Per person and day: the quota left, at its most cautious, the seniority and the keenest offer."""
+    """Per person and day: the quota left, at its most cautious, the seniority and the keenest offer.
+
+    As on the published list, a quota only counts together with a seniority number in force.
+    """
 
     def by_day(table: str, concerns: Callable[[date], Column]) -> GroupedData:
         return per_date(plan.tables[table], "slot_date", {day: concerns(day) for day in days}).groupBy(*_PERSON_DAY)
@@ -85,7 +87,7 @@ def _standing_per_day(plan: AvailabilityPlan, days: Sequence[date]) -> DataFrame
     quota_left = F.expr("min(coalesce(standby_allowed, 0L) - coalesce(standby_count, 0)) AS quota_left")
     return (
         quotas.agg(F.min("bid_period").alias("bid_period"), quota_left)
-        .join(numbers.agg(F.min("seniority_no").alias("seniority")), _PERSON_DAY, "left")
+        .join(numbers.agg(F.min("seniority_no").alias("seniority")), _PERSON_DAY)
         .join(offers.agg(F.min("request_type").alias("request_type")), _PERSON_DAY, "left")
     )
 
@@ -97,12 +99,8 @@ def _award_day(slots: DataFrame, candidates: DataFrame, earlier: DataFrame | Non
     pilots = pilots.where("quota_left > 0")
     # A wish (T) sorts before an offer if needed (V).
     keenest_first = F.struct(F.isnull("request_type").alias("silent"), "request_type", most_senior_first())
-    matches = match_in_turn(
-        Side(pilots, "person_id", keenest_first),
-        Side(slots, "slot_id", most_urgent_first()),
-        pool=["pool"],
-        kind=CATEGORY,
-        period=UTC,
+    matches = match_across_pools(
+        Side(pilots, "person_id", keenest_first), Side(slots, "slot_id", most_urgent_first()), CATEGORY, UTC
     )
     takers = pilots.selectExpr("person_id", "bid_period", "request_type", "quota_left - 1 AS standby_remaining")
     return matches.join(takers.distinct(), "person_id").join(slots.select("slot_id", "free_again"), "slot_id")

@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rosterspan.operators.matching import Side, match_in_turn
+from rosterspan.operators import matching
+from rosterspan.operators.matching import Side, match_across_pools, match_in_turn
 from rosterspan.operators.periods import UTC
+from rosterspan.storage import stage
 from tests.builders import PERIODS, bag, frame, timed
 
 
@@ -37,10 +39,40 @@ def test_blocks_give_the_outcome_of_choosing_one_by_one(spark, block_rows):
                 free.remove(slot)
                 break
 
-    matches = match_in_turn(*sides(spark, takers, slots), ["key"], ["kind"], UTC, block_rows)
+    matches = match_across_pools(*sides(spark, takers, slots), ["key", "kind"], UTC, block_rows)
     assert bag(matches) == bag(expected)
     assert 50 < len(expected) < 200
 
 
 def test_takers_without_any_slots_get_nothing(spark):
-    assert match_in_turn(*sides(spark, [(0, 0, 9, "a", 1, 1)], []), ["key"], ["kind"], UTC).isEmpty()
+    assert match_in_turn(*sides(spark, [(0, 0, 9, "a", 1, 1)], []), ["key"], UTC).isEmpty()
+
+
+def test_pools_that_all_share_takers_are_still_matched_one_by_one(spark):
+    rng = random.Random(2)
+    pools_of = [rng.sample(range(8), rng.randint(1, 3)) for _ in range(70)]
+    slots = sorted(((rng.randrange(8), 0, 1, "a", rng.randrange(9), number) for number in range(60)), key=lambda s: s[4:])
+    free, expected = list(slots), []
+    for taker, pools in enumerate(pools_of):
+        if slot := next((slot for slot in free if slot[0] in pools), None):
+            expected.append((taker, slot[5]))
+            free.remove(slot)
+    takers = [(pool, 0, 1, "a", taker, taker) for taker, pools in enumerate(pools_of) for pool in pools]
+    assert bag(match_across_pools(*sides(spark, takers, slots), ["key"], UTC)) == bag(expected)
+
+
+def test_waves_write_only_matches_and_only_pools_that_get_a_slot_back_are_redone(spark, monkeypatch):
+    takers = [(0, 0, 1, "a", number, number) for number in range(30)] + [(1, 0, 1, "a", 0, 0), (1, 0, 1, "a", 50, 50)]
+    slots, written = [(0, 0, 1, "a", number, number) for number in range(30)] + [(1, 0, 1, "a", 50, 50)], []
+
+    def recorded(rows, label):
+        stored = stage(rows, label)
+        written.append((label, stored.count()))
+        return stored
+
+    monkeypatch.setattr(matching, "stage", recorded)
+    matches = match_across_pools(*sides(spark, takers, slots), ["key"], UTC, block_rows=16)
+    assert bag(matches) == bag((number, number) for number in [*range(30), 50])
+    from_first_wave = written[[label for label, _ in written].index("matches") :]
+    assert {label for label, _ in from_first_wave} == {"matches", "held-slots"}
+    assert sum(count for label, count in written if label == "matches") == 31 + 1

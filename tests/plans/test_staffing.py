@@ -119,6 +119,8 @@ def test_the_horizon_plan_rechecks_quota_buffers_rest_and_offers(spark, tmp_path
         roster.reserve_pilot(person, category=f"{base}N10CA")
         roster.quota(person, seniority, allowed)
     roster.request("volunteer", 13, 37)
+    roster.reserve_pilot("unranked", category="SEAN10CA")
+    roster.add("monthly_quota", person_id="unranked", standby_count=0, standby_allowed=6)
     # This rest satisfies the rule until hour 38.
     roster.pilot("tiring", "DTWN10CA")
     roster.quota("tiring", seniority=1)
@@ -135,6 +137,7 @@ def test_the_horizon_plan_rechecks_quota_buffers_rest_and_offers(spark, tmp_path
         ("BOS", 50): ("silent", None, 5),
         ("DTW", 20): ("tiring", None, 5),
         ("DTW", 70): (None, None, None),
+        ("SEA", 20): (None, None, None),
     }
     for slot_id, (base, begin) in enumerate(expected):
         roster.slot(slot_id, begin, begin + 6, category=f"{base}N10CA")
