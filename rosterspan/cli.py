@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
@@ -18,7 +19,7 @@ from rosterspan.plans.publishing.jobs import backfill, run_daily
 from rosterspan.plans.publishing.products import Outlet
 from rosterspan.rules import DEFAULT_RULES, load_rules
 from rosterspan.session import build_session
-from rosterspan.sources.database import Database, DatabaseTables
+from rosterspan.sources.database import Database, DatabaseTable
 from rosterspan.sources.tables import Tables, read_stream
 from rosterspan.streaming.statuses import LiveAvailability
 
@@ -36,14 +37,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _daily(options: argparse.Namespace) -> None:
     """Work out tomorrow's availability, preferences and slots, and publish them."""
-    outlet = Outlet(options.output, options.dated_feeds)
-    run_daily(_tables(options), _run(options), outlet, options.rules, options.feeds_only)
+    outlet = Outlet(options.output, options.dated_feeds, dict(options.label), options.history_database)
+    started = datetime.now(UTC).replace(tzinfo=None, microsecond=0) if options.stamp_now else None
+    run_daily(_tables(options), replace(_run(options), started=started), outlet, options.rules, options.feeds_only)
 
 
 def _backfill(options: argparse.Namespace) -> None:
     """Rebuild the history tables for past run dates."""
     dates = [day for days in options.dates for day in days]
-    backfill(_tables(options), dates, Outlet(options.output), options.rules, options.dates_per_plan, options.name)
+    outlet = Outlet(options.output, history_database=options.history_database)
+    backfill(_tables(options), dates, outlet, options.rules, options.dates_per_plan, options.name)
 
 
 def _upsert(options: argparse.Namespace) -> None:
@@ -100,15 +103,17 @@ def _list(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterspan", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    ruled, writes, dated = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
+    ruled, writes, dated, keeps = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     ruled.add_argument("--rules", type=load_rules, default=DEFAULT_RULES, help="TOML file of changed rules")
     reads = argparse.ArgumentParser(add_help=False, parents=[ruled])
     source = reads.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help=_SOURCE_HELP)
     source.add_argument("--database", type=Database.from_file, help="TOML file of a database's connection settings")
+    reads.add_argument("--table", help="one table's own source: a Parquet path, or FILE.toml[#TABLE]", **assignments)
     writes.add_argument("--output", required=True, help="folder for what the job stores")
     dated.add_argument("--run-date", type=date.fromisoformat, help="default: today in the snapshot's time zone")
-    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
+    keeps.add_argument("--history-database", type=Database.from_file, help="load history there and not into Parquet")
 
     def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
@@ -116,11 +121,13 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    daily = add("daily", _daily, reads, writes, dated)
+    daily = add("daily", _daily, reads, writes, dated, keeps)
     daily.add_argument("--feeds-only", action="store_true", help="write no history tables and no reports")
     daily.add_argument("--dated-feeds", action="store_true", help="put the feeds under the target day")
+    daily.add_argument("--label", help="a column's heading in the reports", **assignments)
+    daily.add_argument("--stamp-now", action="store_true", help="show the time of this run as the last update")
 
-    past = add("backfill", _backfill, reads, writes)
+    past = add("backfill", _backfill, reads, writes, keeps)
     past.add_argument("dates", nargs="+", type=_dates, help="run dates, or ranges like 2024-03-07..2024-03-12")
     past.add_argument("--dates-per-plan", type=int, default=7, help="dates that share one scan of the sources")
     past.add_argument("--name", help="a restart under the same name skips the dates that are done")
@@ -156,8 +163,13 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _tables(options: argparse.Namespace) -> Tables:
-    spark = _session(options)
-    return DatabaseTables(spark, options.database) if options.database else Tables(spark, options.source)
+    elsewhere = {name: _table_source(text) for name, text in options.table}
+    return Tables(_session(options), options.database or options.source, elsewhere)
+
+
+def _table_source(text: str) -> str | DatabaseTable:
+    settings, _, table = text.partition("#")
+    return DatabaseTable(Database.from_file(settings), table or None) if settings.endswith(".toml") else text
 
 
 def _run(options: argparse.Namespace) -> Run:

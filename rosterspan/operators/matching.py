@@ -108,11 +108,11 @@ def _in_blocks(role: str, side: Side, pool: Sequence[str], period: Period, block
 
 
 def _match_pools(takers: _Blocks, slots: _Blocks) -> DataFrame:
-    matches = []
+    block, matches = F.col("block"), []
     for wave in range(takers.count + slots.count - 1):
-        due_takers = _unmatched(takers.rows.where(F.col("block").between(wave - slots.count + 1, wave)), "taker", matches)
-        due_slots = _unmatched(slots.rows.where(F.col("block").between(wave - takers.count + 1, wave)), "slot", matches)
-        matches.append(stage(_meet(due_takers.withColumn("block", wave - F.col("block")), due_slots), "matches"))
+        due_takers = _unmatched(takers.rows.where(block.between(wave - slots.count + 1, wave)), "taker", matches)
+        due_slots = _unmatched(slots.rows.where(block.between(wave - takers.count + 1, wave)), "slot", matches)
+        matches.append(stage(_meet(due_takers.withColumn("block", wave - block), due_slots), "matches"))
     return reduce(DataFrame.union, matches)
 
 

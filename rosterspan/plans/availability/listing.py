@@ -80,7 +80,7 @@ def availability_list(
     is_chosen = (F.col("end_utc") == F.min("end_utc").over(of_person)) & (
         F.col("violation_30_168") == F.min("violation_30_168").over(of_person)
     )
-    target_day, as_of = F.date_add("run_date", 1), runs.as_of()
+    target_day = F.date_add("run_date", 1)
     local_end = times.to_local("end_utc", "zone")
     bid_periods = runs.value(lambda run: F.lit(calendar.names(run.target_day)).cast("array<string>"))
     return (
@@ -90,7 +90,7 @@ def availability_list(
         .withColumns({"bid_period": F.explode(bid_periods), "zone": zone_of("base", rules)})
         .withColumns(
             {
-                "data_as_of": as_of,
+                "data_as_of": runs.as_of(),
                 "role": F.lit(rules.role),
                 "seniority": F.datediff(times.date_of("begin_utc"), "employed_since"),
                 "availability_date": target_day,
@@ -102,7 +102,7 @@ def availability_list(
                 "standby_allowed": F.lit(rules.default_standby_allowed),
                 "standby_count": F.coalesce("standby_count", F.lit(0)),
                 "expire_count": F.lit(None).cast("int"),
-                "updated_utc": as_of,
+                "updated_utc": runs.updated(),
             }
         )
         .select(*_LEADING_COLUMNS, "standby_allowed", *_STATE_COLUMNS)
@@ -174,7 +174,7 @@ def preferences(
                 "availability_date": times.date_of("begin_local"),
                 "role": F.lit(rules.role),
                 "preference_type": preference_type(),
-                "updated_utc": runs.as_of(),
+                "updated_utc": runs.updated(),
             }
         )
         .select(*_PREFERENCE_COLUMNS)

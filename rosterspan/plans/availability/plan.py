@@ -6,9 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterspan.operators.groups import join_groups
-from rosterspan.operators.versions import VALIDITY
 from rosterspan.plans.activities import classified_codes
-from rosterspan.plans.availability import listing, rest, schedule, slots, statuses, trips
+from rosterspan.plans.availability import inputs, listing, rest, schedule, slots, statuses, trips
 from rosterspan.plans.availability.runs import PERSON, BidCalendar, Runs
 from rosterspan.rules import DEFAULT_RULES, Rules
 from rosterspan.sources.tables import Tables
@@ -39,7 +38,12 @@ class AvailabilityPlan:
 
         Their rows are the same as in the whole plan, since no one's result depends on another's.
         """
-        return AvailabilityPlan(self.tables, self.runs, self.rules, people)
+        return self._variant(self.tables, people)
+
+    def fetched(self) -> "AvailabilityPlan":
+        """The plan with what it needs of each database table read once, and not again by every stage."""
+        needed = inputs.needed_rows(self.calendar, self.runs, self.rules)
+        return self._variant(self.tables.fetched(needed), self._people)
 
     def on_reserve(self, days: int | None = None) -> "AvailabilityPlan":
         """The plan for the people who could have a window at all, up to ``days`` after the run date."""
@@ -69,17 +73,15 @@ class AvailabilityPlan:
 
     @cached_property
     def activities(self) -> DataFrame:
-        """The unmerged activities around the target day."""
-        return self.activities_from(self.tables["activity_status"])
+        """The unmerged activities around the target day. Those of a few people are stored, for schedule and rest."""
+        activities = self.activities_from(self.tables["activity_status"])
+        return activities if self._people is None else checkpoint(activities)
 
     @cached_property
     def trip_snapshot(self) -> trips.TripSnapshot:
         """Trips, duties and legs at the snapshot."""
-        snapshot = trips.TripSnapshot.read(self.tables, self.calendar, self.runs, self.rules)
-        if self._people is None:
-            return snapshot
-        own_legs = join_groups(snapshot.legs, self.categories, PERSON, "left_semi")
-        return snapshot._replace(legs=checkpoint_lookup(own_legs.drop(*VALIDITY)))
+        people = None if self._people is None else self.categories
+        return trips.TripSnapshot.read(self.tables, self.calendar, self.runs, self.rules, people)
 
     @cached_property
     def trip_entries(self) -> DataFrame:
@@ -151,6 +153,11 @@ class AvailabilityPlan:
         tally = schedule.tally_standbys(entries, self.calendar, self.runs, self.rules)
         return listing.availability_list(flagged, tally, self.calendar, self.runs, self.rules)
 
+    def _variant(self, tables: Tables, people: DataFrame | None) -> "AvailabilityPlan":
+        plan = AvailabilityPlan(tables, self.runs, self.rules, people)
+        plan.calendar = self.calendar
+        return plan
+
     def _narrowed(self, rows: DataFrame) -> DataFrame:
         return rows if self._people is None else join_groups(rows, self._people, self._people.columns, "left_semi")
 

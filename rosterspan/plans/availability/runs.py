@@ -1,7 +1,7 @@
 """Run dates, their snapshot instants, and the bid periods around them."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 from zoneinfo import ZoneInfo
@@ -42,10 +42,14 @@ def per_date(rows: DataFrame, column: str, tests: Mapping[date, Column]) -> Data
 
 @dataclass(frozen=True, order=True)
 class Run:
-    """One day's run: it plans the next day from the sources as they stood at ``as_of``, in UTC."""
+    """One day's run: it plans the next day from the sources as they stood at ``as_of``, in UTC.
+
+    With ``started``, its results carry that time as their last update, which tells a rerun from the first run.
+    """
 
     run_date: date
     as_of: datetime
+    started: datetime | None = field(default=None, compare=False)
 
     @classmethod
     def on(cls, run_date: date, rules: Rules = DEFAULT_RULES) -> "Run":
@@ -57,6 +61,11 @@ class Run:
         """The day that is planned."""
         return self.run_date + timedelta(days=1)
 
+    @property
+    def updated(self) -> datetime:
+        """The time of last update that the results show; the snapshot unless the run was given another."""
+        return self.started or self.as_of
+
 
 class Runs:
     """The runs that one plan computes together, at most one per date."""
@@ -85,6 +94,10 @@ class Runs:
             return self.select(versions, lambda run: visible_at(run.as_of))
         return self.select(versions, lambda run: visible_at(run.as_of) & concerns(run))
 
+    def is_visible_to_any(self) -> Column:
+        """Whether a version is in the snapshot of at least one run."""
+        return any_of(visible_at(run.as_of) for run in self)
+
     def value(self, of_run: Callable[[Run], Column]) -> Column:
         """A value that depends on the run to which a row belongs."""
         if len(self._runs) == 1:
@@ -95,6 +108,10 @@ class Runs:
         """The snapshot instant of the run to which a row belongs."""
         return self.value(lambda run: times.instant(run.as_of))
 
+    def updated(self) -> Column:
+        """The time of last update of the run to which a row belongs."""
+        return self.value(lambda run: times.instant(run.updated))
+
 
 class BidPeriod(NamedTuple):
     """A scheduling month; both dates are included."""

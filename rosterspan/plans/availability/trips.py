@@ -13,6 +13,7 @@ from rosterspan.plans.activities import with_duty_period
 from rosterspan.plans.availability.runs import PERSON, BidCalendar, Runs
 from rosterspan.rules import Rules
 from rosterspan.sources.tables import Tables
+from rosterspan.storage import checkpoint_lookup
 
 # The codes of a whole trip and of a layover, as downstream planners know them.
 TRIP_CODE = "xROTN"
@@ -38,12 +39,29 @@ class TripSnapshot(NamedTuple):
     nearby: Column
 
     @classmethod
-    def read(cls, tables: Tables, calendar: BidCalendar, runs: Runs, rules: Rules) -> "TripSnapshot":
-        """Open the snapshots."""
-        nearby = runs.value(
-            lambda run: F.col("bid_period").isin(calendar.names(run.target_day, rules.trip_margin_days))
-        )
-        return cls(*map(runs.snapshot, tables.open(*TRIP_TABLES)), nearby)
+    def read(
+        cls, tables: Tables, calendar: BidCalendar, runs: Runs, rules: Rules, people: DataFrame | None = None
+    ) -> "TripSnapshot":
+        """Open the snapshots of the trips that can matter, of everyone or only of the ``PERSON`` keys in ``people``.
+
+        These are the trips that have the number and date of a nearby one, under whatever bid period. Their ids are
+        found first, so the rest of the history is neither joined nor copied for each run.
+        """
+        names = {run: calendar.names(run.target_day, rules.trip_margin_days) for run in runs}
+        trips, duties, legs = (versions.where(runs.is_visible_to_any()) for versions in tables.open(*TRIP_TABLES))
+        pairing = ["pairing_no", "trip_date"]
+        planned = trips.where(F.col("bid_period").isin(sorted(set().union(*names.values())))).select(*pairing)
+        wanted = join_groups(trips, planned, pairing, "left_semi").select("trip_id")
+        if people is not None:
+            legs = join_groups(legs, people, ["person_id"], "left_semi")
+            wanted = wanted.join(legs, "trip_id", "left_semi")
+        wanted = checkpoint_lookup(wanted)
+
+        narrowed = [versions.join(wanted, "trip_id", "left_semi") for versions in (trips, duties, legs)]
+        trips, duties, legs = map(runs.snapshot, narrowed)
+        if people is not None and len(names) > 1:
+            legs = join_groups(legs, people, PERSON, "left_semi")
+        return cls(trips, duties, legs, runs.value(lambda run: F.col("bid_period").isin(names[run])))
 
 
 def leg_periods(snapshot: TripSnapshot, categories: DataFrame) -> DataFrame:

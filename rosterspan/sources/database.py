@@ -1,35 +1,39 @@
-"""The source tables in a relational database, over JDBC."""
+"""Tables in a relational database, over JDBC."""
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from rosterspan.sources.tables import Tables
-
-# Per table, an integer or date column whose ranges share its read among the workers.
+# Per table, a key whose ranges share its read among the workers. No edit of a row changes its key, so a row
+# cannot move from one connection's range into another's while they read.
 SPLIT_COLUMNS = {
     "activity_status": "status_id",
-    "person": "hire_date",
-    "person_category": "effective_date",
-    "seniority": "seniority_no",
-    "monthly_quota": "guarantee_minutes",
+    "person": "person_id",
+    "person_category": "person_id",
+    "seniority": "person_id",
+    "monthly_quota": "person_id",
     "trip": "trip_id",
     "trip_duty": "trip_id",
     "trip_leg": "trip_id",
-    "standby_request": "preference_no",
+    "standby_request": "person_id",
     "standby_slot": "slot_id",
 }
+_LARGE_TEXT_TYPES = ("CLOB", "NCLOB", "LONG VARCHAR")
 
 
 @dataclass(frozen=True)
 class Database:
     """How to reach a database. ``options`` are Spark's JDBC options, such as user and password.
 
-    Where a site's tables have an evenly spread, indexed key, ``split_on`` should name that.
+    ``split_on`` names an integer or text key per table, which should be indexed.
     """
 
     url: str
@@ -43,42 +47,96 @@ class Database:
         """Read the settings from a TOML file, which keeps passwords off the command line."""
         return cls(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """A table, read over several connections by ranges of its ``split_on`` column, if it has one.
+    def read(
+        self, spark: SparkSession, table: str, stored_as: str | None = None, coarse: Column | None = None
+    ) -> DataFrame:
+        """A table, which the database may know by another name, read by ranges of its ``split_on`` key if it has one.
 
-        The outer ranges are open and the first takes the nulls, so every row is read exactly once.
+        The outer ranges are open and the first takes the nulls, so every row is read exactly once. The database applies
+        a ``coarse`` condition by its own collation, which may ignore case or padding and so let more rows through.
+        It must therefore test text only for equality. All later conditions on text are exact.
+        """
+        stored_as, key = stored_as or table, self.split_on.get(table)
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self._properties()}
+        rows = spark.read.jdbc(self.url, stored_as, properties=properties)
+        texts = [column for column in rows.schema if column.dataType == StringType()]
+        large = [column.name for column in texts if column.metadata.get("jdbcClientType") in _LARGE_TEXT_TYPES]
+        if key and key not in large:
+            ranges = self._ranges(spark, stored_as, self.quoted(key))
+            rows = spark.read.jdbc(self.url, stored_as, predicates=ranges, properties=properties)
+        if coarse is not None:
+            rows = _compared_in_spark(rows, large).where(coarse)
+        return _compared_in_spark(rows, [column.name for column in texts])
+
+    def write(
+        self,
+        rows: DataFrame,
+        table: str,
+        mode: Literal["error", "ignore", "append"] = "error",
+        text_keys: Sequence[str] = (),
+    ) -> None:
+        """Fill a table over several connections, each in one transaction. ``mode`` says what to do if it exists.
+
+        Some databases get text as large objects, which they cannot compare. ``text_keys`` are declared as short text,
+        and must not be null.
         """
-        options = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True, **self.options}
-        if split_on := self.split_on.get(table):
-            column = f"{self.identifier_quote}{split_on}{self.identifier_quote}"
-            extremes = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
-            low, high = spark.read.load(format="jdbc", query=extremes, **options).first()
-            if low is not None:
-                options |= {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
-        rows = spark.read.load(format="jdbc", dbtable=table, numPartitions=self.connections, **options)
-        return _compared_in_spark(rows)
-
-    def write(self, rows: DataFrame, table: str) -> None:
-        """Create a table and fill it over several connections, each in one transaction."""
         options = {"url": self.url, "numPartitions": self.connections, **self.options}
-        rows.write.save(format="jdbc", mode="errorifexists", dbtable=table, **options)
-
-
-class DatabaseTables(Tables):
-    """The source tables of a database, under their usual names. Any job can run on them."""
-
-    def __init__(self, spark: SparkSession, database: Database):
-        super().__init__(spark, database.url)
-        self._database = database
-
-    def _read(self, name: str) -> DataFrame:
-        return self._database.read(self.spark, name)
-
+        if declared := [f"`{name}` VARCHAR(1000)" for name in text_keys if name in rows.columns]:
+            options["createTableColumnTypes"] = ", ".join(declared)
+        rows.write.save(format="jdbc", mode=mode, dbtable=table, **options)
+
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator:
+        """A JDBC statement whose work takes effect when the ``with`` block ends, or not at all."""
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(self._properties())
+        if driver := self.options.get("driver"):
+            spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def quoted(self, column: str) -> str:
+        """A column's name as the database's SQL spells it."""
+        return f"{self.identifier_quote}{column}{self.identifier_quote}"
+
+    def _properties(self) -> dict[str, str]:
+        return {name: str(value) for name, value in self.options.items()}
+
+    def _ranges(self, spark: SparkSession, table: str, key: str) -> list[str] | None:
+        """Conditions that divide a table about evenly. The database finds the bounds, so they follow its collation."""
+        bounds = []
+        with self.transaction(spark) as statement:
+            skipped = max(_first_value(statement, f"SELECT COUNT(*) FROM {table}") // self.connections - 1, 0)
+            while len(bounds) < self.connections - 1:
+                later = f"{key} > {bounds[-1]}" if bounds else f"{key} IS NOT NULL"
+                ordered = f"SELECT {key} FROM {table} WHERE {later} ORDER BY {key}"
+                bound = _first_value(statement, f"{ordered} OFFSET {skipped} ROWS FETCH FIRST 1 ROWS ONLY")
+                if bound is None:
+                    break
+                bounds.append("'{}'".format(bound.replace("'", "''")) if isinstance(bound, str) else bound)
+        if not bounds:
+            return None
+        inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(bounds))
+        return [f"{key} < {bounds[0]} OR {key} IS NULL", *inner, f"{key} >= {bounds[-1]}"]
+
+
+class DatabaseTable(NamedTuple):
+    """Where a source table lies in a database; without a name, it has its usual one."""
+
+    database: Database
+    name: str | None = None
+
+
+def _compared_in_spark(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Keep conditions on these text columns out of the database. Spark pushes down those on plain columns only."""
+    return rows.withColumns({name: F.col(name).cast("binary").cast("string") for name in texts})
 
-def _compared_in_spark(rows: DataFrame) -> DataFrame:
-    """Keep conditions on text out of the database, whose collation may ignore case or padding.
 
-    Spark pushes down conditions on plain columns only, so those on numbers and dates still go.
-    """
-    texts = (name for name, data_type in rows.dtypes if data_type == "string")
-    return rows.withColumns({name: F.col(name).cast("binary").cast("string") for name in texts})
+def _first_value(statement, query: str):
+    with closing(statement.executeQuery(query)) as result:
+        return result.getObject(1) if result.next() else None

@@ -1,30 +1,40 @@
-"""The source tables as Parquet, read in batch or as streams."""
+"""The source tables, from Parquet files and databases, read in batch or as streams."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rosterspan.session import side_by_side
+from rosterspan.sources.database import Database, DatabaseTable
 from rosterspan.sources.schemas import SCHEMAS, require_columns
+from rosterspan.storage import stage
 
 
 class Tables:
-    """The source tables under one location, by name. Each is ``<name>.parquet``, a file or folder.
+    """The source tables by name. ``location`` is a database, or a folder with a ``<name>.parquet`` for each.
 
-    A table is opened on first use and checked against its declared schema, because Parquet would
-    otherwise read a missing column as nulls. Columns that are not declared are left out.
+    ``elsewhere`` gives single tables a source of their own: a Parquet path or a table of some database. A table is
+    opened on first use and checked against its declared schema, because Parquet would otherwise read a missing column
+    as nulls. Columns that are not declared are left out.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | Database,
+        elsewhere: Mapping[str, str | DatabaseTable] | None = None,
+    ):
+        if unknown := set(elsewhere or ()) - SCHEMAS.keys():
+            raise ValueError(f"there is no source table named {', '.join(sorted(unknown))}")
         self.spark = spark
         self.location = location
+        self._elsewhere = elsewhere or {}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            stored, declared = self._read(name), SCHEMAS[name].names
-            require_columns(name, stored.schema)
-            self._opened[name] = stored if stored.columns == declared else stored.select(*declared)
+            self._opened[name] = self._read(name)
         return self._opened[name]
 
     def open(self, *names: str) -> list[DataFrame]:
@@ -32,8 +42,35 @@ class Tables:
         side_by_side(self.spark, [partial(self.__getitem__, name) for name in names if name not in self._opened])
         return [self[name] for name in names]
 
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.location}/{name}.parquet")
+    def fetched(self, needed: Mapping[str, Column | None]) -> "Tables":
+        """These tables, with each ``needed`` one that lies in a database read once, now, into shared scratch space.
+
+        A table's condition is the ``coarse`` one of ``Database.read``, so the job must still filter for itself.
+        """
+
+        def fetch(name: str) -> tuple[str, DataFrame]:
+            return name, stage(self._read(name, needed[name]), name)
+
+        fetches = [partial(fetch, name) for name in needed if isinstance(self._source(name), DatabaseTable)]
+        result = Tables(self.spark, self.location, self._elsewhere)
+        result._opened = self._opened | dict(side_by_side(self.spark, fetches))
+        return result
+
+    def _source(self, name: str) -> str | DatabaseTable:
+        if name in self._elsewhere:
+            return self._elsewhere[name]
+        if isinstance(self.location, Database):
+            return DatabaseTable(self.location)
+        return f"{self.location}/{name}.parquet"
+
+    def _read(self, name: str, coarse: Column | None = None) -> DataFrame:
+        source, declared = self._source(name), SCHEMAS[name].names
+        if isinstance(source, DatabaseTable):
+            stored = source.database.read(self.spark, name, source.name, coarse)
+        else:
+            stored = self.spark.read.parquet(source)
+        require_columns(name, stored.schema)
+        return stored if stored.columns == declared else stored.select(*declared)
 
 
 def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -75,16 +75,17 @@ def test_stretches_that_end_at_or_run_through_the_turn_of_a_week(spark):
     rng, rows, expected = random.Random(2), [], []
     for key in range(120):
         # Hour 152 is a Monday's midnight, so every third of these bounds begins a week.
-        begins = [152 + 56 * rng.randrange(14) for _ in range(rng.randint(2, 16))]
-        pieces = [(begin, begin + 56 * rng.choice([1, 1, 2, 3, 8]), begin - 56 * rng.randint(-1, 9)) for begin in begins]
+        begins = [rng.randrange(14) for _ in range(rng.randint(2, 16))]
+        steps = [(begin, begin + rng.choice([1, 1, 2, 3, 8]), begin - rng.randint(-1, 9)) for begin in begins]
+        pieces = [tuple(152 + 56 * step for step in piece) for piece in steps]
         rows += [(key, *piece) for piece in pieces]
         expected += [(key, *stretch) for stretch in pair_by_pair(pieces)]
     assert run(spark, rows, crowded_above=0) == instants(expected)
 
 
-@pytest.mark.parametrize("known", [lambda number: -1, lambda number: -1 - number * 7919 % 20_000], ids=["equal", "mixed"])
-def test_separate_rests_under_a_late_one_need_no_pairs(spark, monkeypatch, known):
-    rests, sizes = [(1, 2 * number, 2 * number + 1, known(number)) for number in range(20_000)], []
+@pytest.mark.parametrize("n_stamps", [1, 20_000], ids=["known together", "known at different times"])
+def test_separate_rests_under_a_late_one_need_no_pairs(spark, monkeypatch, n_stamps):
+    rests, sizes = [(1, 2 * number, 2 * number + 1, -1 - number * 7919 % n_stamps) for number in range(20_000)], []
 
     def measured(rows):
         kept = checkpoint(rows)

@@ -51,8 +51,8 @@ def test_takers_without_any_slots_get_nothing(spark):
 def test_pools_that_all_share_takers_are_still_matched_one_by_one(spark):
     rng = random.Random(2)
     pools_of = [rng.sample(range(8), rng.randint(1, 3)) for _ in range(70)]
-    slots = sorted(((rng.randrange(8), 0, 1, "a", rng.randrange(9), number) for number in range(60)), key=lambda s: s[4:])
-    free, expected = list(slots), []
+    slots = [(rng.randrange(8), 0, 1, "a", rng.randrange(9), number) for number in range(60)]
+    free, expected = sorted(slots, key=lambda slot: slot[4:]), []
     for taker, pools in enumerate(pools_of):
         if slot := next((slot for slot in free if slot[0] in pools), None):
             expected.append((taker, slot[5]))

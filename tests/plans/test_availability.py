@@ -135,6 +135,28 @@ def test_a_trip_that_is_not_flown_blocks_time_but_gives_no_layover(plan):
     )
 
 
+def test_old_trips_reach_no_join_and_a_pairing_reissued_long_after_keeps_its_layovers(spark, tmp_path):
+    roster = Roster()
+    roster.reserve_pilot("pilot")
+    roster.trip("pilot", (100, 108, 600))
+    reissued = roster.trip("pilot", (100, 109, 60))
+    roster.rows["trip"][reissued] |= {"pairing_no": "P0", "bid_period": "2025-06"}
+
+    def joined_rows(folder):
+        whole = AvailabilityPlan(roster.write(spark, tmp_path / folder), Runs.on(RUN_DATE, date(2024, 1, 14)))
+        for plan in (whole, whole.on_reserve()):
+            layovers = plan.trip_entries.where("rest = 1").select("bid_period", "begin_utc", "end_utc")
+            assert bag(layovers) == bag([("2024-01", at(108), at(118)), ("2024-01", at(109), at(110))] * 2)
+            yield [rows.count() for rows in plan.trip_snapshot[:3]]
+
+    before = list(joined_rows("recent"))
+    for days_ago in range(100, 830):
+        old = roster.trip("pilot", (-24 * days_ago, -24 * days_ago + 8, 600))
+        trip_date = RUN_DATE - timedelta(days=days_ago)
+        roster.rows["trip"][old] |= {"pairing_no": "P0", "bid_period": f"{trip_date:%Y-%m}", "trip_date": trip_date}
+    assert list(joined_rows("two years")) == before == [[4, 4, 4]] * 2
+
+
 def test_a_quota_may_be_overdrawn_and_is_lost_without_a_seniority_number(plan):
     quotas = {row.person_id: (row.seniority, row.standby_remaining) for row in plan.quota.collect()}
     assert (quotas["plain"], quotas["pacific"], quotas["had standbys"]) == ((7, -1), (None, 0), (None, 0))

@@ -101,7 +101,8 @@ def test_the_forecast_learns_from_the_first_slot_on_however_near_or_far_that_is(
     def of_mondays(counts):
         weeks = [week for week, count in enumerate(counts, 7 - len(counts)) for _ in range(count)]
         slots = source_frame(spark, "standby_slot", ({"category": "NYC", "begin_local": at(168 * n)} for n in weeks))
-        return [row.forecast for row in forecast_demand(slots, ["NYC"], queries.CUTOFF, 7).orderBy("slot_date").collect()]
+        forecast = forecast_demand(slots, ["NYC"], queries.CUTOFF, 7)
+        return [row.forecast for row in forecast.orderBy("slot_date").collect()]
 
     assert of_mondays([4, 5, 5, 6, 5, 9]) == [0, 0, 0, 5, 0, 0, 0]
     assert of_mondays([7] * 40 + [2] * 20) == [0, 0, 0, 7, 0, 0, 0]

@@ -34,7 +34,8 @@ def work(roster: Roster, person: str, *periods: tuple[float, float]) -> int:
 
 
 def test_reserve_is_unrested_once_the_last_long_rest_leaves_the_lookback(roster, result):
-    for person, rest_begin, created in (("tiring", -130, -200), ("short rest", -130 + SECOND, -200), ("late", -130, -130)):
+    cases = (("tiring", -130, -200), ("short rest", -130 + SECOND, -200), ("late", -130, -130))
+    for person, rest_begin, created in cases:
         roster.pilot(person)
         roster.status(person, "XX", rest_begin, -100, created_utc=at(created))
         roster.status(person, "LC", -100, 85)

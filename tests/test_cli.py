@@ -1,5 +1,6 @@
 """The command line, from arguments to files."""
 
+import json
 from datetime import time, timedelta
 
 import pyarrow.parquet as pq
@@ -30,6 +31,16 @@ def test_the_daily_command_can_write_dated_feeds_alone(source, tmp_path):
     assert feed.read_text().splitlines()[1].startswith("2024-01-15 16:00:00,2024-01,pilot,P,A,NYC,N10,,2024-01-16,")
 
 
+def test_the_daily_command_takes_a_table_from_elsewhere_labels_and_the_clock(spark, source, tmp_path):
+    other = Roster()
+    other.slot(77, 20, 26)
+    slots = f"{other.write(spark, tmp_path / 'other').location}/standby_slot.parquet"
+    changes = f"--table standby_slot={slots} --label slot_id=Record --stamp-now"
+    main(f"daily --source {source} --output {tmp_path}/output --run-date 2024-01-15 {changes}".split())
+    [page] = (json.loads(file.read_text()) for file in tmp_path.glob("output/reports/slots/*.json"))
+    assert page["columns"][1] == "Record" and page["values"][0]["slot_id"] == 77 and page["lastModified"] > "2025"
+
+
 def test_the_backfill_command_takes_dates_and_ranges(source, tmp_path):
     main(f"backfill 2024-01-14..2024-01-15 2024-01-20 --source {source} --output {tmp_path}/output".split())
     loaded = sorted(path.name for path in (tmp_path / "output/history/slots").glob("run_date=*"))

@@ -1,22 +1,45 @@
-"""JDBC reads against a database embedded in the test's own JVM."""
+"""JDBC reads and loads against a database embedded in the test's own JVM."""
 
+import json
 import uuid
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from rosterspan.cli import main
 from rosterspan.plans.availability.plan import AvailabilityPlan
-from rosterspan.plans.availability.runs import Runs
+from rosterspan.plans.availability.runs import Run, Runs
 from rosterspan.plans.publishing.extracts import QUOTA_TABLES, quotas_with_seniority
-from rosterspan.sources.database import Database, DatabaseTables
+from rosterspan.plans.publishing.jobs import run_daily
+from rosterspan.plans.publishing.products import PRODUCTS, Outlet
+from rosterspan.sinks.history import read_history, replace_dates_in_database
+from rosterspan.sources import tables as sources
+from rosterspan.sources.database import Database, DatabaseTable
 from rosterspan.sources.schemas import SCHEDULING_TABLES
 from rosterspan.sources.tables import Tables
-from tests.builders import RUN_DATE, Roster, bag, frame
+from rosterspan.storage import stage
+from tests.builders import RUN_DATE, Roster, at, bag, frame
 from tests.datasets import assert_same_table
 
 
+@pytest.fixture
+def fetches(monkeypatch) -> list[tuple[str, int]]:
+    """The name and row count of every table that gets fetched. Each fetch also prints its plan."""
+    fetched = []
+
+    def recorded(rows, name):
+        rows.explain("formatted")
+        stored = stage(rows, name)
+        fetched.append((name, stored.count()))
+        return stored
+
+    monkeypatch.setattr(sources, "stage", recorded)
+    return fetched
+
+
 @pytest.fixture
 def database(spark) -> Database:
     spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
@@ -32,21 +55,32 @@ def test_a_shared_read_loses_and_doubles_no_row(spark, database):
     assert shared.where("text = 'padded'").isEmpty()
 
 
-def test_the_quota_extract_compares_text_exactly_and_leaves_dates_to_the_database(spark, database, tmp_path, capsys):
+def test_a_text_key_shares_a_read_evenly(spark, database):
+    rows = [(f"O'{number**3:06d}",) for number in range(80)]
+    database.write(frame(spark, rows, "person_id string"), "requests", text_keys=["person_id"])
+    shared = database.read(spark, "standby_request", stored_as="requests")
+    assert bag(shared) == bag(rows)
+    assert shared.rdd.glom().map(len).collect() == [19, 20, 20, 21]
+
+
+def test_the_quota_extract_is_exact_although_the_database_filters(spark, database, tmp_path, capsys, fetches):
     roster = Roster()
     roster.quota("twice", seniority=1)
     roster.add("seniority", person_id="twice", seniority_no=2, expiry_date=date(2024, 1, 16))
     roster.add("seniority", person_id="twice", seniority_no=3, expiry_date=date(2024, 1, 15))
     roster.add("seniority", person_id="twice ", seniority_no=4)
     roster.add("bid_period", role="P ", start_date=date(2024, 1, 1), end_date=date(2024, 1, 30))
+    for bid_period in ("2024-01 ", "2024-02"):
+        roster.add("monthly_quota", person_id="twice", bid_period=bid_period)
     tables = roster.write(spark, tmp_path)
     for name in QUOTA_TABLES:
-        database.write(tables[name], name)
+        database.write(tables[name], name, text_keys=["person_id", "bid_period"])
 
-    extract = quotas_with_seniority(DatabaseTables(spark, database), date(2024, 1, 16))
+    extract = quotas_with_seniority(Tables(spark, database), date(2024, 1, 16))
     assert bag(extract) == bag(("2024-01", "twice", 0, 6, None, number, None) for number in (1, 2))
-    extract.explain("formatted")
-    assert "*GreaterThanOrEqual(expiry_date,2024-01-16)" in capsys.readouterr().out
+    plans = capsys.readouterr().out
+    assert "*GreaterThanOrEqual(expiry_date,2024-01-16)" in plans and "*EqualTo(bid_period,2024-01)" in plans
+    assert sorted(fetches) == [("monthly_quota", 2), ("seniority", 3)]
 
     (tmp_path / "database.toml").write_text(f'url = "{database.url}"\nconnections = 1')
     main(f"extract-quotas --database {tmp_path}/database.toml --run-date 2024-01-15 --output {tmp_path}/saved".split())
@@ -56,6 +90,44 @@ def test_the_quota_extract_compares_text_exactly_and_leaves_dates_to_the_databas
 def test_the_daily_plan_gives_the_same_results_from_a_database(spark, database, tiny_dir, tiny_specs):
     for name in SCHEDULING_TABLES:
         database.write(Tables(spark, tiny_dir)[name], name)
-    plan = AvailabilityPlan(DatabaseTables(spark, database), Runs.on(RUN_DATE))
+    plan = AvailabilityPlan(Tables(spark, database), Runs.on(RUN_DATE))
     assert_same_table(plan.quota.drop("run_date"), tiny_specs.table("quota_remaining"))
     assert_same_table(plan.slots, tiny_specs.table("open_slots"))
+
+
+def test_a_run_over_mixed_sources_reads_each_table_once_and_equals_the_parquet_run(
+    spark, database, tiny_dir, tmp_path, fetches
+):
+    parquet, run = Tables(spark, tiny_dir), replace(Run.on(RUN_DATE), started=at(3))
+    remote = ("activity_status", "monthly_quota", "seniority", "standby_request", "standby_slot", "trip_leg")
+    for name in remote:
+        database.write(parquet[name], f"site_{name}")
+    mixed = Tables(spark, tiny_dir, {name: DatabaseTable(database, f"site_{name}") for name in remote})
+    labels = {"person_id": "Employee"}
+    plain, loading = Outlet(f"{tmp_path}/plain", False, labels), Outlet(f"{tmp_path}/mixed", False, labels, database)
+    run_daily(parquet, run, plain)
+    run_daily(mixed, run, loading)
+
+    assert sorted(name for name, _ in fetches) == list(remote)
+    for product in PRODUCTS:
+        expected = read_history(spark, plain.history_folder(product))
+        assert bag(database.read(spark, f"{product.name}_history")) == bag(expected) != bag([])
+    [one], [other] = (
+        [json.loads(page.read_text()) for page in tmp_path.glob(f"{name}/reports/availability/*.json")]
+        for name in ("plain", "mixed")
+    )
+    assert one == other and {"Employee", "30/168 Violation", "Bid Period"} <= set(one["columns"])
+    assert one["lastModified"] == one["values"][0]["updated_utc"] == "2024-01-15 19:00:00"
+    assert one["values"][0]["data_as_of"] == "2024-01-15 16:00:00"
+
+
+def test_a_load_replaces_its_dates_once_or_not_at_all(spark, database):
+    monday, tuesday, wednesday = (date(2024, 1, day) for day in (15, 16, 17))
+    rows = partial(frame, spark, schema="run_date date, value string")
+    first = rows([(monday, "kept"), (tuesday, "old"), (wednesday, "old")])
+    replace_dates_in_database(first, database, "history", [monday, tuesday, wednesday])
+    for _ in range(2):
+        replace_dates_in_database(rows([(tuesday, None)] * 2), database, "history", [tuesday, wednesday])
+    with pytest.raises(Py4JJavaError, match="misnamed"):
+        replace_dates_in_database(rows([(monday, "x")]).toDF("run_date", "misnamed"), database, "history", [monday])
+    assert bag(database.read(spark, "history")) == bag([(monday, "kept"), (tuesday, None), (tuesday, None)])
