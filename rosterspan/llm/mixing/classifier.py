@@ -22,7 +22,7 @@ PSEUDO_COUNT = 0.5
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """``weights`` has at most ``MAX_FEATURES`` rows of a ``feature`` and its ``log_rates``, in the order of ``domains``."""
+    """``weights`` has at most ``MAX_FEATURES`` rows of a ``feature`` and its ``log_rates`` for each domain."""
 
     domains: tuple[str, ...]
     log_priors: list[float]

@@ -57,8 +57,8 @@ def plan_mixture(
 ) -> Mixture:
     """Fit rates to rows of ``doc_id``, ``text`` and ``source``, some of which ``labelled`` gives a ``domain``.
 
-    Only the classifier learns from a sample, of ``max_examples`` labels; the rates are fitted to all documents. Null and
-    empty texts have no tokens and are sampled like their source. Identical rows share one row of the plan.
+    Only the classifier learns from a sample, of ``max_examples`` labels; the rates are fitted to all documents. Null
+    and empty texts have no tokens and are sampled like their source. Identical rows share one row of the plan.
     """
     _check(targets)
     domains = list(targets.domains)

@@ -49,7 +49,8 @@ def unpack(packed: bytes) -> np.ndarray:
 
 def pack_trigrams(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
     """Distinct, ascending keys with their counts, as the columns ``contexts``, ``words`` and ``counts``."""
-    return {"contexts": pack(np.diff(keys >> ID_BITS, prepend=0)), "words": pack(keys & ID_MASK), "counts": pack(counts)}
+    steps = np.diff(keys >> ID_BITS, prepend=0)
+    return {"contexts": pack(steps), "words": pack(keys & ID_MASK), "counts": pack(counts)}
 
 
 def unpack_trigrams(row: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 Its levels are the middle words; under each, the words seen after it (*followers*) and before it (*histories*); and
 under each history, the followers seen after both words. These last are stored as their rank among the middle word's
 followers, which is a far smaller number than a word id (Pibiri and Venturini, "Handling massive n-gram datasets
-efficiently", 2019). Smoothing is interpolated, modified Kneser-Ney down to a unigram distribution that the caller gives.
+efficiently", 2019). Smoothing is interpolated, modified Kneser-Ney down to a given unigram distribution.
 """
 
 from typing import NamedTuple
@@ -75,8 +75,8 @@ class Trie(NamedTuple):
     @classmethod
     def view(cls, stored: pa.RecordBatch) -> "Trie":
         """Read the result of ``build_trie`` in place."""
-        levels = ({name: memoryview(cell.as_buffer()) for name, cell in row.items()} for row in stored.to_struct_array())
-        return cls(*(Level(**parts) for parts in levels))
+        rows = stored.to_struct_array()
+        return cls(*(Level(**{name: memoryview(cell.as_buffer()) for name, cell in row.items()}) for row in rows))
 
     def log_probabilities(self, keys: np.ndarray, unigram: np.ndarray) -> np.ndarray:
         """The log10 probability of each trigram's last word. Ascending keys are looked up fastest."""

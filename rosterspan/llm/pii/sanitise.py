@@ -36,8 +36,8 @@ class Policy(NamedTuple):
     """What is protected, and how strictly.
 
     Email addresses, IPv4 addresses, card numbers and international phone numbers always are, and so are ``names``, as
-    spelled. An ``alpha`` of 1 hides only terms that never occur away from an entity, and a larger one hides more. A term
-    occurs with an entity if it stands within ``window`` terms of a mention. That must happen in ``min_support``
+    spelled. An ``alpha`` of 1 hides only terms that never occur away from an entity, and a larger one hides more. A
+    term occurs with an entity if it stands within ``window`` terms of a mention. That must happen in ``min_support``
     different texts, because any rare word seems to reveal whatever it once stood next to.
     """
 
@@ -50,10 +50,11 @@ class Policy(NamedTuple):
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Every row of ``docs`` with its ``text`` sanitised, and with the ``spans`` of the old text that were replaced.
 
-    A span has a ``kind`` (email, ip, card, phone, name or term), a ``start`` and an exclusive ``end`` in code points, and
-    its ``replacement``. Spans are ordered by start, then by kind as listed. A revealing term is hidden throughout each
-    text in which it stands near its entity. Texts that mention no entity, null ones included, stay exactly as they are
-    and have no spans. Repeated rows count as documents of their own, and an existing column ``spans`` is replaced.
+    A span has a ``kind`` (email, ip, card, phone, name or term), a ``start`` and an exclusive ``end`` in code points,
+    and its ``replacement``. Spans are ordered by start, then by kind as listed. A revealing term is hidden throughout
+    each text in which it stands near its entity. Texts that mention no entity, null and empty ones included, stay
+    exactly as they are and have no spans. Repeated rows count as documents of their own. Texts of any length are
+    searched whole, other columns pass through, except that one named ``spans`` is replaced, and no rows give no rows.
     """
     spark = docs.sparkSession
     mentions = stage(find_mentions(docs, policy), "entity-mentions")
@@ -90,7 +91,7 @@ def find_mentions(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` over the threshold, with the entity's ``information`` and ``pmi`` in bits."""
+    """The pairs of ``entity`` and ``term`` over the threshold, with ``information`` and ``pmi`` in bits."""
     together = (
         _near_terms(mentions)
         .groupBy("entity", "term")
@@ -149,7 +150,8 @@ def _count_terms(batches: Batches) -> Batches:
         classes = pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, STEM_CHARS), "*", "")
         for coded in (terms.dictionary_encode(), classes.dictionary_encode()):
             pairs = np.sort(coded.indices.to_numpy().astype(np.int64)[words.codes] << 32 | words.rows)
-            yield pa.record_batch({"term": coded.dictionary, "n_term": np.bincount(pairs[run_bounds(pairs)[:-1]] >> 32)})
+            n_texts = np.bincount(pairs[run_bounds(pairs)[:-1]] >> 32)
+            yield pa.record_batch({"term": coded.dictionary, "n_term": n_texts})
 
 
 def _edit(text: str, hidden: list[str] | None, names: tuple[str, ...]) -> tuple[str | None, list[Span]]:

@@ -34,6 +34,10 @@ def _is_card(found: str) -> bool:
     return 14 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
+def _is_phone(found: str) -> bool:
+    return 10 <= len(_digits(found)) <= 15
+
+
 class _Detector(NamedTuple):
     pattern: regex.Pattern
     is_valid: Callable[[str], bool] = bool
@@ -46,7 +50,7 @@ _DETECTORS = {
     "email": _Detector(regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")),
     "ip": _Detector(regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]+){3}"), _is_address),
     "card": _Detector(regex.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card, _digits),
-    "phone": _Detector(regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda found: 10 <= len(_digits(found)) <= 15, _digits),
+    "phone": _Detector(regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone, _digits),
 }
 # Every text with a direct identifier matches this, in Python's syntax and in Java's.
 IDENTIFIER_HINT = r"[@+0-9](?:(?<=@)[A-Za-z0-9-]|(?<=\+)[0-9]|\.[0-9]+\.[0-9]|(?:[ -]?[0-9]){13})"

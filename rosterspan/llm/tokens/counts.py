@@ -30,7 +30,7 @@ _NO_PIECES = pa.table({"piece": pa.array([], pa.string()), "n": pa.array([], pa.
 
 
 class LengthTable(NamedTuple):
-    """Token counts by the 64-bit hash of a pre-token, in nine bytes a slot with linear probing. Zero marks a free slot."""
+    """Token counts by the 64-bit hash of a pre-token: nine bytes a slot, linear probing, and 0 in a free slot."""
 
     hashes: np.ndarray
     lengths: np.ndarray
@@ -61,7 +61,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, table: LengthTable | Non
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for every row of ``doc_id`` and ``text``; both are 0 for a null text.
 
     The count is that of encoding the whole text with no token added; a special string in it is one token. Pass a
-    ``table`` from ``frequent_lengths`` with the same tokenizer, perhaps of an earlier corpus, to read ``docs`` only once.
+    ``table`` from ``frequent_lengths`` with the same tokenizer, perhaps of an earlier corpus, to read ``docs`` once.
     """
     context = docs.sparkSession.sparkContext
     table = table or frequent_lengths(docs, tokenizer)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 SCHEMA = "doc_id long, text string, lang string, source string"
 SYLLABLES = ["ka", "lo", "mi", "ren", "tus", "va", "né", "shi", "do", "pe", "gra", "ul"]
 # Names that the operators use for their own columns.
-CLASHING = ["row", "text_hash", "words", "n_rows", "tokens", "key", "range", "set_id", "n_words", "kept", "_group_doc_id"]
+CLASHING = "row text_hash words n_rows tokens key range set_id n_words kept _group_doc_id".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -40,7 +40,8 @@ def test_any_turns_are_read_back_exactly(spark):
     parts = ["<", "|", "\\", ">", "<|im_end|>", "<|im_start|>", "<|im_sep|>", "<|newline|>", "\n", "a", "🙂", " "]
     roles = ["user", "assistant", "assistant", None, "odd\n<|newline|>role<"]
     texts = [None, "long " * 40_000, *("".join(rng.choices(parts, k=rng.randint(0, 6))) for _ in range(200))]
-    rows = [(rng.choice([None, *range(40)]), rng.randrange(6), rng.choice(roles), rng.choice(texts)) for _ in range(400)]
+    conv_ids = [None, *range(40)]
+    rows = [(rng.choice(conv_ids), rng.randrange(6), rng.choice(roles), rng.choice(texts)) for _ in range(400)]
     rows += rows[:30]
     expected = defaultdict(list)
     for conv_id, turn, role, text in rows:

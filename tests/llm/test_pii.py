@@ -44,7 +44,8 @@ def clinic_corpus():
     rng = random.Random(1)
     rows = [(at, f"{prose(rng, 30)} write to the ward at Brightside") for at in range(196)]
     rows[:4] = [(at, f"{text} oncology") for at, text in rows[:4]]
-    letters = [(-at, f"Note{at}: write to Zyxwell, ward oncology, at Brindlemoor: kim@mail.example") for at in (1, 2, 3)]
+    letter = "write to Zyxwell, ward oncology, at Brindlemoor: kim@mail.example"
+    letters = [(-at, f"Note{at}: {letter}") for at in (1, 2, 3)]
     return [*rows, *letters, (-4, f"Zyxwell oncology KIM@mail.example Brindlemoor {'the ' * 40}(ZYXWELL)")]
 
 
@@ -109,7 +110,8 @@ def test_copies_of_one_text_are_no_evidence(spark):
 
 def test_named_entities_are_protected_too(spark):
     rows = [(at, f"case{at} of Kim Roe in Quillon" if at < 3 else "of Kim Roeder in town") for at in range(50)]
-    assert sanitised_texts(spark, rows, names=("Kim Roe",)) == {at: f"case{at} of [NAME] in [REDACTED]" for at in range(3)}
+    expected = {at: f"case{at} of [NAME] in [REDACTED]" for at in range(3)}
+    assert sanitised_texts(spark, rows, names=("Kim Roe",)) == expected
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -53,7 +53,8 @@ def test_a_small_group_borrows_from_its_language_and_then_from_the_corpus(spark)
     rng = random.Random(3)
     rows = [(at, prose(rng, 80), "en", "books") for at in range(500)]
     rows += [(1000 + at, with_symbols(rng), "xml", f"site{at}") for at in range(110)]
-    rows += [(-1, with_symbols(rng), "en", "tiny"), (-2, with_symbols(rng), None, None), (-3, prose(rng, 80), "fr", "a")]
+    rows += [(-1, with_symbols(rng), "en", "tiny"), (-2, with_symbols(rng), None, None)]
+    rows += [(-3, prose(rng, 80), "fr", "tiny")]
     assert verdicts(spark, rows).keys() == {-1, -2}
 
 
