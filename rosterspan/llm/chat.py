@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspan.llm.expressions import let, whole_text
+from rosterspan.operators.groups import join_groups
+from rosterspan.storage import checkpoint_lookup
 
 START, END, SEPARATOR, ROLE_LINE_BREAK = "<|im_start|>", "<|im_end|>\n", "<|im_sep|>", "<|newline|>"
 TURNS_PER_SEGMENT = 1024
@@ -22,15 +24,18 @@ def format_conversations(
     Returns ``conv_id``, ``segment``, ``formatted`` and ``loss_spans``: where the escaped texts of ``trained_role``
     stand, in code points from 0 with the end excluded. So that an endless conversation is not gathered in one task,
     each run of ``turns_per_segment`` turn numbers is a segment, which is a complete training example of its own.
+    Sorting by ``segment`` puts them in order.
 
-    Turns are ordered by number, then role, then text, and repeated rows all stay. Turns without a number form the
-    segment null, which is the last. A null role or text is empty, and rows with a null id are one conversation.
+    Turns are ordered by number, with null last, then by role and text. Where repeated numbers make a run more than
+    twice as long as it should be, it is cut further and its ties are ordered by a hash. Repeated rows all stay, and
+    texts of any length stay whole. A null role or text is empty, and rows with a null id are one conversation. Other
+    columns are ignored, and no turns give no rows.
     """
-    turn = F.struct("turn", whole_text("role").alias("role"), whole_text().alias("text"))
     pieces = F.col("pieces")
     return (
-        turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_segment).alias("segment"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        _in_segments(turns, turns_per_segment)
+        .groupBy("conv_id", "segment")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
         .select("conv_id", "segment", F.flatten(F.transform(_messages(F.col("turns")), _pieces)).alias("pieces"))
         .select(
             "conv_id",
@@ -68,6 +73,28 @@ def unescape(text: Column) -> Column:
     return _replace(text, "<\\", "<")
 
 
+def _in_segments(turns: DataFrame, length: int) -> DataFrame:
+    def segment(first_turn: Column, part: Column) -> Column:
+        return F.struct(F.isnull("turn").alias("unnumbered"), first_turn.alias("first_turn"), part.alias("part"))
+
+    turn, run = F.col("turn").cast("long"), ["conv_id", "run"]
+    rows = turns.select("conv_id", turn, whole_text("role").alias("role"), whole_text().alias("text"))
+    rows = rows.withColumn("run", turn - F.pmod(turn, F.lit(length)))
+    sizes = rows.groupBy(*run).agg(F.ceil(F.count("*") / length).alias("n_parts"))
+    crowded = checkpoint_lookup(sizes.where("n_parts > 2"))
+    usual = join_groups(rows, crowded, run, "left_anti").withColumn("segment", segment(F.col("run"), F.lit(0)))
+    # Identical rows are counted and then numbered, in two steps that keep the arrays short, so that a hash parts them.
+    spread = (
+        join_groups(rows, crowded, run)
+        .groupBy(*rows.columns, "n_parts")
+        .agg(F.count("*").alias("n"))
+        .withColumn("copy", F.expr(f"explode(sequence(0, n - 1, {length}))"))
+        .withColumn("copy", F.expr(f"explode(sequence(copy, least(copy + {length}, n) - 1))"))
+        .select(*rows.columns, segment(turn, F.pmod(F.xxhash64("role", "text", "copy"), "n_parts")).alias("segment"))
+    )
+    return usual.unionByName(spread)
+
+
 def _messages(turns: Column) -> Column:
     """Fold ordered turns into one message for each run of a role."""
 

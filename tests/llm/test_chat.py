@@ -14,7 +14,7 @@ def formatted(spark, rows, **settings):
     turns = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.lit(1) for name in ("turns", "pieces", "segment")})
     text = F.col("formatted")
     read_back = {"turns": read_turns(text), "trained": masked_texts(text, F.col("loss_spans"))}
-    return format_conversations(turns, **settings).withColumns(read_back).orderBy(F.asc_nulls_last("segment")).collect()
+    return format_conversations(turns, **settings).withColumns(read_back).orderBy("segment").collect()
 
 
 def test_adjacent_turns_of_one_role_become_one_message(spark):
@@ -58,9 +58,19 @@ def test_any_turns_are_read_back_exactly(spark):
 def test_a_long_conversation_is_cut_into_segments_that_lose_nothing(spark):
     rows = [(1, turn, "assistant", str(turn)) for turn in [*range(-3, 95), None]]
     results = formatted(spark, rows, turns_per_segment=10)
-    assert [result.segment for result in results] == [*range(-1, 10), None]
+    assert [result.segment.first_turn for result in results] == [*range(-10, 100, 10), None]
     assert [text for result in results for text in result.trained] == [row[3] for row in rows]
 
 
+def test_a_flood_of_tied_and_identical_turns_is_spread_over_segments(spark):
+    rows = [(None, number % 2, "user", f"{number % 2} {number}") for number in range(300)]
+    rows += [(None, 2, "assistant", "2 again")] * 305 + [(1, 0, "user", "calm")]
+    flooded = [result for result in formatted(spark, rows, turns_per_segment=10) if result.conv_id is None]
+    texts = [turn.text for result in flooded for turn in result.turns]
+    assert sorted(texts) == sorted(row[3] for row in rows[:-1])
+    assert texts == sorted(texts, key=lambda text: text[0])
+    assert max(len(result.turns) for result in flooded) <= 20
+
+
 def test_no_turns_give_no_conversations(spark):
     assert formatted(spark, []) == []
