@@ -3,7 +3,7 @@
 Rows are ordered by the hash of their text, then by id, which shuffles the corpus and keeps equal texts side by side.
 A size-weighted sample of these keys gives the boundaries of many small ranges, whose true sizes are then measured.
 A range is overfull if it is too large for one task or overflows its shard; such ranges are sampled and divided again.
-Only samples and the totals of ranges leave the executors, a few hundred for each shard.
+Only samples and the totals of ranges leave the executors; there are some 40 ranges for each shard and 2 for each GB.
 """
 
 import math
@@ -21,7 +21,8 @@ from rosterspan.storage import stage
 
 PARTS = 16
 SAMPLES_PER_PART = 16
-MAX_RANGE_BYTES = 256 << 20
+MAX_PARTS_PER_DRAW = 50_000
+MAX_RANGE_BYTES = 1 << 30
 
 _KEY_FIELDS = ("text_hash", "id", "copy")
 _LOWEST = -(1 << 63)
@@ -57,7 +58,8 @@ def assign_shards(
     text's UTF-8 bytes plus one, so null and empty texts have size 1. Each shard ends within ``tolerance`` of a shard's
     size, or within half a row, of where it ideally would. Equal texts share a shard unless that would break the
     tolerance, and then even identical rows are parted. A null id sorts first. The result does not depend on how the
-    input is partitioned, except among identical rows. With fewer rows than shards, some shards stay empty.
+    input is partitioned, except among identical rows. A text longer than a shard, or fewer rows than shards, leave some
+    shards empty, and no rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
@@ -106,13 +108,14 @@ def _measure(rows: DataFrame, splitters: list[Key]) -> list[_Range]:
 
 
 def _overfull(ranges: list[_Range], shard_size: float, tolerance: float, max_range_bytes: int) -> dict[_Range, int]:
-    """The ranges that must be divided, each with the number of parts to aim for."""
-    largest, start, parts = min(max_range_bytes, shard_size / 4), 0, {}
+    """The next ranges to divide, each with the number of parts to aim for; ``MAX_PARTS_PER_DRAW`` in all at most."""
+    largest, start, parts, unspent = min(max_range_bytes, shard_size / 8), 0, {}, MAX_PARTS_PER_DRAW
     for each in ranges:
         shard_end = (start // shard_size + 1) * shard_size
         overflow = min(shard_end - start, start + each.size - shard_end)
-        if each.n_rows > 1 and (each.size > largest or overflow > tolerance * shard_size):
-            parts[each] = max(PARTS, math.ceil(4 * each.size / largest))
+        if unspent and each.n_rows > 1 and (each.size > largest or overflow > tolerance * shard_size):
+            parts[each] = min(max(PARTS, math.ceil(2 * each.size / largest)), unspent)
+            unspent -= parts[each]
         start += each.size
     return parts
 

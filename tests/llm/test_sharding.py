@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from rosterspan.llm import sharding
 from rosterspan.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import documents, odd_rows, prose, rows_of
 
@@ -38,6 +39,11 @@ def test_a_text_that_fills_several_shards_is_divided(spark, id_of):
     checked_shards(spark, uneven_rows(2000) + [(id_of(at), "copied " * 20) for at in range(1, 1001)], 16)
 
 
+def test_small_draws_reach_the_same_balance_in_more_steps(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_PARTS_PER_DRAW", 24)
+    checked_shards(spark, uneven_rows(3000), 2)
+
+
 def test_small_groups_of_equal_texts_stay_together(spark):
     rows = [(at, f"text number {at % 5000}") for at in range(15_000)]
     homes = defaultdict(set)
