@@ -1,6 +1,6 @@
 """Operators that prepare text for training language models.
 
-Each takes a DataFrame of documents and reads only the columns that it names, so other columns may have any name.
-Unless an operator says otherwise, it returns one row for every input row, repeated rows and null ids included, and
-it treats a null text as an empty one. A *word* is a run of characters other than ASCII white space.
+Each takes a DataFrame and reads only the columns that it names, so other columns may have any name. Texts are always
+processed whole, and bytes in them that are not UTF-8 count as U+FFFD. A *word* is a run of characters other than
+ASCII white space.
 """

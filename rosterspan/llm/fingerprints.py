@@ -14,7 +14,11 @@ K, S = 5, 2
 
 
 def fingerprint_documents(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
-    """``doc_id`` and the ``anchors`` of its text for every row, without a shuffle."""
+    """``doc_id`` and the ``anchors`` of its text for every row, without a shuffle.
+
+    Null ids and repeated rows each get their row, and equal texts get equal anchors. A null text is like an empty one,
+    and a long one is covered to its end. Other columns are ignored, and no rows give no rows.
+    """
     return docs.select("doc_id", anchors(whole_text(), k, s).alias("anchors"))
 
 

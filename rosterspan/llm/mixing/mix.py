@@ -59,6 +59,8 @@ def plan_mixture(
 
     Only the classifier learns from a sample, of ``max_examples`` labels; the rates are fitted to all documents. Null
     and empty texts have no tokens and are sampled like their source. Identical rows share one row of the plan.
+    A null id has no label, and a long text is classified whole and weighs by its tokens. Other columns are ignored, and
+    no rows give an empty plan.
     """
     _check(targets)
     domains = list(targets.domains)

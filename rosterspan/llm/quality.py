@@ -57,7 +57,9 @@ def assess(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """Judge each row of ``doc_id``, ``text``, ``lang`` and ``source``.
 
     Returns the columns of ``measure``, ``violations`` (the names of the signals beyond their thresholds) and ``kept``.
-    A null language or source forms a group like any other. Null and empty texts fail the base rule.
+    A null language or source forms a group like any other. Null and empty texts fail the base rule, and no text fails
+    for being long. A signal exactly on a threshold passes. Repeated rows and null ids are each judged and each count
+    toward the quartiles. Other columns are ignored, and no rows give no rows.
     """
     measured = stage(measure(docs), "quality-counts")
     limits = broadcast_if_small(stage(thresholds(measured, fences), "quality-thresholds"))

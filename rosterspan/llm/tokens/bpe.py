@@ -30,7 +30,8 @@ def encode(
     """The columns in ``keep`` and the token ``ids`` of every row's ``text``; a null or empty text has none.
 
     With offsets, ``starts`` and ``ends`` tell which code points of the text each token covers, the end excluded. Tokens
-    that share a character each cover all of it. Kept columns with one of these names are replaced.
+    that share a character each cover all of it. Kept columns with one of these names are replaced, others pass through
+    with their nulls, and the rest are ignored. No text is truncated, repeated rows stay, and no rows give no rows.
     """
     added = "ids array<int>" + (", starts array<int>, ends array<int>" if with_offsets else "")
     return _apply(docs, keep, whole_text().alias("text"), _encode, added, tokenizer, with_offsets=with_offsets)

@@ -62,6 +62,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, table: LengthTable | Non
 
     The count is that of encoding the whole text with no token added; a special string in it is one token. Pass a
     ``table`` from ``frequent_lengths`` with the same tokenizer, perhaps of an earlier corpus, to read ``docs`` once.
+    No text is truncated, and an empty one has no tokens. Null ids and repeated rows each get their row. Other columns
+    are ignored, and no rows give no rows.
     """
     context = docs.sparkSession.sparkContext
     table = table or frequent_lengths(docs, tokenizer)
