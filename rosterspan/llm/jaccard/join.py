@@ -1,10 +1,11 @@
 """Linking the documents whose shingle sets are similar, and keeping one of each group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspan.llm.cluster import release_shuffles
 from rosterspan.llm.expressions import text_hash, whole_text
+from rosterspan.llm.jaccard.cliques import find_cliques
 from rosterspan.llm.jaccard.homes import describe_sets, find_common_shingles, find_homes
 from rosterspan.llm.jaccard.tiles import SETS_PER_BLOCK, compare_tiles, plan_tiles
 from rosterspan.operators.components import connected_components
@@ -29,7 +30,8 @@ def similarity_groups(
 
     Returns for every row ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` (the smallest id that links reach,
     null if all are null), ``n_links`` (the other rows that it links with directly, repeated rows included) and
-    ``is_first`` (whether it, or a row with the same id and text, leads its group).
+    ``is_first`` (whether it, or a row with the same id and text, leads its group). Texts of any length are compared
+    whole, and a similarity of exactly ``percent`` links. Other columns are ignored, and no rows give no rows.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be at least 1, and percent from 1 to 100")
@@ -39,14 +41,18 @@ def similarity_groups(
     rows = stage(describe_sets(texts, width, common), "shingled-rows")
     sets = stage(_distinct_sets(rows), "shingle-sets")
     homes = stage(find_homes(texts, sets, width, percent, common), "set-homes")
-    release_shuffles(spark)
 
-    seated = plan_tiles(homes, percent, sets_per_block).join(sets, "set_id")
-    wanted = seated.select("first_row.doc_id", "first_row.text_hash", "set_id", "n_copies", "seats")
-    with_texts = join_groups(texts, wanted, _ROW).drop(*_ROW).dropDuplicates(["set_id"])
-    links = stage(compare_tiles(with_texts, width, percent), "set-links")
+    with_home = sets.join(homes, "set_id", "left_semi")
+    wanted = stage(with_home.select("first_row.doc_id", "first_row.text_hash", "set_id", "n_copies"), "candidate-rows")
+    release_shuffles(spark)
+    candidates = stage(join_groups(texts, wanted, _ROW).drop(*_ROW).dropDuplicates(["set_id"]), "candidate-texts")
+    cliques = stage(find_cliques(homes, candidates, width, percent, more_than=sets_per_block), "cliques")
     release_shuffles(spark)
 
+    seats = plan_tiles(homes.join(cliques.drop("n_links"), "set_id", "left"), percent, sets_per_block)
+    in_tiles = compare_tiles(candidates.join(seats, "set_id"), width, percent)
+    links = stage(in_tiles.unionByName(cliques.withColumnRenamed("clique", "peer")), "set-links")
+
     leader = F.coalesce("leader", _rank())
     return join_groups(rows, _group_sets(sets, links), ["set_id"], "left").select(
         *_ROW,
@@ -72,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     return single.unionByName(repeated).select("row.*")
 
 
-def _rank():
+def _rank() -> Column:
     """Orders rows by id, with null ids last."""
     return F.struct(F.isnull("doc_id").alias("unnamed"), *_ROW)
 

@@ -28,23 +28,24 @@ def plan_tiles(homes: DataFrame, percent: int, sets_per_block: int = SETS_PER_BL
     """For each set that has company, its ``seats``: the tiles that it takes part in.
 
     A seat names the ``tile``, the set's ``side`` in it (0 where a block meets itself, else -1 or 1), and the set's
-    ``earlier`` homes. Two sets that share an earlier home have met there, so every pair is compared once.
+    ``earlier`` homes. Two sets that share an earlier home have met there, so every pair is compared once. Sets with
+    the same ``clique`` in ``homes`` are known to be linked; they get blocks of their own, which never meet each other.
     """
     # Bands are a little wider than the sizes of similar sets can differ, so that rounding cannot skip one.
     banded = homes.withColumn("band", F.floor(F.log("n_shingles") / math.log(100.1 / percent)))
     fill = F.greatest(F.count("*") / sets_per_block, F.sum("n_shingles") / SHINGLES_PER_BLOCK)
     next_to_it = Window.partitionBy("home").orderBy("band").rangeBetween(-1, 1)
     bands = (
-        banded.groupBy("home", "band")
+        banded.groupBy("home", "band", "clique")
         .agg(F.count("*").alias("n_sets"), F.least(F.ceil(fill), F.count("*")).cast("int").alias("n_blocks"))
-        .withColumn("near", F.collect_list(F.struct("band", "n_sets", "n_blocks")).over(next_to_it))
-        .withColumn("near", F.filter("near", lambda other: (other["band"] != F.col("band")) | (other["n_sets"] > 1)))
+        .withColumn("near", F.collect_list(F.struct("band", "clique", "n_sets", "n_blocks")).over(next_to_it))
+        .withColumn("near", F.filter("near", _has_open_pairs))
         .where(F.size("near") > 0)
     )
     before = Window.partitionBy("set_id").orderBy("home").rowsBetween(Window.unboundedPreceding, -1)
     seats = F.transform("near", lambda other: F.transform(indexes(other["n_blocks"]), lambda at: _seat(other, at)))
     return (
-        join_groups(banded, bands, ["home", "band"])
+        join_groups(banded, bands, ["home", "band", "clique"])
         .withColumn("earlier", F.collect_list("home").over(before))
         .groupBy("set_id")
         .agg(F.flatten(F.collect_list(F.flatten(seats))).alias("seats"))
@@ -73,9 +74,14 @@ def signatures(sets: Ragged) -> np.ndarray:
     return bitmaps.reshape(-1, n_words)
 
 
+def _has_open_pairs(other: Column) -> Column:
+    is_alone = (other["band"] == F.col("band")) & (other["n_sets"] == 1)
+    return ~other["clique"].eqNullSafe(F.col("clique")) | (F.isnull("clique") & ~is_alone)
+
+
 def _seat(other: Column, other_block: Column) -> Column:
-    mine = F.array("band", F.pmod("set_id", "n_blocks"))
-    theirs = F.array(other["band"], other_block)
+    mine = F.array("band", F.zeroifnull("clique"), F.pmod("set_id", "n_blocks"))
+    theirs = F.array(other["band"], F.zeroifnull(other["clique"]), other_block)
     return F.struct(
         F.xxhash64("home", F.least(mine, theirs), F.greatest(mine, theirs)).alias("tile"),
         F.when(mine < theirs, -1).when(mine > theirs, 1).otherwise(0).alias("side"),

@@ -71,21 +71,50 @@ def test_exactly_three_quarters_links_and_chains_join_up(spark):
     assert rows_of(similarity_groups(documents(spark, rows)), *RESULT) == Counter(expected)
 
 
-def test_boilerplate_and_exact_copies_send_nothing_to_the_tiles(spark, monkeypatch):
-    rng, n_seated = random.Random(1), []
-    boilerplate, copied = prose(rng, 40), prose(rng, 60)
-    rows = [(at, copied if at % 3 == 0 else f"{prose(rng, 40)} {boilerplate}") for at in range(1500)]
+@pytest.fixture
+def n_seated(monkeypatch) -> list[int]:
+    """How many sets each join sends to the tiles."""
+    counts = []
 
     def counting(seated, *settings):
-        n_seated.append(seated.count())
+        counts.append(seated.count())
         return compare_tiles(seated, *settings)
 
     monkeypatch.setattr(join, "compare_tiles", counting)
+    return counts
+
+
+def test_boilerplate_and_exact_copies_send_nothing_to_the_tiles(spark, n_seated):
+    rng = random.Random(1)
+    boilerplate, copied = prose(rng, 40), prose(rng, 60)
+    rows = [(at, copied if at % 3 == 0 else f"{prose(rng, 40)} {boilerplate}") for at in range(1500)]
     groups = similarity_groups(documents(spark, rows))
     assert n_seated == [0]
     assert rows_of(groups, "n_links") == {(499,): 500, (0,): 1000}
 
 
+def test_a_crowd_of_slight_variants_is_linked_without_any_tile(spark, n_seated):
+    rng = random.Random(2)
+    template, rows = prose(rng, 120).split(), []
+    for number in range(20_000):
+        at = rng.randrange(len(template))
+        rows.append((number, " ".join([*template[:at], f"no{number}", *template[at + 1 :]])))
+    groups = similarity_groups(documents(spark, rows))
+    assert n_seated == [0]
+    assert rows_of(groups, "component_id", "n_links") == {(0, 19_999): 20_000}
+
+
+def test_a_clique_and_the_looser_variants_around_it_equal_all_pairs(spark):
+    rng, rows = random.Random(4), []
+    for template in [prose(rng, 130)] * 300 + [prose(rng, 75)] * 200:
+        words = template.split()
+        for _ in range(rng.choice([0, 1, 1, 1, 2, 3, 5])):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 2)] = rng.choices("xyz", k=rng.randint(0, 2))
+        rows.append((len(rows), " ".join(words)))
+    assert rows_of(similarity_groups(documents(spark, rows), sets_per_block=20), *RESULT) == by_all_pairs(rows)
+
+
 def test_signatures_never_understate_an_overlap():
     texts = [text for _, text in drifting_copies(random.Random(5), 6)]
     bitmaps, sets = signatures(shingle_sets(pa.array(texts), 5)), [shingles_of(text) for text in texts]
