@@ -1,10 +1,12 @@
 """From raw documents to token ids for training, in five stages.
 
-Each stage takes what the one before it kept, and all but the last return the columns that they were given. Null, empty
-and very short texts leave at the first stage, repeated rows at the second. A null id, language or source is carried
-along like any other value, and an empty table gives an empty result.
+Each stage takes what the one before it kept. All but the last return the columns that they were given, extra ones of
+any name included. In every stage, texts of any length are processed whole, a null id, language, source or length is
+carried along like any other value, and an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,24 +17,32 @@ from rosterspan.llm.pii.sanitise import sanitise
 from rosterspan.llm.queries import ENCODING_VOCABULARY, read_domains, read_table
 from rosterspan.llm.tokens import bpe
 from rosterspan.llm.tokens.vocabularies import load_tokenizer
-from rosterspan.storage import stage
+from rosterspan.session import build_session
+from rosterspan.sinks.folders import write_replacing
+from rosterspan.storage import list_names, scratch_folder, scratch_scope
 
 # Junk is gone by the time of mixing. A little toxic text stays, so that a model learns to recognise it.
 TRAINING_MIX = Targets({"prose": 0.99, "toxic": 0.01})
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and empty texts among them. Repeated rows fare alike."""
     return quality.keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    A null id counts as the largest, and of repeated rows one stays. Null and empty texts are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that reveal it. Where a text changes, ``n_chars`` follows."""
+    """Replace personal data and the terms that reveal it. Where a text changes, ``n_chars`` follows.
+
+    No row goes. Null and empty texts stay as they are, and repeated rows are changed alike.
+    """
     sanitised = sanitise(docs.select(F.struct("*").dropFields("text").alias("row"), "text"))
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -40,12 +50,15 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents so that domains and sources get their shares of the tokens."""
+    """Drop and repeat documents so that domains and sources get their shares of the tokens.
+
+    Null and empty texts weigh nothing and are sampled like their source. Repeated rows fare alike.
+    """
     return apply_mixture(docs, plan_mixture(docs, read_domains(spark, sf_dir), TRAINING_MIX))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into its token ids."""
+    """Give each row, repeated or not, its id, language, source and token ids; none for a null or empty text."""
     encoded = bpe.encode(docs, load_tokenizer(ENCODING_VOCABULARY), ["doc_id", "lang", "source"], with_offsets=False)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -59,9 +72,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents`` in ``sf_dir``, writing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents`` in ``sf_dir``, whose table ``labels`` guides the mixing.
+
+    Each stage's result is written as Parquet to a folder of its name, under ``output`` or in scratch space, and is read
+    from there by the next. Started again with the same ``output``, the run skips the stages that have finished.
+    """
+    docs, output = read_table(spark, sf_dir), output or scratch_folder(spark, "corpus")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        if "_SUCCESS" not in list_names(spark, f"{output}/{name}"):
+            with scratch_scope(spark):
+                write_replacing(apply(spark, docs, sf_dir), f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.source, options.output)
