@@ -65,6 +65,17 @@ def test_the_tokens_spell_the_mixed_texts(outputs):
     assert sorted(decoded) == sorted(row.text for row in outputs["mixing"])
 
 
-def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
+@pytest.mark.parametrize(
+    "name, n_kept",
+    [("quality_rules", 6), ("near_duplicates", 11), ("personal_data", 14), ("mixing", 14), ("bpe_encoding", 14)],
+)
+def test_every_stage_takes_odd_rows_that_earlier_ones_would_have_removed(spark, tmp_path, name, n_kept):
+    docs = write_tables(spark, tmp_path, odd_rows(), [(9006, 1, 0), (9006, 1, 0), (None, 1, 1), (9001, None, None)])
+    assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()) == n_kept
+
+
+def test_an_empty_corpus_gives_no_tokens_and_finished_stages_are_not_run_again(spark, tmp_path, monkeypatch):
     write_tables(spark, tmp_path, [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/output").count() == 0
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert "ids" in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/output").columns
