@@ -4,6 +4,7 @@ Every trigram of the training texts is kept, so the model grows with the corpus
 score, trigrams travel to the shard that knows them, and partial sums travel back.
 """
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspan.llm.batches import Ragged, add_up, deal, run_bounds, slices
@@ -30,7 +31,7 @@ from rosterspan.llm.ngram_lm.vocabulary import (
     trigrams_of,
 )
 from rosterspan.operators.groups import join_groups
-from rosterspan.storage import scratch_folder, stage
+from rosterspan.storage import list_names, qualified, read_bytes, scratch_folder, stage, write_bytes
 
 TOKENS_PER_SHARD = 1_500_000
 
@@ -40,7 +41,7 @@ _TRIGRAMS = "shard int, contexts binary, words binary, counts binary"
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """A trained model. Its tries and word counts lie in the shared scratch folder until the application ends."""
+    """A trained model. ``folder`` holds its tries, one file for each shard, its word counts and its settings."""
 
     folder: str
     word_counts: DataFrame
@@ -53,25 +54,36 @@ class TrigramModel:
         return self.vocabulary.value.n_tokens
 
 
-def train(docs: DataFrame, max_words: int = MAX_WORDS, tokens_per_shard: int = TOKENS_PER_SHARD) -> TrigramModel:
-    """Learn from every row's ``text``, with A to Z in lower case. A repeated row counts each time.
+def train(
+    docs: DataFrame, location: str | None = None, max_words: int = MAX_WORDS, tokens_per_shard: int = TOKENS_PER_SHARD
+) -> TrigramModel:
+    """Learn from every row's whole ``text``, with A to Z in lower case. Other columns are ignored.
 
-    A null or empty text is a lone end token. After no rows at all, the model gives every text a score of 0.
+    The model is stored in the new folder ``location``, or in scratch space until the application ends. A repeated row
+    counts each time, and a null or empty text is a lone end token. After no rows at all, every text scores 0.
     """
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
-    word_counts = stage(count_words(texts), "word-counts")
-    vocabulary = spark.sparkContext.broadcast(choose_vocabulary(word_counts, texts.count(), max_words))
-    n_shards = Layout(vocabulary.value.counts, tokens_per_shard).n_shards
+    folder = qualified(spark, location) if location else scratch_folder(spark, "trigram-model")
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    count_words(texts).write.parquet(f"{folder}/word_counts")
+    settings = {"n_texts": texts.count(), "max_words": max_words, "tokens_per_shard": tokens_per_shard}
+    model = _open(spark, folder, **settings)
+    vocabulary, n_shards = model.vocabulary, Layout(model.vocabulary.value.counts, tokens_per_shard).n_shards
 
     counted = map_batches(texts, _count_trigrams, _TRIGRAMS, vocabulary=vocabulary, tokens_per_shard=tokens_per_shard)
     # Shards without trigrams get a file too, so that a lost file is an error and not a silently worse score.
     every_shard = spark.range(n_shards).select(F.col("id").cast("int").alias("shard"))
     by_shard = counted.unionByName(every_shard, allowMissingColumns=True).repartitionById(n_shards, "shard")
-    folder = scratch_folder(spark, "trigram-tries")
     built = map_groups(by_shard, "shard", _build_shard, "n_trigrams long", vocabulary=vocabulary, folder=folder)
     built.write.format("noop").mode("append").save()
-    release_shuffles(spark)
-    return TrigramModel(folder, word_counts, vocabulary, tokens_per_shard)
+    write_bytes(spark, f"{folder}/settings.json", json.dumps(settings).encode())
+    return model
+
+
+def load(spark: SparkSession, location: str) -> TrigramModel:
+    """The model that ``train`` stored. Its settings are written last, so one that was not finished is not found."""
+    return _open(spark, qualified(spark, location), **json.loads(read_bytes(spark, f"{location}/settings.json")))
 
 
 def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
@@ -79,7 +91,8 @@ def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
 
     Returns ``doc_id``; ``n_tokens``, the words and the end; ``n_known``, those seen in training; ``unigram_score``, the
     log10 probability without context, in which every count is raised by ``PSEUDO_COUNT``; and ``score``, the log10
-    probability under the trigram model. Both treat all unseen words as one word.
+    probability under the trigram model. Both treat all unseen words as one word. A null or empty text is a lone end
+    token, and one of any length is scored whole. Other columns are ignored, and no rows give no rows.
     """
     vocabulary = model.vocabulary
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -99,6 +112,12 @@ def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
     return join_groups(rows.select("doc_id", "row"), totals, ["row"]).select("doc_id", "n_tokens", "n_known", *scores)
 
 
+def _open(spark: SparkSession, folder: str, n_texts: int, max_words: int, tokens_per_shard: int) -> TrigramModel:
+    word_counts = spark.read.parquet(f"{folder}/word_counts")
+    vocabulary = spark.sparkContext.broadcast(choose_vocabulary(word_counts, n_texts, max_words))
+    return TrigramModel(folder, word_counts, vocabulary, tokens_per_shard)
+
+
 def _context_gains(texts: DataFrame, model: TrigramModel) -> DataFrame:
     """Per row and shard, by how much context raises the log10 probability above that of the words alone."""
     vocabulary = model.vocabulary

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rosterspan.llm.ngram_lm.elias_fano import EliasFano, encode
-from rosterspan.llm.ngram_lm.model import score, train
+from rosterspan.llm.ngram_lm.model import load, score, train
 from rosterspan.llm.ngram_lm.shards import Layout, open_shard, pack, unpack
 from rosterspan.llm.ngram_lm.trie import discounts, trigram_keys
 from rosterspan.llm.queries import language_model_scores
@@ -130,6 +130,15 @@ def test_a_shard_is_mapped_and_a_missing_one_is_an_error(spark):
         open_shard(model.folder, 1)
 
 
+def test_a_stored_model_scores_as_it_did_and_is_not_overwritten(spark, tmp_path):
+    docs, location = documents(spark, list(enumerate(chained_texts(7, 50)))), str(tmp_path / "my model")
+    trained = train(docs, location, max_words=10, tokens_per_shard=400)
+    before, after = (score(docs, model).orderBy("doc_id").toPandas() for model in (trained, load(spark, location)))
+    assert after.score.tolist() == pytest.approx(before.score.tolist())
+    with pytest.raises(FileExistsError):
+        train(docs, location)
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     model = train(nothing)
