@@ -106,6 +106,20 @@ def deal(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(targets[order[start]]), order[start:end]
 
 
+def parcels(records: np.ndarray, key: str, n_buckets: int) -> pa.RecordBatch:
+    """Structured records as one row of ``bucket`` and ``parcel`` for each remainder of their key.
+
+    A shuffle pays for every row, and for records of a few bytes that costs more than their content.
+    """
+    dealt = {bucket: records[members].tobytes() for bucket, members in deal(records[key] % n_buckets)}
+    return pa.record_batch({"bucket": pa.array(dealt, pa.int32()), "parcel": pa.array(dealt.values(), pa.binary())})
+
+
+def unpacked(cells: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """The values in the binary cells that are not null, end to end."""
+    return Ragged.of_bytes(cells.drop_null().combine_chunks()).values.view(kind)
+
+
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, each with the sum of its counts."""
     order = np.argsort(keys)

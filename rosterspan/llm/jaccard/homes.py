@@ -14,10 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterspan.llm.batches import Ragged, deal, positions_in, run_bounds, slices
+from rosterspan.llm.batches import Ragged, deal, parcels, positions_in, run_bounds, running_total, slices, unpacked
 from rosterspan.llm.cluster import Batches, map_batches, map_groups
 from rosterspan.llm.jaccard.shingles import set_ids, shingle_sets
 
@@ -25,7 +25,7 @@ MAX_COMMON_SHINGLES = 250_000
 COMMON_FROM = 4
 POSTINGS_PER_BUCKET = 2_000_000
 
-_TALLY = "frequency long, home long, n_held long"
+_TALLY = np.dtype([(name, np.int64) for name in ("set_id", "frequency", "home", "n_held")])
 _FILTER_BITS = 22
 
 
@@ -82,16 +82,11 @@ def find_homes(texts: DataFrame, sets: DataFrame, width: int, percent: int, comm
         common=common,
         n_buckets=n_buckets,
     )
-    shared = map_groups(postings.repartitionById(n_buckets, "bucket"), "bucket", _tally_bucket, f"set_id long, {_TALLY}")
-    from_most_frequent = Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("home"))
-    return (
-        shared.unionByName(sets.select("set_id", F.inline("tallies")))
-        .withColumn("n_so_far", F.sum("n_held").over(from_most_frequent))
-        .join(sets.select("set_id", "n_shingles"), "set_id")
-        .where(100 * F.col("n_so_far") >= percent * F.col("n_shingles"))
-        .select("set_id", "n_shingles", "home")
-        .distinct()
-    )
+    by_bucket = postings.repartitionById(n_buckets, "bucket")
+    shared = map_groups(by_bucket, "bucket", _tally_bucket, "bucket int, parcel binary", n_buckets=n_buckets)
+    own = sets.select(F.pmod("set_id", F.lit(n_buckets)).alias("bucket"), "set_id", "n_shingles", "tallies")
+    by_set = shared.unionByName(own, allowMissingColumns=True)
+    return map_groups(by_set, "bucket", _choose_homes, "set_id long, n_shingles long, home long", percent=percent)
 
 
 def _distinct_sets(batches: Batches, width: int) -> Iterator[tuple[np.ndarray, Ragged]]:
@@ -151,21 +146,35 @@ def _post(batches: Batches, width: int, common: Broadcast, n_buckets: int) -> Ba
             yield pa.RecordBatch.from_pylist(packed)
 
 
-def _tally_bucket(batches: Batches) -> Batches:
+def _tally_bucket(batches: Batches, n_buckets: int) -> Batches:
     """For each set, how many of its shingles in one bucket are also in other sets, by frequency and home."""
     packed = pa.Table.from_batches(batches)
-    holders, lengths, shingles = (
-        Ragged.of_bytes(packed[name].combine_chunks()).values.view(kind)
-        for name, kind in (("set_ids", np.int64), ("lengths", np.int32), ("shingles", np.uint32))
-    )
-    ids, ranks = np.unique(holders, return_inverse=True)
+    shingles, lengths = unpacked(packed["shingles"], np.uint32), unpacked(packed["lengths"], np.int32)
+    ids, ranks = np.unique(unpacked(packed["set_ids"], np.int64), return_inverse=True)
     postings = np.sort(shingles.astype(np.int64) << 32 | np.repeat(ranks, lengths))
     # Copies of a set in different slices have posted the same.
     postings = postings[run_bounds(postings)[:-1]]
     by_shingle = Ragged(postings.astype(np.uint32), run_bounds(postings >> 32))
     shared = by_shingle.take(np.flatnonzero(by_shingle.lengths > 1))
     homes = ids[shared.values[shared.offsets[:-1]]]
-    yield _tally(ids[shared.values], shared.lengths[shared.rows], homes[shared.rows])
+    tallies = _tally(ids[shared.values], shared.lengths[shared.rows], homes[shared.rows])
+    yield parcels(np.rec.fromarrays(tallies.columns, _TALLY), "set_id", n_buckets)
+
+
+def _choose_homes(batches: Batches, percent: int) -> Batches:
+    """Counted from the most frequent shingle down, a set's prefix begins where ``percent`` of its size is reached."""
+    rows = pa.Table.from_batches(batches)
+    sets = rows.drop_columns("parcel").drop_null().sort_by("set_id")
+    ids, common = sets["set_id"].to_numpy(), sets["tallies"].combine_chunks()
+    of_common = np.rec.fromarrays([ids[common.value_parent_indices().to_numpy()], *common.flatten().flatten()], _TALLY)
+    tallies = np.concatenate([of_common, unpacked(rows["parcel"], _TALLY)])
+    tallies = tallies[np.lexsort([tallies["home"], -tallies["frequency"], tallies["set_id"]])]
+
+    by_set, so_far = Ragged(tallies["home"], run_bounds(tallies["set_id"])), running_total(tallies["n_held"])
+    sizes = sets["n_shingles"].to_numpy()[np.searchsorted(ids, tallies["set_id"])]
+    in_prefix = 100 * (so_far[1:] - so_far[by_set.offsets[by_set.rows]]) >= percent * sizes
+    homes = np.unique(np.stack([tallies["set_id"], sizes, tallies["home"]])[:, in_prefix], axis=1)
+    yield pa.record_batch(list(homes), ["set_id", "n_shingles", "home"])
 
 
 def _tally(holders: np.ndarray, frequencies: np.ndarray, homes: np.ndarray) -> pa.RecordBatch:
