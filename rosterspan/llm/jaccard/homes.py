@@ -8,7 +8,6 @@ nobody shares goes nowhere, and boilerplate, which is ordered last, brings no un
 """
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -50,7 +49,7 @@ class CommonShingles(NamedTuple):
 
 
 def find_common_shingles(texts: DataFrame, width: int) -> Broadcast:
-    """Broadcast the shingles that would be hot keys: those that ``COMMON_FROM`` sets of one slice of texts hold."""
+    """Broadcast the shingles that would be hot keys: those that ``COMMON_FROM`` texts of one slice hold."""
     table = (
         map_batches(texts.select("text"), _repeated_shingles, "shingle long, frequency long, home long", width=width)
         .groupBy("shingle")
@@ -89,19 +88,13 @@ def find_homes(texts: DataFrame, sets: DataFrame, width: int, percent: int, comm
     return map_groups(by_set, "bucket", _choose_homes, "set_id long, n_shingles long, home long", percent=percent)
 
 
-def _distinct_sets(batches: Batches, width: int) -> Iterator[tuple[np.ndarray, Ragged]]:
-    """Slice by slice, the ascending ids of the distinct sets, and these sets."""
+def _repeated_shingles(batches: Batches, width: int) -> Batches:
     for batch in slices(batches):
         sets = shingle_sets(batch["text"], width)
-        ids, first = np.unique(set_ids(sets), return_index=True)
-        yield ids, sets.take(first)
-
-
-def _repeated_shingles(batches: Batches, width: int) -> Batches:
-    for ids, sets in _distinct_sets(batches, width):
+        ids = set_ids(sets)
         shingles, counts = np.unique(sets.values, return_counts=True)
         repeated = counts >= COMMON_FROM
-        table = CommonShingles(shingles[repeated], counts[repeated], np.full(repeated.sum(), ids[-1]))
+        table = CommonShingles(shingles[repeated], counts[repeated], np.full(repeated.sum(), ids.max()))
         found = table.find(sets.values)
         np.minimum.at(table.home, found[found >= 0], ids[sets.rows[found >= 0]])
         yield pa.record_batch(table._asdict())
@@ -129,8 +122,10 @@ def _post(batches: Batches, width: int, common: Broadcast, n_buckets: int) -> Ba
     Within its bucket a shingle is known by 32 bits. Two that are mistaken for each other share a place in the order
     and a home, which costs a needless comparison at worst.
     """
-    for ids, sets in _distinct_sets(batches, width):
-        rare = sets.where(common.value.find(sets.values) < 0)
+    for batch in slices(batches):
+        sets = shingle_sets(batch["text"], width)
+        ids, first = np.unique(set_ids(sets), return_index=True)
+        rare = sets.where(common.value.find(sets.values) < 0).take(first)
         holders, shortened, packed = rare.rows, rare.values.astype(np.uint32), []
         for bucket, members in deal((rare.values >> 32) % n_buckets):
             bounds = run_bounds(holders[members])
@@ -149,11 +144,11 @@ def _post(batches: Batches, width: int, common: Broadcast, n_buckets: int) -> Ba
 def _tally_bucket(batches: Batches, n_buckets: int) -> Batches:
     """For each set, how many of its shingles in one bucket are also in other sets, by frequency and home."""
     packed = pa.Table.from_batches(batches)
-    shingles, lengths = unpacked(packed["shingles"], np.uint32), unpacked(packed["lengths"], np.int32)
-    ids, ranks = np.unique(unpacked(packed["set_ids"], np.int64), return_inverse=True)
-    postings = np.sort(shingles.astype(np.int64) << 32 | np.repeat(ranks, lengths))
+    posted = Ragged.of_lengths(unpacked(packed["shingles"], np.uint32), unpacked(packed["lengths"], np.int32))
     # Copies of a set in different slices have posted the same.
-    postings = postings[run_bounds(postings)[:-1]]
+    ids, first = np.unique(unpacked(packed["set_ids"], np.int64), return_index=True)
+    posted = posted.take(first)
+    postings = np.sort(posted.values.astype(np.int64) << 32 | posted.rows)
     by_shingle = Ragged(postings.astype(np.uint32), run_bounds(postings >> 32))
     shared = by_shingle.take(np.flatnonzero(by_shingle.lengths > 1))
     homes = ids[shared.values[shared.offsets[:-1]]]
