@@ -18,7 +18,6 @@ from rosterspan.llm.queries import ENCODING_VOCABULARY, read_domains, read_table
 from rosterspan.llm.tokens import bpe
 from rosterspan.llm.tokens.vocabularies import load_tokenizer
 from rosterspan.session import build_session
-from rosterspan.sinks.folders import write_replacing
 from rosterspan.storage import list_names, scratch_folder, scratch_scope
 
 # Junk is gone by the time of mixing. A little toxic text stays, so that a model learns to recognise it.
@@ -75,15 +74,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``, whose table ``labels`` guides the mixing.
 
-    Each stage's result is written as Parquet to a folder of its name, under ``output`` or in scratch space, and is read
-    from there by the next. Started again with the same ``output``, the run skips the stages that have finished.
+    Each stage's result is written as Parquet to ``<stage>/attempt-<n>`` under ``output`` or in scratch space, and is
+    read from there by the next. Started again with the same ``output``, the run skips the stages that have finished.
     """
     docs, output = read_table(spark, sf_dir), output or scratch_folder(spark, "corpus")
     for name, apply in STAGES:
-        if "_SUCCESS" not in list_names(spark, f"{output}/{name}"):
+        attempts = [f"{output}/{name}/{attempt}" for attempt in list_names(spark, f"{output}/{name}")]
+        result = next((folder for folder in attempts if "_SUCCESS" in list_names(spark, folder)), None)
+        if result is None:
+            result = f"{output}/{name}/attempt-{len(attempts)}"
             with scratch_scope(spark):
-                write_replacing(apply(spark, docs, sf_dir), f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+                apply(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
 
 
