@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterspan.llm.batches import Ragged, add_up, deal, run_bounds, slices
+from rosterspan.llm.batches import Ragged, add_up, deal, parcels, run_bounds, slices, unpacked
 from rosterspan.llm.cluster import Batches, map_batches, map_groups, release_shuffles
 from rosterspan.llm.expressions import whole_text
 from rosterspan.llm.ngram_lm.shards import Layout, open_shard, pack, pack_trigrams, unpack, unpack_trigrams, write_shard
@@ -36,6 +36,7 @@ from rosterspan.storage import list_names, qualified, read_bytes, scratch_folder
 TOKENS_PER_SHARD = 1_500_000
 
 _BLOCK_BYTES = 8 << 20
+_GAIN = np.dtype([("row", np.int64), ("gain", np.float32)])
 _TRIGRAMS = "shard int, contexts binary, words binary, counts binary"
 
 
@@ -105,7 +106,8 @@ def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
         F.count("n").alias("n_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + PSEUDO_COUNT)).alias("log_count")
     )
     own = rows.drop("rare").withColumn("n_copies", F.lit(1))
-    totals = _add_parts([own, of_rare, _context_gains(texts, model)])
+    n_tokens = rows.agg(F.sum("n_tokens")).first()[0] or 0
+    totals = _add_parts([own, of_rare, _context_gains(texts, model, n_tokens // TOKENS_PER_SHARD + 1)])
 
     alone = F.col("log_count") - F.col("n_tokens") * math.log10(vocabulary.value.smoothed_total)
     scores = alone.alias("unigram_score"), (alone + F.col("gain")).alias("score")
@@ -118,8 +120,8 @@ def _open(spark: SparkSession, folder: str, n_texts: int, max_words: int, tokens
     return TrigramModel(folder, word_counts, vocabulary, tokens_per_shard)
 
 
-def _context_gains(texts: DataFrame, model: TrigramModel) -> DataFrame:
-    """Per row and shard, by how much context raises the log10 probability above that of the words alone."""
+def _context_gains(texts: DataFrame, model: TrigramModel, n_buckets: int) -> DataFrame:
+    """Per row, by how much context raises the log10 probability above that of the words alone."""
     vocabulary = model.vocabulary
     requests = map_batches(
         texts.select("row", "text"),
@@ -130,7 +132,9 @@ def _context_gains(texts: DataFrame, model: TrigramModel) -> DataFrame:
     )
     # Any task can open any shard, so the requests for one that is much in demand may be split among several.
     by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-    return map_batches(by_shard, _answer_requests, "row long, gain float", vocabulary=vocabulary, folder=model.folder)
+    settings = {"vocabulary": vocabulary, "folder": model.folder, "n_buckets": n_buckets}
+    answers = map_batches(by_shard, _answer_requests, "bucket int, parcel binary", **settings)
+    return map_groups(answers, "bucket", _add_answers, "row long, gain double")
 
 
 def _add_parts(parts: Sequence[DataFrame]) -> DataFrame:
@@ -209,16 +213,29 @@ def _request_trigrams(batches: Batches, vocabulary: Broadcast, tokens_per_shard:
         yield pa.RecordBatch.from_pylist(requests)
 
 
-def _answer_requests(batches: Batches, vocabulary: Broadcast, folder: str) -> Batches:
+def _answer_requests(batches: Batches, vocabulary: Broadcast, folder: str, n_buckets: int) -> Batches:
     unigram = vocabulary.value.unigram()
-    for shard, requests in groupby(_rows(batches), itemgetter("shard")):
-        trie = open_shard(folder, shard)
-        for request in requests:
-            keys, counts = unpack_trigrams(request)
-            alone = np.log10(unigram[keys & ID_MASK])
-            gains = (trie.log_probabilities(keys, unigram) if trie else alone) - alone
-            sums = np.bincount(unpack(request["askers"]), np.repeat(gains, counts))
-            yield pa.record_batch({"row": np.frombuffer(request["rows"], np.int64), "gain": sums.astype(np.float32)})
+    for batch in batches:
+        rows, sums = [], []
+        for shard, requests in groupby(_rows([batch]), itemgetter("shard")):
+            trie = open_shard(folder, shard)
+            for request in requests:
+                keys, counts = unpack_trigrams(request)
+                alone = np.log10(unigram[keys & ID_MASK])
+                gains = (trie.log_probabilities(keys, unigram) if trie else alone) - alone
+                sums.append(np.bincount(unpack(request["askers"]), np.repeat(gains, counts)))
+                rows.append(np.frombuffer(request["rows"], np.int64))
+        yield parcels(np.rec.fromarrays(_per_row(np.concatenate(rows), np.concatenate(sums)), _GAIN), "row", n_buckets)
+
+
+def _add_answers(batches: Batches) -> Batches:
+    answers = unpacked(pa.Table.from_batches(batches)["parcel"], _GAIN)
+    yield pa.record_batch(_per_row(answers["row"], answers["gain"]), ["row", "gain"])
+
+
+def _per_row(rows: np.ndarray, gains: np.ndarray) -> list[np.ndarray]:
+    distinct, numbers = np.unique(rows, return_inverse=True)
+    return [distinct, np.bincount(numbers, gains)]
 
 
 def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
