@@ -43,7 +43,7 @@ class Policy(NamedTuple):
 
     alpha: float = 1.1
     window: int = 24
-    min_support: int = 3
+    min_support: int = 2
     names: tuple[str, ...] = ()
 
 
