@@ -58,6 +58,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     spark = docs.sparkSession
     mentions = stage(find_mentions(docs, policy), "entity-mentions")
+    mentions = stage(_of_recurring_entities(mentions, policy), "recurring-mentions")
     revealing = disclosures(docs, mentions, policy).select("entity", "term")
     to_hide = stage(
         join_groups(_near_terms(mentions), revealing, ["entity", "term"], "left_semi")
@@ -118,6 +119,12 @@ def _may_mention(policy: Policy) -> Column:
     return text.rlike(IDENTIFIER_HINT) | has_name if policy.names else text.rlike(IDENTIFIER_HINT)
 
 
+def _of_recurring_entities(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Most entities are in too few texts for any term to have support, so their terms need not be counted."""
+    support = mentions.groupBy("entity").agg(F.count_distinct("text_hash").alias("support"))
+    return join_groups(mentions, support.where(F.col("support") >= policy.min_support), ["entity"], "left_semi")
+
+
 def _near_terms(mentions: DataFrame) -> DataFrame:
     return mentions.select("text_hash", "entity", F.explode("terms").alias("term"))
 
