@@ -5,9 +5,11 @@ symbols. So a document is held against the quartiles of its own language and sou
 and rejected if it lies far outside them. Unlike a cut at a percentile, this rejects nothing from a clean group.
 """
 
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspan.llm.expressions import WORD, indexes, let, text_hash, whole_text, words
@@ -45,24 +47,25 @@ class Fences(NamedTuple):
     """How thresholds follow from a group's quartiles.
 
     They lie ``reach`` interquartile ranges outside them. A group of fewer than ``min_documents`` takes the quartiles
-    of its language, or failing that of the corpus. A sketch is off by at most one in ``accuracy`` ranks.
+    of its language, or failing that of the corpus. A quartile is off by ``relative_error`` of its value at most.
     """
 
     reach: float = 3.0
     min_documents: int = 100
-    accuracy: int = 1000
+    relative_error: float = 0.005
 
 
 def assess(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """Judge each row of ``doc_id``, ``text``, ``lang`` and ``source``.
 
-    Returns the columns of ``measure``, ``violations`` (the names of the signals beyond their thresholds) and ``kept``.
+    Returns the columns of ``measure``, ``violations`` (the signals beyond their thresholds) and ``kept``.
     A null language or source forms a group like any other. Null and empty texts fail the base rule, and no text fails
     for being long. A signal exactly on a threshold passes. Repeated rows and null ids are each judged and each count
     toward the quartiles. Other columns are ignored, and no rows give no rows.
     """
     measured = stage(measure(docs), "quality-counts")
-    limits = broadcast_if_small(stage(thresholds(measured, fences), "quality-thresholds"))
+    sketches = stage(sketch(measured, fences), "quality-sketches")
+    limits = broadcast_if_small(stage(thresholds(sketches, fences), "quality-thresholds"))
     beyond = (
         F.when(~signal.ratio().between(F.col(name)["low"], F.col(name)["high"]), name)
         for name, signal in SIGNALS.items()
@@ -108,22 +111,29 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def thresholds(measured: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """Per language and source, each signal's ``low`` and ``high``, from all documents that pass the base rule."""
-    sketches = (
-        F.percentile_approx(signal.ratio(), [0.25, 0.75], fences.accuracy).alias(name)
-        for name, signal in SIGNALS.items()
-    )
-    levels = stage(
+def sketch(measured: DataFrame, fences: Fences = Fences()) -> DataFrame:
+    """A quantile sketch of each ``signal`` per language and source, over all documents that pass the base rule.
+
+    It counts in ``n`` the documents at each ``value`` of a logarithmic grid (Masson, Rim and Lee, "DDSketch", 2019).
+    Sketches merge by adding counts, so they do not depend on partitioning, and those of two corpora can be united.
+    """
+    ratios = F.map_from_arrays(F.lit(list(SIGNALS)), F.array(*(signal.ratio() for signal in SIGNALS.values())))
+    step = 2 * math.log1p(fences.relative_error)
+    on_grid = F.zeroifnull(F.exp(F.rint(F.log("value") / step) * step))
+    return (
         measured.where(~F.col("base_failed"))
-        .rollup(*GROUP)
-        .agg(F.grouping_id().alias("level"), F.count("*").alias("n"), F.struct(*sketches).alias("quartiles")),
-        "quality-quartiles",
+        .select(*GROUP, F.explode(ratios).alias("signal", "value"))
+        .groupBy(*GROUP, "signal", on_grid.alias("value"))
+        .agg(F.count("*").alias("n"))
     )
-    trusted = F.when(F.col("n") >= fences.min_documents, F.col("quartiles"))
-    groups = levels.where("level = 0").select(*GROUP, trusted.alias("of_group"))
-    languages = levels.where("level = 1").select("lang", trusted.alias("of_language"))
-    of_corpus = levels.where("level = 3").select("quartiles").scalar()
+
+
+def thresholds(sketches: DataFrame, fences: Fences = Fences()) -> DataFrame:
+    """Per language and source, each signal's ``low`` and ``high``. Reads ``sketches`` three times."""
+    trusted = F.when(F.col("n_documents") >= fences.min_documents, F.col("quartiles"))
+    groups = _quartiles(sketches, GROUP).select(*GROUP, trusted.alias("of_group"))
+    languages = _quartiles(sketches, ["lang"]).select("lang", trusted.alias("of_language"))
+    of_corpus = _quartiles(sketches, []).select("quartiles").scalar()
     return (
         join_groups(groups, languages, ["lang"])
         .select(*GROUP, F.coalesce("of_group", "of_language", of_corpus).alias("quartiles"))
@@ -131,6 +141,23 @@ def thresholds(measured: DataFrame, fences: Fences = Fences()) -> DataFrame:
     )
 
 
+def _quartiles(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the sketches that agree in ``keys``, and read off each signal's first and third quartile."""
+
+    def quantile(name: str, share: float) -> Column:
+        return F.min(F.when((F.col("signal") == name) & (F.col("rank") >= share * F.col("total")), F.col("value")))
+
+    whole = Window.partitionBy(*keys, "signal")
+    quartiles = (F.array(quantile(name, 0.25), quantile(name, 0.75)).alias(name) for name in SIGNALS)
+    return (
+        sketches.groupBy(*keys, "signal", "value")
+        .agg(F.sum("n").alias("n"))
+        .withColumns({"rank": F.sum("n").over(whole.orderBy("value")), "total": F.sum("n").over(whole)})
+        .groupBy(*keys)
+        .agg(F.max("total").alias("n_documents"), F.struct(*quartiles).alias("quartiles"))
+    )
+
+
 def _fence(name: str, reach: float) -> Column:
     signal, quartiles = SIGNALS[name], F.col("quartiles")[name]
     margin = reach * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.min_spread))

@@ -1,7 +1,10 @@
 import random
 from collections import Counter
 
-from rosterspan.llm.quality import assess, keep_good, measure
+import numpy as np
+import pytest
+
+from rosterspan.llm.quality import Fences, assess, keep_good, measure, sketch, thresholds
 from tests.llm.corpora import documents, odd_rows, prose, rows_of, words_of
 
 COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -41,6 +44,15 @@ def test_the_base_rule_at_its_boundaries(spark):
     assert failed == Counter([(1,), (4,)])
 
 
+def test_sketches_of_two_halves_merge_into_the_quartiles_of_the_whole(spark):
+    rng = random.Random(4)
+    rows = [(at, " ".join(f"{n}" + "x" * rng.randint(0, at // 10) for n in range(50))) for at in range(400)]
+    halves = (sketch(measure(documents(spark, half))) for half in (rows[:150], rows[150:]))
+    [found] = thresholds(next(halves).union(next(halves)), Fences(reach=0)).collect()
+    exact = np.quantile([len(text.replace(" ", "")) / 50 for _, text in rows], [0.25, 0.75], method="inverted_cdf")
+    assert list(found.word_length) == pytest.approx(exact, rel=0.005)
+
+
 def test_what_is_normal_for_one_source_is_rejected_in_another(spark):
     rng = random.Random(2)
     rows = [(at, prose(rng, 80), "en", "books") for at in range(400)]
