@@ -33,6 +33,11 @@ def map_groups(rows: DataFrame, key: str, work: Callable[..., Batches], schema:
     return rows.groupBy(key).applyInArrow(run, schema)
 
 
+def bucket_count(spark: SparkSession, n_items: int, per_bucket: int) -> int:
+    """Enough buckets that each fits into a task, and no fewer than the session wants partitions."""
+    return max(n_items // per_bucket + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Free the disk that finished shuffles hold. Spark does so on garbage collection, which can be 30 minutes away."""
     spark._jvm.System.gc()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspan.llm.batches import Ragged, add_up, deal, parcels, run_bounds, slices, unpacked
-from rosterspan.llm.cluster import Batches, map_batches, map_groups, release_shuffles
+from rosterspan.llm.cluster import Batches, bucket_count, map_batches, map_groups, release_shuffles
 from rosterspan.llm.expressions import whole_text
 from rosterspan.llm.ngram_lm.shards import Layout, open_shard, pack, pack_trigrams, unpack, unpack_trigrams, write_shard
 from rosterspan.llm.ngram_lm.trie import ID_MASK, build_trie
@@ -95,7 +95,7 @@ def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
     probability under the trigram model. Both treat all unseen words as one word. A null or empty text is a lone end
     token, and one of any length is scored whole. Other columns are ignored, and no rows give no rows.
     """
-    vocabulary = model.vocabulary
+    spark, vocabulary = docs.sparkSession, model.vocabulary
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     schema = "doc_id long, row long, n_tokens long, n_known long, log_count double, rare array<long>"
@@ -106,8 +106,9 @@ def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
         F.count("n").alias("n_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + PSEUDO_COUNT)).alias("log_count")
     )
     own = rows.drop("rare").withColumn("n_copies", F.lit(1))
-    n_tokens = rows.agg(F.sum("n_tokens")).first()[0] or 0
-    totals = _add_parts([own, of_rare, _context_gains(texts, model, n_tokens // TOKENS_PER_SHARD + 1)])
+    n_buckets = bucket_count(spark, rows.agg(F.sum("n_tokens")).first()[0] or 0, TOKENS_PER_SHARD)
+    release_shuffles(spark)
+    totals = _add_parts([own, of_rare, _context_gains(texts, model, n_buckets)])
 
     alone = F.col("log_count") - F.col("n_tokens") * math.log10(vocabulary.value.smoothed_total)
     scores = alone.alias("unigram_score"), (alone + F.col("gain")).alias("score")
