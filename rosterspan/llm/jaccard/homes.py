@@ -7,7 +7,6 @@ Near copies agree on nearly all homes, so a set is sent to a few places and not
 nobody shares goes nowhere, and boilerplate, which is ordered last, brings no unrelated sets together.
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspan.llm.batches import Ragged, deal, parcels, positions_in, run_bounds, running_total, slices, unpacked
-from rosterspan.llm.cluster import Batches, map_batches, map_groups
+from rosterspan.llm.cluster import Batches, bucket_count, map_batches, map_groups
 from rosterspan.llm.jaccard.shingles import set_ids, shingle_sets
 
 MAX_COMMON_SHINGLES = 250_000
@@ -71,8 +70,7 @@ def describe_sets(texts: DataFrame, width: int, common: Broadcast) -> DataFrame:
 
 def find_homes(texts: DataFrame, sets: DataFrame, width: int, percent: int, common: Broadcast) -> DataFrame:
     """Rows of ``set_id``, ``n_shingles`` and ``home``, given each distinct set's row of ``describe_sets``."""
-    n_postings = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    n_buckets = max(math.ceil(n_postings / POSTINGS_PER_BUCKET), texts.sparkSession.sparkContext.defaultParallelism)
+    n_buckets = bucket_count(texts.sparkSession, sets.agg(F.sum("n_shingles")).first()[0] or 0, POSTINGS_PER_BUCKET)
     postings = map_batches(
         texts.select("text"),
         _post,
