@@ -7,7 +7,7 @@ Only samples and the totals of ranges leave the executors; there are some 40 ran
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import count
 from typing import NamedTuple
@@ -146,13 +146,15 @@ def _draw_splitters(rows: DataFrame, splitters: list[Key], parts: dict[_Range, i
 def _quantiles(sample: list[tuple[Key, int]], divided: _Range, n_parts: int) -> list[Key]:
     """Splitters at the weighted quantiles of a sample, and before the last key so that the range always shrinks.
 
-    Each is moved back to the start of its group, so equal texts are only parted once they fill a range alone.
+    Each is moved back to the start of its group, so equal texts are only parted once they fill a range alone. A group
+    that holds several quantiles gets a splitter at its end too, which gives it such a range at once.
     """
     keys, weights = zip(*sorted(sample))
-    totals = np.cumsum(weights)
-    chosen = [keys[at] for at in np.searchsorted(totals, np.arange(1, n_parts) / n_parts * totals[-1])]
-    kept = divided.depth + 1
-    return [key[:kept] + (_LOWEST,) * (len(key) - kept) for key in [*chosen, divided.last]]
+    totals, length = np.cumsum(weights), divided.depth + 1
+    chosen = Counter(keys[at][:length] for at in np.searchsorted(totals, np.arange(1, n_parts) / n_parts * totals[-1]))
+    last = divided.last[:length]
+    after_heavy = [(*group[:-1], group[-1] + 1) for group, times in chosen.items() if times > 1 and group < last]
+    return [group + (_LOWEST,) * (len(_KEY_FIELDS) - length) for group in [*chosen, *after_heavy, last]]
 
 
 def _places(ranges: list[_Range], n_ranges: int, shard_size: float) -> list[dict | None]:

@@ -39,6 +39,13 @@ def test_a_text_that_fills_several_shards_is_divided(spark, id_of):
     checked_shards(spark, uneven_rows(2000) + [(id_of(at), "copied " * 20) for at in range(1, 1001)], 16)
 
 
+def test_a_much_copied_text_among_many_small_ones_is_isolated_in_a_few_draws(spark, monkeypatch):
+    seeds, draw = [], sharding._draw_splitters
+    monkeypatch.setattr(sharding, "_draw_splitters", lambda *given, seed: seeds.append(seed) or draw(*given, seed))
+    checked_shards(spark, [(at, "copied " * 50 if at % 3 == 0 else str(at)) for at in range(30_000)], 16)
+    assert len(seeds) <= 5
+
+
 def test_small_draws_reach_the_same_balance_in_more_steps(spark, monkeypatch):
     monkeypatch.setattr(sharding, "MAX_PARTS_PER_DRAW", 24)
     checked_shards(spark, uneven_rows(3000), 2)
