@@ -37,13 +37,14 @@ class Policy(NamedTuple):
 
     Email addresses, IPv4 addresses, card numbers and international phone numbers always are, and so are ``names``, as
     spelled. An ``alpha`` of 1 hides only terms that never occur away from an entity, and a larger one hides more. A
-    term occurs with an entity if it stands within ``window`` terms of a mention. That must happen in ``min_support``
-    different texts, because any rare word seems to reveal whatever it once stood next to.
+    term occurs with an entity if it stands within ``window`` terms of a mention, in at least ``min_support``
+    different texts. One text is the cautious choice, since a word found nowhere but beside a phone number may well be
+    its owner's name. A higher support spares words that are merely rare.
     """
 
     alpha: float = 1.1
-    window: int = 24
-    min_support: int = 2
+    window: int = 12
+    min_support: int = 1
     names: tuple[str, ...] = ()
 
 
@@ -58,7 +59,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     spark = docs.sparkSession
     mentions = stage(find_mentions(docs, policy), "entity-mentions")
-    mentions = stage(_of_recurring_entities(mentions, policy), "recurring-mentions")
+    if policy.min_support > 1:
+        mentions = stage(_of_recurring_entities(mentions, policy), "recurring-mentions")
     revealing = disclosures(docs, mentions, policy).select("entity", "term")
     to_hide = stage(
         join_groups(_near_terms(mentions), revealing, ["entity", "term"], "left_semi")
@@ -93,20 +95,21 @@ def find_mentions(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The pairs of ``entity`` and ``term`` over the threshold, with ``information`` and ``pmi`` in bits."""
+    of_entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    support = F.count_distinct("text_hash") if policy.min_support > 1 else F.count("*")
     together = (
-        _near_terms(mentions)
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_together"), F.count_distinct("text_hash").alias("support"))
+        _near_terms(join_groups(mentions, of_entities, ["entity"]))
+        .groupBy("entity", "n_entity", "term")
+        .agg(F.count("*").alias("n_together"), support.alias("support"))
         .where(F.col("support") >= policy.min_support)
     )
-    of_entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
     of_terms = map_batches(docs.select(whole_text().alias("text")), _count_terms, "term string, n_term long")
     of_terms = of_terms.groupBy("term").agg(F.sum("n_term").alias("n_term"))
 
     information = F.log2(F.lit(docs.count()) / F.col("n_entity"))
     pmi = information + F.log2(F.col("n_together") / F.col("n_term"))
     return (
-        join_groups(join_groups(together, of_entities, ["entity"]), of_terms, ["term"])
+        join_groups(together, of_terms, ["term"])
         .select("entity", "term", information.alias("information"), pmi.alias("pmi"))
         .where((F.col("pmi") > 0) & (F.col("pmi") >= F.col("information") / policy.alpha))
     )
@@ -126,7 +129,7 @@ def _of_recurring_entities(mentions: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _near_terms(mentions: DataFrame) -> DataFrame:
-    return mentions.select("text_hash", "entity", F.explode("terms").alias("term"))
+    return mentions.withColumn("term", F.explode("terms")).drop("terms")
 
 
 def _mentions(batches: Batches, policy: Policy) -> Batches:

@@ -49,8 +49,8 @@ def clinic_corpus():
     return [*rows, *letters, (-4, f"Zyxwell oncology KIM@mail.example Brindlemoor {'the ' * 40}(ZYXWELL)")]
 
 
-def sanitised_texts(spark, rows, **settings):
-    changed = sanitise(documents(spark, rows), Policy(**settings)).where(F.size("spans") > 0)
+def sanitised_texts(spark, rows, min_support=3, **settings):
+    changed = sanitise(documents(spark, rows), Policy(min_support=min_support, **settings)).where(F.size("spans") > 0)
     return {row.doc_id: row.text for row in changed.collect()}
 
 
@@ -103,11 +103,18 @@ def test_disclosure_is_pointwise_mutual_information(spark):
     assert "ward" not in found
 
 
-def test_copies_of_one_text_are_no_evidence(spark):
+def test_copies_of_one_text_add_no_support(spark):
     rows = [(at, "Quillon wrote from 10.0.0.1" if at < 5 else "something else") for at in range(50)]
     assert set(sanitised_texts(spark, rows).values()) == {"Quillon wrote from [IP]"}
 
 
+def test_by_default_a_unique_word_beside_a_single_mention_is_hidden_and_one_further_off_is_not(spark):
+    filler = "call the quiet line " * 3
+    rows = [(0, f"Faraway {filler}+1 (555) 010-0000, Quillon"), *((at, f"{filler} Unique{at}") for at in range(1, 30))]
+    expected = [(0, f"Faraway {filler}[PHONE], qui*"), *rows[1:]]
+    assert rows_of(sanitise(documents(spark, rows)), "doc_id", "text") == Counter(expected)
+
+
 def test_named_entities_are_protected_too(spark):
     rows = [(at, f"case{at} of Kim Roe in Quillon" if at < 3 else "of Kim Roeder in town") for at in range(50)]
     expected = {at: f"case{at} of [NAME] in [REDACTED]" for at in range(3)}

@@ -25,7 +25,7 @@ def sha256(text: str) -> str:
 def rows(tiny_dir) -> list[tuple]:
     sample = pq.read_table(f"{tiny_dir}/documents.parquet", columns=["doc_id", "text"])
     # A made-up number that is a phone number and, without its sign, a card number too.
-    overlapping = (9100, "é +378282246310005 or 10.0.0.1@mail.example")
+    overlapping = (9100, "éé+378282246310005 // 10.0.0.1@mail.example")
     return [*zip(*sample.to_pydict().values()), *odd_rows(), overlapping]
 
 
