@@ -10,7 +10,7 @@ from rosterspan.llm.jaccard.homes import describe_sets, find_common_shingles, fi
 from rosterspan.llm.jaccard.tiles import SETS_PER_BLOCK, compare_tiles, plan_tiles
 from rosterspan.operators.components import connected_components
 from rosterspan.operators.groups import join_groups
-from rosterspan.storage import stage
+from rosterspan.storage import broadcast_if_small, stage
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -43,7 +43,8 @@ def similarity_groups(
     homes = stage(find_homes(texts, sets, width, percent, common), "set-homes")
 
     with_home = sets.join(homes, "set_id", "left_semi")
-    wanted = stage(with_home.select("first_row.doc_id", "first_row.text_hash", "set_id", "n_copies"), "candidate-rows")
+    wanted = with_home.select("first_row.doc_id", "first_row.text_hash", "set_id", "n_copies")
+    wanted = broadcast_if_small(stage(wanted, "candidate-rows"))
     release_shuffles(spark)
     candidates = stage(join_groups(texts, wanted, _ROW).drop(*_ROW).dropDuplicates(["set_id"]), "candidate-texts")
     cliques = stage(find_cliques(homes, candidates, width, percent, more_than=sets_per_block), "cliques")
