@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from rosterspan.llm.batches import Ragged, deal, parcels, positions_in, run_bounds, running_total, slices, unpacked
 from rosterspan.llm.cluster import Batches, bucket_count, map_batches, map_groups
+from rosterspan.llm.frequent import most_frequent
 from rosterspan.llm.jaccard.shingles import set_ids, shingle_sets
+from rosterspan.storage import stage
 
 MAX_COMMON_SHINGLES = 250_000
 COMMON_FROM = 4
@@ -49,15 +51,10 @@ class CommonShingles(NamedTuple):
 
 def find_common_shingles(texts: DataFrame, width: int) -> Broadcast:
     """Broadcast the shingles that would be hot keys: those that ``COMMON_FROM`` texts of one slice hold."""
-    table = (
-        map_batches(texts.select("text"), _repeated_shingles, "shingle long, frequency long, home long", width=width)
-        .groupBy("shingle")
-        .agg(F.sum("frequency").alias("frequency"), F.min("home").alias("home"))
-        .orderBy(F.desc("frequency"), "shingle")
-        .limit(MAX_COMMON_SHINGLES)
-        .toArrow()
-        .sort_by("shingle")
-    )
+    schema = "shingle long, frequency long, home long"
+    repeated = map_batches(texts.select("text"), _repeated_shingles, schema, width=width)
+    totals = repeated.groupBy("shingle").agg(F.sum("frequency").alias("frequency"), F.min("home").alias("home"))
+    table = most_frequent(stage(totals, "repeated-shingles"), "frequency", MAX_COMMON_SHINGLES).sort_by("shingle")
     return texts.sparkSession.sparkContext.broadcast(CommonShingles(*(column.to_numpy() for column in table.columns)))
 
 

@@ -5,7 +5,6 @@ their own, in a table of bounded size that every task holds. All others form one
 each has its own probability from the full table of counts, which stays distributed.
 """
 
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterspan.llm.batches import Ragged, add_up, hash_strings, positions_in, running_total, slices, split_words
 from rosterspan.llm.cluster import Batches, map_batches
+from rosterspan.llm.frequent import most_frequent
 from rosterspan.llm.ngram_lm.trie import ID_BITS, trigram_keys
 
 BOUNDARY, RARE, FIRST_WORD = 0, 1, 2
@@ -75,20 +75,14 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def choose_vocabulary(word_counts: DataFrame, n_texts: int, max_words: int = MAX_WORDS) -> Vocabulary:
-    """Give ids to all words from the lowest count at which they are no more than ``max_words``."""
+    """Give ids to up to ``max_words`` of the most frequent words, in the order of their counts."""
     if not 0 <= max_words <= MAX_WORDS:
         raise ValueError(f"max_words must be from 0 to {MAX_WORDS}")
-    # N tokens have fewer than sqrt(2N) different counts.
-    histogram = sorted(word_counts.groupBy("n").count().collect(), reverse=True)
-    reached = accumulate(n_words for _, n_words in histogram)
-    too_rare = next((n for (n, _), total in zip(histogram, reached) if total > max_words), 0)
-    rare = [(n, n_words) for n, n_words in histogram if n <= too_rare]
-
-    frequent = word_counts.where(F.col("n") > too_rare).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    hashes = frequent["word"].to_numpy()
-    order = np.argsort(hashes)
-    counts = np.concatenate([[n_texts, sum(n * n_words for n, n_words in rare)], frequent["n"].to_numpy()])
-    return Vocabulary(hashes[order], (order + FIRST_WORD).astype(np.int32), counts, sum(n_words for _, n_words in rare))
+    n_words, n_tokens = word_counts.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
+    frequent = most_frequent(word_counts, "n", max_words).sort_by([("n", "descending"), ("word", "ascending")])
+    hashes, own_counts = frequent["word"].to_numpy(), frequent["n"].to_numpy()
+    order, counts = np.argsort(hashes), np.concatenate([[n_texts, n_tokens - own_counts.sum()], own_counts])
+    return Vocabulary(hashes[order], (order + FIRST_WORD).astype(np.int32), counts, n_words - len(hashes))
 
 
 def _count_words(batches: Batches) -> Batches:

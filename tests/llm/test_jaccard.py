@@ -58,8 +58,9 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, width, percent,
     assert rows_of(found, *RESULT) == by_all_pairs(rows, width, percent)
 
 
-def test_the_result_does_not_depend_on_how_many_common_shingles_fit(spark, monkeypatch):
-    monkeypatch.setattr(homes, "MAX_COMMON_SHINGLES", 3)
+@pytest.mark.parametrize("limit", [3, 60])
+def test_the_result_does_not_depend_on_how_many_common_shingles_fit(spark, monkeypatch, limit):
+    monkeypatch.setattr(homes, "MAX_COMMON_SHINGLES", limit)
     rows = drifting_copies(random.Random(3))
     assert rows_of(similarity_groups(documents(spark, rows).coalesce(2)), *RESULT) == by_all_pairs(rows)
 
