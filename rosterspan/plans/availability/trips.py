@@ -45,13 +45,16 @@ class TripSnapshot(NamedTuple):
         """Open the snapshots of the trips that can matter, of everyone or only of the ``PERSON`` keys in ``people``.
 
         These are the trips that have the number and date of a nearby one, under whatever bid period. Their ids are
-        found first, so the rest of the history is neither joined nor copied for each run.
+        found first, so the rest of the history is neither joined nor copied for each run. The ranges of their dates
+        and ids reach the scans, which skip old files unread.
         """
         names = {run: calendar.names(run.target_day, rules.trip_margin_days) for run in runs}
         trips, duties, legs = (versions.where(runs.is_visible_to_any()) for versions in tables.open(*TRIP_TABLES))
-        pairing = ["pairing_no", "trip_date"]
-        planned = trips.where(F.col("bid_period").isin(sorted(set().union(*names.values())))).select(*pairing)
-        wanted = join_groups(trips, planned, pairing, "left_semi").select("trip_id")
+        planned = trips.where(F.col("bid_period").isin(sorted(set().union(*names.values()))))
+        trips = trips.where(_in_range_of(planned, "trip_date"))
+        in_range = _in_range_of(trips, "trip_id")
+        duties, legs = duties.where(in_range), legs.where(in_range)
+        wanted = join_groups(trips, planned, ["pairing_no", "trip_date"], "left_semi").select("trip_id")
         if people is not None:
             legs = join_groups(legs, people, ["person_id"], "left_semi")
             wanted = wanted.join(legs, "trip_id", "left_semi")
@@ -109,6 +112,11 @@ def trip_entries(snapshot: TripSnapshot, categories: DataFrame) -> DataFrame:
     )
 
 
+def _in_range_of(rows: DataFrame, column: str) -> Column:
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(low), F.lit(high)) | F.isnull(column)
+
+
 def _layovers(snapshot: TripSnapshot) -> DataFrame:
     crew = snapshot.legs.where(is_operated()).select(*TRIP, "person_id").distinct()
     release = times.whole_seconds("actual_release_utc")

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from rosterspan.functions import times
 from rosterspan.functions.crew import CATEGORY, is_in_force, is_offer, preference_type, zone_of
-from rosterspan.operators.groups import join_groups
 from rosterspan.operators.joins import overlap_join
 from rosterspan.operators.matching import Side, match_across_pools
 from rosterspan.operators.periods import LOCAL, UTC
