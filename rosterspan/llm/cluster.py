@@ -16,7 +16,10 @@ def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: StructTyp
     ship_package(rows.sparkSession)
 
     def run(batches):
-        return work(batches, **arguments)
+        yield from work(batches, **arguments)
+        # A worker outlives its task, and would otherwise hold the peaks of all its allocators for good.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     run.__name__ = work.__name__
     return rows.mapInArrow(run, schema)
