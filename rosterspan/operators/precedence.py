@@ -1,6 +1,7 @@
 """Flattening overlapping periods into one timeline on which a single period prevails at a time."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,13 @@ from rosterspan.functions import times
 from rosterspan.operators.periods import UTC, Period, cut, merge_bounded
 
 
-def flatten(periods: DataFrame, keys: Sequence[str], precedence: Column, period: Period = UTC) -> DataFrame:
+def flatten(
+    periods: DataFrame,
+    keys: Sequence[str],
+    precedence: Column,
+    period: Period = UTC,
+    slice_width: timedelta = times.WEEK,
+) -> DataFrame:
     """Per key, the maximal stretches over which the least ``precedence`` in progress stays the same.
 
     Returns the keys, the stretch and that value as ``winner``. Make ``precedence`` a struct to break
@@ -18,14 +25,15 @@ def flatten(periods: DataFrame, keys: Sequence[str], precedence: Column, period:
     Cutting every period at every other's bounds would be quadratic on a crowded timeline. So the
     periods around each pivot are settled among themselves first. At any instant that leaves at most
     a few contenders per power of two of period length, however deep the pile was. These are settled
-    week by week, so that no task holds a whole key.
+    slice by slice, so that no task holds a whole key. A period is copied into every slice that it
+    touches, so ``slice_width`` should not be far below the usual length; it affects only speed.
     """
     contenders = _settle_around_pivots(periods.select(*keys, *period, precedence.alias("winner")), keys, period)
-    weekly = _settle_per_key(cut(contenders, times.WEEK, "_week", period), [*keys, "_week"], period)
-    # Only a stretch at the edge of its week can continue another, and a key has at most two of those a week.
-    week, week_end = F.col("_week"), F.col("_week") + times.interval(times.WEEK)
-    inner_begin = F.when((F.col(period.begin) > week) & (F.col(period.end) < week_end), F.col(period.begin))
-    rejoined = merge_bounded(weekly.withColumn("_inner", inner_begin), [*keys, "winner", "_inner"], period)
+    sliced = _settle_per_key(cut(contenders, slice_width, "_slice", period), [*keys, "_slice"], period)
+    # Only a stretch at the edge of its slice can continue another, and a key has at most two of those a slice.
+    start, finish = F.col("_slice"), F.col("_slice") + times.interval(slice_width)
+    inner_begin = F.when((F.col(period.begin) > start) & (F.col(period.end) < finish), F.col(period.begin))
+    rejoined = merge_bounded(sliced.withColumn("_inner", inner_begin), [*keys, "winner", "_inner"], period)
     return rejoined.select(*keys, *period, "winner")
 
 

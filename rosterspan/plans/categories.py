@@ -20,12 +20,19 @@ from rosterspan.storage import checkpoint
 HELD = Period("held_from", "held_until")
 # Most categories are open-ended and fill the whole grid, so it has few cells.
 CATEGORY_GRID = Grid(timedelta(days=16), cells=16)
+# Ranges of dates change at most once a day and are often open-ended, so they are settled in slices of 45 years.
+DATED_SLICE = timedelta(days=16_384)
 CROWDED_ABOVE = 64
 
 
+def flatten_dated(rows: DataFrame, precedence: Column) -> DataFrame:
+    """Per person, the disjoint ``HELD`` periods in which the same ``winner`` is the least ``precedence`` in force."""
+    return flatten(_with_held_period(rows), ["person_id"], precedence, HELD, DATED_SLICE)
+
+
 def home_categories(person_category: DataFrame) -> DataFrame:
     """Per person, the disjoint ``HELD`` periods in which one current row prevails."""
-    prevailing = flatten(_with_held_period(person_category.where(is_current())), ["person_id"], _precedence(), HELD)
+    prevailing = flatten_dated(person_category.where(is_current()), _precedence())
     return prevailing.select("person_id", *HELD, "winner.category", "winner.effective_date")
 
 
@@ -106,8 +113,8 @@ def _flatten_per_date(rows: DataFrame, at: str, known_at: str, versions: DataFra
     return point_join(rows, prevailing, person_day, known_at, VALIDITY, "left").drop("asked_day", *VALIDITY)
 
 
-def _with_held_period(person_category: DataFrame) -> DataFrame:
-    return person_category.where("effective_date <= expiry_date").withColumns(
+def _with_held_period(rows: DataFrame) -> DataFrame:
+    return rows.where("effective_date <= expiry_date").withColumns(
         {HELD.begin: times.midnight("effective_date"), HELD.end: times.midnight(F.date_add("expiry_date", 1))}
     )
 

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ RANKINGS = {
 }
 
 
+@pytest.mark.parametrize("slice_days", [7, 16_384])
 @pytest.mark.parametrize("ranking", RANKINGS)
-def test_the_least_precedence_prevails_at_every_hour(spark, ranking):
+def test_the_least_precedence_prevails_at_every_hour(spark, ranking, slice_days):
     rng = random.Random(0)
     rows = [(key, begin, end, RANKINGS[ranking](rng, begin, end)) for key, begin, end in random_periods(seed=1)]
     winners = {}
@@ -30,7 +32,8 @@ def test_the_least_precedence_prevails_at_every_hour(spark, ranking):
         held[key, rank].add(hour)
     expected = [(key, *stretch, rank) for (key, rank), hours in held.items() for stretch in unbroken(hours)]
 
-    flattened = flatten(frame(spark, timed(rows), f"{PERIODS}, rank int"), ["key"], F.col("rank"))
+    periods = frame(spark, timed(rows), f"{PERIODS}, rank int")
+    flattened = flatten(periods, ["key"], F.col("rank"), slice_width=timedelta(days=slice_days))
     assert bag(flattened) == bag(timed(expected))
 
 
