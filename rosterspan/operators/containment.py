@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from rosterspan.functions import times
 from rosterspan.operators.periods import Period
+from rosterspan.operators.sweeps import Reach, Running, sweep_at
+from rosterspan.storage import stage
 
 # Enough bits for the seconds up to the year 9999.
 _BITS = 39
 _NODE = ("_bit", "_prefix")
+RANKS_PER_SLICE = 100_000
 
 
 def enclosing(
@@ -59,6 +62,84 @@ def enclosing(
     )
 
 
+def enclosing_ahead(
+    inner: DataFrame, outer: DataFrame, keys: Sequence[str], period: Period, rank: str, owner: str
+) -> DataFrame:
+    """For each distinct key, period and ``rank`` of ``inner``, the owners of a smaller rank with a period around it.
+
+    Returns those columns, ``ahead`` (how many owners, each counted once) and ``first`` (the least of them by rank,
+    then by name). Ranks are integers, and an owner has a single one within a key. Rows with a null are left out.
+    Reads both inputs several times.
+
+    A period is replaced by two counts: the key's distinct inner begins and inner ends that it reaches. It contains an
+    inner period exactly if neither of its counts is smaller. Both comparisons become equalities on the nodes of a
+    Fenwick tree, which costs a row at most log(begins) x log(ends) copies, and a sweep along the ranks does the rest.
+    """
+    asked = [*keys, *period, rank]
+    questions, offers = inner.select(*asked).dropna().distinct(), outer.select(*asked, owner).dropna()
+    both = questions.unionByName(offers, allowMissingColumns=True)
+    counted = stage(_with_bounds_reached(both, questions, keys, period), "bounds")
+
+    offers = _once_per_owner(counted.dropna(subset=[owner]), [*keys, owner, rank])
+    questions = counted.where(F.isnull(owner))
+    for count in ("_begins", "_ends"):
+        offers = offers.withColumn(count, F.explode(_nodes_up_to(count)))
+        questions = questions.withColumn(count, F.explode(_nodes_around(count, f"{count}_limit")))
+    measures = {"ahead": Running(F.sum, "_weight", Reach.BEFORE), "first": Running(F.min, "_who", Reach.BEFORE)}
+    node = [*keys, "_begins", "_ends"]
+    events = offers.withColumn("_who", F.struct(rank, owner))
+    return (
+        sweep_at(questions, events, node, rank, {rank: measures}, RANKS_PER_SLICE)
+        .groupBy(*asked)
+        .agg(F.coalesce(F.sum("ahead"), F.lit(0)).alias("ahead"), F.min("first")[owner].alias("first"))
+    )
+
+
+def _with_bounds_reached(rows: DataFrame, inner: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
+    """Add how many distinct inner ``_begins`` and ``_ends`` a row reaches, each with a ``_limit`` that none exceeds."""
+    bound = F.expr(f"stack(2, `{period.begin}`, 1, 0, `{period.end}`, 0, 1)").alias("_at", "_is_begin", "_is_end")
+    probes = {
+        period.begin: {
+            "_begins": Running(F.sum, "_is_begin", Reach.AT_OR_AFTER),
+            "_begins_limit": Running(F.sum, "_is_begin"),
+        },
+        period.end: {"_ends": Running(F.sum, "_is_end"), "_ends_limit": Running(F.sum, "_is_end", Reach.AT_OR_AFTER)},
+    }
+    return (
+        sweep_at(rows, inner.select(*keys, bound).distinct(), keys, "_at", probes)
+        .where("_begins > 0 AND _ends > 0")
+        .withColumns({f"{count}_limit": F.expr(f"{count} + {count}_limit - 1") for count in ("_begins", "_ends")})
+    )
+
+
+def _once_per_owner(offers: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """Give each of an owner's outermost periods a ``_weight`` of 1, and what it shares with the one before it -1."""
+    earlier = Window.partitionBy(*owner).orderBy(F.desc("_begins")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        offers.groupBy(*owner, "_begins")
+        .agg(F.max("_ends").alias("_ends"))
+        .withColumn("_shared", F.coalesce(F.max("_ends").over(earlier), F.lit(0)))
+        .where("_ends > _shared")
+        .select(*owner, "_begins", F.expr("stack(2, _ends, 1, _shared, -1)").alias("_ends", "_weight"))
+        .where("_ends > 0")
+    )
+
+
+def _nodes_up_to(number: str) -> Column:
+    """The Fenwick nodes whose ranges together are 1 to ``number``: it, with ever more of its low bits cleared."""
+    return _for_each_bit(number, f"shiftleft(shiftright({number}, bit), bit)")
+
+
+def _nodes_around(number: str, limit: str) -> Column:
+    """The Fenwick nodes up to ``limit`` whose range holds ``number``: it, rounded up to each power of two."""
+    rounded = _for_each_bit(limit, f"shiftleft(shiftright({number} - 1, bit) + 1, bit)")
+    return F.filter(rounded, lambda node: node <= F.col(limit))
+
+
+def _for_each_bit(number: str, of_bit: str) -> Column:
+    return F.expr(f"array_distinct(transform(sequence(0, length(bin({number})) - 1), bit -> {of_bit}))")
+
+
 def _to_nodes(rows: DataFrame, number: Column, bit: int) -> DataFrame:
     return (
         rows.withColumn("_number", number)

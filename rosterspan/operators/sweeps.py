@@ -76,15 +76,16 @@ def sweep_at(
     keys: Sequence[str],
     at: str,
     probes: Mapping[str, Mapping[str, Running]],
+    slice_width: timedelta | int = times.WEEK,
 ) -> DataFrame:
     """Add to ``rows`` running measures of ``events``, read at instants of the rows' own.
 
-    ``probes`` maps a timestamp column of ``rows`` to the measures wanted at that instant. This is an
+    ``probes`` maps a column of ``rows`` to the measures wanted at that value of ``at``. This is an
     as-of join that also counts and sums: it never pairs a row with an event. Reads ``rows`` twice.
     """
     stops = rows.select(*keys, F.explode(F.array(*probes)).alias(at))
     measures = {name: measure for wanted in probes.values() for name, measure in wanted.items()}
-    swept = sweep(events.unionByName(stops, allowMissingColumns=True), keys, at, measures)
+    swept = sweep(events.unionByName(stops, allowMissingColumns=True), keys, at, measures, slice_width)
     if len(probes) > 1:
         swept = stage(swept, "sweep")
     for probe, wanted in probes.items():

@@ -4,9 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from rosterspan.operators.containment import enclosing
+from rosterspan.operators.containment import enclosing, enclosing_ahead
 from rosterspan.operators.periods import UTC
-from tests.builders import PERIODS, frame, random_periods, timed
+from tests.builders import PERIODS, bag, frame, random_periods, timed
 
 
 def test_each_inner_period_gets_the_count_and_the_best_of_those_around_it(spark):
@@ -24,3 +24,21 @@ def test_each_inner_period_gets_the_count_and_the_best_of_those_around_it(spark)
     found = enclosing(frame(spark, timed(inner), PERIODS), outers, ["key"], UTC, F.col("rank"), top=3).collect()
     assert sorted(map(tuple, found), key=str) == sorted(timed(expected), key=str)
     assert max(row.enclosing for row in found) > 3
+
+
+def test_owners_ahead_are_counted_once_as_in_a_comparison_of_all_pairs(spark):
+    schema = f"{PERIODS}, rank int, owner string"
+    # Ranks repeat between owners, go below zero and span several slices of the sweep.
+    inner, outer = (
+        [(*row, (number % 23 // 2 - 3) * 40_000, f"owner {number % 23}") for number, row in enumerate(timed(rows))]
+        for rows in (random_periods(1), [row for seed in range(1, 9) for row in random_periods(seed)])
+    )
+    expected = set()
+    for key, begin, end, rank, _ in inner:
+        around = {row[3:] for row in outer if row[0] == key and row[1] <= begin and row[2] >= end}
+        ahead = sorted(who for who in around if who[0] < rank)
+        if key is not None:
+            expected.add((key, begin, end, rank, len(ahead), ahead[0][1] if ahead else None))
+    assert max(row[4] for row in expected) > 5
+    found = enclosing_ahead(frame(spark, inner, schema), frame(spark, outer, schema), ["key"], UTC, "rank", "owner")
+    assert bag(found) == bag(expected)
