@@ -11,11 +11,11 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import SparkSession
 
 from rosterspan.catalog import QUERIES, STREAM_JOBS
-from rosterspan.plans.availability.runs import Run, date_range
+from rosterspan.plans.availability.runs import Run, Runs, date_range
 from rosterspan.plans.documents import corpus, profiles
 from rosterspan.plans.maintenance.incremental import CurrentStatuses
 from rosterspan.plans.publishing.extracts import quotas_with_seniority
-from rosterspan.plans.publishing.jobs import backfill, run_daily
+from rosterspan.plans.publishing.jobs import backfill, load_runs, run_daily
 from rosterspan.plans.publishing.products import Outlet
 from rosterspan.rules import DEFAULT_RULES, load_rules
 from rosterspan.session import build_session
@@ -37,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _daily(options: argparse.Namespace) -> None:
     """Work out tomorrow's availability, preferences and slots, and publish them."""
-    outlet = Outlet(options.output, options.dated_feeds, dict(options.label), options.history_database)
+    labels = {"labels": dict(options.label), "plain_labels": options.plain_labels}
+    outlet = replace(_outlet(options), dated_feeds=options.dated_feeds, **labels)
     started = datetime.now(UTC).replace(tzinfo=None, microsecond=0) if options.stamp_now else None
     run_daily(_tables(options), replace(_run(options), started=started), outlet, options.rules, options.feeds_only)
 
@@ -45,8 +46,13 @@ def _daily(options: argparse.Namespace) -> None:
 def _backfill(options: argparse.Namespace) -> None:
     """Rebuild the history tables for past run dates."""
     dates = [day for days in options.dates for day in days]
-    outlet = Outlet(options.output, history_database=options.history_database)
-    backfill(_tables(options), dates, outlet, options.rules, options.dates_per_plan, options.name)
+    backfill(_tables(options), dates, _outlet(options), options.rules, options.dates_per_plan, options.name)
+
+
+def _correct(options: argparse.Namespace) -> None:
+    """Replace a run date's history by the results of a later snapshot, which has seen the late data."""
+    runs = Runs([replace(_run(options), as_of=options.as_of)])
+    load_runs(_tables(options), runs, _outlet(options), options.rules, options.withdraw)
 
 
 def _upsert(options: argparse.Namespace) -> None:
@@ -114,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     writes.add_argument("--output", required=True, help="folder for what the job stores")
     dated.add_argument("--run-date", type=date.fromisoformat, help="default: today in the snapshot's time zone")
     keeps.add_argument("--history-database", type=Database.from_file, help="load history there and not into Parquet")
+    keeps.add_argument("--history-table", help="a result's table there; default: <result>_history", **assignments)
 
     def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
@@ -124,7 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     daily = add("daily", _daily, reads, writes, dated, keeps)
     daily.add_argument("--feeds-only", action="store_true", help="write no history tables and no reports")
     daily.add_argument("--dated-feeds", action="store_true", help="put the feeds under the target day")
-    daily.add_argument("--label", help="a column's heading in the reports", **assignments)
+    daily.add_argument("--label", help="the heading of COLUMN in all reports, or of RESULT.COLUMN", **assignments)
+    daily.add_argument("--plain-labels", action="store_true", help="head the other columns with their own names")
     daily.add_argument("--stamp-now", action="store_true", help="show the time of this run as the last update")
 
     past = add("backfill", _backfill, reads, writes, keeps)
@@ -132,6 +140,10 @@ def _parser() -> argparse.ArgumentParser:
     past.add_argument("--dates-per-plan", type=int, default=7, help="dates that share one scan of the sources")
     past.add_argument("--name", help="a restart under the same name skips the dates that are done")
 
+    correct = add("correct", _correct, reads, writes, dated, keeps)
+    correct.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="in UTC, like 2024-01-15T23:00")
+    correct.add_argument("--withdraw", type=_dates, default=[], help="a run date or range to empty in the same load")
+
     add("upsert", _upsert, reads, writes)
     add("extract-quotas", _extract_quotas, reads, writes, dated)
 
@@ -167,6 +179,10 @@ def _tables(options: argparse.Namespace) -> Tables:
     return Tables(_session(options), options.database or options.source, elsewhere)
 
 
+def _outlet(options: argparse.Namespace) -> Outlet:
+    return Outlet(options.output, history_database=options.history_database, history_tables=dict(options.history_table))
+
+
 def _table_source(text: str) -> str | DatabaseTable:
     settings, _, table = text.partition("#")
     return DatabaseTable(Database.from_file(settings), table or None) if settings.endswith(".toml") else text

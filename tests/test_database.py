@@ -14,7 +14,7 @@ from rosterspan.plans.availability.plan import AvailabilityPlan
 from rosterspan.plans.availability.runs import Run, Runs
 from rosterspan.plans.publishing.extracts import QUOTA_TABLES, quotas_with_seniority
 from rosterspan.plans.publishing.jobs import run_daily
-from rosterspan.plans.publishing.products import PRODUCTS, Outlet
+from rosterspan.plans.publishing.products import PRODUCTS, SLOTS, Outlet
 from rosterspan.sinks.history import read_history, replace_dates_in_database
 from rosterspan.sources import tables as sources
 from rosterspan.sources.database import Database, DatabaseTable
@@ -131,3 +131,24 @@ def test_a_load_replaces_its_dates_once_or_not_at_all(spark, database):
     with pytest.raises(Py4JJavaError, match="misnamed"):
         replace_dates_in_database(rows([(monday, "x")]).toDF("run_date", "misnamed"), database, "history", [monday])
     assert bag(database.read(spark, "history")) == bag([(monday, "kept"), (tuesday, None), (tuesday, None)])
+
+
+def test_a_correction_replaces_one_date_of_the_named_tables_and_withdraws_another(spark, database, tmp_path):
+    # The user names are made up, and odd on purpose.
+    roster, names = Roster(), ["", " padded ", "Zoë 李 🛫", "x" * 40_000, None]
+    for slot_id, name in enumerate(names):
+        roster.slot(slot_id, 20, 26, posted_by=name, updated_utc=at(0).replace(microsecond=120))
+    roster.reserve_pilot("late")
+    roster.rows["activity_status"][1]["valid_from"] = at(2)
+    tables, before, after = roster.write(spark, tmp_path), date(2024, 1, 14), date(2024, 1, 16)
+    outlet = Outlet(f"{tmp_path}/out", history_database=database, history_tables={"slots": "open_time"})
+    slots = AvailabilityPlan(tables, Runs.on(before, RUN_DATE, after)).slots
+    outlet.load_history(SLOTS, slots, [before, RUN_DATE, after])
+
+    (tmp_path / "database.toml").write_text(f'url = "{database.url}"')
+    main(
+        f"correct --source {tmp_path} --output {outlet.location} --history-database {tmp_path}/database.toml "
+        f"--history-table slots=open_time --run-date {RUN_DATE} --as-of {RUN_DATE}T23:00 --withdraw {after}".split()
+    )
+    assert bag(database.read(spark, "open_time")) == bag(slots.where(slots.run_date < after))
+    assert bag(database.read(spark, "availability_history").select("person_id", "data_as_of")) == bag([("late", at(7))])
