@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from rosterspan.plans.audits import queries as audits
 from rosterspan.plans.availability import queries as availability
 from rosterspan.plans.documents import queries as documents
 from rosterspan.plans.flights import queries as flights
@@ -21,7 +22,7 @@ from rosterspan.streaming.statuses import ChangeRates, LiveAvailability, Standby
 # Every public function of a ``queries`` module is a query that takes a session and a data folder.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (availability, publishing, staffing, timelines, maintenance, flights, models, documents)
+    for module in (availability, publishing, staffing, audits, timelines, maintenance, flights, models, documents)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -67,10 +67,8 @@ def usable_windows(windows: DataFrame, person: DataFrame, rules: Rules) -> DataF
     return windows.where(begins_on_target_day(rules) & is_long_enough(rules)).join(people, "person_id")
 
 
-def availability_list(
-    flagged: DataFrame, tally: DataFrame, calendar: BidCalendar, runs: Runs, rules: Rules
-) -> DataFrame:
-    """Pick each pilot's window from the flagged usable ones and show it in local time.
+def chosen_windows(flagged: DataFrame, calendar: BidCalendar, runs: Runs, rules: Rules) -> DataFrame:
+    """Pick each pilot's window from the flagged usable ones, with its ``zone`` and the target day's ``bid_period``.
 
     The window must both end first and have the best flag. A pilot whose first window breaks the rest
     rule while a later one does not is therefore not listed. Usable windows are long and begin on the
@@ -80,14 +78,21 @@ def availability_list(
     is_chosen = (F.col("end_utc") == F.min("end_utc").over(of_person)) & (
         F.col("violation_30_168") == F.min("violation_30_168").over(of_person)
     )
-    target_day = F.date_add("run_date", 1)
-    local_end = times.to_local("end_utc", "zone")
     bid_periods = runs.value(lambda run: F.lit(calendar.names(run.target_day)).cast("array<string>"))
     return (
         flagged.withColumn("is_chosen", is_chosen)
         .where("is_chosen")
-        .join(tally, list(PERSON), "left")
+        .drop("is_chosen")
         .withColumns({"bid_period": F.explode(bid_periods), "zone": zone_of("base", rules)})
+    )
+
+
+def availability_list(chosen: DataFrame, tally: DataFrame, runs: Runs, rules: Rules) -> DataFrame:
+    """The chosen windows in local time, with each pilot's standbys so far."""
+    target_day = F.date_add("run_date", 1)
+    local_end = times.to_local("end_utc", "zone")
+    return (
+        chosen.join(tally, list(PERSON), "left")
         .withColumns(
             {
                 "data_as_of": runs.as_of(),

@@ -112,10 +112,16 @@ class AvailabilityPlan:
     @cached_property
     def availability(self) -> DataFrame:
         """The pilots who can take standby on the target day."""
-        self.tables.open(*_SCHEDULE_SOURCES, "person")
-        candidates = self.on_reserve(days=1)
+        candidates = self._candidates
         return checkpoint(candidates.list_available(candidates.activities, candidates.schedule, candidates.windows))
 
+    @cached_property
+    def listed_windows(self) -> DataFrame:
+        """The windows behind the availability list, with their exact bounds in UTC."""
+        candidates = self._candidates
+        chosen, _ = candidates._choose(candidates.activities, candidates.schedule, candidates.windows)
+        return chosen
+
     @cached_property
     def quota(self) -> DataFrame:
         """The availability list with seniority numbers and remaining quota."""
@@ -141,17 +147,27 @@ class AvailabilityPlan:
         )
 
     def list_available(self, activities: DataFrame, entries: DataFrame, windows: DataFrame) -> DataFrame:
-        """The availability list for the given activities, the schedule made from them and its windows.
+        """The availability list for the given activities, the schedule made from them and its windows."""
+        chosen, entries = self._choose(activities, entries, windows)
+        tally = schedule.tally_standbys(entries, self.calendar, self.runs, self.rules)
+        return listing.availability_list(chosen, tally, self.runs, self.rules)
 
-        Rest is the most expensive stage, so it is only worked out for people with a usable window.
+    @cached_property
+    def _candidates(self) -> "AvailabilityPlan":
+        self.tables.open(*_SCHEDULE_SOURCES, "person")
+        return self.on_reserve(days=1)
+
+    def _choose(self, activities: DataFrame, entries: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The windows to list, and the entries of the people who have a usable one.
+
+        Rest is the most expensive stage, so it is only worked out for those people.
         """
         usable = checkpoint(listing.usable_windows(windows, self.tables["person"], self.rules))
         people = broadcast_if_small(usable.select(*PERSON))
         activities, entries = (join_groups(rows, people, PERSON, "left_semi") for rows in (activities, entries))
         rests = rest.known_in_advance(rest.pieces(activities, entries), self.rules)
         flagged = rest.flag_violations(usable, rest.valid_spans(rests))
-        tally = schedule.tally_standbys(entries, self.calendar, self.runs, self.rules)
-        return listing.availability_list(flagged, tally, self.calendar, self.runs, self.rules)
+        return listing.chosen_windows(flagged, self.calendar, self.runs, self.rules), entries
 
     def _variant(self, tables: Tables, people: DataFrame | None) -> "AvailabilityPlan":
         plan = AvailabilityPlan(tables, self.runs, self.rules, people)

@@ -26,20 +26,20 @@ def validity_spans(statuses: DataFrame, rules: Rules) -> DataFrame:
     return merge(rests.where(VALID.is_proper()), ["person_id"], VALID, totals={"rests": F.sum})
 
 
-def audit_rest_rule(duties: DataFrame, bookings: DataFrame, rules: Rules) -> DataFrame:
-    """For each duty, the longest free stretch in the lookback before it, and whether that is too short.
+def audit_rest_rule(starts: DataFrame, bookings: DataFrame, rules: Rules) -> DataFrame:
+    """Add the longest free stretch in the lookback before ``begin_utc``, and whether that is too short.
 
-    ``bookings`` must include the duties.
+    ``starts`` are distinct rows for duties or other work, which ``bookings`` must include.
     """
     # All time before a person's first block is free; one lookback of it is as much as can count.
     endless_pause = F.col(_BLOCK.begin) - times.interval(rules.rest_lookback)
     busy = _blocks(bookings.where("rest = 0")).withColumn(_PAUSE.begin, F.coalesce(_PAUSE.begin, endless_pause))
-    # With their pauses the blocks tile the timeline, so every duty meets at least its own.
+    # With their pauses the blocks tile the timeline, so every start meets at least its own.
     tile = Period(_PAUSE.begin, _BLOCK.end)
     free_seconds = F.greatest(times.seconds_between(*_PAUSE.common(_LOOKBACK)), F.lit(0))
     return (
-        overlap_join(_looking_back(duties, "begin_utc", rules), busy, ["person_id"], _LOOKBACK, tile)
-        .groupBy(*PERSON_DUTY, "begin_utc")
+        overlap_join(_looking_back(starts, "begin_utc", rules), busy, ["person_id"], _LOOKBACK, tile)
+        .groupBy(*starts.columns)
         .agg(F.max(free_seconds).alias("longest_rest_seconds"))
         .withColumn("violation_30_168", flag(F.col("longest_rest_seconds") < rules.required_rest // times.SECOND))
     )

@@ -134,7 +134,8 @@ def rest_validity_spans(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
 def rest_rule_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every worked duty checked against the rest rule."""
     duties = _stored_duties(spark, data_dir)
-    return fatigue.audit_rest_rule(duties, history.bookings(status_periods(spark, data_dir, rules), duties), rules)
+    bookings = history.bookings(status_periods(spark, data_dir, rules), duties)
+    return fatigue.audit_rest_rule(duties.drop("end_utc"), bookings, rules)
 
 
 def rolling_duty_time(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
