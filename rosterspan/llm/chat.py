@@ -15,6 +15,8 @@ from rosterspan.storage import checkpoint_lookup
 START, END, SEPARATOR, ROLE_LINE_BREAK = "<|im_start|>", "<|im_end|>\n", "<|im_sep|>", "<|newline|>"
 TURNS_PER_SEGMENT = 1024
 
+_CROWDED_PARTS = 2
+
 
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_segment: int = TURNS_PER_SEGMENT
@@ -46,6 +48,13 @@ def format_conversations(
     )
 
 
+def long_conversations(turns: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) -> DataFrame:
+    """The ``conv_id`` of each conversation that may get several segments; every other gets one. Reads no texts."""
+    run, n_turns = _run_of_turn(turns_per_segment), F.count("*")
+    is_long = (F.min(run) < F.max(run)) | (F.count(run) < n_turns) | (n_turns > _CROWDED_PARTS * turns_per_segment)
+    return turns.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long").select("conv_id")
+
+
 def read_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of every turn that went into a formatted text, with merged turns apart again."""
 
@@ -73,15 +82,20 @@ def unescape(text: Column) -> Column:
     return _replace(text, "<\\", "<")
 
 
+def _run_of_turn(length: int) -> Column:
+    turn = F.col("turn").cast("long")
+    return turn - F.pmod(turn, F.lit(length))
+
+
 def _in_segments(turns: DataFrame, length: int) -> DataFrame:
     def segment(first_turn: Column, part: Column) -> Column:
         return F.struct(F.isnull("turn").alias("unnumbered"), first_turn.alias("first_turn"), part.alias("part"))
 
     turn, run = F.col("turn").cast("long"), ["conv_id", "run"]
     rows = turns.select("conv_id", turn, whole_text("role").alias("role"), whole_text().alias("text"))
-    rows = rows.withColumn("run", turn - F.pmod(turn, F.lit(length)))
+    rows = rows.withColumn("run", _run_of_turn(length))
     sizes = rows.groupBy(*run).agg(F.ceil(F.count("*") / length).alias("n_parts"))
-    crowded = checkpoint_lookup(sizes.where("n_parts > 2"))
+    crowded = checkpoint_lookup(sizes.where(F.col("n_parts") > _CROWDED_PARTS))
     usual = join_groups(rows, crowded, run, "left_anti").withColumn("segment", segment(F.col("run"), F.lit(0)))
     # Identical rows are counted and then numbered, in two steps that keep the arrays short, so that a hash parts them.
     spread = (

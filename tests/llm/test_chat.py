@@ -1,11 +1,11 @@
 """All turns here are made up for the tests."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from rosterspan.llm.chat import format_conversations, masked_texts, read_turns
+from rosterspan.llm.chat import format_conversations, long_conversations, masked_texts, read_turns
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -72,5 +72,13 @@ def test_a_flood_of_tied_and_identical_turns_is_spread_over_segments(spark):
     assert max(len(result.turns) for result in flooded) <= 20
 
 
+def test_the_long_conversations_are_those_of_several_segments(spark):
+    numbers = {1: range(10), 2: [9, 10], 3: [0, None], 4: [3] * 20, 5: [3] * 21, None: [-1, 0]}
+    rows = [(conv_id, turn, "user", "hello") for conv_id, turns in numbers.items() for turn in turns]
+    n_segments = Counter(result.conv_id for result in formatted(spark, rows, turns_per_segment=10))
+    found = {row.conv_id for row in long_conversations(spark.createDataFrame(rows, SCHEMA), 10).collect()}
+    assert found == {conv_id for conv_id, count in n_segments.items() if count > 1} == {2, 3, 5, None}
+
+
 def test_no_turns_give_no_conversations(spark):
     assert formatted(spark, []) == []
