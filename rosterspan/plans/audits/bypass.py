@@ -45,7 +45,8 @@ def audit_awards(
     awards = standby_slot.where(F.isnotnull("person_id") & LOCAL.is_proper() & is_live_slot()).select(
         "slot_id", "person_id", "category", *LOCAL, times.midnight(times.date_of("begin_local")).alias("day")
     )
-    unmet = join_groups(_wishes_per_day(standby_request, homes, awards), awards, ["person_id", "day"], "left_anti")
+    served = awards.select("person_id", "day").distinct()
+    unmet = join_groups(_wishes_per_day(standby_request, homes, awards), served, served.columns, "left_anti")
     claims = stage(with_seniority(_while_free(unmet, unused_reserve, homes, rules), "inner"), "claims")
     awards = stage(with_seniority(awards, "left"), "awards")
     found = enclosing_ahead(awards, claims, _POOL, LOCAL, rank="seniority", owner="person_id")

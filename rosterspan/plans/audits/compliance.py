@@ -26,7 +26,8 @@ def audit_standbys(statuses: DataFrame, duties: DataFrame, monthly_quota: DataFr
     activities = stage(merge(statuses, [*_QUOTA_KEY, "code", "rest"], totals={"created_utc": F.min}), "activities")
     standbys = activities.where(F.col("code") == rules.standby_code).select(*_QUOTA_KEY, *UTC, "created_utc")
     # Most people never stand by, and their schedules need no sweep.
-    activities, duties = (join_groups(rows, standbys, ["person_id"], "left_semi") for rows in (activities, duties))
+    people = standbys.select("person_id").distinct()
+    activities, duties = (join_groups(rows, people, ["person_id"], "left_semi") for rows in (activities, duties))
     trips = duties.groupBy("person_id", "trip_id").agg(F.min(UTC.begin).alias(UTC.begin), F.max(UTC.end).alias(UTC.end))
     buffered = history.bookings(activities.where(F.col("code") != rules.reserve_code), trips)
 
