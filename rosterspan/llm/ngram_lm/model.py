@@ -17,27 +17,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterspan.llm.batches import Ragged, add_up, deal, parcels, run_bounds, slices, unpacked
+from rosterspan.llm.batches import Ragged, deal, parcels, run_bounds, slices, unpacked
 from rosterspan.llm.cluster import Batches, bucket_count, map_batches, map_groups, release_shuffles
 from rosterspan.llm.expressions import whole_text
 from rosterspan.llm.ngram_lm.shards import Layout, open_shard, pack, pack_trigrams, unpack, unpack_trigrams, write_shard
-from rosterspan.llm.ngram_lm.trie import ID_MASK, build_trie
-from rosterspan.llm.ngram_lm.vocabulary import (
-    MAX_WORDS,
-    PSEUDO_COUNT,
-    RARE,
-    choose_vocabulary,
-    count_words,
-    trigrams_of,
-)
+from rosterspan.llm.ngram_lm.trie import build_trie
+from rosterspan.llm.ngram_lm.trigrams import Lexicon, merge
+from rosterspan.llm.ngram_lm.vocabulary import MAX_WORDS, PSEUDO_COUNT, RARE, choose_vocabulary, count_words
 from rosterspan.operators.groups import join_groups
-from rosterspan.storage import list_names, qualified, read_bytes, scratch_folder, stage, write_bytes
+from rosterspan.storage import list_names, qualified, read_bytes, scratch_folder, scratch_scope, stage, write_bytes
 
 TOKENS_PER_SHARD = 1_500_000
 
 _BLOCK_BYTES = 8 << 20
 _GAIN = np.dtype([("row", np.int64), ("gain", np.float32)])
-_TRIGRAMS = "shard int, contexts binary, words binary, counts binary"
+_TRIGRAMS = "shard int, contexts binary, words binary, counts binary, rare binary"
 
 
 @dataclass(frozen=True)
@@ -62,6 +56,7 @@ def train(
 
     The model is stored in the new folder ``location``, or in scratch space until the application ends. A repeated row
     counts each time, and a null or empty text is a lone end token. After no rows at all, every text scores 0.
+    ``max_words`` bounds the table of words that every task holds, and not the vocabulary of the model.
     """
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     folder = qualified(spark, location) if location else scratch_folder(spark, "trigram-model")
@@ -70,14 +65,8 @@ def train(
     count_words(texts).write.parquet(f"{folder}/word_counts")
     settings = {"n_texts": texts.count(), "max_words": max_words, "tokens_per_shard": tokens_per_shard}
     model = _open(spark, folder, **settings)
-    vocabulary, n_shards = model.vocabulary, Layout(model.vocabulary.value.counts, tokens_per_shard).n_shards
-
-    counted = map_batches(texts, _count_trigrams, _TRIGRAMS, vocabulary=vocabulary, tokens_per_shard=tokens_per_shard)
-    # Shards without trigrams get a file too, so that a lost file is an error and not a silently worse score.
-    every_shard = spark.range(n_shards).select(F.col("id").cast("int").alias("shard"))
-    by_shard = counted.unionByName(every_shard, allowMissingColumns=True).repartitionById(n_shards, "shard")
-    built = map_groups(by_shard, "shard", _build_shard, "n_trigrams long", vocabulary=vocabulary, folder=folder)
-    built.write.format("noop").mode("append").save()
+    with scratch_scope(spark):
+        _write_shards(texts, model)
     write_bytes(spark, f"{folder}/settings.json", json.dumps(settings).encode())
     return model
 
@@ -121,6 +110,25 @@ def _open(spark: SparkSession, folder: str, n_texts: int, max_words: int, tokens
     return TrigramModel(folder, word_counts, vocabulary, tokens_per_shard)
 
 
+def _write_shards(texts: DataFrame, model: TrigramModel) -> None:
+    """Count each shard's trigrams, bring it what it needs to know of the whole corpus, and write its trie."""
+    spark, vocabulary = texts.sparkSession, model.vocabulary
+    settings = {"vocabulary": vocabulary, "tokens_per_shard": model.tokens_per_shard}
+    n_shards = Layout(vocabulary.value.counts, model.tokens_per_shard).n_shards
+    counted = map_batches(texts, _count_trigrams, _TRIGRAMS, **settings).repartitionById(n_shards, "shard")
+    schema = f"{_TRIGRAMS}, rare_followers array<long>"
+    merged = stage(map_groups(counted, "shard", _merge_shard, schema, vocabulary=vocabulary), "trigram-counts")
+    release_shuffles(spark)
+
+    rare = merged.select("shard", F.explode("rare_followers").alias("word"))
+    # Shards without trigrams get a file too, so that a lost file is an error and not a silently worse score.
+    every_shard = spark.range(n_shards).select(F.col("id").cast("int").alias("shard"))
+    parts = [merged.drop("rare_followers"), join_groups(rare, model.word_counts, ["word"]), every_shard]
+    by_shard = _union(parts).repartitionById(n_shards, "shard")
+    built = map_groups(by_shard, "shard", _build_shard, "n_trigrams long", vocabulary=vocabulary, folder=model.folder)
+    built.write.format("noop").mode("append").save()
+
+
 def _context_gains(texts: DataFrame, model: TrigramModel, n_buckets: int) -> DataFrame:
     """Per row, by how much context raises the log10 probability above that of the words alone."""
     vocabulary = model.vocabulary
@@ -138,16 +146,20 @@ def _context_gains(texts: DataFrame, model: TrigramModel, n_buckets: int) -> Dat
     return map_groups(answers, "bucket", _add_answers, "row long, gain double")
 
 
-def _add_parts(parts: Sequence[DataFrame]) -> DataFrame:
-    """Sum partial results by row. Identical rows share their hash, and each of them has added the same."""
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
     combined = parts[0]
     for part in parts[1:]:
         combined = combined.unionByName(part, allowMissingColumns=True)
+    return combined
+
+
+def _add_parts(parts: Sequence[DataFrame]) -> DataFrame:
+    """Sum partial results by row. Identical rows share their hash, and each of them has added the same."""
 
     def per_copy(name: str) -> Column:
         return F.sum(name) / F.sum("n_copies")
 
-    return combined.groupBy("row").agg(
+    return _union(parts).groupBy("row").agg(
         *(per_copy(name).cast("long").alias(name) for name in ("n_tokens", "n_known")),
         *(per_copy(name).alias(name) for name in ("log_count", "gain")),
     )
@@ -156,27 +168,44 @@ def _add_parts(parts: Sequence[DataFrame]) -> DataFrame:
 def _count_trigrams(batches: Batches, vocabulary: Broadcast, tokens_per_shard: int) -> Batches:
     layout = Layout(vocabulary.value.counts, tokens_per_shard)
     for batch in slices(batches, _BLOCK_BYTES):
-        tokens, _ = vocabulary.value.tokenize(batch["text"])
-        keys, counts = np.unique(trigrams_of(tokens.values), return_counts=True)
-        dealt = deal(layout.shards_of(keys))
+        trigrams, counts = vocabulary.value.trigrams(batch["text"])[0].added_up()
+        first, middle, _ = trigrams.ids
+        dealt = deal(layout.shards_of(middle, first, trigrams.lexicon))
         yield pa.RecordBatch.from_pylist(
-            [{"shard": np.int32(shard), **pack_trigrams(keys[members], counts[members])} for shard, members in dealt]
+            [{"shard": np.int32(shard), **pack_trigrams(trigrams.take(at), counts[at])} for shard, at in dealt]
         )
 
 
-def _build_shard(batches: Batches, vocabulary: Broadcast, folder: str) -> Batches:
-    """Merge a shard's counts as they arrive, so that memory follows its distinct trigrams, and write its trie."""
-    parts, n_unmerged = [], 0
+def _merge_shard(batches: Batches, vocabulary: Broadcast) -> Batches:
+    """Merge a shard's counts as they arrive, so that memory follows its distinct trigrams."""
+    parts, n_unmerged, n_shared = [], 0, len(vocabulary.value.counts)
     for row in _rows(batches):
-        if row["counts"] is not None:
-            parts.append(unpack_trigrams(row))
-            n_unmerged += len(parts[-1][0])
+        parts.append(unpack_trigrams(row, n_shared))
+        n_unmerged += len(parts[-1][1])
         if n_unmerged > 2 * TOKENS_PER_SHARD:
-            parts, n_unmerged = [_merge(parts)], 0
-    keys, counts = _merge(parts) if parts else ([], [])
+            parts, n_unmerged = [merge(parts, n_shared)], 0
+    trigrams, counts = merge(parts, n_shared)
     parts.clear()
-    write_shard(folder, row["shard"], build_trie(keys, counts, vocabulary.value.unigram()) if len(keys) else None)
-    yield pa.record_batch({"n_trigrams": [len(keys)]})
+    (_, _, last), lexicon = trigrams
+    lists = {"rare_followers": lexicon.rare[np.flatnonzero(np.bincount(last)[n_shared:])]}
+    merged = pa.RecordBatch.from_pylist([{"shard": np.int32(row["shard"]), **pack_trigrams(trigrams, counts)}])
+    for name, cells in lists.items():
+        merged = merged.append_column(name, pa.ListArray.from_arrays([0, len(cells)], cells))
+    yield merged
+
+
+def _build_shard(batches: Batches, vocabulary: Broadcast, folder: str) -> Batches:
+    """Write a shard's trie from the row of its trigrams, and rows with the count ``n`` of each rare ``word``."""
+    rows, n_shared = pa.Table.from_batches(batches), len(vocabulary.value.counts)
+    shard, packed = rows["shard"][0].as_py(), rows.filter(rows["counts"].is_valid()).to_pylist()
+    trigrams, counts = unpack_trigrams(packed[0], n_shared) if packed else merge([], n_shared)
+    words, n = (column.to_numpy() for column in rows.select(["word", "n"]).drop_null().columns)
+    lexicon = trigrams.lexicon
+    rare_counts = np.zeros(len(lexicon.rare), np.int64)
+    rare_counts[lexicon.ids_of(words) - n_shared] = n
+    unigram = vocabulary.value.unigram(rare_counts)
+    write_shard(folder, shard, build_trie(trigrams.ids, counts, unigram, lexicon.rare, rare_counts) if packed else None)
+    yield pa.record_batch({"n_trigrams": [len(counts)]})
 
 
 def _sum_frequent_words(batches: Batches, vocabulary: Broadcast) -> Batches:
@@ -197,16 +226,15 @@ def _request_trigrams(batches: Batches, vocabulary: Broadcast, tokens_per_shard:
     """Per block of texts and shard, the distinct trigrams, and for each occurrence which of the ``rows`` asks."""
     layout = Layout(vocabulary.value.counts, tokens_per_shard)
     for batch in slices(batches, _BLOCK_BYTES):
-        tokens, _ = vocabulary.value.tokenize(batch["text"])
-        keys, row_of, hashes, requests = trigrams_of(tokens.values), tokens.rows, batch["row"].to_numpy(), []
-        for shard, members in deal(layout.shards_of(keys)):
-            by_row = Ragged(keys[members], run_bounds(row_of[members]))
-            order = np.argsort(by_row.values)
-            bounds = run_bounds(by_row.values[order])
+        trigrams, row_of = vocabulary.value.trigrams(batch["text"])
+        hashes, requests = batch["row"].to_numpy(), []
+        for shard, members in deal(layout.shards_of(trigrams.ids[1], trigrams.ids[0], trigrams.lexicon)):
+            asked, by_row = trigrams.take(members), Ragged(members, run_bounds(row_of[members]))
+            order, bounds = asked.runs()
             requests.append(
                 {
                     "shard": np.int32(shard),
-                    **pack_trigrams(by_row.values[order[bounds[:-1]]], np.diff(bounds)),
+                    **pack_trigrams(asked.take(order[bounds[:-1]]), np.diff(bounds)),
                     "askers": pack(by_row.rows[order]),
                     "rows": hashes[row_of[members[by_row.offsets[:-1]]]].tobytes(),
                 }
@@ -215,15 +243,18 @@ def _request_trigrams(batches: Batches, vocabulary: Broadcast, tokens_per_shard:
 
 
 def _answer_requests(batches: Batches, vocabulary: Broadcast, folder: str, n_buckets: int) -> Batches:
-    unigram = vocabulary.value.unigram()
+    n_shared = len(vocabulary.value.counts)
     for batch in batches:
         rows, sums = [], []
         for shard, requests in groupby(_rows([batch]), itemgetter("shard")):
             trie = open_shard(folder, shard)
+            unigram = vocabulary.value.unigram(trie.rare_counts) if trie else None
             for request in requests:
-                keys, counts = unpack_trigrams(request)
-                alone = np.log10(unigram[keys & ID_MASK])
-                gains = (trie.log_probabilities(keys, unigram) if trie else alone) - alone
+                asked, counts = unpack_trigrams(request, n_shared)
+                gains = np.zeros(len(counts))
+                if trie:
+                    ids = asked.ids_in(Lexicon(n_shared, trie.rare))
+                    gains = trie.log_probabilities(ids, unigram) - np.log10(unigram[ids[2]])
                 sums.append(np.bincount(unpack(request["askers"]), np.repeat(gains, counts)))
                 rows.append(np.frombuffer(request["rows"], np.int64))
         yield parcels(np.rec.fromarrays(_per_row(np.concatenate(rows), np.concatenate(sums)), _GAIN), "row", n_buckets)
@@ -239,9 +270,5 @@ def _per_row(rows: np.ndarray, gains: np.ndarray) -> list[np.ndarray]:
     return [distinct, np.bincount(numbers, gains)]
 
 
-def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    return add_up(*(np.concatenate(column) for column in zip(*parts)))
-
-
 def _rows(batches: Batches) -> Iterator[dict]:
     return (row.as_py() for batch in batches for row in batch.to_struct_array())

@@ -8,7 +8,9 @@ import pyarrow.fs
 import zstandard
 
 from rosterspan.llm.batches import running_total
-from rosterspan.llm.ngram_lm.trie import ID_BITS, ID_MASK, Trie
+from rosterspan.llm.ngram_lm.trie import Trie
+from rosterspan.llm.ngram_lm.trigrams import Lexicon, Trigrams
+from rosterspan.llm.ngram_lm.vocabulary import RARE
 from rosterspan.storage import arrow_location
 
 _GOLDEN_RATIO = 0.6180339887498949
@@ -19,18 +21,21 @@ class Layout:
 
     A trigram goes where its middle word lies. If that word spans several shards, as the most frequent ones do, the
     first word picks among them. Each shard smooths with the bigrams that it holds, so all probabilities still sum to
-    one, and a shard's size does not depend on how frequent any word is.
+    one, and a shard's size does not depend on how frequent any word is. Rare words share one stretch of the line, in
+    which each lies where its hash says.
     """
 
     def __init__(self, counts: np.ndarray, tokens_per_shard: int):
         self._counts, self._starts, self._tokens_per_shard = counts, running_total(counts), tokens_per_shard
         self.n_shards = int(self._starts[-1]) // tokens_per_shard + 1
 
-    def shards_of(self, keys: np.ndarray) -> np.ndarray:
-        middle, first = keys >> 2 * ID_BITS, keys >> ID_BITS & ID_MASK
-        spread = first * _GOLDEN_RATIO
-        within = ((spread - np.floor(spread)) * self._counts[middle]).astype(np.int64)
-        return (self._starts[middle] + within) // self._tokens_per_shard
+    def shards_of(self, middle: np.ndarray, beside: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+        """The shard of each middle word, or the one of its shards that the word ``beside`` it picks."""
+        is_rare = middle >= lexicon.n_shared
+        stretch = np.where(is_rare, RARE, middle)
+        spread = (lexicon.names_of(np.where(is_rare, middle, beside)) & 0xFFFFFFF) * _GOLDEN_RATIO
+        within = ((spread - np.floor(spread)) * self._counts[stretch]).astype(np.int64)
+        return (self._starts[stretch] + within) // self._tokens_per_shard
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -47,14 +52,17 @@ def unpack(packed: bytes) -> np.ndarray:
     return sum(plane.astype(np.int64) << 8 * index for index, plane in enumerate(planes))
 
 
-def pack_trigrams(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    """Distinct, ascending keys with their counts, as the columns ``contexts``, ``words`` and ``counts``."""
-    steps = np.diff(keys >> ID_BITS, prepend=0)
-    return {"contexts": pack(steps), "words": pack(keys & ID_MASK), "counts": pack(counts)}
+def pack_trigrams(trigrams: Trigrams, counts: np.ndarray) -> dict[str, bytes]:
+    """Distinct, ordered trigrams with their counts, as the columns ``contexts``, ``words``, ``counts`` and ``rare``."""
+    (first, middle, last), lexicon = trigrams.trimmed()
+    steps = np.diff(middle.astype(np.int64) << lexicon.id_bits | first, prepend=0)
+    return {"contexts": pack(steps), "words": pack(last), "counts": pack(counts), "rare": lexicon.rare.tobytes()}
 
 
-def unpack_trigrams(row: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.cumsum(unpack(row["contexts"])) << ID_BITS | unpack(row["words"]), unpack(row["counts"])
+def unpack_trigrams(row: dict[str, bytes], n_shared: int) -> tuple[Trigrams, np.ndarray]:
+    lexicon, contexts = Lexicon(n_shared, np.frombuffer(row["rare"], np.int64)), np.cumsum(unpack(row["contexts"]))
+    ids = contexts & ((1 << lexicon.id_bits) - 1), contexts >> lexicon.id_bits, unpack(row["words"])
+    return Trigrams(np.stack(ids, dtype=np.int32), lexicon), unpack(row["counts"])
 
 
 def write_shard(folder: str, shard: int, levels: pa.RecordBatch | None) -> None:

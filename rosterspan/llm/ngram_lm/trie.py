@@ -14,16 +14,11 @@ import pyarrow as pa
 from rosterspan.llm.batches import Ragged, run_bounds, running_total
 from rosterspan.llm.ngram_lm.elias_fano import EliasFano, encode
 
-ID_BITS = 20
+ID_BITS = 31
 ID_MASK = (1 << ID_BITS) - 1
 QUANTISER_STEPS = 256
 
 
-def trigram_keys(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Three word ids in one integer that sorts as the trie does: by middle word, then first, then last."""
-    return middle << 2 * ID_BITS | first << ID_BITS | last
-
-
 class Level:
     """The children of each node of the level above, each with a label and a quantised number.
 
@@ -65,24 +60,31 @@ class Level:
 
 
 class Trie(NamedTuple):
-    """``middles`` and ``histories`` hold log10 back-off weights, ``followers`` and ``trigrams`` log10 probabilities."""
+    """``middles`` and ``histories`` hold log10 back-off weights, ``followers`` and ``trigrams`` log10 probabilities.
+
+    ``rare`` has the hashes of the words that the shard numbers itself, and ``rare_counts`` the corpus's counts of
+    those among them that are followers.
+    """
 
     middles: Level
     followers: Level
     histories: Level
     trigrams: Level
+    rare: np.ndarray
+    rare_counts: np.ndarray
 
     @classmethod
     def view(cls, stored: pa.RecordBatch) -> "Trie":
         """Read the result of ``build_trie`` in place."""
-        rows = stored.to_struct_array()
-        return cls(*(Level(**{name: memoryview(cell.as_buffer()) for name, cell in row.items()}) for row in rows))
-
-    def log_probabilities(self, keys: np.ndarray, unigram: np.ndarray) -> np.ndarray:
-        """The log10 probability of each trigram's last word. Ascending keys are looked up fastest."""
-        middle, last = keys >> 2 * ID_BITS, keys & ID_MASK
-        middles = self._descend(self.middles, np.zeros_like(keys), middle)
-        histories = self._descend(self.histories, middles, keys >> ID_BITS)
+        rows, rare, rare_counts = (column.values for column in stored.columns)
+        levels = (Level(**{name: memoryview(cell.as_buffer()) for name, cell in row.items()}) for row in rows)
+        return cls(*levels, rare.to_numpy(), rare_counts.to_numpy())
+
+    def log_probabilities(self, ids: np.ndarray, unigram: np.ndarray) -> np.ndarray:
+        """The log10 probability of each trigram's last word. Trigrams in the trie's order are looked up fastest."""
+        first, middle, last = ids.astype(np.int64)
+        middles = self._descend(self.middles, np.zeros_like(middle), middle)
+        histories = self._descend(self.histories, middles, middle << ID_BITS | first)
         followers, ranks = self.followers.find(middles, last)
         trigrams, _ = self.trigrams.find(histories, ranks)
         of_bigram = self.followers.numbers(followers, self.middles.numbers(middles, 0.0) + np.log10(unigram[last]))
@@ -96,14 +98,15 @@ class Trie(NamedTuple):
         return np.repeat(nodes, np.diff(runs))
 
 
-def build_trie(keys: np.ndarray, counts: np.ndarray, unigram: np.ndarray) -> pa.RecordBatch:
-    """Smooth the counts of distinct, ascending trigram keys, and encode the trie with one row for each level."""
-    by_history = run_bounds(keys >> ID_BITS)
-    histories = keys[by_history[:-1]] >> ID_BITS
+def build_trie(
+    ids: np.ndarray, counts: np.ndarray, unigram: np.ndarray, rare: np.ndarray, rare_counts: np.ndarray
+) -> pa.RecordBatch:
+    """Smooth the counts of distinct, ordered trigrams, and encode the trie's levels and its rare words in one row."""
+    first, middle, last = ids[0], ids[1].astype(np.int64) << ID_BITS, ids[2]
+    by_history = run_bounds(middle | first)
+    histories = (middle | first)[by_history[:-1]]
     # A bigram counts once for each distinct word before it.
-    bigrams, bigram_of, bigram_counts = np.unique(
-        keys >> 2 * ID_BITS << ID_BITS | keys & ID_MASK, return_inverse=True, return_counts=True
-    )
+    bigrams, bigram_of, bigram_counts = np.unique(middle | last, return_inverse=True, return_counts=True)
     followers = Ragged(bigrams & ID_MASK, run_bounds(bigrams >> ID_BITS))
     middles = bigrams[followers.offsets[:-1]] >> ID_BITS
     ranks = np.arange(len(bigrams)) - followers.offsets[followers.rows]
@@ -116,7 +119,10 @@ def build_trie(keys: np.ndarray, counts: np.ndarray, unigram: np.ndarray) -> pa.
         (Ragged(histories & ID_MASK, run_bounds(histories >> ID_BITS)), history_weights),
         (Ragged(ranks[bigram_of], by_history), of_trigrams),
     )
-    return pa.RecordBatch.from_pylist([Level.encode(children, np.log10(numbers)) for children, numbers in levels])
+    encoded = pa.array([Level.encode(children, np.log10(numbers)) for children, numbers in levels])
+    narrow_counts = rare_counts.astype(np.min_scalar_type(rare_counts.max(initial=0)))
+    columns = {"levels": encoded, "rare": rare, "rare_counts": narrow_counts}
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(cells)], cells) for name, cells in columns.items()})
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:

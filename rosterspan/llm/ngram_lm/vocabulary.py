@@ -1,8 +1,8 @@
 """Word counts, and the ids by which the tries know words.
 
-Every text ends in a boundary token, and two of them stand before its first word. The most frequent words get ids of
-their own, in a table of bounded size that every task holds. All others form one class in the tries. Within the class
-each has its own probability from the full table of counts, which stays distributed.
+Every text ends in a boundary token, and two of them stand before its first word. The most frequent words get their
+ids from a table of bounded size that every task holds. All others are told apart by their hashes, and their counts
+come from the full table, which stays distributed.
 """
 
 from typing import NamedTuple
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from rosterspan.llm.batches import Ragged, add_up, hash_strings, positions_in, running_total, slices, split_words
 from rosterspan.llm.cluster import Batches, map_batches
 from rosterspan.llm.frequent import most_frequent
-from rosterspan.llm.ngram_lm.trie import ID_BITS, trigram_keys
+from rosterspan.llm.ngram_lm.trigrams import UNKNOWN, Lexicon, Trigrams
 
-BOUNDARY, RARE, FIRST_WORD = 0, 1, 2
-MAX_WORDS = (1 << ID_BITS) - FIRST_WORD
+BOUNDARY, RARE, FIRST_WORD = 0, UNKNOWN, 2
+MAX_WORDS = (1 << 20) - FIRST_WORD
 PSEUDO_COUNT = 0.1
 WORDS_PER_FLUSH = 2_000_000
 
@@ -41,10 +41,10 @@ class Vocabulary(NamedTuple):
         n_distinct = len(self.hashes) + self.n_rare_words + bool(self.counts[BOUNDARY])
         return self.n_tokens + PSEUDO_COUNT * (n_distinct + 1)
 
-    def unigram(self) -> np.ndarray:
-        """The probability of each id without context. That of ``RARE`` covers all its words and the unseen."""
-        smoothed = self.counts + PSEUDO_COUNT
-        smoothed[RARE] += PSEUDO_COUNT * self.n_rare_words
+    def unigram(self, rare_counts: np.ndarray) -> np.ndarray:
+        """The probability without context of each shared id, then of rare words. ``UNKNOWN`` counts as never seen."""
+        smoothed = np.concatenate([self.counts, rare_counts]) + PSEUDO_COUNT
+        smoothed[UNKNOWN] = PSEUDO_COUNT
         return smoothed / self.smoothed_total
 
     def tokenize(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
@@ -62,11 +62,15 @@ class Vocabulary(NamedTuple):
         rare_words = Ragged(hashes[words.codes[rare]], np.searchsorted(rare, running_total(n_words)))
         return Ragged.of_lengths(tokens, n_words + 1), rare_words
 
-
-def trigrams_of(tokens: np.ndarray) -> np.ndarray:
-    """The key of the trigram that ends at each token, for texts laid end to end."""
-    middle = np.roll(tokens, 1)
-    return trigram_keys(np.where(middle == BOUNDARY, BOUNDARY, np.roll(tokens, 2)), middle, tokens)
+    def trigrams(self, texts: pa.Array) -> tuple[Trigrams, np.ndarray]:
+        """The trigram that ends at each token, and the row that it stands in."""
+        tokens, rare_words = self.tokenize(texts)
+        rare, ranks = np.unique(rare_words.values, return_inverse=True)
+        last = tokens.values.astype(np.int32)
+        last[last == RARE] = len(self.counts) + ranks
+        middle = np.roll(last, 1)
+        first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(last, 2))
+        return Trigrams(np.stack([first, middle, last]), Lexicon(len(self.counts), rare)), tokens.rows
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -75,7 +79,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def choose_vocabulary(word_counts: DataFrame, n_texts: int, max_words: int = MAX_WORDS) -> Vocabulary:
-    """Give ids to up to ``max_words`` of the most frequent words, in the order of their counts."""
+    """Give shared ids to up to ``max_words`` of the most frequent words, in the order of their counts."""
     if not 0 <= max_words <= MAX_WORDS:
         raise ValueError(f"max_words must be from 0 to {MAX_WORDS}")
     n_words, n_tokens = word_counts.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()

@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 
 from rosterspan.llm.ngram_lm.elias_fano import EliasFano, encode
 from rosterspan.llm.ngram_lm.model import load, score, train
-from rosterspan.llm.ngram_lm.shards import Layout, open_shard, pack, unpack
-from rosterspan.llm.ngram_lm.trie import discounts, trigram_keys
+from rosterspan.llm.ngram_lm.shards import Layout, open_shard, pack, pack_trigrams, unpack, unpack_trigrams
+from rosterspan.llm.ngram_lm.trie import discounts
+from rosterspan.llm.ngram_lm.trigrams import UNKNOWN, Lexicon, Trigrams
 from rosterspan.llm.queries import language_model_scores
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 
@@ -101,12 +102,39 @@ def test_probabilities_sum_to_one_when_frequent_words_span_shards(spark):
     vocabulary = model.vocabulary.value
     layout, ids = Layout(vocabulary.counts, 300), np.arange(len(vocabulary.counts))
     assert vocabulary.n_rare_words > 0 and layout.n_shards > 10
+    shared = Lexicon(len(ids), np.zeros(0, np.int64))
     for first in ids:
         for middle in ids:
-            keys = trigram_keys(first, middle, ids)
-            [shard] = set(layout.shards_of(keys))
+            [shard] = layout.shards_of(np.array([middle]), np.array([first]), shared)
             if trie := open_shard(model.folder, shard):
-                assert (10 ** trie.log_probabilities(keys, vocabulary.unigram())).sum() == pytest.approx(1, abs=0.03)
+                unigram = vocabulary.unigram(trie.rare_counts)
+                unigram[UNKNOWN] += 1 - unigram.sum()
+                asked = np.stack(np.broadcast_arrays(first, middle, np.arange(len(unigram))))
+                assert (10 ** trie.log_probabilities(asked, unigram)).sum() == pytest.approx(1, abs=0.03)
+
+
+def assert_scores_are_plain_kneser_ney(spark, **settings):
+    texts = chained_texts(8, 200)
+    asked, (_, _, in_context) = texts[:30] + chained_texts(9, 60), kneser_ney(texts)
+    model = train(documents(spark, list(enumerate(texts))), **settings)
+    scored = score(documents(spark, list(enumerate(asked))), model).collect()
+    assert len(scored) == len(asked)
+    for row in scored:
+        grams = trigrams_of(asked[row.doc_id])
+        assert row.score == pytest.approx(sum(math.log10(in_context(gram)) for gram in grams), abs=0.01 * len(grams))
+
+
+def test_words_beyond_the_shared_table_keep_their_own_contexts(spark):
+    assert_scores_are_plain_kneser_ney(spark, max_words=5)
+
+
+def test_trigrams_stay_apart_when_three_ids_do_not_fit_into_one_integer():
+    n_shared, hashes = 1 << 24, np.array([-(1 << 62), 1 << 40, 1 << 62])
+    ids = np.random.default_rng(3).choice([0, 2, 1 << 20, 1 << 23, n_shared, n_shared + 2], (3, 1000)).astype(np.int32)
+    given = Trigrams(ids, Lexicon(n_shared, hashes))
+    found, counts = unpack_trigrams(pack_trigrams(*given.added_up()), n_shared)
+    expected = Counter(zip(*given.lexicon.names_of(given.ids)))
+    assert dict(zip(zip(*found.lexicon.names_of(found.ids)), counts)) == expected
 
 
 def test_rare_words_keep_their_own_counts_and_small_shards_still_learn(spark):
