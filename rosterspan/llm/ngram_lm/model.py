@@ -20,9 +20,19 @@ from pyspark.sql import functions as F
 from rosterspan.llm.batches import Ragged, deal, parcels, run_bounds, slices, unpacked
 from rosterspan.llm.cluster import Batches, bucket_count, map_batches, map_groups, release_shuffles
 from rosterspan.llm.expressions import whole_text
-from rosterspan.llm.ngram_lm.shards import Layout, open_shard, pack, pack_trigrams, unpack, unpack_trigrams, write_shard
-from rosterspan.llm.ngram_lm.trie import build_trie
-from rosterspan.llm.ngram_lm.trigrams import Lexicon, merge
+from rosterspan.llm.ngram_lm.shards import (
+    Layout,
+    look_up,
+    open_shard,
+    pack,
+    pack_trigrams,
+    unpack,
+    unpack_trigrams,
+    write_shard,
+)
+from rosterspan.llm.ngram_lm.smoothing import TOP_COUNT, Contexts, Smoothing, counts_of_counts, discounts, taken_from
+from rosterspan.llm.ngram_lm.trie import ID_BITS, ID_MASK, build_trie, pair_keys
+from rosterspan.llm.ngram_lm.trigrams import Lexicon, Trigrams, merge
 from rosterspan.llm.ngram_lm.vocabulary import MAX_WORDS, PSEUDO_COUNT, RARE, choose_vocabulary, count_words
 from rosterspan.operators.groups import join_groups
 from rosterspan.storage import list_names, qualified, read_bytes, scratch_folder, scratch_scope, stage, write_bytes
@@ -67,6 +77,7 @@ def train(
     model = _open(spark, folder, **settings)
     with scratch_scope(spark):
         _write_shards(texts, model)
+    release_shuffles(spark)
     write_bytes(spark, f"{folder}/settings.json", json.dumps(settings).encode())
     return model
 
@@ -116,19 +127,49 @@ def _write_shards(texts: DataFrame, model: TrigramModel) -> None:
     settings = {"vocabulary": vocabulary, "tokens_per_shard": model.tokens_per_shard}
     n_shards = Layout(vocabulary.value.counts, model.tokens_per_shard).n_shards
     counted = map_batches(texts, _count_trigrams, _TRIGRAMS, **settings).repartitionById(n_shards, "shard")
-    schema = f"{_TRIGRAMS}, rare_followers array<long>"
-    merged = stage(map_groups(counted, "shard", _merge_shard, schema, vocabulary=vocabulary), "trigram-counts")
+    lists = ("rare_followers", "of_bigram_counts", "of_trigram_counts", "middle", "word", "n", "home")
+    schema = ", ".join([_TRIGRAMS, *(f"{name} array<long>" for name in lists)])
+    merged = stage(map_groups(counted, "shard", _merge_shard, schema, **settings), "trigram-counts")
+    release_shuffles(spark)
+
+    split_bigrams = stage(
+        merged.select("shard", F.inline(F.arrays_zip("middle", "word", "n", "home")))
+        .groupBy("middle", "word", F.col("home").cast("int").alias("home"))
+        .agg(F.sum("n").alias("n"), F.collect_list("shard").alias("shards")),
+        "split-bigrams",
+    )
+    smoothing = spark.sparkContext.broadcast(_smoothing(merged, split_bigrams))
     release_shuffles(spark)
 
-    rare = merged.select("shard", F.explode("rare_followers").alias("word"))
-    # Shards without trigrams get a file too, so that a lost file is an error and not a silently worse score.
-    every_shard = spark.range(n_shards).select(F.col("id").cast("int").alias("shard"))
-    parts = [merged.drop("rare_followers"), join_groups(rare, model.word_counts, ["word"]), every_shard]
+    rare_at_home = split_bigrams.where(~F.col("word").between(0, len(vocabulary.value.counts) - 1))
+    rare = merged.select("shard", F.explode("rare_followers").alias("word")).union(rare_at_home.select("home", "word"))
+    parts = [
+        merged.drop(*lists),
+        split_bigrams.select(F.explode(F.array_union("shards", F.array("home"))).alias("shard"), "middle", "word", "n"),
+        join_groups(rare, model.word_counts, ["word"]),
+        # Shards without trigrams get a file too, so that a lost file is an error and not a silently worse score.
+        spark.range(n_shards).select(F.col("id").cast("int").alias("shard")),
+    ]
     by_shard = _union(parts).repartitionById(n_shards, "shard")
-    built = map_groups(by_shard, "shard", _build_shard, "n_trigrams long", vocabulary=vocabulary, folder=model.folder)
+    settings |= {"smoothing": smoothing, "folder": model.folder}
+    built = map_groups(by_shard, "shard", _build_shard, "n_trigrams long", **settings)
     built.write.format("noop").mode("append").save()
 
 
+def _smoothing(merged: DataFrame, split_bigrams: DataFrame) -> Smoothing:
+    """Sum the statistics of all shards. A few numbers are fetched per split word, and there are fewer than shards."""
+
+    def summed(name: str) -> np.ndarray:
+        return np.array(merged.agg(*(F.zeroifnull(F.sum(F.col(name)[at])) for at in range(TOP_COUNT + 1))).first())
+
+    classes = split_bigrams.groupBy("middle", F.least("n", F.lit(TOP_COUNT))).agg(F.count("*"), F.sum("n"))
+    middle, count, n_bigrams, total = np.array(sorted(classes.collect()), np.int64).reshape(-1, 4).T
+    of_bigrams = discounts(summed("of_bigram_counts") + np.bincount(count, n_bigrams, TOP_COUNT + 1))
+    middles, numbers = np.unique(middle, return_inverse=True)
+    contexts = Contexts(np.bincount(numbers, total), np.bincount(numbers, n_bigrams * taken_from(count, of_bigrams)))
+    return Smoothing(of_bigrams, discounts(summed("of_trigram_counts")), middles, contexts)
+
+
 def _context_gains(texts: DataFrame, model: TrigramModel, n_buckets: int) -> DataFrame:
     """Per row, by how much context raises the log10 probability above that of the words alone."""
     vocabulary = model.vocabulary
@@ -142,6 +183,7 @@ def _context_gains(texts: DataFrame, model: TrigramModel, n_buckets: int) -> Dat
     # Any task can open any shard, so the requests for one that is much in demand may be split among several.
     by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
     settings = {"vocabulary": vocabulary, "folder": model.folder, "n_buckets": n_buckets}
+    settings["tokens_per_shard"] = model.tokens_per_shard
     answers = map_batches(by_shard, _answer_requests, "bucket int, parcel binary", **settings)
     return map_groups(answers, "bucket", _add_answers, "row long, gain double")
 
@@ -176,8 +218,11 @@ def _count_trigrams(batches: Batches, vocabulary: Broadcast, tokens_per_shard: i
         )
 
 
-def _merge_shard(batches: Batches, vocabulary: Broadcast) -> Batches:
-    """Merge a shard's counts as they arrive, so that memory follows its distinct trigrams."""
+def _merge_shard(batches: Batches, vocabulary: Broadcast, tokens_per_shard: int) -> Batches:
+    """Merge a shard's counts as they arrive, so that memory follows its distinct trigrams.
+
+    Its row also lists the counts of counts that are final, and its part ``n`` of the count of each split word's bigram.
+    """
     parts, n_unmerged, n_shared = [], 0, len(vocabulary.value.counts)
     for row in _rows(batches):
         parts.append(unpack_trigrams(row, n_shared))
@@ -186,25 +231,48 @@ def _merge_shard(batches: Batches, vocabulary: Broadcast) -> Batches:
             parts, n_unmerged = [merge(parts, n_shared)], 0
     trigrams, counts = merge(parts, n_shared)
     parts.clear()
-    (_, _, last), lexicon = trigrams
-    lists = {"rare_followers": lexicon.rare[np.flatnonzero(np.bincount(last)[n_shared:])]}
+    (_, middle, last), lexicon = trigrams
+    layout = Layout(vocabulary.value.counts, tokens_per_shard)
+    bigrams, n_before = np.unique(pair_keys(middle, last), return_counts=True)
+    is_split = layout.is_split(bigrams >> ID_BITS)
+    middles, followers = bigrams[is_split] >> ID_BITS, bigrams[is_split] & ID_MASK
+    lists = {
+        "rare_followers": lexicon.rare[np.flatnonzero(np.bincount(last)[n_shared:])],
+        "of_bigram_counts": counts_of_counts(n_before[~is_split]),
+        "of_trigram_counts": counts_of_counts(counts),
+        "middle": middles,
+        "word": lexicon.names_of(followers),
+        "n": n_before[is_split],
+        "home": layout.shards_of(middles, followers, lexicon),
+    }
     merged = pa.RecordBatch.from_pylist([{"shard": np.int32(row["shard"]), **pack_trigrams(trigrams, counts)}])
     for name, cells in lists.items():
         merged = merged.append_column(name, pa.ListArray.from_arrays([0, len(cells)], cells))
     yield merged
 
 
-def _build_shard(batches: Batches, vocabulary: Broadcast, folder: str) -> Batches:
-    """Write a shard's trie from the row of its trigrams, and rows with the count ``n`` of each rare ``word``."""
+def _build_shard(
+    batches: Batches, vocabulary: Broadcast, tokens_per_shard: int, smoothing: Broadcast, folder: str
+) -> Batches:
+    """Write a shard's trie from the row of its trigrams, and rows with the corpus's count of a bigram or rare word."""
     rows, n_shared = pa.Table.from_batches(batches), len(vocabulary.value.counts)
     shard, packed = rows["shard"][0].as_py(), rows.filter(rows["counts"].is_valid()).to_pylist()
     trigrams, counts = unpack_trigrams(packed[0], n_shared) if packed else merge([], n_shared)
-    words, n = (column.to_numpy() for column in rows.select(["word", "n"]).drop_null().columns)
-    lexicon = trigrams.lexicon
-    rare_counts = np.zeros(len(lexicon.rare), np.int64)
-    rare_counts[lexicon.ids_of(words) - n_shared] = n
-    unigram = vocabulary.value.unigram(rare_counts)
-    write_shard(folder, shard, build_trie(trigrams.ids, counts, unigram, lexicon.rare, rare_counts) if packed else None)
+    middle, word, n = (column.to_numpy() for column in rows.select(["middle", "word", "n"]).drop_null().columns)
+    of_rare = rows.select(["word", "n"]).filter(rows["middle"].is_null()).drop_null().sort_by("word")
+
+    hashes = np.sort(np.concatenate([trigrams.lexicon.rare, of_rare["word"].to_numpy()]))
+    lexicon = Lexicon(n_shared, hashes[run_bounds(hashes)[:-1]])
+    trigrams, rare_counts = Trigrams(trigrams.ids_in(lexicon), lexicon), np.zeros(len(lexicon.rare), np.int64)
+    rare_counts[lexicon.ids_of(of_rare["word"].to_numpy()) - n_shared] = of_rare["n"].to_numpy()
+
+    whole, levels = smoothing.value, None
+    here = Layout(vocabulary.value.counts, tokens_per_shard).reaches(whole.middles, shard)
+    if packed or here.any():
+        own = whole._replace(middles=whole.middles[here], contexts=Contexts(*(sums[here] for sums in whole.contexts)))
+        split_bigrams = pair_keys(middle, lexicon.ids_of(word)), n
+        levels = build_trie(trigrams, counts, split_bigrams, own, vocabulary.value.unigram(rare_counts), rare_counts)
+    write_shard(folder, shard, levels)
     yield pa.record_batch({"n_trigrams": [len(counts)]})
 
 
@@ -226,9 +294,9 @@ def _request_trigrams(batches: Batches, vocabulary: Broadcast, tokens_per_shard:
     """Per block of texts and shard, the distinct trigrams, and for each occurrence which of the ``rows`` asks."""
     layout = Layout(vocabulary.value.counts, tokens_per_shard)
     for batch in slices(batches, _BLOCK_BYTES):
-        trigrams, row_of = vocabulary.value.trigrams(batch["text"])
+        trigrams, row_of, shards = layout.lookups(*vocabulary.value.trigrams(batch["text"]))
         hashes, requests = batch["row"].to_numpy(), []
-        for shard, members in deal(layout.shards_of(trigrams.ids[1], trigrams.ids[0], trigrams.lexicon)):
+        for shard, members in deal(shards):
             asked, by_row = trigrams.take(members), Ragged(members, run_bounds(row_of[members]))
             order, bounds = asked.runs()
             requests.append(
@@ -242,8 +310,10 @@ def _request_trigrams(batches: Batches, vocabulary: Broadcast, tokens_per_shard:
         yield pa.RecordBatch.from_pylist(requests)
 
 
-def _answer_requests(batches: Batches, vocabulary: Broadcast, folder: str, n_buckets: int) -> Batches:
-    n_shared = len(vocabulary.value.counts)
+def _answer_requests(
+    batches: Batches, vocabulary: Broadcast, tokens_per_shard: int, folder: str, n_buckets: int
+) -> Batches:
+    layout, n_shared = Layout(vocabulary.value.counts, tokens_per_shard), len(vocabulary.value.counts)
     for batch in batches:
         rows, sums = [], []
         for shard, requests in groupby(_rows([batch]), itemgetter("shard")):
@@ -251,10 +321,7 @@ def _answer_requests(batches: Batches, vocabulary: Broadcast, folder: str, n_buc
             unigram = vocabulary.value.unigram(trie.rare_counts) if trie else None
             for request in requests:
                 asked, counts = unpack_trigrams(request, n_shared)
-                gains = np.zeros(len(counts))
-                if trie:
-                    ids = asked.ids_in(Lexicon(n_shared, trie.rare))
-                    gains = trie.log_probabilities(ids, unigram) - np.log10(unigram[ids[2]])
+                gains = look_up(asked, trie, unigram, layout, shard) if trie else np.zeros(len(counts))
                 sums.append(np.bincount(unpack(request["askers"]), np.repeat(gains, counts)))
                 rows.append(np.frombuffer(request["rows"], np.int64))
         yield parcels(np.rec.fromarrays(_per_row(np.concatenate(rows), np.concatenate(sums)), _GAIN), "row", n_buckets)

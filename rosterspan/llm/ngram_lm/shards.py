@@ -9,7 +9,7 @@ import zstandard
 
 from rosterspan.llm.batches import running_total
 from rosterspan.llm.ngram_lm.trie import Trie
-from rosterspan.llm.ngram_lm.trigrams import Lexicon, Trigrams
+from rosterspan.llm.ngram_lm.trigrams import UNKNOWN, Lexicon, Trigrams
 from rosterspan.llm.ngram_lm.vocabulary import RARE
 from rosterspan.storage import arrow_location
 
@@ -20,14 +20,24 @@ class Layout:
     """Lays all training tokens on a line, ordered by word, and cuts it every ``tokens_per_shard``.
 
     A trigram goes where its middle word lies. If that word spans several shards, as the most frequent ones do, the
-    first word picks among them. Each shard smooths with the bigrams that it holds, so all probabilities still sum to
-    one, and a shard's size does not depend on how frequent any word is. Rare words share one stretch of the line, in
-    which each lies where its hash says.
+    first word picks among them. So a shard's size does not depend on how frequent any word is. A bigram of such a
+    *split* word has its *home* in the shard that its last word picks. Rare words are never split: they share one
+    stretch of the line, in which each lies where its hash says.
     """
 
     def __init__(self, counts: np.ndarray, tokens_per_shard: int):
         self._counts, self._starts, self._tokens_per_shard = counts, running_total(counts), tokens_per_shard
         self.n_shards = int(self._starts[-1]) // tokens_per_shard + 1
+        self._lowest, self._highest = self._starts[:-1] // tokens_per_shard, (self._starts[1:] - 1) // tokens_per_shard
+        self._is_split = self._lowest < self._highest
+        self._is_split[RARE] = False
+
+    def is_split(self, ids: np.ndarray) -> np.ndarray:
+        return self._is_split[np.where(ids < len(self._counts), ids, RARE)]
+
+    def reaches(self, split: np.ndarray, shard: int) -> np.ndarray:
+        """Which of some split words lie partly in ``shard``."""
+        return (self._lowest[split] <= shard) & (shard <= self._highest[split])
 
     def shards_of(self, middle: np.ndarray, beside: np.ndarray, lexicon: Lexicon) -> np.ndarray:
         """The shard of each middle word, or the one of its shards that the word ``beside`` it picks."""
@@ -37,6 +47,34 @@ class Layout:
         within = ((spread - np.floor(spread)) * self._counts[stretch]).astype(np.int64)
         return (self._starts[stretch] + within) // self._tokens_per_shard
 
+    def away_from_home(self, trigrams: Trigrams) -> tuple[np.ndarray, np.ndarray]:
+        """The indexes of the trigrams whose last two words have their home in another shard, and those homes."""
+        split = np.flatnonzero(self.is_split(trigrams.ids[1]))
+        (first, middle, last), lexicon = trigrams.take(split)
+        homes = self.shards_of(middle, last, lexicon)
+        is_away = homes != self.shards_of(middle, first, lexicon)
+        return split[is_away], homes[is_away]
+
+    def lookups(self, trigrams: Trigrams, rows: np.ndarray) -> tuple[Trigrams, np.ndarray, np.ndarray]:
+        """What to look up for trigrams of some ``rows``, for which row, and in which shard.
+
+        A bigram whose home is not the trigram's shard is asked for there as well, with an unknown first word.
+        """
+        (ids, lexicon), (away, homes) = trigrams, self.away_from_home(trigrams)
+        sources, added = np.insert(np.arange(len(rows)), away, away), away + np.arange(len(away))
+        asked, shards = trigrams.take(sources), self.shards_of(ids[1], ids[0], lexicon)[sources]
+        asked.ids[0, added], shards[added] = UNKNOWN, homes
+        return asked, rows[sources], shards
+
+
+def look_up(asked: Trigrams, trie: Trie, unigram: np.ndarray, layout: Layout, shard: int) -> np.ndarray:
+    """What the first word adds to each log10 probability, and in the bigram's home also what the middle word adds."""
+    (_, middle, last), lexicon = asked
+    ids = asked.ids_in(Lexicon(lexicon.n_shared, trie.rare))
+    of_trigram, of_bigram = trie.log_probabilities(ids, unigram)
+    is_home = layout.shards_of(middle, last, lexicon) == shard
+    return of_trigram - np.where(is_home, np.log10(unigram[ids[2]]), of_bigram)
+
 
 def pack(numbers: np.ndarray) -> bytes:
     """Compress non-negative integers. Their bytes are grouped by significance, since each group has its own skew."""

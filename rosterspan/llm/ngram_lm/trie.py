@@ -13,12 +13,19 @@ import pyarrow as pa
 
 from rosterspan.llm.batches import Ragged, run_bounds, running_total
 from rosterspan.llm.ngram_lm.elias_fano import EliasFano, encode
+from rosterspan.llm.ngram_lm.smoothing import Contexts, Smoothing, interpolate
+from rosterspan.llm.ngram_lm.trigrams import Trigrams
 
 ID_BITS = 31
 ID_MASK = (1 << ID_BITS) - 1
 QUANTISER_STEPS = 256
 
 
+def pair_keys(middle: np.ndarray, beside: np.ndarray) -> np.ndarray:
+    """Two word ids in one integer that sorts by the middle word first."""
+    return middle.astype(np.int64) << ID_BITS | beside
+
+
 class Level:
     """The children of each node of the level above, each with a label and a quantised number.
 
@@ -31,7 +38,9 @@ class Level:
 
     @staticmethod
     def encode(children: Ragged, numbers: np.ndarray) -> dict[str, bytes]:
-        bases = running_total(children.values[children.offsets[1:] - 1] + 1)[:-1]
+        highest = np.append(children.values, 0)[children.offsets[1:] - 1]
+        bases = running_total(np.where(children.lengths > 0, highest + 1, 0))[:-1]
+        numbers = numbers if len(numbers) else np.zeros(1)
         labels = np.concatenate([[0], np.repeat(bases + 1, children.lengths) + children.values])
         codes = ((numbers - numbers.min()) * ((QUANTISER_STEPS - 1) / (np.ptp(numbers) or 1))).astype(np.uint8)
         codebook = np.bincount(codes, numbers) / np.maximum(np.bincount(codes), 1)
@@ -80,15 +89,19 @@ class Trie(NamedTuple):
         levels = (Level(**{name: memoryview(cell.as_buffer()) for name, cell in row.items()}) for row in rows)
         return cls(*levels, rare.to_numpy(), rare_counts.to_numpy())
 
-    def log_probabilities(self, ids: np.ndarray, unigram: np.ndarray) -> np.ndarray:
-        """The log10 probability of each trigram's last word. Trigrams in the trie's order are looked up fastest."""
+    def log_probabilities(self, ids: np.ndarray, unigram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of each trigram's last word after both others, and after the middle one alone.
+
+        Where only another shard has the bigram, both are too low by the same amount. Trigrams in the trie's order are
+        looked up fastest.
+        """
         first, middle, last = ids.astype(np.int64)
         middles = self._descend(self.middles, np.zeros_like(middle), middle)
         histories = self._descend(self.histories, middles, middle << ID_BITS | first)
         followers, ranks = self.followers.find(middles, last)
         trigrams, _ = self.trigrams.find(histories, ranks)
         of_bigram = self.followers.numbers(followers, self.middles.numbers(middles, 0.0) + np.log10(unigram[last]))
-        return self.trigrams.numbers(trigrams, self.histories.numbers(histories, 0.0) + of_bigram)
+        return self.trigrams.numbers(trigrams, self.histories.numbers(histories, 0.0) + of_bigram), of_bigram
 
     @staticmethod
     def _descend(level: Level, parents: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
@@ -99,42 +112,48 @@ class Trie(NamedTuple):
 
 
 def build_trie(
-    ids: np.ndarray, counts: np.ndarray, unigram: np.ndarray, rare: np.ndarray, rare_counts: np.ndarray
+    trigrams: Trigrams,
+    counts: np.ndarray,
+    split_bigrams: tuple[np.ndarray, np.ndarray],
+    smoothing: Smoothing,
+    unigram: np.ndarray,
+    rare_counts: np.ndarray,
 ) -> pa.RecordBatch:
-    """Smooth the counts of distinct, ordered trigrams, and encode the trie's levels and its rare words in one row."""
-    first, middle, last = ids[0], ids[1].astype(np.int64) << ID_BITS, ids[2]
-    by_history = run_bounds(middle | first)
-    histories = (middle | first)[by_history[:-1]]
+    """Smooth the counts of distinct, ordered trigrams, and encode the trie's levels and its rare words in one row.
+
+    ``smoothing`` lists the middle words that the shard shares with others. ``split_bigrams`` has the keys and the
+    corpus's continuation counts of their bigrams, as far as they end a trigram here or have their home here.
+    """
+    first, middle, last = trigrams.ids
+    by_history = run_bounds(pair_keys(middle, first))
+    histories = pair_keys(middle[by_history[:-1]], first[by_history[:-1]])
     # A bigram counts once for each distinct word before it.
-    bigrams, bigram_of, bigram_counts = np.unique(middle | last, return_inverse=True, return_counts=True)
-    followers = Ragged(bigrams & ID_MASK, run_bounds(bigrams >> ID_BITS))
-    middles = bigrams[followers.offsets[:-1]] >> ID_BITS
+    keys = np.concatenate([pair_keys(middle, last), split_bigrams[0]])
+    bigrams, numbers, bigram_counts = np.unique(keys, return_inverse=True, return_counts=True)
+    bigram_of = numbers[: len(counts)]
+    bigram_counts[numbers[len(counts) :]] = split_bigrams[1]
+    middles = np.sort(np.concatenate([bigrams >> ID_BITS, smoothing.middles]))
+    middles = middles[run_bounds(middles)[:-1]]
+
+    def under_middles(pairs: np.ndarray) -> Ragged:
+        return Ragged(pairs & ID_MASK, np.append(np.searchsorted(pairs, middles << ID_BITS), len(pairs)))
+
+    followers = under_middles(bigrams)
     ranks = np.arange(len(bigrams)) - followers.offsets[followers.rows]
 
-    of_bigrams, middle_weights = _interpolate(Ragged(bigram_counts, followers.offsets), unigram[followers.values])
-    of_trigrams, history_weights = _interpolate(Ragged(counts, by_history), of_bigrams[bigram_of])
+    after, discounts = Ragged(bigram_counts, followers.offsets), smoothing.bigram_discounts
+    contexts, split = Contexts.of(after, discounts), np.searchsorted(middles, smoothing.middles)
+    contexts.totals[split], contexts.taken[split] = smoothing.contexts
+    of_bigrams, middle_weights = interpolate(after, discounts, contexts, unigram[followers.values])
+    after, discounts = Ragged(counts, by_history), smoothing.trigram_discounts
+    of_trigrams, history_weights = interpolate(after, discounts, Contexts.of(after, discounts), of_bigrams[bigram_of])
     levels = (
         (Ragged.of_lengths(middles, np.array([len(middles)])), middle_weights),
         (followers, of_bigrams),
-        (Ragged(histories & ID_MASK, run_bounds(histories >> ID_BITS)), history_weights),
+        (under_middles(histories), history_weights),
         (Ragged(ranks[bigram_of], by_history), of_trigrams),
     )
     encoded = pa.array([Level.encode(children, np.log10(numbers)) for children, numbers in levels])
     narrow_counts = rare_counts.astype(np.min_scalar_type(rare_counts.max(initial=0)))
-    columns = {"levels": encoded, "rare": rare, "rare_counts": narrow_counts}
+    columns = {"levels": encoded, "rare": trigrams.lexicon.rare, "rare_counts": narrow_counts}
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(cells)], cells) for name, cells in columns.items()})
-
-
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """What to take from counts of one, two and more, by Chen and Goodman's estimate, kept sane for small samples."""
-    with_count = np.bincount(np.minimum(counts, 5), minlength=6) + 1
-    ratio, count = with_count[1] / (with_count[1] + 2 * with_count[2]), np.arange(1, 4)
-    return np.clip(count - (count + 1) * ratio * with_count[count + 1] / with_count[count], 0.3 * count, 0.98 * count)
-
-
-def _interpolate(counts: Ragged, lower_order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each word after its context, and the share that each context leaves to the lower order."""
-    taken = discounts(counts.values)[np.minimum(counts.values, 3) - 1]
-    totals, contexts = counts.totals(), counts.rows
-    left_over = np.add.reduceat(taken, counts.offsets[:-1]) / totals
-    return (counts.values - taken) / totals[contexts] + left_over[contexts] * lower_order, left_over

@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rosterspan.llm.batches import deal
 from rosterspan.llm.ngram_lm.elias_fano import EliasFano, encode
 from rosterspan.llm.ngram_lm.model import load, score, train
-from rosterspan.llm.ngram_lm.shards import Layout, open_shard, pack, pack_trigrams, unpack, unpack_trigrams
-from rosterspan.llm.ngram_lm.trie import discounts
+from rosterspan.llm.ngram_lm.shards import Layout, look_up, open_shard, pack, pack_trigrams, unpack, unpack_trigrams
+from rosterspan.llm.ngram_lm.smoothing import counts_of_counts, discounts
 from rosterspan.llm.ngram_lm.trigrams import UNKNOWN, Lexicon, Trigrams
 from rosterspan.llm.queries import language_model_scores
 from tests.llm.corpora import documents, odd_rows, prose, words_of
@@ -46,7 +47,7 @@ def kneser_ney(texts):
     total = unigrams.total() + 0.1 * (len(unigrams) + 1)
 
     def smoothed(counts, lower_order):
-        taken, after = [0, *discounts(np.array(list(counts.values())))], defaultdict(list)
+        taken, after = [0, *discounts(counts_of_counts(np.array(list(counts.values()))))], defaultdict(list)
         for gram, count in counts.items():
             after[gram[:-1]].append(count)
         sums = {context: (sum(seen), sum(taken[min(count, 3)] for count in seen)) for context, seen in after.items()}
@@ -100,17 +101,20 @@ def test_probabilities_sum_to_one_when_frequent_words_span_shards(spark):
     texts = chained_texts(3, 150) + ["hot " * 1500 + "pair"]
     model = train(documents(spark, list(enumerate(texts))), max_words=20, tokens_per_shard=300)
     vocabulary = model.vocabulary.value
-    layout, ids = Layout(vocabulary.counts, 300), np.arange(len(vocabulary.counts))
+    layout = Layout(vocabulary.counts, 300)
     assert vocabulary.n_rare_words > 0 and layout.n_shards > 10
-    shared = Lexicon(len(ids), np.zeros(0, np.int64))
-    for first in ids:
-        for middle in ids:
-            [shard] = layout.shards_of(np.array([middle]), np.array([first]), shared)
-            if trie := open_shard(model.folder, shard):
-                unigram = vocabulary.unigram(trie.rare_counts)
-                unigram[UNKNOWN] += 1 - unigram.sum()
-                asked = np.stack(np.broadcast_arrays(first, middle, np.arange(len(unigram))))
-                assert (10 ** trie.log_probabilities(asked, unigram)).sum() == pytest.approx(1, abs=0.03)
+    unseen = (1 << 40, 0)
+    rare = sorted([unseen, *((word, n) for word, n in model.word_counts.collect() if word not in vocabulary.hashes)])
+    hashes, rare_counts = np.array(rare).T
+    unigram = vocabulary.unigram(rare_counts)
+    ids = np.delete(np.arange(len(unigram)), UNKNOWN)
+    every = np.stack(np.meshgrid(ids, ids, ids, indexing="ij")).reshape(3, -1)
+    logs = np.log10(unigram[every[2]])
+    asked, rows, shards = layout.lookups(Trigrams(every, Lexicon(len(vocabulary.counts), hashes)), np.arange(len(logs)))
+    for shard, at in deal(shards):
+        if trie := open_shard(model.folder, shard):
+            logs[rows[at]] += look_up(asked.take(at), trie, vocabulary.unigram(trie.rare_counts), layout, shard)
+    assert (10**logs).reshape(-1, len(ids)).sum(axis=1) == pytest.approx(1, abs=0.03)
 
 
 def assert_scores_are_plain_kneser_ney(spark, **settings):
@@ -128,6 +132,11 @@ def test_words_beyond_the_shared_table_keep_their_own_contexts(spark):
     assert_scores_are_plain_kneser_ney(spark, max_words=5)
 
 
+@pytest.mark.parametrize("settings", [{"tokens_per_shard": 100}, {"tokens_per_shard": 170, "max_words": 12}])
+def test_scores_do_not_depend_on_the_size_of_the_shards(spark, settings):
+    assert_scores_are_plain_kneser_ney(spark, **settings)
+
+
 def test_trigrams_stay_apart_when_three_ids_do_not_fit_into_one_integer():
     n_shared, hashes = 1 << 24, np.array([-(1 << 62), 1 << 40, 1 << 62])
     ids = np.random.default_rng(3).choice([0, 2, 1 << 20, 1 << 23, n_shared, n_shared + 2], (3, 1000)).astype(np.int32)
