@@ -7,8 +7,7 @@ still discloses that much.
 """
 
 import string
-from bisect import bisect
-from collections import defaultdict
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -18,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterspan.llm.batches import run_bounds, slices, split_words
+from rosterspan.llm.batches import hash_each, hash_strings, run_bounds, slices, split_words
 from rosterspan.llm.cluster import Batches, map_batches, release_shuffles
 from rosterspan.llm.expressions import constant, text_hash, whole_text
+from rosterspan.llm.frequent import most_frequent
 from rosterspan.llm.pii.spans import IDENTIFIER_HINT, STEM_CHARS, Span, find_entities, find_terms, generalised, rewrite
 from rosterspan.operators.groups import join_groups
 from rosterspan.shipping import ship_package
@@ -30,6 +30,7 @@ REMOVED = "[REDACTED]"
 
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 _TERM_SLICE_BYTES = 8 << 20
+_BROADCAST_TERMS = 200_000
 
 
 class Policy(NamedTuple):
@@ -37,13 +38,12 @@ class Policy(NamedTuple):
 
     Email addresses, IPv4 addresses, card numbers and international phone numbers always are, and so are ``names``, as
     spelled. An ``alpha`` of 1 hides only terms that never occur away from an entity, and a larger one hides more. A
-    term occurs with an entity if it stands within ``window`` terms of a mention, in at least ``min_support``
-    different texts. One text is the cautious choice, since a word found nowhere but beside a phone number may well be
+    term occurs with an entity if it stands anywhere in a text that mentions it, in at least ``min_support``
+    different texts. One text is the cautious choice, since a word found nowhere but with a phone number may well be
     its owner's name. A higher support spares words that are merely rare.
     """
 
     alpha: float = 1.1
-    window: int = 12
     min_support: int = 1
     names: tuple[str, ...] = ()
 
@@ -53,19 +53,18 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has a ``kind`` (email, ip, card, phone, name or term), a ``start`` and an exclusive ``end`` in code points,
     and its ``replacement``. Spans are ordered by start, then by kind as listed. A revealing term is hidden throughout
-    each text in which it stands near its entity. Texts that mention no entity, null and empty ones included, stay
+    each text that mentions its entity. Texts that mention no entity, null and empty ones included, stay
     exactly as they are and have no spans. Repeated rows count as documents of their own. Texts of any length are
     searched whole, other columns pass through, except that one named ``spans`` is replaced, and no rows give no rows.
     """
     spark = docs.sparkSession
     mentions = stage(find_mentions(docs, policy), "entity-mentions")
-    if policy.min_support > 1:
-        mentions = stage(_of_recurring_entities(mentions, policy), "recurring-mentions")
-    revealing = disclosures(docs, mentions, policy).select("entity", "term")
+    candidates = _candidates(docs, mentions, _one_per_set_of_texts(_occurrences(mentions, policy)), policy)
+    revealing = _revealing(candidates, policy).select("entity", "term_hash")
     to_hide = stage(
-        join_groups(_near_terms(mentions), revealing, ["entity", "term"], "left_semi")
+        join_groups(candidates, revealing, ["entity", "term_hash"], "left_semi")
         .groupBy("text_hash")
-        .agg(F.collect_set("term").alias("hidden")),
+        .agg(F.collect_set("term_hash").alias("hidden")),
         "revealing-terms",
     )
     release_shuffles(spark)
@@ -84,35 +83,19 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def find_mentions(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """One row per document and ``entity`` in it, with the ``terms`` near its mentions and their generalisations.
+    """One row per document that mentions ``entities``, with all its distinct ``terms`` and their generalisations.
 
-    Entities are hashed, so that the intermediate tables do not list the personal data.
+    Both are hashed, so that the intermediate tables do not list the personal data.
     """
     suspects = docs.where(_may_mention(policy)).select(text_hash(), whole_text().alias("text"))
-    mentions = map_batches(suspects, _mentions, "text_hash long, entity string, terms array<string>", policy=policy)
-    return mentions.withColumn("entity", F.xxhash64("entity"))
+    return map_batches(suspects, _mentions, "text_hash long, entities array<long>, terms array<long>", policy=policy)
 
 
 def disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The pairs of ``entity`` and ``term`` over the threshold, with ``information`` and ``pmi`` in bits."""
-    of_entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    support = F.count_distinct("text_hash") if policy.min_support > 1 else F.count("*")
-    together = (
-        _near_terms(join_groups(mentions, of_entities, ["entity"]))
-        .groupBy("entity", "n_entity", "term")
-        .agg(F.count("*").alias("n_together"), support.alias("support"))
-        .where(F.col("support") >= policy.min_support)
-    )
-    of_terms = map_batches(docs.select(whole_text().alias("text")), _count_terms, "term string, n_term long")
-    of_terms = of_terms.groupBy("term").agg(F.sum("n_term").alias("n_term"))
-
-    information = F.log2(F.lit(docs.count()) / F.col("n_entity"))
-    pmi = information + F.log2(F.col("n_together") / F.col("n_term"))
-    return (
-        join_groups(together, of_terms, ["term"])
-        .select("entity", "term", information.alias("information"), pmi.alias("pmi"))
-        .where((F.col("pmi") > 0) & (F.col("pmi") >= F.col("information") / policy.alpha))
-    )
+    revealing = _revealing(_candidates(docs, mentions, _occurrences(mentions, policy), policy), policy)
+    spellings = _term_counts(docs).select("term_hash", "term").distinct()
+    return join_groups(revealing, spellings, ["term_hash"]).select("entity", "term", "information", "pmi")
 
 
 def _may_mention(policy: Policy) -> Column:
@@ -122,34 +105,81 @@ def _may_mention(policy: Policy) -> Column:
     return text.rlike(IDENTIFIER_HINT) | has_name if policy.names else text.rlike(IDENTIFIER_HINT)
 
 
-def _of_recurring_entities(mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Most entities are in too few texts for any term to have support, so their terms need not be counted."""
-    support = mentions.groupBy("entity").agg(F.count_distinct("text_hash").alias("support"))
-    return join_groups(mentions, support.where(F.col("support") >= policy.min_support), ["entity"], "left_semi")
+def _occurrences(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` with each of its texts, unless it is in too few of them for any term to have support."""
+    found = mentions.select("text_hash", F.explode("entities").alias("entity"))
+    in_texts = found.groupBy("entity", "text_hash").agg(F.count("*").alias("n_copies"))
+    totals = in_texts.groupBy("entity").agg(
+        F.sum("n_copies").alias("n_entity"), F.count("*").alias("support"), F.bit_xor("text_hash").alias("texts_hash")
+    )
+    return join_groups(in_texts, totals.where(F.col("support") >= policy.min_support), ["entity"])
+
+
+def _one_per_set_of_texts(occurrences: DataFrame) -> DataFrame:
+    """Entities of the very same texts are revealed by the same terms, so a long list of addresses can count as one."""
+    return occurrences.withColumn("entity", F.col("texts_hash")).distinct()
+
+
+def _candidates(docs: DataFrame, mentions: DataFrame, occurrences: DataFrame, policy: Policy) -> DataFrame:
+    """Each occurrence with each term of its text, but for those too common to reveal it even if in all its texts.
+
+    The most frequent terms are ruled out by a broadcast before anything is shuffled, and the others by a join.
+    """
+    spark = docs.sparkSession
+    of_terms = stage(_term_counts(docs).groupBy("term_hash").agg(F.sum("n_term").alias("n_term")), "term-counts")
+    release_shuffles(spark)
+    common = spark.createDataFrame(most_frequent(of_terms, "n_term", _BROADCAST_TERMS), of_terms.schema)
+    may_reveal = _is_revealing(_pmi(F.least("n_entity", "n_term")), policy)
+    texts = mentions.select("text_hash", "terms").dropDuplicates(["text_hash"])
+    pairs = (
+        join_groups(texts, occurrences, ["text_hash"])
+        .select("text_hash", "n_copies", "entity", "n_entity", F.explode("terms").alias("term_hash"))
+        .withColumn("information", F.log2(F.lit(docs.count()) / F.col("n_entity")))
+        .join(F.broadcast(common), "term_hash", "left")
+        .where(F.isnull("n_term") | may_reveal)
+        .drop("n_term")
+    )
+    candidates = stage(join_groups(pairs, of_terms, ["term_hash"]).where(may_reveal), "candidate-terms")
+    release_shuffles(spark)
+    return candidates
+
+
+def _revealing(candidates: DataFrame, policy: Policy) -> DataFrame:
+    return (
+        candidates.groupBy("entity", "information", "term_hash", "n_term")
+        .agg(_pmi(F.sum("n_copies")).alias("pmi"), F.count("*").alias("support"))
+        .where((F.col("support") >= policy.min_support) & _is_revealing(F.col("pmi"), policy))
+    )
+
+
+def _pmi(n_together: Column) -> Column:
+    return F.col("information") + F.log2(n_together / F.col("n_term"))
 
 
-def _near_terms(mentions: DataFrame) -> DataFrame:
-    return mentions.withColumn("term", F.explode("terms")).drop("terms")
+def _is_revealing(pmi: Column, policy: Policy) -> Column:
+    return (pmi > 0) & (pmi >= F.col("information") / policy.alpha)
+
+
+def _term_counts(docs: DataFrame) -> DataFrame:
+    texts = docs.select(whole_text().alias("text"))
+    return map_batches(texts, _count_terms, "term string, term_hash long, n_term long")
 
 
 def _mentions(batches: Batches, policy: Policy) -> Batches:
-    schema = pa.schema({"text_hash": pa.int64(), "entity": pa.string(), "terms": pa.list_(pa.string())})
+    schema = pa.schema({"text_hash": pa.int64(), "entities": pa.list_(pa.int64()), "terms": pa.list_(pa.int64())})
     for batch in slices(batches):
-        found = [
-            {"text_hash": row["text_hash"], "entity": entity, "terms": sorted({*terms, *map(generalised, terms)})}
-            for row in batch.to_pylist()
-            for entity, terms in _surroundings(row["text"], policy).items()
-        ]
+        found = []
+        for row in batch.to_pylist():
+            if entities := {entity for _, entity in find_entities(row["text"], policy.names)}:
+                # Words that touch an entity count here, since they do in the corpus's count of a term.
+                terms = {term for term, _, _ in find_terms(row["text"], [])}
+                terms |= set(map(generalised, terms))
+                found.append({"text_hash": row["text_hash"], "entities": _hashed(entities), "terms": _hashed(terms)})
         yield pa.RecordBatch.from_pylist(found, schema)
 
 
-def _surroundings(text: str, policy: Policy) -> dict[str, set[str]]:
-    near, mentions = defaultdict(set), list(find_entities(text, policy.names))
-    terms = list(find_terms(text, (span for span, _ in mentions))) if mentions else []
-    for span, entity in mentions:
-        at = bisect(terms, span.start, key=lambda term: term[1])
-        near[entity].update(term for term, _, _ in terms[max(at - policy.window, 0) : at + policy.window])
-    return near
+def _hashed(strings: Iterable[str]) -> list[int]:
+    return hash_each(map(str.encode, strings)).tolist()
 
 
 def _count_terms(batches: Batches) -> Batches:
@@ -161,18 +191,19 @@ def _count_terms(batches: Batches) -> Batches:
         for coded in (terms.dictionary_encode(), classes.dictionary_encode()):
             pairs = np.sort(coded.indices.to_numpy().astype(np.int64)[words.codes] << 32 | words.rows)
             n_texts = np.bincount(pairs[run_bounds(pairs)[:-1]] >> 32)
-            yield pa.record_batch({"term": coded.dictionary, "n_term": n_texts})
+            hashes = hash_strings(coded.dictionary)
+            yield pa.record_batch({"term": coded.dictionary, "term_hash": hashes, "n_term": n_texts})
 
 
-def _edit(text: str, hidden: list[str] | None, names: tuple[str, ...]) -> tuple[str | None, list[Span]]:
+def _edit(text: str, hidden: list[int] | None, names: tuple[str, ...]) -> tuple[str | None, list[Span]]:
     """The sanitised text, or null if nothing changes, and its spans."""
     spans = [span for span, _ in find_entities(text, names)]
     if hidden is not None:
-        hidden = set(hidden)
+        hidden, terms = set(hidden), list(find_terms(text, spans))
         spans += [
-            Span("term", start, end, REMOVED if generalised(term) in hidden else generalised(term))
-            for term, start, end in find_terms(text, spans)
-            if term in hidden
+            Span("term", start, end, generalised(term) if hidden.isdisjoint(_hashed([generalised(term)])) else REMOVED)
+            for (term, start, end), term_hash in zip(terms, _hashed(term for term, _, _ in terms))
+            if term_hash in hidden
         ]
     spans.sort(key=lambda span: span.start)
     return rewrite(text, spans) if spans else None, spans

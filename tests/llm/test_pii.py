@@ -108,13 +108,21 @@ def test_copies_of_one_text_add_no_support(spark):
     assert set(sanitised_texts(spark, rows).values()) == {"Quillon wrote from [IP]"}
 
 
-def test_by_default_a_unique_word_beside_a_single_mention_is_hidden_and_one_further_off_is_not(spark):
+def test_by_default_a_unique_word_is_hidden_however_far_from_a_single_mention(spark):
     filler = "call the quiet line " * 3
     rows = [(0, f"Faraway {filler}+1 (555) 010-0000, Quillon"), *((at, f"{filler} Unique{at}") for at in range(1, 30))]
-    expected = [(0, f"Faraway {filler}[PHONE], qui*"), *rows[1:]]
+    expected = [(0, f"[REDACTED] {filler}[PHONE], qui*"), *rows[1:]]
     assert rows_of(sanitise(documents(spark, rows)), "doc_id", "text") == Counter(expected)
 
 
+def test_a_name_counts_in_every_letter_with_the_address_and_support_spares_rare_words(spark):
+    gaps = ["", "the " * 40, "the " * 400]
+    rows = [(at, f"Quillon {gap}kim@mail.example 10.0.0.1 {at}once") for at, gap in enumerate(gaps)]
+    rows += [(at, "the end") for at in range(3, 50)]
+    expected = {at: f"[REDACTED] {gap}[EMAIL] [IP] {at}once" for at, gap in enumerate(gaps)}
+    assert sanitised_texts(spark, rows) == expected
+
+
 def test_named_entities_are_protected_too(spark):
     rows = [(at, f"case{at} of Kim Roe in Quillon" if at < 3 else "of Kim Roeder in town") for at in range(50)]
     expected = {at: f"case{at} of [NAME] in [REDACTED]" for at in range(3)}
