@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspan.llm.expressions import constant, text_hash, uniform
@@ -18,15 +18,13 @@ from rosterspan.llm.mixing.rates import Solver, fit_rates, rate
 from rosterspan.operators.groups import join_groups
 from rosterspan.storage import stage
 
-MAX_SOURCES = 256
-
 
 class Targets(NamedTuple):
     """The wanted shares of the tokens. The mixed corpus is expected to be ``size`` times as large as the given one.
 
     The weights of ``domains`` are scaled to sum to one. ``sources`` gives the shares of named sources, and all others,
-    null included, together get what is left. Without it, each of the ``MAX_SOURCES`` largest sources gets a share in
-    proportion to its tokens to the power ``source_exponent``, which shrinks a dominant one, and the others keep theirs.
+    null included, together get what is left. Without it, every source gets a share in proportion to its tokens to the
+    power ``source_exponent``, which shrinks a dominant one, and documents without a source keep their share.
     """
 
     domains: Mapping[str, float]
@@ -39,12 +37,18 @@ class Mixture(NamedTuple):
     """A fitted mix, with the shares of the given corpus's tokens that it is expected to have.
 
     ``plan`` has the columns of ``classify``, each document's ``rate``, and ``n_copies``: the rate rounded up or down by
-    a hash, so that its expectation is the rate. In ``source_shares``, ``None`` stands for all sources not listed.
+    a hash, so that its expectation is the rate. ``sources`` has each ``source`` with tokens and its ``share``. Where the
+    targets name sources, null stands for all others.
     """
 
     plan: DataFrame
     domain_shares: dict[str, float]
-    source_shares: dict[str | None, float]
+    sources: DataFrame
+
+    @property
+    def source_shares(self) -> dict[str | None, float]:
+        """Fetch ``sources``, for a corpus that has few enough of them."""
+        return {None: 0.0} | dict(self.sources.collect())
 
 
 def plan_mixture(
@@ -65,18 +69,23 @@ def plan_mixture(
     _check(targets)
     domains = list(targets.domains)
     classified = stage(classify(docs, train_classifier(docs, labelled, domains, max_examples)), "domain-posteriors")
-    sources = _tempered_shares(classified, targets.source_exponent) if targets.sources is None else targets.sources
     domain_weights = np.array(list(targets.domains.values())) / sum(targets.domains.values())
-    wanted = targets.size * np.array([*domain_weights, max(1 - sum(sources.values()), 0), *sources.values()])
 
-    memberships = _memberships(len(domains), list(sources))
-    members = classified.withColumns({"tokens": _all_tokens(), "memberships": memberships})
-    fit = fit_rates(members, wanted, solver)
+    members = classified.select(F.struct("*").alias("row"), "source", _all_tokens().alias("tokens"), _memberships())
+    if targets.sources is None:
+        shares = _tempered_shares(members, targets.source_exponent)
+    else:
+        is_listed = F.array_contains(constant(list(targets.sources), "array<string>"), F.col("source"))
+        members = members.withColumn("source", F.when(is_listed, F.col("source")))
+        shares = _named_shares(docs.sparkSession, targets.sources)
+    wanted = shares.select("source", (targets.size * F.col("share")).alias("target"))
+    fit = fit_rates(members, targets.size * domain_weights, solver, wanted)
+
+    rates = rate(fit.coefficients, solver.max_rate, F.zeroifnull("coefficient"))
+    plan = join_groups(members, fit.sources, ["source"], "left").select("row.*", rates.alias("rate"))
     n_copies = F.floor(F.col("rate") + uniform(F.lit(seed), "doc_id", "text_hash")).cast("int")
-    plan = members.select(*classified.columns, rate(fit.coefficients, solver.max_rate).alias("rate"))
-    shares = fit.shares.tolist()
-    of_sources = dict(zip([None, *sources], shares[len(domains) :]))
-    return Mixture(plan.withColumn("n_copies", n_copies), dict(zip(domains, shares)), of_sources)
+    of_domains = dict(zip(domains, fit.shares.tolist()))
+    return Mixture(plan.withColumn("n_copies", n_copies), of_domains, fit.sources.select("source", "share"))
 
 
 def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -99,22 +108,23 @@ def _all_tokens() -> Column:
     return F.col("n_tokens") * F.col("n_rows")
 
 
-def _tempered_shares(classified: DataFrame, exponent: float) -> dict[str, float]:
-    sizes = classified.groupBy("source").agg(F.sum(_all_tokens()).alias("tokens")).where("tokens > 0")
-    largest = dict(sizes.dropna().orderBy(F.desc("tokens"), "source").limit(MAX_SOURCES).collect())
-    if not largest:
-        return {}
-    together = sum(largest.values()) / classified.agg(F.sum(_all_tokens())).first()[0]
-    scale = together / sum(tokens**exponent for tokens in largest.values())
-    return {source: scale * tokens**exponent for source, tokens in largest.items()}
+def _tempered_shares(members: DataFrame, exponent: float) -> DataFrame:
+    tokens, is_named = F.col("tokens"), F.col("source").isNotNull()
+    sizes = members.groupBy("source").agg(F.sum(tokens).alias("tokens")).where(tokens > 0)
+    sums = F.sum(tokens), F.sum(F.when(is_named, tokens)), F.sum(F.when(is_named, tokens**exponent))
+    total, named, tempered = sizes.agg(*sums).first()
+    wanted = F.when(is_named, tokens**exponent * (named / tempered if named else 0.0)).otherwise(tokens)
+    return sizes.select("source", (wanted / (total or 1)).alias("share"))
+
 
+def _named_shares(spark: SparkSession, shares: Mapping[str, float]) -> DataFrame:
+    rows = [(None, max(1 - sum(shares.values()), 0)), *shares.items()]
+    listed = [{"source": source, "share": float(share)} for source, share in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(listed, "array<struct<source: string, share: double>>")))
 
-def _memberships(n_domains: int, sources: list[str]) -> Column:
-    """Groups are numbered through the domains, the sources that are not listed, and the listed ones."""
 
-    def member(group: Column, weight: Column) -> Column:
-        return F.struct(group.cast("int").alias("group"), weight.alias("weight"))
+def _memberships() -> Column:
+    def member(posterior: Column, at: Column) -> Column:
+        return F.struct(at.alias("group"), posterior.alias("weight"))
 
-    listed_at = F.coalesce(F.array_position(constant(sources, "array<string>"), F.col("source")), F.lit(0))
-    of_domains = F.transform("posteriors", lambda posterior, at: member(at, posterior))
-    return F.array_append(of_domains, member(n_domains + listed_at, F.lit(1.0)))
+    return F.transform("posteriors", member).alias("memberships")

@@ -6,7 +6,11 @@ exact solutions, the one that changes the corpus least.
 
 Every gradient of the first term is a combination of the documents' memberships. So the steps are summed in one
 coefficient per group, and projected onto the bounds when a rate is needed (lazy projection). An iteration is one
-aggregation over the documents, and nothing is written between iterations.
+aggregation over the documents.
+
+Sources are groups too, but they do not overlap and may be as many as the documents. Their targets and coefficients
+stay in a table, and are eliminated from each step's equations (a Schur complement). A source's squared error is divided
+by its share, or the second term would hold every small source at a rate of one.
 """
 
 from itertools import count
@@ -18,6 +22,10 @@ from pyspark.sql import functions as F
 
 from rosterspan.functions.columns import clamp
 from rosterspan.llm.expressions import constant
+from rosterspan.operators.groups import join_groups
+from rosterspan.storage import stage
+
+_SOURCES_PER_TASK = 50_000
 
 
 class Solver(NamedTuple):
@@ -30,59 +38,102 @@ class Solver(NamedTuple):
 
 
 class RateFit(NamedTuple):
-    """The fitted ``coefficients``, and the ``shares`` of the corpus's tokens that each group is expected to get."""
+    """The fitted ``coefficients``, and the ``shares`` of the corpus's tokens that each group is expected to get.
+
+    ``sources`` has the ``coefficient`` and ``share`` of each ``source`` that has tokens.
+    """
 
     coefficients: np.ndarray
     shares: np.ndarray
+    sources: DataFrame
     n_iterations: int
 
 
-def rate(coefficients: np.ndarray, max_rate: float) -> Column:
-    """A document's rate, from its ``memberships``: an array of a ``group`` number and a ``weight``."""
+def rate(coefficients: np.ndarray, max_rate: float, of_source: Column | float = 0.0) -> Column:
+    """A document's rate, from its source's coefficient and its ``memberships``: pairs of ``group`` and ``weight``."""
     table = constant(coefficients.tolist(), "array<double>")
     unbounded = F.aggregate("memberships", F.lit(1.0), lambda total, one: total + one["weight"] * table[one["group"]])
-    return clamp(unbounded, 0.0, max_rate)
+    return clamp(unbounded + of_source, 0.0, max_rate)
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, solver: Solver = Solver()) -> RateFit:
-    """Fit rates to rows of ``tokens`` and ``memberships``, which should be stored, since each iteration reads them.
+def fit_rates(
+    members: DataFrame, targets: np.ndarray, solver: Solver = Solver(), source_targets: DataFrame | None = None
+) -> RateFit:
+    """Fit rates to rows of ``tokens``, ``memberships`` and, if ``source_targets`` gives each a ``target``, ``source``.
 
     Steps are scaled by the groups' Gram matrix, so one step is exact unless a bound is hit, and accelerated by
     momentum. Targets that the bounds put out of reach are approached as far as they allow.
     """
-    n_groups, total = len(targets), members.agg(F.sum("tokens")).first()[0]
+    spark, n_groups, total = members.sparkSession, len(targets), members.agg(F.sum("tokens")).first()[0]
     ahead = settled = np.zeros(n_groups)
+    no_sources = spark.range(0).select(F.lit(None).cast("string").alias("source"))
     if not total:
-        return RateFit(ahead, np.zeros(n_groups), 0)
-    curvature = _gram(members, n_groups) / total + solver.ridge * np.eye(n_groups)
-    previous_shares, run = np.full(n_groups, np.inf), 0
+        return RateFit(ahead, ahead, no_sources.withColumns({"coefficient": F.lit(0.0), "share": F.lit(0.0)}), 0)
+    if source_targets is None:
+        members, source_targets = members.withColumn("source", F.lit("")), no_sources.withColumn("target", F.lit(0.0))
+
+    weights, overlaps = ([F.col(f"{name}_{at}") for at in range(n_groups)] for name in ("weight", "overlap"))
+    dense = (_weight(at).alias(f"weight_{at}") for at in range(n_groups))
+    docs = stage(members.select("source", (F.col("tokens") / total).alias("mass"), *dense), "mix-members")
+    sources = _initial_sources(docs, weights, source_targets, solver)
+    gain, own_descent = F.col("gain"), F.col("target") - F.col("share") - solver.ridge * F.col("size") * F.col("ahead")
+    curvature = _gram(docs, F.col("mass"), weights) - _gram(sources, gain, overlaps) + solver.ridge * np.eye(n_groups)
+    summary = (
+        F.array(*(F.sum(f"share_{at}") for at in range(n_groups))),
+        F.array(*(F.sum(gain * own_descent * overlap) for overlap in overlaps)),
+        F.sum(own_descent * (F.col("ahead") + gain * own_descent - F.col("settled"))),
+        F.sum(F.abs(F.col("share") - F.col("previous"))) / 2,
+    )
+    previous_shares, run, n_tasks = np.full(n_groups, np.inf), 0, sources.count() // _SOURCES_PER_TASK + 1
     for iteration in count(1):
-        shares = _expected_tokens(members, rate(ahead, solver.max_rate), n_groups) / total
-        if np.abs(shares - previous_shares).max() < solver.tolerance or iteration >= solver.max_iterations:
-            return RateFit(ahead, shares, iteration)
+        sources = stage(_with_expected_shares(sources, docs, weights, ahead, solver).coalesce(n_tasks), "mix-sources")
+        shares, explained, of_sources, moved = map(np.array, sources.agg(*summary).first())
+        if max(moved, *np.abs(shares - previous_shares)) < solver.tolerance or iteration >= solver.max_iterations:
+            fitted = sources.select("source", F.col("ahead").alias("coefficient"), "share")
+            return RateFit(ahead, shares, fitted, iteration)
         descent = targets - shares - solver.ridge * ahead
-        stepped = ahead + np.linalg.solve(curvature, descent)
+        step = np.linalg.solve(curvature, descent - explained)
+        stepped, own_stepped = ahead + step, F.col("ahead") + gain * (own_descent - _dot(overlaps, step))
         # Momentum builds up while steps keep their direction, and starts over when one turns back.
-        run = run + 1 if descent @ (stepped - settled) > 0 else 1
-        ahead, settled, previous_shares = stepped + (run - 1) / (run + 2) * (stepped - settled), stepped, shares
+        run = run + 1 if descent @ (stepped - settled) + of_sources - explained @ step > 0 else 1
+        momentum = (run - 1) / (run + 2)
+        ahead, settled, previous_shares = stepped + momentum * (stepped - settled), stepped, shares
+        own_ahead = own_stepped + momentum * (own_stepped - F.col("settled"))
+        sources = sources.withColumns({"ahead": own_ahead, "settled": own_stepped, "previous": F.col("share")})
 
 
-def _expected_tokens(members: DataFrame, rates: Column, n_groups: int) -> np.ndarray:
-    sampled = members.withColumn("sampled", F.col("tokens") * rates).select("sampled", F.inline("memberships"))
-    totals = np.zeros(n_groups)
-    for group, tokens in sampled.groupBy("group").agg(F.sum(F.col("sampled") * F.col("weight"))).collect():
-        totals[group] = tokens
-    return totals
+def _initial_sources(docs: DataFrame, weights: list[Column], targets: DataFrame, solver: Solver) -> DataFrame:
+    """Each source's row of the Gram matrix. Its ``gain`` is the inverse of its curvature, or zero without a target."""
+    overlaps = (F.sum(F.col("mass") * weight).alias(f"overlap_{at}") for at, weight in enumerate(weights))
+    sizes = docs.groupBy("source").agg(F.sum("mass").alias("size"), *overlaps).where("size > 0")
+    gain = F.when(F.isnull("target"), 0.0).otherwise(1 / (F.col("size") * (1 + solver.ridge)))
+    start = dict.fromkeys(["ahead", "settled", "previous"], F.lit(0.0))
+    sources = join_groups(sizes, targets, ["source"], "left")
+    return stage(sources.withColumns({"gain": gain, "target": F.zeroifnull("target"), **start}), "mix-sources")
 
 
-def _gram(members: DataFrame, n_groups: int) -> np.ndarray:
-    products = (
-        members.select("tokens", "memberships", F.explode("memberships").alias("one"))
-        .select("tokens", "one", F.explode("memberships").alias("other"))
-        .groupBy("one.group", "other.group")
-        .agg(F.sum(F.col("tokens") * F.col("one.weight") * F.col("other.weight")))
-    )
-    gram = np.zeros((n_groups, n_groups))
-    for row, column, product in products.collect():
-        gram[row, column] = product
-    return gram
+def _with_expected_shares(
+    sources: DataFrame, docs: DataFrame, weights: list[Column], coefficients: np.ndarray, solver: Solver
+) -> DataFrame:
+    """Each source with the ``share`` that the present coefficients give it, and its part in each group's."""
+    kept = [name for name in sources.columns if name != "source" and not name.startswith("share")]
+    sampled = F.col("mass") * clamp(1 + F.col("ahead") + _dot(weights, coefficients), 0.0, solver.max_rate)
+    shares = (F.sum(sampled * weight).alias(f"share_{at}") for at, weight in enumerate(weights))
+    by_source = join_groups(docs, sources.select("source", *kept), ["source"]).groupBy("source")
+    carried = (F.first(name).alias(name) for name in kept)
+    return by_source.agg(*carried, F.sum(sampled).alias("share"), *shares)
+
+
+def _weight(group: int) -> Column:
+    own = F.filter("memberships", lambda one: one["group"] == group)
+    return F.aggregate(own, F.lit(0.0), lambda total, one: total + one["weight"])
+
+
+def _dot(columns: list[Column], numbers: np.ndarray) -> Column:
+    return sum(column * number for column, number in zip(columns, numbers.tolist()))
+
+
+def _gram(rows: DataFrame, scale: Column, columns: list[Column]) -> np.ndarray:
+    products = (F.sum(F.col("one") * other) for other in columns)
+    by_row = rows.select(*columns, F.posexplode(F.array(*(scale * one for one in columns))).alias("at", "one"))
+    return np.array(sorted(by_row.groupBy("at").agg(*products).collect()))[:, 1:]

@@ -76,6 +76,15 @@ def test_by_default_a_dominant_source_shrinks(corpus):
     assert shares["web"] / shares["books"] == pytest.approx(3.5**0.7, rel=0.15)
 
 
+def test_every_source_of_a_long_tail_gets_its_tempered_share(spark):
+    sizes = {"hot": 60_000} | {f"host{at}": 10 + at % 3 for at in range(1000)}
+    docs = documents(spark, [(at, "word " * n, "en", source) for at, (source, n) in enumerate(sizes.items())])
+    plan = plan_mixture(docs, spark.createDataFrame([], LABELS), Targets({"a": 1}, size=0.5)).plan
+    scale = 0.5 * sum(sizes.values()) / sum(n**0.7 for n in sizes.values())
+    expected = {source: scale * n**0.7 / n for source, n in sizes.items()}
+    assert dict(plan.select("source", "rate").collect()) == pytest.approx(expected, rel=0.002)
+
+
 @pytest.mark.parametrize("labels", [[], [(None, "a"), (9006, None), (9006, "a"), (9006, "a"), (1, "b"), (9004, "c")]])
 def test_odd_rows_are_all_kept_when_the_targets_are_met_already(spark, labels):
     docs = documents(spark, odd_rows())
