@@ -3,6 +3,10 @@
 An equi-join on the key with a time condition left over compares all pairs of a key's rows. These
 joins add a cell of the timeline to the join key, so only rows that are close in time ever meet and
 a hot key is spread over many tasks. Null keys and null times match nothing.
+
+Spark's size estimates leave out the copies of a period in its cells, so it would broadcast a side
+that is hundreds of times larger than it thinks. Both sides are therefore sorted and merged, which
+can spill, unless the caller marks the right one for broadcast.
 """
 
 from collections.abc import Sequence
@@ -107,4 +111,5 @@ def point_join(
 def _join_in_cells(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, how: str) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in (*keys, "_cell")}
     same_cell = F.expr(" AND ".join(f"`{key}` = `{other}`" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same_cell & condition, how).drop("_cell", *renamed.values())
+    joined = left.hint("merge").join(right.withColumnsRenamed(renamed), same_cell & condition, how)
+    return joined.drop("_cell", *renamed.values())

@@ -90,7 +90,8 @@ def sweep_at(
         swept = stage(swept, "sweep")
     for probe, wanted in probes.items():
         found = swept.select(*keys, F.col(at).alias(probe), *wanted)
-        rows = join_groups(rows, found, [*keys, probe], "left")
+        # The sweep has a row for every stop and event, however small Spark estimates it to be.
+        rows = join_groups(rows, found.hint("merge"), [*keys, probe], "left")
     return rows
 
 

@@ -1,7 +1,7 @@
 """Awards that went to someone junior although a more senior person had asked for the time and was free.
 
 Slots and requests are in the wall time of the base. Category and seniority are those of the ``day`` on which a slot
-begins, given as its midnight.
+begins, given as its midnight. Every side of every join here grows with the history, so none is broadcast.
 """
 
 from pyspark.sql import DataFrame
@@ -45,12 +45,12 @@ def audit_awards(
     awards = standby_slot.where(F.isnotnull("person_id") & LOCAL.is_proper() & is_live_slot()).select(
         "slot_id", "person_id", "category", *LOCAL, times.midnight(times.date_of("begin_local")).alias("day")
     )
-    served = awards.select("person_id", "day").distinct()
+    served = awards.select("person_id", "day").distinct().hint("merge")
     unmet = join_groups(_wishes_per_day(standby_request, homes, awards), served, served.columns, "left_anti")
     claims = stage(with_seniority(_while_free(unmet, unused_reserve, homes, rules), "inner"), "claims")
     awards = stage(with_seniority(awards, "left"), "awards")
     found = enclosing_ahead(awards, claims, _POOL, LOCAL, rank="seniority", owner="person_id")
-    return join_groups(awards, found, [*_POOL, *LOCAL, "seniority"], "left").select(
+    return join_groups(awards, found.hint("merge"), [*_POOL, *LOCAL, "seniority"], "left").select(
         "slot_id",
         "person_id",
         "seniority",
@@ -76,7 +76,8 @@ def _wishes_per_day(standby_request: DataFrame, homes: DataFrame, awards: DataFr
 def _while_free(wishes: DataFrame, unused_reserve: DataFrame, homes: DataFrame, rules: Rules) -> DataFrame:
     """The common time of each wish and each stretch of unused reserve that it meets on its day."""
     zone = zone_of(base_of("category"), rules).alias("zone")
-    free = join_groups(unused_reserve, homes.select("person_id", zone).distinct(), ["person_id"]).select(
+    zones = homes.select("person_id", zone).distinct()
+    free = join_groups(unused_reserve, zones.hint("merge"), ["person_id"]).select(
         "person_id", "zone", *(times.to_local(bound, "zone").alias(local) for bound, local in zip(UTC, _FREE))
     )
     starts_until = F.least("end_local", F.col("day") + times.interval(times.DAY)).alias(_STARTS.end)

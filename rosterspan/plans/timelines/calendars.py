@@ -75,7 +75,7 @@ def time_per_bid_period(statuses: DataFrame, bid_period: DataFrame) -> DataFrame
         times.midnight(F.date_add("end_date", 1)).alias(_SPAN.end),
     )
     return (
-        overlap_join(statuses.drop("bid_period"), spans, ["role"], UTC, _SPAN)
+        overlap_join(statuses.drop("bid_period"), F.broadcast(spans), ["role"], UTC, _SPAN)
         .groupBy("person_id", "role", "bid_period", "code")
         .agg(F.count("*").alias("statuses"), F.sum(times.seconds_between(*UTC.common(_SPAN))).alias("seconds"))
     )

@@ -39,7 +39,9 @@ def worked_legs(tables: Tables) -> DataFrame:
     tables.open("trip", "trip_duty", "trip_leg")
     trips = standing_rows(tables, "trip").where(is_undeleted()).select("trip_id", "bid_period")
     legs = standing_rows(tables, "trip_leg").where(is_undeleted()).where("person_id IS NOT NULL")
-    return legs.join(standing_rows(tables, "trip_duty").join(trips, "trip_id"), ["trip_id", "duty_seq"])
+    # All three grow with the history, and compress so well that Spark would take them for small enough to broadcast.
+    trip_duties = standing_rows(tables, "trip_duty").join(trips.hint("merge"), "trip_id")
+    return legs.join(trip_duties.hint("merge"), ["trip_id", "duty_seq"])
 
 
 def duties(tables: Tables) -> DataFrame:

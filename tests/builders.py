@@ -3,7 +3,9 @@
 import random
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
+from io import StringIO
 from itertools import groupby
 from pathlib import Path
 
@@ -47,6 +49,13 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def random_periods(seed: int, keys: int = 40) -> list[tuple[int | None, int, int]]:
     """(key, begin, end) in whole hours: touching, nested and repeated periods, a crowded key and a null one."""
     rng = random.Random(seed)

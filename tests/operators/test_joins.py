@@ -6,7 +6,7 @@ import pytest
 
 from rosterspan.operators.joins import WEEKLY, Grid, overlap_join, overlap_left_join, point_join
 from rosterspan.operators.periods import UTC, Period
-from tests.builders import PERIODS, at, bag, frame, random_periods, timed
+from tests.builders import PERIODS, at, bag, frame, physical_plan, random_periods, timed
 
 OTHER = Period("other_begin", "other_end")
 OTHERS = "key int, other_begin timestamp_ntz, other_end timestamp_ntz"
@@ -49,3 +49,10 @@ def test_point_join_includes_a_periods_begin_and_excludes_its_end(spark, grid):
 def test_an_endless_period_is_copied_only_once_per_cell(spark):
     endless = frame(spark, [(1, at(0), datetime(9999, 12, 31))], PERIODS)
     assert WEEKLY.spread(endless, UTC).count() == WEEKLY.cells
+
+
+def test_the_copies_of_periods_are_broadcast_only_on_request(spark):
+    left, right = frame(spark, LEFT, PERIODS), frame(spark, RIGHT, OTHERS)
+    assert "Broadcast" not in physical_plan(overlap_join(left, right, ["key"], UTC, OTHER))
+    assert "Broadcast" not in physical_plan(point_join(left, right, ["key"], "begin_utc", OTHER, "left"))
+    assert "Broadcast" in physical_plan(overlap_join(left, right.hint("broadcast"), ["key"], UTC, OTHER))

@@ -9,7 +9,8 @@ import pyarrow as pa
 
 from rosterspan.plans.audits import queries
 from rosterspan.plans.audits.compliance import FLAGS
-from tests.builders import RUN_DATE, Roster, at, bag
+from rosterspan.storage import stage
+from tests.builders import RUN_DATE, Roster, at, bag, physical_plan
 from tests.datasets import assert_same_table
 
 SECOND, MINUTE = 1 / 3600, 1 / 60
@@ -135,3 +136,19 @@ def test_someone_is_passed_over_only_if_every_condition_holds(spark, tmp_path):
             (5, "holder", 50, 0, None),
         ]
     )
+
+
+def test_the_bypass_audit_broadcasts_nothing_but_the_activity_codes(spark, tmp_path, monkeypatch):
+    roster, plans = Roster(), []
+    roster.reserve_pilot("holder")
+    roster.slot(1, 20, 26, person_id="holder")
+
+    def recording(rows, label):
+        plans.append(physical_plan(rows))
+        return stage(rows, label)
+
+    for module in ("plans.audits.bypass", "operators.containment"):
+        monkeypatch.setattr(f"rosterspan.{module}.stage", recording)
+    plans.append(physical_plan(queries.seniority_bypass_audit(spark, roster.write(spark, tmp_path).location)))
+    broadcast = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert all("[code_id#" in line for line in broadcast)
