@@ -10,6 +10,7 @@ from tests.builders import Roster, physical_plan
 LOOKUPS = [
     "period_split_days",
     "status_home_category",
+    "local_time_audit",
 ]
 
 
