@@ -11,6 +11,7 @@ LOOKUPS = [
     "period_split_days",
     "status_home_category",
     "local_time_audit",
+    "period_localize",
 ]
 
 
