@@ -33,10 +33,19 @@ def flatten(
     # Only a stretch at the edge of its slice can continue another, and a key has at most two of those a slice.
     start, finish = F.col("_slice"), F.col("_slice") + times.interval(slice_width)
     inner_begin = F.when((F.col(period.begin) > start) & (F.col(period.end) < finish), F.col(period.begin))
-    rejoined = merge_bounded(sliced.withColumn("_inner", inner_begin), [*keys, "winner", "_inner"], period)
+    stretch = [*keys, "winner", "_inner"]
+    rejoined = merge_bounded(_dealt_by(sliced.withColumn("_inner", inner_begin), stretch), stretch, period)
     return rejoined.select(*keys, *period, "winner")
 
 
+def _dealt_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle into all of the session's partitions.
+
+    Left to itself, Spark would combine them by their compressed size, and the sorts that follow take many times that.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _settle_around_pivots(periods: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
     """Periods that share a pivot only pile up toward it, so a running minimum settles each side."""
     edges = (
@@ -49,7 +58,7 @@ def _settle_around_pivots(periods: DataFrame, keys: Sequence[str], period: Perio
     )
     inward = Window.partitionBy(*keys, "_pivot", "_early").orderBy(F.desc("_distance"))
     steps = (
-        edges.repartition(*keys, "_pivot")
+        _dealt_by(edges, [*keys, "_pivot"])
         .withColumn("_outer", F.min("winner").over(inward.rowsBetween(Window.unboundedPreceding, -1)))
         .where("_outer IS NULL OR winner < _outer")
         .withColumn("_inner", F.coalesce(F.lead("_edge").over(inward), "_pivot"))
@@ -68,7 +77,8 @@ def _settle_around_pivots(periods: DataFrame, keys: Sequence[str], period: Perio
 def _settle_per_key(periods: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
     """Number the key's distinct bounds, let each period bid for those it spans, keep the changes."""
     spans = (
-        periods.withColumn("_at", F.explode(F.array(*period)))
+        _dealt_by(periods, keys)
+        .withColumn("_at", F.explode(F.array(*period)))
         .withColumn("_bound", F.dense_rank().over(Window.partitionBy(*keys).orderBy("_at")))
         .groupBy(*keys, *period, "winner")
         .agg(F.min("_bound").alias("_first"), F.max("_bound").alias("_last"))

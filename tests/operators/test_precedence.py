@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterspan.operators.precedence import flatten
-from tests.builders import PERIODS, bag, frame, random_periods, timed, unbroken
+from tests.builders import PERIODS, bag, frame, physical_plan, random_periods, timed, unbroken
 
 RANKINGS = {
     "random with ties": lambda rng, begin, end: rng.randrange(12),
@@ -45,3 +45,10 @@ def test_a_winner_stays_one_stretch_across_weeks_and_no_window_spans_a_whole_key
     flattened.explain()
     assert not re.search(r"hashpartitioning\(key#\d+, \d+\)", capsys.readouterr().out)
     assert bag(flattened) == bag(timed(expected))
+
+
+def test_the_sorting_stages_keep_all_partitions(spark):
+    periods = frame(spark, timed([(1, 0, 9, 5), (1, 2, 4, 1)]), f"{PERIODS}, rank int")
+    flattened = flatten(periods, ["key"], F.col("rank"))
+    assert re.search(r"_slice#\d+, \d+\), REPARTITION_BY_NUM", physical_plan(flattened))
+    assert flattened.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
