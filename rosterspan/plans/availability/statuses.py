@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
+from rosterspan.functions.columns import any_of
 from rosterspan.functions.crew import CATEGORY, category_parts, is_in_force
 from rosterspan.operators.groups import join_groups, keep_extremes
 from rosterspan.operators.periods import UTC, merge
+from rosterspan.operators.versions import visible_at
 from rosterspan.plans.activities import activity_periods
 from rosterspan.plans.availability.runs import PERSON, BidCalendar, Run, Runs, utc_of
 from rosterspan.rules import Rules
@@ -36,24 +38,34 @@ def pilot_activities(
     runs: Runs,
     rules: Rules,
 ) -> DataFrame:
-    """The unmerged activities around the target day, each under its pilot's category."""
-
-    def is_near(run: Run) -> Column:
-        # The widened periods all cover the target day, so together they form one range of dates.
-        periods = calendar.covering(run.target_day, rules.status_margin_days)
-        if not periods:
-            return F.lit(False)
-        first = times.midnight(min(period.start_date for period in periods))
-        last = times.midnight(max(period.end_date for period in periods))
-        return (F.col("end_utc") >= first) & (F.col("begin_utc") < last + times.interval(times.DAY))
-
-    statuses = runs.snapshot(activity_status.where(F.col("role") == rules.role), is_near)
-    in_category = join_groups(statuses, categories, PERSON).where(
-        "CAST(begin_utc AS DATE) <= expiry_date AND CAST(end_utc AS DATE) >= effective_date"
+    """The unmerged activities around the target day, each under its pilot's category.
+
+    A status gets its runs from its pilot's categories, so it is shuffled at most once however many runs see it.
+    """
+
+    def concerns(run: Run) -> Column:
+        return is_planned_with(run, calendar, rules)
+
+    in_category = (
+        join_groups(activity_status.where(any_of(map(concerns, runs))), categories, ["person_id"])
+        .where(runs.value(concerns))
+        .where("CAST(begin_utc AS DATE) <= expiry_date AND CAST(end_utc AS DATE) >= effective_date")
     )
     return activity_periods(in_category, codes).select(*ACTIVITY, "created_utc", *UTC)
 
 
+def is_planned_with(run: Run, calendar: BidCalendar, rules: Rules) -> Column:
+    """Whether a status version is a pilot's, is in the run's snapshot and lies around its target day."""
+    # The widened periods all cover the target day, so together they form one range of dates.
+    periods = calendar.covering(run.target_day, rules.status_margin_days)
+    if not periods:
+        return F.lit(False)
+    first = times.midnight(min(period.start_date for period in periods))
+    last = times.midnight(max(period.end_date for period in periods))
+    is_near = (F.col("end_utc") >= first) & (F.col("begin_utc") < last + times.interval(times.DAY))
+    return (F.col("role") == rules.role) & visible_at(run.as_of) & is_near
+
+
 def is_ahead(run: Run, rules: Rules, days: int | None) -> Column:
     """Whether a status may outlast the notice period and begins by ``days`` local days after the run date."""
     # Cleaning may still move an end forward by a minute.
