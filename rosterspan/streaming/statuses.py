@@ -6,12 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rosterspan.functions import times
 from rosterspan.operators.groups import join_groups
-from rosterspan.operators.versions import is_current, latest, visible_at
+from rosterspan.operators.versions import is_current, latest
 from rosterspan.plans.activities import classified_codes
 from rosterspan.plans.availability import schedule
 from rosterspan.plans.availability.plan import AvailabilityPlan
 from rosterspan.plans.availability.runs import Run, Runs
-from rosterspan.plans.availability.statuses import is_ahead
+from rosterspan.plans.availability.statuses import is_ahead, is_planned_with
 from rosterspan.rules import DEFAULT_RULES, Rules
 from rosterspan.sinks.keyed import KeyedTable
 from rosterspan.sources.tables import Tables
@@ -41,7 +41,7 @@ class LiveAvailability(StreamJob):
     def _writer(self, statuses: DataFrame) -> DataStreamWriter:
         # Building the trips also stores the plan's categories, which must outlive any single batch.
         self._trips.overwrite(0, self._plan.trip_entries)
-        return each_batch(statuses.where(visible_at(self._run.as_of)), self._apply)
+        return each_batch(statuses.where(is_planned_with(self._run, self._plan.calendar, self.rules)), self._apply)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         if self._list.has_applied(number):
