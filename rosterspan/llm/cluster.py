@@ -16,10 +16,10 @@ def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: StructTyp
     ship_package(rows.sparkSession)
 
     def run(batches):
+        # The worker's last task may have been of another kind, which leaves its freed memory behind.
+        release_memory()
         yield from work(batches, **arguments)
-        # A worker outlives its task, and would otherwise hold the peaks of all its allocators for good.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     run.__name__ = work.__name__
     return rows.mapInArrow(run, schema)
@@ -41,6 +41,12 @@ def bucket_count(spark: SparkSession, n_items: int, per_bucket: int) -> int:
     return max(n_items // per_bucket + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would hold its allocators' peaks for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Free the disk that finished shuffles hold. Spark does so on garbage collection, which can be 30 minutes away."""
     spark._jvm.System.gc()

@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from rosterspan.llm.batches import Ragged, running_total, slices
-from rosterspan.llm.cluster import Batches, map_batches
+from rosterspan.llm.cluster import Batches, map_batches, release_memory
 from rosterspan.llm.expressions import whole_text
-from rosterspan.llm.tokens.pieces import encode_pieces, split_pieces
+from rosterspan.llm.tokens.pieces import PIECES_PER_CALL, encode_pieces, split_pieces
 from rosterspan.llm.tokens.vocabularies import unspell, worker_tokenizer
 
 UNKNOWN_ID_BYTES = "\N{REPLACEMENT CHARACTER}".encode()
@@ -62,10 +62,8 @@ def _apply(rows: DataFrame, keep: Sequence[str], given: Column, work, added: str
 def _encode(batches: Batches, definition: Broadcast, with_offsets: bool) -> Batches:
     tokenizer = worker_tokenizer(definition.value)
     for batch in slices(batches):
-        pieces = split_pieces(batch["text"])
-        distinct = pa.array(encode_pieces(tokenizer, pieces.distinct.to_pylist()), pa.list_(pa.int32()))
-        by_piece = Ragged.of_lists(distinct).take(pieces.codes.values)
-        ids = Ragged(by_piece.values, by_piece.offsets[pieces.codes.offsets])
+        ids = _ids(batch["text"], tokenizer)
+        release_memory()
         encoded = batch.drop_columns("text").append_column("ids", ids.to_lists())
         if with_offsets:
             starts, ends = _offsets(ids, _token_bytes(definition.value))
@@ -73,6 +71,16 @@ def _encode(batches: Batches, definition: Broadcast, with_offsets: bool) -> Batc
         yield encoded
 
 
+def _ids(texts: pa.Array, tokenizer: Tokenizer) -> Ragged:
+    """Each text's ids. Pieces and their ids are Python objects for one call of the tokenizer at a time."""
+    distinct, codes = split_pieces(texts)
+    release_memory()
+    calls = (distinct[at : at + PIECES_PER_CALL].to_pylist() for at in range(0, len(distinct) or 1, PIECES_PER_CALL))
+    encoded = pa.concat_arrays([pa.array(encode_pieces(tokenizer, call), pa.list_(pa.int32())) for call in calls])
+    by_piece = encoded.take(codes.values)
+    return Ragged(by_piece.values.to_numpy(), by_piece.offsets.to_numpy()[codes.offsets].astype(np.int64))
+
+
 def _offsets(ids: Ragged, token_bytes: Ragged) -> tuple[Ragged, Ragged]:
     """A character is counted at its first byte, and a token that begins on a later byte reaches back to it."""
     begins_character = token_bytes.values & 0xC0 != 0x80

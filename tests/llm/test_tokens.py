@@ -1,8 +1,10 @@
 import base64
 import os
 import random
+import tracemalloc
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -109,3 +111,21 @@ def test_the_table_finds_keys_that_collide():
 def test_empty_tables_have_no_tokens(spark, ranked):
     docs = documents(spark, [])
     assert count_tokens(docs, ranked).count() == bpe.decode(bpe.encode(docs, ranked), ranked).count() == 0
+
+
+def test_encoding_many_distinct_pieces_takes_little_memory(ranked):
+    texts = [" ".join(map(str, range(start, start + 100))) for start in range(0, 100_000, 100)]
+    definition = SimpleNamespace(value=ranked.to_str())
+
+    def ids_of(some):
+        (encoded,) = bpe._encode(iter([pa.record_batch({"text": some})]), definition, with_offsets=False)
+        return encoded["ids"]
+
+    assert ids_of([""]).to_pylist() == [[]]
+    tracemalloc.start()
+    try:
+        ids, peak = ids_of(texts), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert ids[-1].as_py() == ranked.encode(texts[-1]).ids
+    assert peak < 10 * sum(map(len, texts))
