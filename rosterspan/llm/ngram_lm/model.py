@@ -39,6 +39,8 @@ from rosterspan.storage import list_names, qualified, read_bytes, scratch_folder
 
 TOKENS_PER_SHARD = 1_500_000
 
+# Stored with a model, because its trigrams are only found by the ``Layout`` that placed them.
+_LAYOUT_VERSION = 2
 _BLOCK_BYTES = 8 << 20
 _GAIN = np.dtype([("row", np.int64), ("gain", np.float32)])
 _TRIGRAMS = "shard int, contexts binary, words binary, counts binary, rare binary"
@@ -78,13 +80,16 @@ def train(
     with scratch_scope(spark):
         _write_shards(texts, model)
     release_shuffles(spark)
-    write_bytes(spark, f"{folder}/settings.json", json.dumps(settings).encode())
+    write_bytes(spark, f"{folder}/settings.json", json.dumps(settings | {"layout": _LAYOUT_VERSION}).encode())
     return model
 
 
 def load(spark: SparkSession, location: str) -> TrigramModel:
     """The model that ``train`` stored. Its settings are written last, so one that was not finished is not found."""
-    return _open(spark, qualified(spark, location), **json.loads(read_bytes(spark, f"{location}/settings.json")))
+    settings = json.loads(read_bytes(spark, f"{location}/settings.json"))
+    if settings.pop("layout", None) != _LAYOUT_VERSION:
+        raise ValueError(f"the model in {location} has another layout of shards and must be trained again")
+    return _open(spark, qualified(spark, location), **settings)
 
 
 def score(docs: DataFrame, model: TrigramModel) -> DataFrame:

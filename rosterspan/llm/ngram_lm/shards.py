@@ -19,14 +19,14 @@ _GOLDEN_RATIO = 0.6180339887498949
 class Layout:
     """Lays all training tokens on a line, ordered by word, and cuts it every ``tokens_per_shard``.
 
-    A trigram goes where its middle word lies. If that word spans several shards, as the most frequent ones do, the
+    A trigram goes where its middle word lies. Only a word with more tokens than a shard holds spans several, and the
     first word picks among them. So a shard's size does not depend on how frequent any word is. A bigram of such a
     *split* word has its *home* in the shard that its last word picks. Rare words are never split: they share one
     stretch of the line, in which each lies where its hash says.
     """
 
     def __init__(self, counts: np.ndarray, tokens_per_shard: int):
-        self._counts, self._starts, self._tokens_per_shard = counts, running_total(counts), tokens_per_shard
+        self._counts, self._starts, self._tokens_per_shard = counts, _starts(counts, tokens_per_shard), tokens_per_shard
         self.n_shards = int(self._starts[-1]) // tokens_per_shard + 1
         self._lowest, self._highest = self._starts[:-1] // tokens_per_shard, (self._starts[1:] - 1) // tokens_per_shard
         self._is_split = self._lowest < self._highest
@@ -67,6 +67,20 @@ class Layout:
         return asked, rows[sources], shards
 
 
+def _starts(counts: np.ndarray, tokens_per_shard: int) -> np.ndarray:
+    """Where each word begins, and the last ends. One that would span more shards than it needs begins a new one."""
+    starts, skipped = running_total(counts), np.zeros(len(counts) + 1, np.int64)
+    cut = tokens_per_shard
+    while cut < starts[-1]:
+        word = np.searchsorted(starts, cut, "right") - 1
+        room = cut - starts[word]
+        if word != RARE and room <= (counts[word] - 1) % tokens_per_shard:
+            skipped[word], cut = room, starts[word]
+        cut += tokens_per_shard
+    starts += np.cumsum(skipped, out=skipped)
+    return starts
+
+
 def look_up(asked: Trigrams, trie: Trie, unigram: np.ndarray, layout: Layout, shard: int) -> np.ndarray:
     """What the first word adds to each log10 probability, and in the bigram's home also what the middle word adds."""
     (_, middle, last), lexicon = asked

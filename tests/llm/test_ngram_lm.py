@@ -186,3 +186,18 @@ def test_empty_tables(spark):
 def test_context_helps_on_held_out_sample_documents(spark, data_root):
     held_out = language_model_scores(spark, f"{data_root}/sf0.01").where("held_out").toPandas()
     assert (held_out.score > held_out.base_score).mean() > 0.8
+
+
+def test_no_word_spans_more_shards_than_its_tokens_need():
+    counts = np.array([0, 0, 0, *(3000 // rank for rank in range(1, 400))])
+    layout, words = Layout(counts, 500), np.arange(3, len(counts))
+    n_reached = sum(layout.reaches(words, shard) for shard in range(layout.n_shards))
+    assert n_reached.tolist() == np.ceil(counts[words] / 500).tolist()
+    whole = words[~layout.is_split(words)]
+    assert max(counts[whole[layout.reaches(whole, shard)]].sum() for shard in range(layout.n_shards)) <= 500
+
+
+def test_a_model_with_another_layout_is_refused(spark, tmp_path):
+    (tmp_path / "settings.json").write_text('{"n_texts": 1, "max_words": 10, "tokens_per_shard": 100}')
+    with pytest.raises(ValueError, match="trained again"):
+        load(spark, str(tmp_path))
