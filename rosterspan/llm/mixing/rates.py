@@ -6,7 +6,7 @@ exact solutions, the one that changes the corpus least.
 
 Every gradient of the first term is a combination of the documents' memberships. So the steps are summed in one
 coefficient per group, and projected onto the bounds when a rate is needed (lazy projection). An iteration is one
-aggregation over the documents.
+aggregation over the documents, which are gathered into blocks once so that no iteration joins them one by one.
 
 Sources are groups too, but they do not overlap and may be as many as the documents. Their targets and coefficients
 stay in a table, and are eliminated from each step's equations (a Schur complement). A source's squared error is divided
@@ -26,6 +26,7 @@ from rosterspan.operators.groups import join_groups
 from rosterspan.storage import stage
 
 _SOURCES_PER_TASK = 50_000
+_MEMBERS_PER_BLOCK = 256
 
 
 class Solver(NamedTuple):
@@ -74,8 +75,10 @@ def fit_rates(
 
     weights, overlaps = ([F.col(f"{name}_{at}") for at in range(n_groups)] for name in ("weight", "overlap"))
     dense = (_weight(at).alias(f"weight_{at}") for at in range(n_groups))
-    docs = stage(members.select("source", (F.col("tokens") / total).alias("mass"), *dense), "mix-members")
-    sources = _initial_sources(docs, weights, source_targets, solver)
+    # Documents of one source with equal memberships get the same rate, so they count as one.
+    alike = members.select("source", "tokens", *dense).groupBy("source", *weights)
+    docs = stage(alike.agg((F.sum("tokens") / total).alias("mass")), "mix-members")
+    sources, blocks = _initial_sources(docs, weights, source_targets, solver), _in_blocks(docs, weights)
     gain, own_descent = F.col("gain"), F.col("target") - F.col("share") - solver.ridge * F.col("size") * F.col("ahead")
     curvature = _gram(docs, F.col("mass"), weights) - _gram(sources, gain, overlaps) + solver.ridge * np.eye(n_groups)
     summary = (
@@ -86,7 +89,7 @@ def fit_rates(
     )
     previous_shares, run, n_tasks = np.full(n_groups, np.inf), 0, sources.count() // _SOURCES_PER_TASK + 1
     for iteration in count(1):
-        sources = stage(_with_expected_shares(sources, docs, weights, ahead, solver).coalesce(n_tasks), "mix-sources")
+        sources = stage(_with_expected_shares(sources, blocks, ahead, solver).coalesce(n_tasks), "mix-sources")
         shares, explained, of_sources, moved = map(np.array, sources.agg(*summary).first())
         if max(moved, *np.abs(shares - previous_shares)) < solver.tolerance or iteration >= solver.max_iterations:
             fitted = sources.select("source", F.col("ahead").alias("coefficient"), "share")
@@ -112,16 +115,36 @@ def _initial_sources(docs: DataFrame, weights: list[Column], targets: DataFrame,
     return stage(sources.withColumns({"gain": gain, "target": F.zeroifnull("target"), **start}), "mix-sources")
 
 
-def _with_expected_shares(
-    sources: DataFrame, docs: DataFrame, weights: list[Column], coefficients: np.ndarray, solver: Solver
-) -> DataFrame:
+def _in_blocks(docs: DataFrame, weights: list[Column]) -> DataFrame:
+    """Each source's distinct ``members`` in lists of about ``_MEMBERS_PER_BLOCK`` at most, however large it is."""
+    sizes = docs.groupBy("source").agg(F.ceil(F.count("*") / _MEMBERS_PER_BLOCK).alias("n_blocks"))
+    blocks = (
+        join_groups(docs.where("mass IS NOT NULL"), sizes, ["source"])
+        .groupBy("source", F.pmod(F.xxhash64(*weights), "n_blocks"))
+        .agg(F.collect_list(F.struct("mass", *weights)).alias("members"))
+    )
+    return stage(blocks.select("source", "members"), "mix-blocks")
+
+
+def _with_expected_shares(sources: DataFrame, blocks: DataFrame, coefficients: np.ndarray, solver: Solver) -> DataFrame:
     """Each source with the ``share`` that the present coefficients give it, and its part in each group's."""
     kept = [name for name in sources.columns if name != "source" and not name.startswith("share")]
-    sampled = F.col("mass") * clamp(1 + F.col("ahead") + _dot(weights, coefficients), 0.0, solver.max_rate)
-    shares = (F.sum(sampled * weight).alias(f"share_{at}") for at, weight in enumerate(weights))
-    by_source = join_groups(docs, sources.select("source", *kept), ["source"]).groupBy("source")
-    carried = (F.first(name).alias(name) for name in kept)
-    return by_source.agg(*carried, F.sum(sampled).alias("share"), *shares)
+    groups = range(len(coefficients))
+
+    def sampled(member: Column) -> Column:
+        unbounded = 1 + F.col("ahead") + _dot([member[f"weight_{at}"] for at in groups], coefficients)
+        return member["mass"] * clamp(unbounded, 0.0, solver.max_rate)
+
+    def summed(numbers: str) -> Column:
+        return F.expr(f"sum(aggregate({numbers}, 0D, (total, one) -> total + one))")
+
+    shares = (summed(f"zip_with(sampled, members.weight_{at}, (a, b) -> a * b)").alias(f"share_{at}") for at in groups)
+    return (
+        join_groups(blocks, sources.select("source", *kept), ["source"])
+        .withColumn("sampled", F.transform("members", sampled))
+        .groupBy("source")
+        .agg(*(F.first(name).alias(name) for name in kept), summed("sampled").alias("share"), *shares)
+    )
 
 
 def _weight(group: int) -> Column:

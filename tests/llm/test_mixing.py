@@ -7,6 +7,7 @@ import pytest
 from rosterspan.llm.mixing.classifier import classify, train_classifier
 from rosterspan.llm.mixing.mix import Targets, apply_mixture, plan_mixture
 from rosterspan.llm.mixing.rates import Solver, fit_rates, rate
+from rosterspan.operators.groups import join_groups
 from tests.llm.corpora import documents, odd_rows, prose, rows_of
 
 TOPICS = {"law": "court statute clause", "sport": "goal match coach", "food": "salt oven dough"}
@@ -100,3 +101,18 @@ def test_empty_tables_and_impossible_targets(spark):
     for targets in (Targets({}), Targets({"a": -1, "b": 2}), Targets({"a": 1}, {"web": 0.7, "books": 0.7})):
         with pytest.raises(ValueError):
             plan_mixture(docs, labelled, targets)
+
+
+def test_iterations_do_not_join_every_document_again(spark, monkeypatch):
+    n_joined, rng = [], np.random.default_rng(3)
+
+    def counting(*arguments):
+        joined = join_groups(*arguments)
+        n_joined.append(joined.count())
+        return joined
+
+    monkeypatch.setattr("rosterspan.llm.mixing.rates.join_groups", counting)
+    weights, targets = rng.dirichlet([1, 1], 1000), np.array([0.45, 0.55])
+    found = fitted_rates(spark, np.ones(1000), weights, targets, Solver())
+    assert found @ weights / 1000 == pytest.approx(targets, abs=0.001)
+    assert sum(n_joined) < 1100
