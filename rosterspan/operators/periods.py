@@ -82,6 +82,8 @@ def merge_bounded(
     periods: DataFrame, keys: Sequence[str], period: Period = UTC, totals: Totals | None = None
 ) -> DataFrame:
     """``merge`` in a single shuffle, for keys that are known to have a bounded number of rows."""
+    if not totals:
+        return _merge_in_order(periods, keys, period)
     chained = number_chains(periods, keys, "_chain", period)
     return chained.groupBy(*keys, "_chain").agg(*_envelope(period, totals)).drop("_chain")
 
@@ -140,6 +142,20 @@ def cut(periods: DataFrame, step: timedelta, cell: str, period: Period = UTC) ->
     )
 
 
+def _merge_in_order(periods: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
+    """Each chain's last row stands for it. Grouping instead would hold all chains of a task in two hash tables."""
+    in_order = Window.partitionBy(*keys).orderBy(*period)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opening = F.when(F.isnull("_earlier") | (F.col("_earlier") < F.col(period.begin)), F.col(period.begin))
+    return (
+        periods.select(*keys, *period)
+        .withColumns({"_earlier": _earlier_reach(in_order, period), "_next": F.lead(period.begin).over(in_order)})
+        .withColumns({period.begin: F.max(opening).over(so_far), period.end: F.greatest(period.end, "_earlier")})
+        .where(F.isnull("_next") | (F.col(period.end) < F.col("_next")))
+        .select(*keys, *period)
+    )
+
+
 def _thin(periods: DataFrame, keys: Sequence[str], period: Period, totals: Totals | None = None) -> DataFrame:
     return (
         periods.groupBy(*keys, period.pivot().alias("_pivot")).agg(*_envelope(period, totals)).drop("_pivot")

@@ -1,6 +1,6 @@
 """Activities on the clock and the calendar: wall time, local days and bid periods."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
@@ -56,13 +56,18 @@ def time_per_local_day(zoned: DataFrame) -> DataFrame:
         _SPAN.begin: times.to_utc(times.midnight("local_date"), "zone"),
         _SPAN.end: times.to_utc(times.midnight(F.date_add("local_date", 1)), "zone"),
     }
+    # There are more days than periods, so they are summed in order; grouping would hold them all in two hash tables.
+    in_day = Window.partitionBy(*keys, "local_date").orderBy("part")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         merge(zoned, keys)
         .withColumn("day_no", F.explode(F.sequence(F.unix_date(first), F.unix_date(last))))
         .withColumn("local_date", F.date_from_unix_date("day_no"))
         .withColumns(day)
-        .groupBy(*keys, "local_date")
-        .agg(F.sum(times.seconds_between(*UTC.common(_SPAN))).alias("seconds"))
+        .withColumn("part", times.seconds_between(*UTC.common(_SPAN)))
+        .withColumns({"seconds": F.sum("part").over(so_far), "next_part": F.lead("part").over(in_day)})
+        .where("next_part IS NULL")
+        .select(*keys, "local_date", "seconds")
     )
 
 
