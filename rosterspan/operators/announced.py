@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
-from rosterspan.operators.groups import join_groups
+from rosterspan.operators.groups import join_groups, with_leading_hash
 from rosterspan.operators.joins import point_join
 from rosterspan.operators.periods import UTC, Period, merge, number_chains
 from rosterspan.operators.precedence import flatten
@@ -59,22 +59,26 @@ def announced_stretches(
 
 
 def _of_small_keys(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    block = F.collect_list(F.struct(*_PIECE, "_known")).over(Window.partitionBy(*keys, "_block"))
+    pieces, keys = with_leading_hash(pieces.repartition(*keys) if keys else pieces, keys)
+    in_order = Window.partitionBy(*keys, "_block").orderBy("_begin")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    block = F.collect_list(F.struct(*_PIECE, "_known")).over(whole)
     extend = "IF(piece._known < _begin AND piece._begin BETWEEN _begin AND reach, greatest(reach, piece._end), reach)"
-    earlier = Window.partitionBy(*keys).orderBy("_begin").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         number_chains(pieces, keys, "_block", _PIECE)
         .where("_known < _begin")
         .withColumn("_timely", block)
         .select(
             *keys,
+            "_block",
             "_begin",
-            F.expr(f"aggregate(sort_array(_timely), _end, (reach, piece) -> {extend}) AS _end"),
+            F.expr(f"aggregate(_timely, _end, (reach, piece) -> {extend}) AS _end"),
             F.expr("array_max(filter(_timely._known, known -> known < _begin)) AS _stamp"),
         )
         .withColumn("_reach", F.max("_end").over(earlier))
         .where("_reach IS NULL OR _reach < _end")
-        .drop("_reach")
+        .drop("_reach", "_block", "_hash")
     )
 
 

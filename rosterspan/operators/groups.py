@@ -19,6 +19,16 @@ def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     return rows.join(summary.withColumnsRenamed(renamed), F.expr(same_group), how).drop(*renamed.values())
 
 
+def with_leading_hash(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add a ``_hash`` of ``keys``, and return keys that begin with it. They form the same groups but sort faster.
+
+    A sort only has to read whole rows where their first key ties, which for a date or a code is nearly everywhere.
+    """
+    if not keys:
+        return rows, []
+    return rows.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]
+
+
 def keep_extremes(rows: DataFrame, keys: Sequence[str], extremes: Mapping[str, Column]) -> DataFrame:
     """The rows that equal their group's extreme in every named column; ties all stay.
 

@@ -9,6 +9,9 @@ about as coarse as the period is long. Periods with the same pivot overlap, so t
 ``[min(begin), max(end))``, which every map task computes before the shuffle. What remains of a key
 is bounded by the calendar and not by its row count: periods of an hour or more leave under 16,000
 rows per year, however many billions there were.
+
+Several snapshots of one timeline have most of their pivots in common. Named as ``Variants``, they are
+thinned into one row per pivot with a pair of bounds each, and are shuffled and sorted once for all.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,9 +22,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
+from rosterspan.operators.groups import with_leading_hash
 
 Totals = Mapping[str, Callable[[str], Column]]
 
+# With more variants than this, a shared row would be too wide for Spark to compile its stages.
+MAX_SHARED_VARIANTS = 16
+
 
 class Period(NamedTuple):
     """The names of the two columns that hold a period."""
@@ -67,14 +74,31 @@ UTC = Period("begin_utc", "end_utc")
 LOCAL = Period("begin_local", "end_local")
 
 
+class Variants(NamedTuple):
+    """One of the keys and all its distinct, non-null ``values``, under which the periods are mostly the same."""
+
+    key: str
+    values: Sequence
+
+    def can_share_rows(self) -> bool:
+        """Whether there are several, and few enough to lie side by side in one row."""
+        return 1 < len(self.values) <= MAX_SHARED_VARIANTS
+
+
 def merge(
-    periods: DataFrame, keys: Sequence[str], period: Period = UTC, totals: Totals | None = None
+    periods: DataFrame,
+    keys: Sequence[str],
+    period: Period = UTC,
+    totals: Totals | None = None,
+    variants: Variants | None = None,
 ) -> DataFrame:
     """Join each key's periods that overlap or touch, directly or through others.
 
     Returns the keys, the merged period and the ``totals``: columns of the input, each with the
-    aggregate that combines it (``F.sum``, ``F.min`` or ``F.max``).
+    aggregate that combines it (``F.sum``, ``F.min`` or ``F.max``). ``variants`` affects only speed.
     """
+    if variants and variants.can_share_rows() and not totals:
+        return _merge_variants(periods, keys, period, variants)
     return merge_bounded(_thin(periods, keys, period, totals), keys, period, totals)
 
 
@@ -95,8 +119,10 @@ def number_chains(periods: DataFrame, keys: Sequence[str], chain: str, period: P
     return periods.withColumn(chain, opens_chain).withColumn(chain, F.sum(chain).over(in_order))
 
 
-def gaps(periods: DataFrame, keys: Sequence[str], period: Period = UTC) -> DataFrame:
+def gaps(periods: DataFrame, keys: Sequence[str], period: Period = UTC, variants: Variants | None = None) -> DataFrame:
     """The uncovered stretches between each key's periods; none before the first or after the last."""
+    if variants and variants.can_share_rows():
+        return _gaps_of_variants(periods, keys, period, variants)
     in_order = Window.partitionBy(*keys).orderBy(*period)
     gap_begin = _earlier_reach(in_order, period)
     return (
@@ -162,6 +188,64 @@ def _thin(periods: DataFrame, keys: Sequence[str], period: Period, totals: Total
     )
 
 
+def _merge_variants(periods: DataFrame, keys: Sequence[str], period: Period, variants: Variants) -> DataFrame:
+    """A chain's first pivot knows its begin, and hands it on to the last one, which knows its end."""
+    pivots, in_order = _shared_pivots(periods, keys, period, variants)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened, chains = {}, []
+    for n in range(len(variants.values)):
+        begin, end = F.least(f"_begin_{n}", f"_later_{n}"), F.greatest(f"_end_{n}", f"_earlier_{n}")
+        opens = F.isnull(f"_earlier_{n}") | (F.col(f"_earlier_{n}") < begin)
+        closes = F.isnull(f"_later_{n}") | (end < F.col(f"_later_{n}"))
+        opened[f"_opened_{n}"] = F.max(F.when(opens, begin)).over(so_far)
+        chains.append((F.col(f"_opened_{n}"), F.when(F.isnotnull(f"_end_{n}") & closes, end)))
+    return _row_per_variant(pivots.withColumns(opened), keys, period, variants, chains)
+
+
+def _gaps_of_variants(periods: DataFrame, keys: Sequence[str], period: Period, variants: Variants) -> DataFrame:
+    """Each gap comes from the first pivot after it."""
+    pivots, _ = _shared_pivots(periods, keys, period, variants)
+    holes = []
+    for n in range(len(variants.values)):
+        begin, end = F.col(f"_earlier_{n}"), F.least(f"_begin_{n}", f"_later_{n}")
+        holes.append((begin, F.when(F.isnotnull(f"_begin_{n}") & (begin < end), end)))
+    return _row_per_variant(pivots, keys, period, variants, holes)
+
+
+def _shared_pivots(
+    periods: DataFrame, keys: Sequence[str], period: Period, variants: Variants
+) -> tuple[DataFrame, WindowSpec]:
+    """One row per pivot for all variants, and the order of these rows.
+
+    Variant ``n`` has its thinned period, if any, in ``_begin_n`` and ``_end_n``, the last end at its earlier pivots in
+    ``_earlier_n`` and the first begin at its later ones in ``_later_n``. Every period holds its pivot, so those that
+    merge are next to each other in this order.
+    """
+    shared = [key for key in keys if key != variants.key]
+    numbers = range(len(variants.values))
+    is_of = [F.col(variants.key) == F.lit(value) for value in variants.values]
+    thinned = periods.groupBy(*shared, period.pivot().alias("_pivot")).agg(
+        *(F.min(F.when(is_of[n], F.col(period.begin))).alias(f"_begin_{n}") for n in numbers),
+        *(F.max(F.when(is_of[n], F.col(period.end))).alias(f"_end_{n}") for n in numbers),
+    )
+    hashed, hashed_keys = with_leading_hash(thinned, shared)
+    of_key = Window.partitionBy(*hashed_keys)
+    in_order = of_key.orderBy("_pivot")
+    later = of_key.orderBy(F.desc("_pivot")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = {f"_later_{n}": F.min(f"_begin_{n}").over(later) for n in numbers}
+    behind = {f"_earlier_{n}": _earlier_reach(in_order, Period(f"_begin_{n}", f"_end_{n}")) for n in numbers}
+    return hashed.withColumns(ahead).withColumns(behind), in_order
+
+
+def _row_per_variant(
+    pivots: DataFrame, keys: Sequence[str], period: Period, variants: Variants, bounds: Sequence[tuple[Column, Column]]
+) -> DataFrame:
+    """The keys and each variant's ``bounds``, wherever they have an end."""
+    cells = [cell for value, pair in zip(variants.values, bounds) for cell in (F.lit(value), *pair)]
+    stacked = F.stack(F.lit(len(bounds)), *cells).alias(variants.key, *period)
+    return pivots.select("*", stacked).where(F.isnotnull(period.end)).select(*keys, *period)
+
+
 def _envelope(period: Period, totals: Totals | None) -> list[Column]:
     aggregates = {period.begin: F.min, period.end: F.max, **(totals or {})}
     return [aggregate(name).alias(name) for name, aggregate in aggregates.items()]

@@ -73,8 +73,14 @@ class AvailabilityPlan:
 
     @cached_property
     def activities(self) -> DataFrame:
-        """The unmerged activities around the target day. Those of a few people are stored, for schedule and rest."""
-        activities = self.activities_from(self.tables["activity_status"])
+        """The unmerged activities around the target day. Those of a few people are stored, for schedule and rest.
+
+        Several runs store each status once, and not a copy for each of them.
+        """
+        activity_status = self.tables["activity_status"]
+        if self._people is not None and len(self.runs.dates) > 1:
+            return self.activities_from(activity_status, store_statuses=True)
+        activities = self.activities_from(activity_status)
         return activities if self._people is None else checkpoint(activities)
 
     @cached_property
@@ -92,7 +98,7 @@ class AvailabilityPlan:
     def entries(self) -> DataFrame:
         """Each pilot's merged activities, trips and layovers."""
         self.tables.open(*_SCHEDULE_SOURCES)
-        return schedule.assemble(self.activities, self.trip_entries)
+        return schedule.assemble(self.activities, self.trip_entries, self.runs.variants)
 
     @cached_property
     def schedule(self) -> DataFrame:
@@ -107,7 +113,7 @@ class AvailabilityPlan:
     @cached_property
     def rests(self) -> DataFrame:
         """Every pilot's unbroken rests that were known in advance."""
-        return rest.known_in_advance(rest.pieces(self.activities, self.schedule), self.rules)
+        return rest.known_in_advance(rest.pieces(self.activities, self.schedule, self.runs.variants), self.rules)
 
     @cached_property
     def availability(self) -> DataFrame:
@@ -140,10 +146,10 @@ class AvailabilityPlan:
         sources = self.tables.open("standby_slot", "activity_status", "activity_code")
         return slots.open_or_assigned(*sources, self.runs, self.rules)
 
-    def activities_from(self, activity_status: DataFrame) -> DataFrame:
+    def activities_from(self, activity_status: DataFrame, store_statuses: bool = False) -> DataFrame:
         """``activities`` for status rows that come from somewhere other than the plan's tables."""
         return statuses.pilot_activities(
-            activity_status, self.codes, self.categories, self.calendar, self.runs, self.rules
+            activity_status, self.codes, self.categories, self.calendar, self.runs, self.rules, store_statuses
         )
 
     def list_available(self, activities: DataFrame, entries: DataFrame, windows: DataFrame) -> DataFrame:
@@ -165,7 +171,7 @@ class AvailabilityPlan:
         usable = checkpoint(listing.usable_windows(windows, self.tables["person"], self.rules))
         people = broadcast_if_small(usable.select(*PERSON))
         activities, entries = (join_groups(rows, people, PERSON, "left_semi") for rows in (activities, entries))
-        rests = rest.known_in_advance(rest.pieces(activities, entries), self.rules)
+        rests = rest.known_in_advance(rest.pieces(activities, entries, self.runs.variants), self.rules)
         flagged = rest.flag_violations(usable, rest.valid_spans(rests))
         return listing.chosen_windows(flagged, self.calendar, self.runs, self.rules), entries
 

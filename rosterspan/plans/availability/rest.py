@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterspan.functions import times
 from rosterspan.functions.columns import flag
 from rosterspan.operators.announced import announced_stretches
-from rosterspan.operators.periods import UTC, Period, gaps, merge, subtract
+from rosterspan.operators.periods import UTC, Period, Variants, gaps, merge, subtract
 from rosterspan.plans.availability.runs import PERSON
 from rosterspan.plans.availability.schedule import FREE_GAP
 from rosterspan.plans.availability.trips import LAYOVER_CODE
@@ -22,22 +22,22 @@ ALWAYS_KNOWN = datetime(1900, 1, 1)
 VALID = Period("valid_begin_utc", "valid_end_utc")
 
 
-def idle_time(schedule: DataFrame) -> DataFrame:
+def idle_time(schedule: DataFrame, variants: Variants | None = None) -> DataFrame:
     """The unscheduled time between a pilot's entries. Reserve is scheduled time."""
-    return gaps(schedule, PERSON).select(
+    return gaps(schedule, PERSON, variants=variants).select(
         *PERSON, F.lit(IDLE_CODE).alias("code"), times.instant(ALWAYS_KNOWN).alias("created_utc"), *UTC
     )
 
 
-def pieces(activities: DataFrame, schedule: DataFrame) -> DataFrame:
+def pieces(activities: DataFrame, schedule: DataFrame, variants: Variants | None = None) -> DataFrame:
     """All rest with the time it became known. A piece may come from more than one source."""
     known = [*PERSON, "created_utc"]
     recorded = activities.where("rest = 1").select(*known, *UTC, F.lit(False).alias("is_layover"))
     layovers = schedule.where(F.col("code") == LAYOVER_CODE).select(
         *PERSON, times.instant(ALWAYS_KNOWN).alias("created_utc"), *UTC, F.lit(True).alias("is_layover")
     )
-    merged = merge(recorded.unionByName(layovers), [*known, "is_layover"]).drop("is_layover")
-    return merged.unionByName(idle_time(schedule).drop("code"))
+    merged = merge(recorded.unionByName(layovers), [*known, "is_layover"], variants=variants).drop("is_layover")
+    return merged.unionByName(idle_time(schedule, variants).drop("code"))
 
 
 def known_in_advance(rest_pieces: DataFrame, rules: Rules) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterspan.functions import times
 from rosterspan.functions.columns import any_of
+from rosterspan.operators.periods import Variants
 from rosterspan.operators.versions import visible_at
 from rosterspan.rules import DEFAULT_RULES, Rules
 
@@ -73,6 +74,7 @@ class Runs:
     def __init__(self, runs: Iterable[Run]):
         self._runs = sorted(set(runs))
         self.dates = [run.run_date for run in self._runs]
+        self.variants = Variants("run_date", self.dates)
         if not self._runs or len(set(self.dates)) < len(self.dates):
             raise ValueError("expected at least one run, and only one snapshot instant per run date")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterspan.functions.crew import CATEGORY
 from rosterspan.functions.times import interval
 from rosterspan.operators.joins import overlap_join
-from rosterspan.operators.periods import UTC, Period, gaps, merge, merge_bounded
+from rosterspan.operators.periods import UTC, Period, Variants, gaps, merge, merge_bounded
 from rosterspan.plans.availability.runs import PERSON, BidCalendar, Runs
 from rosterspan.plans.availability.statuses import ACTIVITY
 from rosterspan.rules import Rules
@@ -18,14 +18,14 @@ SCHEDULE_COLUMNS = (*PERSON, *CATEGORY, "bid_period", "code", "pairing_no", "tri
 FREE_GAP = Period("free_begin_utc", "free_end_utc")
 
 
-def activity_entries(activities: DataFrame) -> DataFrame:
+def activity_entries(activities: DataFrame, variants: Variants | None = None) -> DataFrame:
     """The schedule's activities: merged regardless of when their parts were recorded."""
-    return merge(activities, ACTIVITY)
+    return merge(activities, ACTIVITY, variants=variants)
 
 
-def assemble(activities: DataFrame, trips: DataFrame) -> DataFrame:
+def assemble(activities: DataFrame, trips: DataFrame, variants: Variants | None = None) -> DataFrame:
     """The schedule, from unmerged activities and the entries of trips."""
-    return activity_entries(activities).unionByName(trips, allowMissingColumns=True).select(*SCHEDULE_COLUMNS)
+    return activity_entries(activities, variants).unionByName(trips, allowMissingColumns=True).select(*SCHEDULE_COLUMNS)
 
 
 def blocked(schedule: DataFrame, runs: Runs, rules: Rules) -> DataFrame:
@@ -53,7 +53,7 @@ def free_reserve(schedule: DataFrame, runs: Runs, rules: Rules) -> DataFrame:
     with_buffers = schedule.where(~is_reserve).withColumns(
         {"begin_utc": F.greatest("begin_utc", as_of), "end_utc": _buffer_end(runs, rules)}
     )
-    free = gaps(with_buffers, position).drop(*CATEGORY).withColumnsRenamed(UTC.renamed_to(FREE_GAP))
+    free = gaps(with_buffers, position, UTC, runs.variants).drop(*CATEGORY).withColumnsRenamed(UTC.renamed_to(FREE_GAP))
     # The schedule's reserve is merged already, except across bid periods.
     reserve = merge_bounded(schedule.where(is_reserve & (F.col("end_utc") > as_of)), position)
     return overlap_join(reserve, free, PERSON, UTC, FREE_GAP).withColumns(UTC.clipped_to(FREE_GAP))

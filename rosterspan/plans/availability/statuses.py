@@ -14,6 +14,7 @@ from rosterspan.operators.versions import visible_at
 from rosterspan.plans.activities import activity_periods
 from rosterspan.plans.availability.runs import PERSON, BidCalendar, Run, Runs, utc_of
 from rosterspan.rules import Rules
+from rosterspan.storage import checkpoint_lookup, stage
 
 # What an activity is, apart from when it happens and when it was recorded.
 ACTIVITY = (*PERSON, *CATEGORY, "bid_period", "code", "rest")
@@ -37,21 +38,33 @@ def pilot_activities(
     calendar: BidCalendar,
     runs: Runs,
     rules: Rules,
+    store_statuses: bool = False,
 ) -> DataFrame:
     """The unmerged activities around the target day, each under its pilot's category.
 
     A status gets its runs from its pilot's categories, so it is shuffled at most once however many runs see it.
+    With ``store_statuses``, it is also cleaned only once, and kept for all readers of the result.
     """
 
     def concerns(run: Run) -> Column:
         return is_planned_with(run, calendar, rules)
 
-    in_category = (
-        join_groups(activity_status.where(any_of(map(concerns, runs))), categories, ["person_id"])
-        .where(runs.value(concerns))
-        .where("CAST(begin_utc AS DATE) <= expiry_date AND CAST(end_utc AS DATE) >= effective_date")
+    # Runs and categories go by the stored bounds, which cleaning changes.
+    seen = {run: f"in_run_{number}" for number, run in enumerate(runs)}
+    marks = {seen[run]: concerns(run) for run in runs}
+    marks |= {"first_date": times.date_of("begin_utc"), "last_date": times.date_of("end_utc")}
+    periods = activity_periods(activity_status.where(any_of(map(concerns, runs))).withColumns(marks), codes).select(
+        "person_id", "bid_period", "code", "rest", "created_utc", *UTC, *marks
+    )
+    if store_statuses:
+        pilots = checkpoint_lookup(categories.select("person_id").distinct())
+        periods = stage(join_groups(periods, pilots, ["person_id"], "left_semi"), "statuses")
+    return (
+        join_groups(periods, categories, ["person_id"])
+        .where(runs.value(lambda run: F.col(seen[run])))
+        .where("first_date <= expiry_date AND last_date >= effective_date")
+        .select(*ACTIVITY, "created_utc", *UTC)
     )
-    return activity_periods(in_category, codes).select(*ACTIVITY, "created_utc", *UTC)
 
 
 def is_planned_with(run: Run, calendar: BidCalendar, rules: Rules) -> Column:

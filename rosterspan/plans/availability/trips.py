@@ -20,7 +20,8 @@ TRIP_CODE = "xROTN"
 LAYOVER_CODE = "xROTN_LYVRRST"
 
 TRIP_TABLES = ("trip", "trip_duty", "trip_leg")
-TRIP = ["run_date", "trip_id"]
+# Joins sort by their keys in this order, which is quickest if the first one tells most rows apart.
+TRIP = ["trip_id", "run_date"]
 DUTY = [*TRIP, "duty_seq"]
 # One pilot's pairing, whichever trip ids it has been issued under.
 PAIRING = (*PERSON, *CATEGORY, "bid_period", "pairing_no", "trip_date")
@@ -105,7 +106,7 @@ def trip_entries(snapshot: TripSnapshot, categories: DataFrame) -> DataFrame:
     return (
         pairing_periods(snapshot, categories)
         .select("*", both)
-        .join(_layovers(snapshot), [*PERSON, "pairing_no", "trip_date", "rest"], "left")
+        .join(_layovers(snapshot), ["pairing_no", "trip_date", *PERSON, "rest"], "left")
         .where(f"rest = 0 OR {_LAYOVER.begin} IS NOT NULL")
         .withColumns({bound: F.coalesce(of_layover, bound) for bound, of_layover in zip(UTC, _LAYOVER)})
         .select(*PAIRING, "code", "rest", *UTC)

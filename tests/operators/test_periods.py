@@ -1,12 +1,13 @@
 """The period algebra against a model that holds sets of hours."""
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
-from rosterspan.operators.periods import UTC, cut, gaps, merge, merge_bounded, subtract
+from rosterspan.operators.periods import UTC, Variants, cut, gaps, merge, merge_bounded, subtract
 from tests.builders import PERIODS, at, bag, frame, hours_covered, random_periods, timed, unbroken
 
 
@@ -51,6 +52,22 @@ def test_gaps_are_the_uncovered_hours_between_the_first_and_last_period(spark):
     assert bag(gaps(frame(spark, timed(rows), PERIODS), ["key"])) == bag(timed(expected))
 
 
+@pytest.mark.parametrize("n_variants", [1, 3, 16, 17])
+def test_variants_are_merged_and_searched_for_gaps_each_on_its_own(spark, n_variants):
+    rng, rows, merged, holes = random.Random(5), [], [], []
+    for variant in range(n_variants):
+        own = [row for row in random_periods(seed=5) if rng.random() < 0.7]
+        rows += [(*row, variant) for row in own]
+        for key, hours in hours_covered(own).items():
+            merged += [(key, *run, variant) for run in unbroken(hours)]
+            holes += [(key, *run, variant) for run in unbroken(set(range(min(hours), max(hours))) - hours)]
+    periods, variants = frame(spark, timed(rows), f"{PERIODS}, variant int"), Variants("variant", range(n_variants))
+    for operator, expected in ((merge, merged), (gaps, holes)):
+        found = operator(periods, ["variant", "key"], variants=variants)
+        assert found.columns == ["variant", "key", *UTC]
+        assert bag(found.select("key", *UTC, "variant")) == bag(timed(expected))
+
+
 def test_subtract_leaves_the_hours_that_nothing_removes(spark):
     kept, removed = random_periods(seed=3), random_periods(seed=4, keys=30)
     taken = hours_covered(removed)

@@ -1,5 +1,6 @@
 """What a plan of several runs shuffles."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -25,3 +26,19 @@ def test_statuses_are_not_copied_for_each_run_ahead_of_their_join(plan):
     assert "Generate" not in physical_plan(plan.activities)
     expected = [(RUN_DATE, "LC"), (RUN_DATE, "XX"), (NEXT_DATE, "LC"), (NEXT_DATE, "TRNG")]
     assert bag(plan.activities.select("run_date", "code")) == bag(expected)
+
+
+def test_activities_are_shuffled_once_for_all_runs_to_be_merged(plan):
+    by_code = re.findall(r"Exchange hashpartitioning\(.*\bcode#.*", physical_plan(plan.entries))
+    assert by_code
+    assert not any("run_date" in exchange for exchange in by_code)
+
+
+def test_runs_that_share_stored_statuses_each_get_their_own_schedule(plan):
+    expected = [
+        (RUN_DATE, "LC", at(-11), at(85)),
+        (RUN_DATE, "XX", at(85), at(99)),
+        (NEXT_DATE, "LC", at(-11), at(85)),
+        (NEXT_DATE, "TRNG", at(85), at(99)),
+    ]
+    assert bag(plan.on_reserve().schedule.select("run_date", "code", "begin_utc", "end_utc")) == bag(expected)
