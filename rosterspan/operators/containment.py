seniority_bypass_audit: shuffle the sweep's rows once, not four times

Symptom: On 0.091 GB of input the audit wrote 877 MB of shuffle and read 960 MB.
Evidence: The sweep along the seniority numbers wrote 236 MB. Its 2.7 million rows were shuffled for an aggregation that merged almost none, again for the slice totals and the window, and again for a join that needed only 0.7 million. Subtraction shuffled two edge rows per period, 81 MB.
Fix: A sparse sweep deals its rows to their slices once, aggregates and sweeps them there, and returns only the instants that were asked for. Subtraction shuffles whole periods and makes their edges afterward. Nothing new is broadcast.
Effect: at 1 GB of input CPU 2926 -> 2789 s, shuffle 12.75 -> 9.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 10997 -> 10819 s, shuffle 86.58 -> 56.77 GB, spill 3.15 -> 0.00 GB, read 5.69 -> 5.69 GB, longest task 62 -> 45 s, peak JVM execution memory of a task 2852 -> 940 MB; with hot keys, at 1 GB of input CPU 2483 -> 2517 s, shuffle 11.10 -> 8.24 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -88,8 +88,9 @@ def enclosing_ahead(
     measures = {"ahead": Running(F.sum, "_weight", Reach.BEFORE), "first": Running(F.min, "_who", Reach.BEFORE)}
     node = [*keys, "_begins", "_ends"]
     events = offers.withColumn("_who", F.struct(rank, owner))
+    # An owner reaches a node at a single rank, which few others share.
     return (
-        sweep_at(questions, events, node, rank, {rank: measures}, RANKS_PER_SLICE)
+        sweep_at(questions, events, node, rank, {rank: measures}, RANKS_PER_SLICE, sparse=True)
         .groupBy(*asked)
         .agg(F.coalesce(F.sum("ahead"), F.lit(0)).alias("ahead"), F.min("first")[owner].alias("first"))
     )

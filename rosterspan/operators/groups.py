@@ -19,6 +19,16 @@ def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     return rows.join(summary.withColumnsRenamed(renamed), F.expr(same_group), how).drop(*renamed.values())
 
 
+def dealt_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` into all of the session's partitions, which Spark then does not combine by size.
+
+    For rows that take far more room in the steps after the shuffle than they did in it. Without keys, nothing moves.
+    """
+    if not keys:
+        return rows
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_leading_hash(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add a ``_hash`` of ``keys``, and return keys that begin with it. They form the same groups but sort faster.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
-from rosterspan.operators.groups import with_leading_hash
+from rosterspan.operators.groups import dealt_by, with_leading_hash
 
 Totals = Mapping[str, Callable[[str], Column]]
 
@@ -138,8 +138,10 @@ def subtract(periods: DataFrame, keys: Sequence[str], removes: Column, period: P
     in_order = Window.partitionBy(*keys).orderBy("_at")
     removing = F.sum(F.expr("IF(_removes, _step, 0)")).over(in_order)
     covering = F.sum("_step").over(in_order)
+    # A period is shuffled as one row, and becomes its two edges only in the task that sorts them.
+    thinned = dealt_by(_thin(sides, [*keys, "_removes"], period), keys)
     return (
-        edges(_thin(sides, [*keys, "_removes"], period), period, at="_at", step="_step")
+        edges(thinned, period, at="_at", step="_step")
         .withColumn("_kept", (covering > 0) & (removing == 0))
         .withColumn("_was_kept", F.lag("_kept", default=False).over(in_order))
         .where("_kept != _was_kept")

@@ -3,6 +3,7 @@
 A window over a whole key would hand a hot key to one task. A sweep aggregates the events of each
 instant before any shuffle, cuts the timeline into slices and runs one window per slice, seeded with
 the total of the slices before it. No task holds more of a key than one slice's distinct instants.
+Where a caller knows that instants seldom repeat, the aggregation waits until the events are in their slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
-from rosterspan.operators.groups import join_groups
+from rosterspan.operators.groups import dealt_by, join_groups
 from rosterspan.operators.periods import UTC, Period, cut, edges
 from rosterspan.storage import stage
 
@@ -41,33 +42,46 @@ def sweep(
     at: str,
     measures: Mapping[str, Running],
     slice_width: timedelta | int = times.WEEK,
+    sparse: bool = False,
+    only_where: str | None = None,
 ) -> DataFrame:
     """One row per key and distinct non-null ``at``, with each running measure there.
 
-    ``at`` is a timestamp, or a number if ``slice_width`` is one. A measure over no events is null.
+    ``at`` is a timestamp, or a number if ``slice_width`` is one. A measure over no events is null. ``only_where``
+    names a boolean column, and keeps only the instants at which it is true for some event.
+
+    ``sparse`` affects only speed. It says that a key's events seldom share an instant, so that aggregating them first
+    would save nothing. They then go straight to their slices, in one shuffle and not two.
     """
     if isinstance(slice_width, timedelta):
         slice_no = times.grid_index(at, slice_width)
     else:
         slice_no = F.floor(F.col(at) / slice_width)
-    points = (
-        events.dropna(subset=[at])
-        .groupBy(*keys, at)
-        .agg(*(measure.aggregate(measure.column).alias(name) for name, measure in measures.items()))
-        .withColumn("_slice", slice_no)
-    )
+    wanted = [F.bool_or(only_where).alias(only_where)] if only_where else []
+    totals = [*(measure.aggregate(measure.column).alias(name) for name, measure in measures.items()), *wanted]
+    events, of_slice = events.dropna(subset=[at]), [*keys, "_slice"]
+    if sparse:
+        points = dealt_by(events.withColumn("_slice", slice_no), of_slice).groupBy(*of_slice, at).agg(*totals)
+    else:
+        points = events.groupBy(*keys, at).agg(*totals).withColumn("_slice", slice_no)
     seeds = (
-        points.groupBy(*keys, "_slice")
-        .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
+        points.groupBy(*of_slice)
+        .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()), *wanted)
         .withColumns(_accumulated(measures, keys, "_slice", exclusive=True))
     )
+    if only_where:
+        seeds = seeds.where(F.col(only_where))
+    if sparse:
+        # Dealt like the points, the seeds join them without another shuffle of both.
+        seeds = dealt_by(seeds.dropna("all", subset=list(measures)), of_slice)
     # A seed has no position, and nulls sort first in either direction.
-    return (
+    swept = (
         points.unionByName(seeds, allowMissingColumns=True)
-        .withColumns(_accumulated(measures, [*keys, "_slice"], at, exclusive=False))
+        .withColumns(_accumulated(measures, of_slice, at, exclusive=False))
         .dropna(subset=[at])
         .drop("_slice")
     )
+    return swept.where(F.col(only_where)).drop(only_where) if only_where else swept
 
 
 def sweep_at(
@@ -77,20 +91,24 @@ def sweep_at(
     at: str,
     probes: Mapping[str, Mapping[str, Running]],
     slice_width: timedelta | int = times.WEEK,
+    sparse: bool = False,
 ) -> DataFrame:
     """Add to ``rows`` running measures of ``events``, read at instants of the rows' own.
 
     ``probes`` maps a column of ``rows`` to the measures wanted at that value of ``at``. This is an
     as-of join that also counts and sums: it never pairs a row with an event. Reads ``rows`` twice.
+
+    ``sparse`` is as in ``sweep``. Most instants then belong to no row, and are left out of the join with ``rows``.
     """
-    stops = rows.select(*keys, F.explode(F.array(*probes)).alias(at))
+    stops = rows.select(*keys, F.explode(F.array(*probes)).alias(at), F.lit(True).alias("_is_stop"))
     measures = {name: measure for wanted in probes.values() for name, measure in wanted.items()}
-    swept = sweep(events.unionByName(stops, allowMissingColumns=True), keys, at, measures, slice_width)
+    both = events.unionByName(stops, allowMissingColumns=True)
+    swept = sweep(both, keys, at, measures, slice_width, sparse, only_where="_is_stop" if sparse else None)
     if len(probes) > 1:
         swept = stage(swept, "sweep")
     for probe, wanted in probes.items():
         found = swept.select(*keys, F.col(at).alias(probe), *wanted)
-        # The sweep has a row for every stop and event, however small Spark estimates it to be.
+        # The sweep has a row for every stop, however small Spark estimates it to be.
         rows = join_groups(rows, found.hint("merge"), [*keys, probe], "left")
     return rows
 

@@ -56,6 +56,21 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows`` and count what their plan wrote to shuffles. A shuffle that is read twice counts once."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(number)) for number in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def random_periods(seed: int, keys: int = 40) -> list[tuple[int | None, int, int]]:
     """(key, begin, end) in whole hours: touching, nested and repeated periods, a crowded key and a null one."""
     rng = random.Random(seed)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rosterspan.operators.containment import enclosing, enclosing_ahead
 from rosterspan.operators.periods import UTC
-from tests.builders import PERIODS, bag, frame, random_periods, timed
+from tests.builders import PERIODS, at, bag, frame, random_periods, shuffled_rows, timed
 
 
 def test_each_inner_period_gets_the_count_and_the_best_of_those_around_it(spark):
@@ -42,3 +42,13 @@ def test_owners_ahead_are_counted_once_as_in_a_comparison_of_all_pairs(spark):
     assert max(row[4] for row in expected) > 5
     found = enclosing_ahead(frame(spark, inner, schema), frame(spark, outer, schema), ["key"], UTC, "rank", "owner")
     assert bag(found) == bag(expected)
+
+
+def test_owners_ahead_are_shuffled_only_once_at_their_nodes(spark):
+    schema, owners = f"{PERIODS}, rank int, owner string", 1000
+    outer = [(1, at(0), at(9), number * 300, f"owner {number}") for number in range(owners)]
+    inner = [(1, at(2), at(4), 250_000, None)] * 2 + [(1, at(2), None, 5, None), (1, at(2), at(4), None, None)]
+    found = enclosing_ahead(frame(spark, inner, schema), frame(spark, outer, schema), ["key"], UTC, "rank", "owner")
+    assert bag(found) == bag([(1, at(2), at(4), 250_000, 834, "owner 0")])
+    # Two shuffles reduce each owner's periods to the outermost, and one takes them to their node.
+    assert shuffled_rows(found) < 3.1 * owners

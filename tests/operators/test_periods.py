@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterspan.functions import times
 from rosterspan.operators.periods import UTC, Variants, cut, gaps, merge, merge_bounded, subtract
-from tests.builders import PERIODS, at, bag, frame, hours_covered, random_periods, timed, unbroken
+from tests.builders import PERIODS, at, bag, frame, hours_covered, random_periods, shuffled_rows, timed, unbroken
 
 
 @pytest.mark.parametrize("operator", [merge, merge_bounded])
@@ -77,6 +77,14 @@ def test_subtract_leaves_the_hours_that_nothing_removes(spark):
     assert bag(subtract(periods, ["key"], removes=F.col("busy"))) == bag(timed(expected))
 
 
+def test_subtract_shuffles_periods_and_not_their_edges(spark):
+    rows = [(None, begin, begin + 1) for begin in range(0, 200, 2)]
+    left = subtract(frame(spark, timed(rows * 2), PERIODS), ["key"], removes=F.lit(None).cast("boolean"))
+    assert bag(left) == bag(timed(rows))
+    # Both copies go into the thinning, and one row for them comes out.
+    assert shuffled_rows(left) <= 3 * len(rows)
+
+
 def test_cut_gives_nothing_to_the_day_on_which_a_period_ends_at_midnight(spark):
     pieces = cut(frame(spark, [(1, at(0), at(32))], PERIODS), times.DAY, "day")
     assert bag(pieces) == bag([(1, at(0), at(8), at(-16)), (1, at(8), at(32), at(8))])

@@ -3,13 +3,15 @@
 from collections import Counter
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from rosterspan.operators.sweeps import Reach, Running, daily_depth, outermost, overlap_counts, sweep, sweep_at
-from tests.builders import PERIODS, at, bag, frame, random_periods, timed
+from tests.builders import PERIODS, at, bag, frame, random_periods, shuffled_rows, timed
 
 
-def test_sweep_carries_every_kind_of_measure_across_slices(spark):
+@pytest.mark.parametrize("sparse", [False, True])
+def test_sweep_carries_every_kind_of_measure_across_slices(spark, sparse):
     rows = random_periods(seed=1)
     measures = {
         "sum_before": Running(F.sum, "value", Reach.BEFORE),
@@ -24,10 +26,11 @@ def test_sweep_carries_every_kind_of_measure_across_slices(spark):
         onward = min(value for where, value in events if where >= position)
         expected.add((key, position, sum(before) if before else None, so_far, onward))
     events = frame(spark, [*rows, (1, None, 99)], "key int, position int, value int")
-    assert bag(sweep(events, ["key"], "position", measures, slice_width=10)) == bag(expected)
+    assert bag(sweep(events, ["key"], "position", measures, slice_width=10, sparse=sparse)) == bag(expected)
 
 
-def test_sweep_at_reads_measures_at_each_rows_own_instants(spark):
+@pytest.mark.parametrize("sparse", [False, True])
+def test_sweep_at_reads_measures_at_each_rows_own_instants(spark, sparse):
     rows = [*timed(random_periods(seed=2)), (1, None, at(5))]
     events = [(key, begin, 1) for key, begin, _ in timed(random_periods(seed=3, keys=30))]
 
@@ -46,10 +49,20 @@ def test_sweep_at_reads_measures_at_each_rows_own_instants(spark):
             "begin_utc": {"earlier": Running(F.sum, "one", Reach.BEFORE)},
             "end_utc": {"later": Running(F.sum, "one", Reach.AT_OR_AFTER)},
         },
+        sparse=sparse,
     )
     assert bag(probed) == bag(expected)
 
 
+def test_a_sparse_sweep_shuffles_each_event_once_and_keeps_repeated_and_null_rows(spark):
+    events = spark.range(2000).selectExpr("nullif(id % 2, 0) AS key", "id AS position", "1 AS one")
+    rows = frame(spark, [(1, 1500), (1, 1500), (None, 701), (1, None), (7, 5)], "key long, position long")
+    probes = {"position": {"earlier": Running(F.sum, "one", Reach.BEFORE)}}
+    probed = sweep_at(rows, events, ["key"], "position", probes, slice_width=500, sparse=True)
+    assert bag(probed) == bag([(1, 1500, 750), (1, 1500, 750), (None, 701, 351), (1, None, None), (7, 5, None)])
+    assert 2000 < shuffled_rows(probed) < 2100
+
+
 def test_daily_depth_counts_the_periods_over_every_hour(spark):
     rows, hour = random_periods(seed=4), timedelta(hours=1)
     depths = Counter()
