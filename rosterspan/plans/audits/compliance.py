standby_compliance_audit: keep only the time before each standby

Symptom: On 0.075 GB of input the audit wrote 703 MB of shuffle and read 737 MB.
Evidence: It merged every status of the history (119 MB), then swept and merged the whole schedule of everyone who ever stood by (195 MB for buffers, 110 MB for rest). The filter on those people cost 64 MB and removed few rows, yet a flag depends only on the week before its standby.
Fix: Standbys are merged first. Statuses, trips and duties are then joined by person and week to the run-ups of those standbys, and only the matches are merged and swept. The rules set a run-up's length. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1278 -> 1320 s, shuffle 8.11 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.56 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 5928 -> 3991 s, shuffle 49.10 -> 34.42 GB, spill 0.04 -> 0.00 GB, read 10.58 -> 10.16 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1116 -> 839 MB; with hot keys, at 1 GB of input CPU 1424 -> 1036 s, shuffle 7.57 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.52 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspan.functions.columns import flag
-from rosterspan.functions.times import interval
-from rosterspan.operators.groups import join_groups
-from rosterspan.operators.periods import UTC, merge
+from rosterspan.functions.times import interval, just_after
+from rosterspan.operators.joins import overlap_join
+from rosterspan.operators.periods import UTC, Period, merge
 from rosterspan.operators.sweeps import Reach, Running, sweep_at
 from rosterspan.plans.timelines import fatigue, history
 from rosterspan.rules import Rules
@@ -15,6 +15,8 @@ from rosterspan.storage import stage
 FLAGS = ("short_notice", "in_buffer", "violation_30_168", "over_quota")
 
 _QUOTA_KEY = ("person_id", "bid_period")
+_ACTIVITY = (*_QUOTA_KEY, "code", "rest")
+_RUN_UP = Period("run_up_begin_utc", "run_up_end_utc")
 
 
 def audit_standbys(statuses: DataFrame, duties: DataFrame, monthly_quota: DataFrame, rules: Rules) -> DataFrame:
@@ -23,16 +25,22 @@ def audit_standbys(statuses: DataFrame, duties: DataFrame, monthly_quota: DataFr
     A standby counts as decided when the first of its statuses was recorded. It is held against the schedule as that
     finally stood, whenever its entries were recorded. Reads ``duties`` twice.
     """
-    activities = stage(merge(statuses, [*_QUOTA_KEY, "code", "rest"], totals={"created_utc": F.min}), "activities")
-    standbys = activities.where(F.col("code") == rules.standby_code).select(*_QUOTA_KEY, *UTC, "created_utc")
-    # Most people never stand by, and their schedules need no sweep.
-    people = standbys.select("person_id").distinct()
-    activities, duties = (join_groups(rows, people, ["person_id"], "left_semi") for rows in (activities, duties))
+    statuses = stage(statuses.select(*_ACTIVITY, *UTC, "created_utc"), "statuses")
+    on_standby = statuses.where(F.col("code") == rules.standby_code)
+    standbys = stage(merge(on_standby, _QUOTA_KEY, totals={"created_utc": F.min}), "standbys")
+    run_ups = stage(_run_ups(standbys, rules), "run_ups")
+
+    def in_run_ups(rows: DataFrame) -> DataFrame:
+        # A row that spans several run-ups is repeated, which changes neither a merge nor a latest end.
+        return overlap_join(rows, run_ups, ["person_id"], UTC, _RUN_UP).drop(*_RUN_UP)
+
+    activities = stage(merge(in_run_ups(statuses), _ACTIVITY), "activities")
+    # A trip can span a run-up in which it has no duty, so it is put together first.
     trips = duties.groupBy("person_id", "trip_id").agg(F.min(UTC.begin).alias(UTC.begin), F.max(UTC.end).alias(UTC.end))
-    buffered = history.bookings(activities.where(F.col("code") != rules.reserve_code), trips)
+    buffered = history.bookings(activities.where(F.col("code") != rules.reserve_code), in_run_ups(trips))
 
     audited = _flag_buffers(standbys, buffered, rules)
-    audited = fatigue.audit_rest_rule(audited, history.bookings(activities, duties), rules)
+    audited = fatigue.audit_rest_rule(audited, history.bookings(activities, in_run_ups(duties)), rules)
     return (
         _flag_quota(audited, monthly_quota)
         .withColumn("short_notice", flag(F.col("begin_utc") < F.col("created_utc") + interval(rules.notice)))
@@ -40,6 +48,17 @@ def audit_standbys(statuses: DataFrame, duties: DataFrame, monthly_quota: DataFr
     )
 
 
+def _run_ups(standbys: DataFrame, rules: Rules) -> DataFrame:
+    """Per person, the merged time up to and including each standby's begin. Nothing outside it can change a flag.
+
+    It holds the rest rule's lookback, and enough of any rest whose buffer reaches the standby to tell if that is long.
+    """
+    length = max(rules.rest_lookback, max(rules.buffer, rules.short_buffer) + rules.short_buffer_rest)
+    begin = F.col("begin_utc")
+    run_ups = standbys.withColumns({_RUN_UP.begin: begin - interval(length), _RUN_UP.end: just_after(begin)})
+    return merge(run_ups, ["person_id"], _RUN_UP)
+
+
 def _flag_buffers(standbys: DataFrame, entries: DataFrame, rules: Rules) -> DataFrame:
     """Add whether a standby begins inside an entry that began earlier, or inside the buffer after it.
 

@@ -3,12 +3,13 @@
 Times are hours after the snapshot, 2024-01-15 16:00 UTC, so the target day in New York is hours 13 to 37.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow as pa
 
 from rosterspan.plans.audits import queries
 from rosterspan.plans.audits.compliance import FLAGS
+from rosterspan.rules import Rules
 from rosterspan.storage import stage
 from tests.builders import RUN_DATE, Roster, at, bag, physical_plan
 from tests.datasets import assert_same_table
@@ -90,6 +91,41 @@ def test_standbys_break_each_rule_from_its_exact_boundary(spark, tmp_path):
     assert {(row.person_id, row.begin_utc): {name for name in FLAGS if row[name]} for row in rows} == expected
 
 
+def test_only_the_run_up_to_a_standby_is_merged_and_swept(spark, tmp_path, monkeypatch):
+    roster, staged = Roster(), {}
+    for _ in range(2):
+        roster.status("regular", "SC", 100, 106)
+    roster.status("regular", "LC", -900, 100, bid_period=None)
+    roster.status("regular", "TRNG", 90, 95)
+    roster.status(None, "SC", 300, 306)
+    for begin in (*range(-2000, -100, 50), *range(200, 2000, 50)):
+        roster.status("regular", "TRNG", begin, begin + 5)
+    roster.trip("regular", (-500, -495, 0))
+    roster.trip("away", (-500, -495, 6000), (500, 505, 0))
+    roster.status("away", "SC", 100, 106)
+
+    def recording(rows, label):
+        staged[label] = stage(rows, label)
+        return staged[label]
+
+    for module in ("plans.audits.compliance", "operators.sweeps"):
+        monkeypatch.setattr(f"rosterspan.{module}.stage", recording)
+    found = queries.standby_compliance_audit(spark, roster.write(spark, tmp_path).location)
+    assert bag(found.select("person_id", "in_buffer", "violation_30_168")) == bag([("regular", 1, 1), ("away", 1, 0)])
+    assert staged["activities"].count() == 4
+    assert staged["sweep"].count() < 10
+
+
+def test_a_rest_of_many_statuses_is_long_even_if_the_lookback_is_shorter(spark, tmp_path):
+    roster, rules = Roster(), Rules(rest_lookback=timedelta(hours=12), required_rest=timedelta(hours=2))
+    for person, first in (("rested", 0), ("napped", 66)):
+        roster.status(person, "SC", 100, 106)
+        for begin in range(first, 84, 6):
+            roster.status(person, "XX", begin, begin + 6)
+    found = queries.standby_compliance_audit(spark, roster.write(spark, tmp_path).location, rules)
+    assert bag(found.select("person_id", "in_buffer")) == bag([("rested", 0), ("napped", 1)])
+
+
 def test_someone_is_passed_over_only_if_every_condition_holds(spark, tmp_path):
     roster = Roster()
 
