@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspan.functions import times
-from rosterspan.operators.groups import join_groups, with_leading_hash
+from rosterspan.operators.groups import dealt_by, join_groups, with_leading_hash
 from rosterspan.operators.joins import point_join
 from rosterspan.operators.periods import UTC, Period, merge, number_chains
 from rosterspan.operators.precedence import flatten
@@ -59,7 +59,8 @@ def announced_stretches(
 
 
 def _of_small_keys(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    pieces, keys = with_leading_hash(pieces.repartition(*keys) if keys else pieces, keys)
+    # The pieces are sorted several times in one task, which then holds many times their size in the shuffle.
+    pieces, keys = with_leading_hash(dealt_by(pieces, keys), keys)
     in_order = Window.partitionBy(*keys, "_block").orderBy("_begin")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     block = F.collect_list(F.struct(*_PIECE, "_known")).over(whole)

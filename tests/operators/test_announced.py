@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterspan.operators import announced
 from rosterspan.operators.announced import announced_stretches
@@ -96,3 +97,13 @@ def test_separate_rests_under_a_late_one_need_no_pairs(spark, monkeypatch, n_sta
     stretches = run(spark, [*rests, (1, 0, 40_000, 40_000)], crowded_above=100)
     assert stretches == instants((key, begin, end, -1) for key, begin, end, _ in rests)
     assert max(sizes) < 2 * len(rests)
+
+
+def test_pieces_stay_spread_over_all_tasks_however_small_their_shuffle_is(spark):
+    rows = [(key, at(0), at(5), at(-1)) for key in range(400)]
+    unknown = [(key, at(5), at(9), None) for key in range(400)]
+    pieces = frame(spark, rows * 2 + unknown, f"{PERIODS}, known timestamp_ntz")
+    found = announced_stretches(pieces, ["key"], "known")
+    assert bag(found) == bag(rows)
+    tasks = {row.task for row in found.select(F.spark_partition_id().alias("task")).collect()}
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
